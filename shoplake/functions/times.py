@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,8 +29,8 @@ def parse_time(text: Column) -> Column:
     wall_clock = F.left(text, F.length(text) - 6).try_cast("timestamp_ntz")
     offset = F.substring(text, -6, 6).try_cast("interval hour to minute")
     has_offset = F.substring(text, -6, 1).isin("+", "-")
-    in_utc = F.when(has_offset, wall_clock - offset).otherwise(text.try_cast("timestamp_ntz"))
-    return F.when(text.rlike(_TIME_TEXT), in_utc)
+    parsed = F.when(has_offset, wall_clock - offset).otherwise(text.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(_TIME_TEXT), parsed)
 
 
 def format_time(time: Column) -> Column:
@@ -39,11 +39,14 @@ def format_time(time: Column) -> Column:
     return F.when(text.contains("."), F.rpad(text, 26, "0")).otherwise(text)
 
 
+def in_utc(time: datetime) -> datetime:
+    """A time in UTC without a zone. One that has no zone is taken to be in UTC already."""
+    return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
+
+
 def time_literal(time: datetime) -> Column:
-    """A constant time. A ``datetime`` without a zone is taken as UTC."""
-    if offset := time.utcoffset():
-        time -= offset
-    return F.lit(time.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+    """A constant time, ``in_utc``."""
+    return F.lit(in_utc(time).isoformat()).cast("timestamp_ntz")
 
 
 def to_micros(time: Column) -> Column:

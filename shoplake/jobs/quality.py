@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.times import ARRIVAL_COLUMNS, arrival_day, arrival_hour
+from shoplake.functions.times import ARRIVAL_COLUMNS, arrival_day, arrival_hour, in_utc
 from shoplake.operators.expectations import Suite, standard_suites
 from shoplake.operators.frames import union_by_name
 from shoplake.operators.quality import hourly_summaries, summary, with_reasons
@@ -50,7 +50,7 @@ def check_lake(
         (folder / suite.name).put_line(f"{run_time:%Y%m%dT%H%M%S}.json", json.dumps(row.asDict()))
         return row.asDict()
 
-    runs = [(run_time, name) for run_time in run_times for name in by_name]
+    runs = [(in_utc(run_time), name) for run_time in run_times for name in by_name]
     return [saved for saved in run_each(lake.spark, check, runs).values() if saved]
 
 

@@ -25,12 +25,10 @@ def customer_segments(orders: DataFrame, views: DataFrame, segments: int = 5, se
         )
     )
     logs = [F.log1p(name) for name in _MEASURES]
-    customers, (count, *moments) = checkpointed_with(
-        per_customer, F.count("*"), *map(F.avg, logs), *map(F.stddev_pop, logs)
-    )
-    if not count:
-        return customers.withColumn("segment", F.lit(0))
+    customers, moments = checkpointed_with(per_customer, *map(F.avg, logs), *map(F.stddev_pop, logs))
     means, deviations = moments[: len(logs)], moments[len(logs) :]
+    if not any(deviations):
+        return customers.withColumn("segment", F.lit(0))
     scaled = ((log - mean) / (deviation or 1.0) for log, mean, deviation in zip(logs, means, deviations))
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment").fit(points)

@@ -6,18 +6,18 @@ A dashboard reads only the samples that its time range can see, so its cost does
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.status import FAILURES, PARTITION_LAG, QUALITY_SCORE, TOPIC_LAG, WRITE_P99_SECONDS, Thresholds
-from shoplake.functions.times import from_micros
+from shoplake.functions.times import from_micros, in_utc
 from shoplake.operators import health, lag
 from shoplake.operators.frames import as_rows, union_by_name
 from shoplake.operators.series import LOOKBACK, STEP, with_eval_ts
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+_EPOCH = datetime(1970, 1, 1)
 _TICK = timedelta(microseconds=STEP)
 
 
@@ -42,7 +42,7 @@ class _Ticks:
 
     @classmethod
     def ending(cls, now: datetime, span: timedelta = timedelta(0)) -> _Ticks:
-        last = (now.replace(tzinfo=now.tzinfo or UTC) - _EPOCH) // _TICK
+        last = (in_utc(now) - _EPOCH) // _TICK
         return cls(last - span // _TICK, last)
 
     def visible(self, readings: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The intake queries in DuckDB SQL. Those with generated ids or free wording have no such statement."""
+"""The intake queries in DuckDB SQL. Generated ids and free wording cannot be stated, and are left out."""
 
 from shoplake.plans.common_sql import PAYLOAD_OBJECT, string_at, time_of, with_time
 
@@ -49,9 +49,11 @@ def _validated(repair: bool = False) -> str:
             {_fault("estimated_delivery", "WHEN due IS NULL THEN 'type' WHEN due <= received_at THEN 'past'")}, {stamp})
         ELSE concat_ws(',', {tag}, {_text("session_id")}, {_text("customer_id")}, {_text("product_id")},
             {_text("page_url")}, {listed("device_type", _DEVICES)}, {stamp})
-        END AS errors
+        END AS errors,
+        CASE WHEN errors <> '' THEN 'orders.dlq' WHEN kind = 'order_placed' THEN 'orders.placed'
+             WHEN kind = 'order_shipped' THEN 'orders.shipped' ELSE 'page.views' END AS topic
     FROM (
-        SELECT intake_id, received_at, doc, {_respelled("kind", _KINDS) if repair else "kind"} AS kind,
+        SELECT intake_id, received_at, payload, doc, {_respelled("kind", _KINDS) if repair else "kind"} AS kind,
                {_number("quantity")} AS quantity, {_number("price")} AS price,
                {time_of(string_at("timestamp"))} AS sent_at, {time_of(string_at("estimated_delivery"))} AS due
         FROM (SELECT *, {PAYLOAD_OBJECT} AS doc FROM raw_events)))"""
@@ -67,6 +69,24 @@ VALIDATE_ORDERS = _verdicts("order_placed")
 VALIDATE_SHIPMENTS = _verdicts("order_shipped")
 VALIDATE_PAGE_VIEWS = _verdicts("page_view")
 
+NORMALIZED_ORDERS_WITHOUT_NEW_IDS = f"""
+SELECT intake_id, kind AS event_type, doc ->> '$.order_id' AS sent_order_id, doc ->> '$.customer_id' AS customer_id,
+       doc ->> '$.product_id' AS product_id, doc ->> '$.category' AS category, quantity::INT AS quantity,
+       rounded_price AS price, coalesce(sent_at, received_at) AS event_time
+FROM {ACCEPTED_ORDERS}
+"""
+
+PUBLISHED_EVENTS_WITHOUT_TEXT = f"""
+SELECT intake_id, topic, kind AS event_type, CASE WHEN errors = '' THEN coalesce(sent_at, received_at) END AS event_time,
+       CASE WHEN topic = 'orders.placed' THEN rounded_price END AS price
+FROM {_validated()}
+"""
+
+DEAD_LETTERS_WITHOUT_WORDING = f"""
+SELECT intake_id, kind AS event_type, regexp_replace(errors, ':[a-z]+', '', 'g') AS bad_fields, payload, received_at
+FROM {_validated()} WHERE errors <> ''
+"""
+
 CUSTOM_ORDER_RULES = f"""
 SELECT intake_id, customer_id, price, errors = '' AS valid, errors
 FROM (
@@ -77,9 +97,7 @@ FROM (
 """
 
 REPLAY_DEAD_LETTERS = f"""
-SELECT intake_id, again.kind AS event_type, again.errors = '' AS recovered,
-       CASE WHEN again.errors <> '' THEN 'orders.dlq' WHEN again.kind = 'order_placed' THEN 'orders.placed'
-            WHEN again.kind = 'order_shipped' THEN 'orders.shipped' ELSE 'page.views' END AS topic
+SELECT intake_id, again.kind AS event_type, again.errors = '' AS recovered, again.topic
 FROM {_validated()} AS at_intake JOIN {_validated(repair=True)} AS again USING (intake_id)
 WHERE at_intake.errors <> ''
 """

@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplake.operators import dashboards, health, lag, logs
 from shoplake.operators.series import with_eval_ts
-from shoplake.sources.tables import read_table, read_tables
-
-MONITORING_TABLES = ("metric_samples", "end_offsets", "committed_offsets")
+from shoplake.sources.tables import MONITORING_TABLES, read_table, read_tables
 
 
 def topic_rates(spark: SparkSession, data_dir: str) -> DataFrame:

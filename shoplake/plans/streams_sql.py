@@ -62,3 +62,12 @@ LEFT JOIN events AS s ON s.topic = 'orders.shipped' AND s.order_id = o.order_id
      AND event_time BETWEEN placed_at AND placed_at + INTERVAL 12 HOUR
 GROUP BY o.order_id, placed_at
 """
+
+STREAM_CUSTOMER_VISITS = f"""
+SELECT customer_id, min(event_time) AS started_at, max(event_time) AS ended_at, count(*) AS views,
+       count(DISTINCT product_id) AS products
+FROM (SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTE) OVER (PARTITION BY customer_id ORDER BY event_time) AS visit
+      FROM (SELECT *, event_time - lag(event_time) OVER (PARTITION BY customer_id ORDER BY event_time) AS pause
+            FROM {timed("page_views")} WHERE customer_id IS NOT NULL))
+GROUP BY customer_id, visit
+"""
