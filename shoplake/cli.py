@@ -7,35 +7,39 @@ import json
 import signal
 import sys
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shoplake.events import LAKE_SCHEMAS
+from shoplake.functions.times import arrived_on
 from shoplake.jobs import exports, maintenance
 from shoplake.jobs.dead_letters import DeadLetterTable
 from shoplake.jobs.flow import run_flow
-from shoplake.jobs.quality import QualityFailure, run_quality_gate
+from shoplake.jobs.quality import QualityFailure, quarantine, run_quality_gate
 from shoplake.operators import dashboards
-from shoplake.operators.expectations import Suite
+from shoplake.operators.expectations import Suite, standard_suites
 from shoplake.plans.index import named_queries
 from shoplake.session import build_session
 from shoplake.sources.broker import Broker, FileBroker, KafkaBroker
 from shoplake.sources.catalog import CatalogLake
 from shoplake.sources.lake import JsonLake, Lake, ParquetLake
 from shoplake.sources.tables import MONITORING_TABLES, read_tables, stream_files
-from shoplake.streaming.health import DeadLetterSpikes, EventCounters, WindowedHealth
+from shoplake.streaming.health import CurrentLag, DeadLetterSpikes, EventCounters, WindowedHealth, offset_readings
 from shoplake.streaming.job import FLUSH_SECONDS, StreamJob
 from shoplake.streaming.landing import BATCH_SIZE, Landing
 from shoplake.streaming.orders import HourlyRevenue, OrderShipmentMatch
 from shoplake.streaming.publishing import start_publishing
 from shoplake.streaming.redeliveries import UniqueMessages
+from shoplake.streaming.visits import CustomerVisits
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 _KAFKA = "kafka://"
+# The live jobs on the message stream. Those for visits and lag have other inputs, and commands of their own.
 _LIVE_JOBS = {
     "counters": EventCounters,
     "health": WindowedHealth,
@@ -44,6 +48,13 @@ _LIVE_JOBS = {
     "revenue": HourlyRevenue,
     "shipping": OrderShipmentMatch,
 }
+_STORED_TABLES = {
+    **_LIVE_JOBS,
+    "visits": CustomerVisits,
+    "lag": CurrentLag,
+    "dead-letters": DeadLetterTable,
+    **maintenance.DAILY_TABLES,
+}
 _DASHBOARDS = {
     "throughput": (dashboards.throughput_dashboard, MONITORING_TABLES),
     "data-quality": (dashboards.data_quality_dashboard, ("metric_samples",)),
@@ -61,12 +72,25 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land all topics as JSON lines in hour folders."""
-    _run_stream(Landing(spark, args.lake, args.state, args.batch_size), args)
+    landing = Landing(spark, args.lake, args.state, args.batch_size, args.write_log)
+    _run_stream(landing, args.broker.subscribe(spark), args)
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a live table of the message stream under the state folder."""
-    _run_stream(_LIVE_JOBS[args.job](spark, args.state), args)
+    _run_stream(_LIVE_JOBS[args.name](spark, args.state), args.broker.subscribe(spark), args)
+
+
+def watch_visits(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a live table of customers' visits, from the page views as they land."""
+    _run_stream(CustomerVisits(spark, args.state), _lake(spark, args).stream("page_views"), args)
+
+
+def watch_lag(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a live table of consumer lag, from two streams of offset readings."""
+    ends = stream_files(spark, args.end_offsets, "end_offsets")
+    commits = stream_files(spark, args.committed_offsets, "committed_offsets")
+    _run_stream(CurrentLag(spark, args.state), offset_readings(ends, commits), args)
 
 
 def register(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -92,6 +116,17 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
         print(written.path)
 
 
+def split(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Split one arrival day of a table into clean rows and a quarantine. Run it daily."""
+    day = _lake(spark, args).table(args.name).where(arrived_on([args.day]))
+    quarantine(day, standard_suites()[args.name], args.clean, args.quarantine)
+
+
+def merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a finished arrival day into current orders, daily volume and customer sketches. Run it daily."""
+    maintenance.merge_day(_lake(spark, args), args.day, args.state)
+
+
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite a lake table as Parquet by event date, without redelivered copies."""
     maintenance.compact(_lake(spark, args).table(args.table), args.output, args.file_mb << 20)
@@ -117,6 +152,11 @@ def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(build(*read_tables(spark, args.data, *tables), now=args.time, **span), args.output)
 
 
+def show(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Read the table that a live or daily job keeps under its state folder."""
+    _deliver(_STORED_TABLES[args.name](spark, args.state).read(), args.output)
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the ready-made queries over a folder of Parquet tables."""
     _deliver(named_queries()[args.name](spark, args.data), args.output)
@@ -125,6 +165,7 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     now = datetime.now(UTC).replace(microsecond=0)
+    yesterday = now.date() - timedelta(days=1)
     options: dict[str, dict] = {
         "source": {"required": True, "help": "folder that receives Parquet files of incoming events"},
         "broker": {"required": True, "type": _broker, "help": f"{_KAFKA}host:port, or a folder of Parquet files"},
@@ -136,39 +177,54 @@ def build_parser() -> argparse.ArgumentParser:
         "once": {"action": "store_true", "help": "process what is pending, then stop"},
         "flush-seconds": {"type": float, "default": FLUSH_SECONDS, "help": "time between batches"},
         "batch-size": {"type": int, "default": BATCH_SIZE, "help": "most lines in a landed file"},
+        "write-log": {"help": "folder of a Parquet table that gets a row per topic and batch"},
+        "end-offsets": {"required": True, "help": "folder that receives Parquet files of end offsets"},
+        "committed-offsets": {"required": True, "help": "folder that receives Parquet files of commits"},
         "time": {"type": datetime.fromisoformat, "default": now, "help": "run time, in UTC unless it has a zone"},
         "date": {"type": date.fromisoformat, "default": now.date(), "help": "run date"},
+        "day": {"type": date.fromisoformat, "default": yesterday, "help": "arrival day; yesterday by default"},
+        "clean": {"required": True, "help": "the table of clean rows"},
+        "quarantine": {"required": True, "help": "the table of faulty rows"},
         "results": {"required": True, "help": "folder for the quality summaries"},
         "suite": {"action": "append", "default": [], "help": "a suite file to use instead of the standard ones"},
         "prefix": {"required": True, "help": "folder for the exported files"},
         "sql": {"action": "append", "default": [], "type": Path, "help": "a report's SQL file, named after it"},
-        "table": {"default": "page_views", "help": "the lake table"},
+        "table": {"default": "page_views", "choices": LAKE_SCHEMAS, "help": "the lake table"},
         "file-mb": {"type": int, "default": 128, "help": "target size of the written files"},
         "data": {"required": True, "help": "folder of Parquet tables"},
         "hours": {"type": float, "help": "how far the charts reach back"},
+        "output": {"help": "a new folder for the result as Parquet; otherwise it is previewed"},
     }
     parser = argparse.ArgumentParser(prog="shoplake", description="Spark jobs for an online shop's events.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(command: Command, *names: str) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+    def add(command: Command, *flags: str, names: Collection[str] = ()) -> argparse.ArgumentParser:
+        about = command.__doc__
+        subparser = commands.add_parser(command.__name__.replace("_", "-"), help=about, description=about)
         subparser.set_defaults(run=command)
-        for name in names:
-            subparser.add_argument(f"--{name}", **options[name])
+        if names:
+            subparser.add_argument("name", choices=names, metavar="name", help=", ".join(names))
+        for flag in flags:
+            subparser.add_argument(f"--{flag}", **options[flag])
         return subparser
 
-    add(publish, "source", "broker", "state", "once", "flush-seconds")
-    add(land, "broker", "lake", "state", "once", "flush-seconds", "batch-size")
-    add(watch, "broker", "state", "once", "flush-seconds").add_argument("job", choices=_LIVE_JOBS)
+    streaming = ("state", "once", "flush-seconds")
+    add(publish, "source", "broker", *streaming)
+    add(land, "broker", "lake", *streaming, "batch-size", "write-log")
+    add(watch, "broker", *streaming, names=_LIVE_JOBS)
+    add(watch_visits, "lake", "parquet", *streaming)
+    add(watch_lag, "end-offsets", "committed-offsets", *streaming)
     add(register, "lake", "database", "status")
     add(check, "lake", "parquet", "results", "time", "suite")
     add(export, "lake", "parquet", "prefix", "date", "sql")
+    add(split, "lake", "parquet", "day", "clean", "quarantine", names=standard_suites())
+    add(merge, "lake", "parquet", "day", "state")
     add(compact, "lake", "parquet", "table", "file-mb").add_argument("--output", required=True, help="the new table")
     add(replay, "source", "broker", "state")
     add(flow, "source", "lake", "database", "state", "date")
-    for subparser, names in (add(dashboard, "data", "time", "hours"), _DASHBOARDS), (add(query, "data"), named_queries()):
-        subparser.add_argument("name", choices=names, metavar="name", help=", ".join(names))
-        subparser.add_argument("--output", help="a new folder for the result as Parquet; otherwise it is previewed")
+    add(dashboard, "data", "time", "hours", "output", names=_DASHBOARDS)
+    add(show, "state", "output", names=_STORED_TABLES)
+    add(query, "data", "output", names=named_queries())
     return parser
 
 
@@ -198,14 +254,13 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(truncate=60)
 
 
-def _run_stream(job: StreamJob, args: argparse.Namespace) -> None:
-    messages = args.broker.subscribe(job.spark)
+def _run_stream(job: StreamJob, stream: DataFrame, args: argparse.Namespace) -> None:
     if args.once:
-        job.drain(messages)
+        job.drain(stream)
     else:
-        running = job.start(messages, args.flush_seconds)
+        running = job.start(stream, args.flush_seconds)
         _wait_for_end_or_signal(running)
-        job.stop(running, messages)
+        job.stop(running, stream)
 
 
 def _wait_for_end_or_signal(running: StreamingQuery) -> None:

@@ -19,9 +19,14 @@ def json_type(value: Column) -> Column:
     return names[F.substring(F.schema_of_variant(value), 1, 2)]
 
 
+def is_json_string(value: Column) -> Column:
+    """Whether a variant is a JSON string."""
+    return F.schema_of_variant(value) == "STRING"
+
+
 def json_string(value: Column) -> Column:
     """The text of a variant that is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    return F.when(is_json_string(value), value.try_cast("string"))
 
 
 def json_number(value: Column) -> Column:

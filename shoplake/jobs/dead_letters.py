@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from shoplake.events import DEAD_LETTER
 from shoplake.operators.messages import dead_letters, route
-from shoplake.operators.validation import is_valid, validate
-from shoplake.sources.broker import Broker
+from shoplake.operators.validation import is_valid, repaired_kind, validate
+from shoplake.sources.broker import Broker, FileBroker
 from shoplake.sources.storage import StoragePath
 from shoplake.streaming.job import start_query
 
@@ -43,17 +43,22 @@ class DeadLetterTable:
     def replay(self, broker: Broker) -> None:
         """Publish the letters that are valid once their padded or miscased values are repaired."""
         repaired = _repaired(self._spark.readStream.schema(_SCHEMA).parquet(self._letters))
-        writer = broker.writer(route(repaired.where(is_valid())))
-        start_query(writer, f"{self._folder}/replaying", None).awaitTermination()
+        checkpoint = f"{self._folder}/replaying"
+        start_query(broker.writer(route(repaired.where(is_valid())), checkpoint), checkpoint, None).awaitTermination()
 
     def beyond_repair(self) -> DataFrame:
         """The letters that stay dead after a replay, with the faults that are left."""
         return dead_letters(_repaired(self.read()))
 
-    def outcomes(self) -> DataFrame:
-        """What a replay makes of each letter: whether it is recovered, as what kind and on which topic."""
-        return route(_repaired(self.read())).select(
-            "intake_id", F.expr("kind AS event_type"), (F.col("topic") != DEAD_LETTER.topic).alias("recovered"), "topic"
+    def outcomes(self, broker: FileBroker) -> DataFrame:
+        """What became of each letter: its kind after repair, whether ``broker`` has it back, and on which topic."""
+        events = broker.published(self._spark).where(F.col("topic") != DEAD_LETTER.topic)
+        traced = self.read().join(events.selectExpr("msg_offset AS intake_id", "topic"), "intake_id", "left")
+        return traced.select(
+            "intake_id",
+            repaired_kind(F.col("event_type")).alias("event_type"),
+            F.isnotnull("topic").alias("recovered"),
+            F.coalesce("topic", F.lit(DEAD_LETTER.topic)).alias("topic"),
         )
 
 

@@ -21,6 +21,7 @@ from shoplake.functions.values import line_revenue
 from shoplake.operators.frames import union_by_name
 from shoplake.operators.sketches import daily_customer_sketches
 from shoplake.session import using_settings
+from shoplake.sources.lake import Lake
 from shoplake.sources.outputs import replace_partitions
 from shoplake.sources.store import BatchId, BatchTable, KeyedTable
 from shoplake.sources.tables import SCHEMAS
@@ -92,7 +93,9 @@ class CurrentOrders:
 
     @staticmethod
     def _newest(versions: DataFrame) -> DataFrame:
-        return versions.groupBy("order_id").agg(F.max("version").alias("version"), F.sum("rows_seen").alias("rows_seen"))
+        return versions.groupBy("order_id").agg(
+            F.max("version").alias("version"), F.sum("rows_seen").alias("rows_seen")
+        )
 
 
 class DailyVolume:
@@ -118,7 +121,9 @@ class DailyVolume:
             F.count("price").alias("price_count"),
         )
         # Only stored rows have a change kind so far.
-        change = F.expr("CASE count(change_kind) WHEN 0 THEN 'inserted' WHEN count(*) THEN 'unchanged' ELSE 'updated' END")
+        change = F.expr(
+            "CASE count(change_kind) WHEN 0 THEN 'inserted' WHEN count(*) THEN 'unchanged' ELSE 'updated' END"
+        )
         merged = (
             union_by_name([self._groups.read(), arrived])
             .groupBy("order_date", "category")
@@ -150,6 +155,20 @@ class CustomerSketches:
         return self._days.read()
 
 
+# The tables of ``merge_day``, by the names of their folders.
+DAILY_TABLES = {"current-orders": CurrentOrders, "daily-volume": DailyVolume, "customer-sketches": CustomerSketches}
+
+
+def merge_day(lake: Lake, day: date, folder: str) -> None:
+    """Bring the ``DAILY_TABLES`` under ``folder`` up to date with one arrival day, which must be over."""
+    lake.refresh()
+    orders, views = (lake.table(name).where(arrived_on([day])) for name in ("orders_placed", "page_views"))
+    current, volume, sketches = (table(lake.spark, f"{folder}/{name}") for name, table in DAILY_TABLES.items())
+    current.merge(orders, [day])
+    volume.merge(orders, [day])
+    sketches.store(orders, views)
+
+
 def _not_yet_in(table: BatchTable, rows: DataFrame, days: Sequence[date]) -> tuple[DataFrame, list[BatchId]]:
     """The rows of those ``days`` that ``table`` has not had, and the ids under which it will remember them."""
     batches = table.pending([BatchId(day.isoformat()) for day in days])

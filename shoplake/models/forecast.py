@@ -39,7 +39,9 @@ def order_volume_forecast(orders: DataFrame, cutoff: date) -> DataFrame:
         .groupBy("category", "day", "hour")
         .agg(F.expr("sum(IF(age > 0, count, 0)) AS past"), F.expr("sum(IF(age = -day, count, 0)) AS actual_orders"))
     )
-    in_category, on_weekday, in_hour = (F.sum("past").over(Window.partitionBy(by)) for by in ("category", "day", "hour"))
+    in_category, on_weekday, in_hour = (
+        F.sum("past").over(Window.partitionBy(by)) for by in ("category", "day", "hour")
+    )
     weekday_share = F.expr(f"(({days} + day) div 7) / {days}")
     weekday_factor = (on_weekday + _PRIOR_ORDERS) / (weekday_share * total + _PRIOR_ORDERS)
     hour_factor = (in_hour + _PRIOR_ORDERS) / (total / 24 + _PRIOR_ORDERS)

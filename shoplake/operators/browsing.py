@@ -2,32 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.times import ARRIVAL_COLUMNS, MINUTE, floor_div, to_micros
+from shoplake.functions.times import ARRIVAL_COLUMNS, to_micros
 from shoplake.functions.values import has_text, nulls_last
 from shoplake.operators.frames import timed
 from shoplake.operators.graph import connected_components, page_rank
+from shoplake.operators.ordered import running, time_block
+from shoplake.operators.skew import per_key
 from shoplake.session import checkpointed
 
-# The stretch of one session that one task may have to sort.
-_SESSION_BLOCK = 15 * MINUTE
-
 
 def session_summary(views: DataFrame) -> DataFrame:
     """Start, end, depth, entry page and exit page of every session. Redelivered views count once."""
-    distinct = timed(views.where(has_text(F.col("session_id"))).drop(*ARRIVAL_COLUMNS).distinct())
-    micros = to_micros(F.col("event_time"))
-    return distinct.groupBy("session_id").agg(
-        F.min("event_time").alias("started_at"),
-        F.max("event_time").alias("ended_at"),
-        F.count("*").alias("views"),
-        F.count_distinct("product_id").alias("products"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.min(F.struct(micros, *nulls_last("page_url")))["page_url"].alias("entry_url"),
-        F.min(F.struct(-micros, *nulls_last("page_url")))["page_url"].alias("exit_url"),
-        F.expr("count(*) = 1 AS bounced"),
+    return per_key(views.where(has_text(F.col("session_id"))).drop(*ARRIVAL_COLUMNS), ["session_id"], _summarize)
+
+
+def _summarize(views: DataFrame, crowded: bool) -> DataFrame:
+    def distinct_values(name: str) -> Column:
+        # Two distinct counts triple the rows and shuffle them again; a small session's values fit in a set.
+        return F.count_distinct(name) if crowded else F.size(F.collect_set(name)).cast("bigint")
+
+    def url_with_least(order: Column) -> Column:
+        return F.min(F.struct(order, *nulls_last("page_url")))["page_url"]
+
+    time = F.col("event_time")
+    return (
+        timed(views.distinct())
+        .groupBy("session_id")
+        .agg(
+            F.min(time).alias("started_at"),
+            F.max(time).alias("ended_at"),
+            F.count("*").alias("views"),
+            distinct_values("product_id").alias("products"),
+            distinct_values("customer_id").alias("customers"),
+            url_with_least(time).alias("entry_url"),
+            url_with_least(-to_micros(time)).alias("exit_url"),
+        )
+        .withColumn("bounced", F.col("views") == 1)
     )
 
 
@@ -56,26 +69,26 @@ def linked_customers(views: DataFrame) -> DataFrame:
 def product_moves(views: DataFrame) -> DataFrame:
     """How often a session went from product ``source`` straight to another product ``target``.
 
-    Every viewed product also has a row from itself to itself, with 0 ``moves``. Sessions are ordered in
-    stretches of time and the stretches then chained, so a crawler's endless session is no bottleneck.
+    Every viewed product also has a row from itself to itself, with 0 ``moves``.
     """
-    stops = (
-        timed(views.where(has_text(F.col("session_id")) & has_text(F.col("product_id"))))
-        .select("session_id", to_micros(F.col("event_time")).alias("micros"), F.col("product_id").alias("target"))
-        .distinct()
-        .withColumn("block", floor_div(F.col("micros"), _SESSION_BLOCK))
-    )
-    in_block = Window.partitionBy("session_id", "block").orderBy("micros", "target")
-    chained = stops.withColumns({"source": F.lag("target").over(in_block), "onward": F.lead("target").over(in_block)})
-    between_blocks = (
-        chained.where("source IS NULL OR onward IS NULL")
-        .withColumn("before", F.lag("target").over(Window.partitionBy("session_id").orderBy("micros", "target")))
-        .where("source IS NULL AND before IS NOT NULL")
-        .select("before", "target")
+    named = views.where(has_text(F.col("session_id")) & has_text(F.col("product_id")))
+    return (
+        per_key(named, ["session_id"], _with_previous_product)
+        .selectExpr("explode(array(product_id, coalesce(previous, product_id))) AS source", "product_id AS target")
+        .groupBy("source", "target")
+        .agg(F.expr("count_if(source != target) AS moves"))
     )
-    within_blocks = chained.selectExpr("explode(array(target, coalesce(source, target))) AS source", "target")
-    steps = within_blocks.union(between_blocks).groupBy("source", "target")
-    return steps.agg(F.expr("count_if(source != target) AS moves"))
+
+
+def _with_previous_product(views: DataFrame, crowded: bool) -> DataFrame:
+    order = ["micros", "product_id"]
+    stops = timed(views).select("session_id", to_micros(F.col("event_time")).alias("micros"), "product_id")
+    if crowded:
+        # Copies add no move, but no cut in time could part them.
+        stops = stops.distinct()
+    stops = stops.withColumn("stop", F.struct(*order))
+    chained = running(stops, ["session_id"], order, time_block(crowded), "stop", F.max, inclusive=False)
+    return chained.selectExpr("product_id", "running.product_id AS previous")
 
 
 def navigation_rank(views: DataFrame) -> DataFrame:

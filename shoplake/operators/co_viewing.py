@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.values import has_text
 from shoplake.operators.frames import top_per_group
-from shoplake.session import checkpointed, checkpointed_with
+from shoplake.session import checkpointed, checkpointed_with, shuffle_partitions
 
 MIN_SHARED_SESSIONS = 2
 
@@ -59,11 +59,10 @@ def _shared_ordinary_sessions(viewed: DataFrame) -> DataFrame:
     """The number of the given sessions that each pair of products shares, listed in both directions."""
     basket = F.expr(f"pmod(xxhash64(product_id), ceil(length / {_BASKET_SIZE})) AS basket")
     baskets = viewed.groupBy("session_id", basket).agg(F.collect_list("product_id").alias("products"))
-    tasks = int(viewed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         baskets.join(baskets.toDF("session_id", "other_basket", "other_products"), "session_id")
         .where("basket <= other_basket")
-        .repartition(tasks, "session_id", "basket", "other_basket")
+        .repartition(shuffle_partitions(viewed), "session_id", "basket", "other_basket")
         .withColumn("a", F.explode("products"))
         .withColumn("b", F.explode("other_products"))
         .where("basket < other_basket OR a < b")
@@ -102,7 +101,9 @@ def _wide_candidates(signatures: DataFrame, top: int) -> DataFrame:
     leading = top_per_group(signatures, ["signature"], ["product_id"], top + 1, "position")
     classes = leading.groupBy("signature").agg(F.collect_list("product_id").alias("products"))
     # Of two or more shared sessions, the shortest is neither signature's longest, so that one is left out.
-    keyed = classes.withColumn("session_id", F.expr(f"explode(slice(signature, {MIN_SHARED_SESSIONS}, size(signature)))"))
+    keyed = classes.withColumn(
+        "session_id", F.expr(f"explode(slice(signature, {MIN_SHARED_SESSIONS}, size(signature)))")
+    )
     partners = (
         keyed.drop("products")
         .join(keyed.toDF("other_signature", "products", "session_id"), "session_id")

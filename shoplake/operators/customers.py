@@ -11,13 +11,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.functions.times import DAY, HOUR, MINUTE, arrival_day, floor_div, from_micros, to_micros, week_start
+from shoplake.functions.times import DAY, HOUR, arrival_day, from_micros, to_micros, week_start
 from shoplake.functions.values import line_revenue, nulls_last
 from shoplake.operators.frames import timed, union_by_name
-from shoplake.operators.ordered import running
-
-# The stretch of one customer's timeline that one task may have to sort.
-_TIMELINE_BLOCK = 15 * MINUTE
+from shoplake.operators.ordered import running, time_block
+from shoplake.operators.skew import per_key
 
 
 def customer_value(orders: DataFrame, views: DataFrame) -> DataFrame:
@@ -62,29 +60,27 @@ def last_view_attribution(orders: DataFrame, views: DataFrame, window: timedelta
 
     Orders and views form one timeline per customer and product, along which the last view is carried.
     """
-    keys = ["customer_id", "product_id"]
-    placed = _first_placed(orders, keys).withColumns({"micros": F.col("placed"), "is_order": F.lit(True)})
-    seen = (
-        _with_micros(views, keys)
-        .groupBy(*keys, "micros")
-        .agg(F.min(F.struct("micros", *nulls_last("session_id"), *nulls_last("device_type"))).alias("view"))
-        .withColumn("is_order", F.lit(False))
-    )
-    block = floor_div(F.col("micros"), _TIMELINE_BLOCK)
-    timeline = running(union_by_name([placed, seen]), keys, ["micros", "is_order"], block, "view", F.max)
-    recent = F.col("running.micros") >= F.col("placed") - window // timedelta(microseconds=1)
-    return (
-        timeline.where("is_order")
-        .withColumn("view", F.when(recent, F.col("running")))
-        .select(
-            "order_id",
-            *keys,
-            from_micros(F.col("placed")).alias("placed_at"),
-            from_micros(F.col("view.micros")).alias("viewed_at"),
-            "view.session_id",
-            "view.device_type",
+    keys, details = ["customer_id", "product_id"], ["session_id", "device_type"]
+    # The least of these is the latest view, and of several at one instant the one with the smallest ids.
+    view = F.struct(F.expr("-micros AS age"), *nulls_last("session_id"), *nulls_last("device_type"))
+    recent = F.col("micros") + F.col("running.age") <= window // timedelta(microseconds=1)
+
+    def attribute(events: DataFrame, crowded: bool) -> DataFrame:
+        timeline = _timeline(events, [*keys, *details]).withColumn("view", F.when(~F.col("is_order"), view))
+        return (
+            running(timeline, keys, ["micros", "is_order"], time_block(crowded), "view", F.min)
+            .where("is_order")
+            .withColumn("view", F.when(recent, F.col("running")))
+            .select(
+                "order_id",
+                *keys,
+                from_micros(F.col("micros")).alias("placed_at"),
+                from_micros(-F.col("view.age")).alias("viewed_at"),
+                *(f"view.{name}" for name in details),
+            )
         )
-    )
+
+    return per_key(_orders_and_views(orders, views, keys), keys, attribute)
 
 
 def views_before_order(orders: DataFrame, views: DataFrame) -> DataFrame:
@@ -94,21 +90,27 @@ def views_before_order(orders: DataFrame, views: DataFrame) -> DataFrame:
     """
     keys = ["customer_id"]
     ranges = {"views_1h": HOUR, "views_24h": DAY}
-    probes = (
-        _first_placed(orders, keys)
-        .withColumn("back", F.explode(F.lit([0, *ranges.values()])))
-        .selectExpr("*", "placed - back AS micros", "0L AS views")
-    )
-    seen = _with_micros(views, keys).groupBy(*keys, "micros").agg(F.count("*").alias("views"))
-    # With no views of its own, a probe sorts before the views of its instant and does not count them.
-    block = floor_div(F.col("micros"), _TIMELINE_BLOCK)
-    timeline = running(union_by_name([probes, seen]), keys, ["micros", "views"], block, "views", F.sum)
-    differences = (
+    looks_back = F.when(F.col("is_order"), F.lit([0, *ranges.values()])).otherwise(F.lit([0]))
+    differences = [
         F.expr(f"sum(CASE back WHEN 0 THEN running WHEN {back} THEN -running END)").alias(name)
         for name, back in ranges.items()
-    )
-    answered = timeline.where("order_id IS NOT NULL")
-    return answered.groupBy("order_id", *keys, from_micros(F.col("placed")).alias("placed_at")).agg(*differences)
+    ]
+
+    def count_views(events: DataFrame, crowded: bool) -> DataFrame:
+        timeline = (
+            _timeline(events, keys)
+            .withColumn("back", F.explode(looks_back))
+            .withColumn("micros", F.col("micros") - F.col("back"))
+        )
+        # With no views of its own, an order sorts before the views of its instant and does not count them.
+        return (
+            running(timeline, keys, ["micros", "views"], time_block(crowded), "views", F.sum)
+            .where("is_order")
+            .groupBy("order_id", *keys, from_micros(F.col("micros") + F.col("back")).alias("placed_at"))
+            .agg(*differences)
+        )
+
+    return per_key(_orders_and_views(orders, views, keys), keys, count_views)
 
 
 def product_funnel(views: DataFrame, orders: DataFrame, shipments: DataFrame) -> DataFrame:
@@ -152,11 +154,17 @@ def weekly_retention(orders: DataFrame) -> DataFrame:
     )
 
 
-def _with_micros(rows: DataFrame, required: list[str]) -> DataFrame:
-    return timed(rows.dropna(subset=required)).withColumn("micros", to_micros(F.col("event_time")))
+def _orders_and_views(orders: DataFrame, views: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of both tables that have all ``keys``. The orders are those with an ``order_id``."""
+    return union_by_name([orders.where("order_id IS NOT NULL"), views]).dropna(subset=keys)
 
 
-def _first_placed(orders: DataFrame, keys: list[str]) -> DataFrame:
-    """When each order was first ``placed``, in microseconds, whatever amendments followed."""
-    identity = ["order_id", *keys]
-    return _with_micros(orders, identity).groupBy(*identity).agg(F.min("micros").alias("placed"))
+def _timeline(events: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per order, at the ``micros`` when it was first placed, and one per instant with ``views``."""
+    is_order = F.isnotnull("order_id")
+    return (
+        timed(events)
+        .groupBy(*columns, "order_id", F.when(~is_order, F.col("event_time")).alias("instant"))
+        .agg(to_micros(F.min("event_time")).alias("micros"), F.count_if(~is_order).alias("views"))
+        .select(*columns, "order_id", is_order.alias("is_order"), "micros", "views")
+    )

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from itertools import count, pairwise
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.session import cached, checkpointed, checkpointed_with
+from shoplake.session import cached, checkpointed, checkpointed_with, shuffle_partitions
 
-_STEPS_PER_CHECKPOINT = 5
+_STEPS_PER_CYCLE = 5
+# Extrapolation can stall on an unlucky graph. Plain steps always converge, so later cycles use only those.
+_EXTRAPOLATED_CYCLES = 12
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -41,26 +46,50 @@ def page_rank(transitions: DataFrame, damping: float = 0.85, tolerance: float =
     ``transitions`` has ``(source, target, chance)``. The chances from a source sum to 1, or to 0 at a dead
     end, and every node has exactly one row from itself to itself. With probability ``damping`` the walk
     takes a transition; otherwise, and at a dead end, it jumps to any node.
+
+    After every few steps, the walk restarts from the blend of those steps that changes least (reduced rank
+    extrapolation; Sidi 2008), which saves most passes over the transitions.
     """
-    partitions = int(transitions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    steps = [f"step{number}" for number in range(_STEPS_PER_CYCLE + 1)]
+    changes = [f"({later} - {earlier})" for earlier, later in pairwise(steps)]
+    change_products = ", ".join(f"sum({one} * {other})" for one in changes for other in changes)
+    progress = [F.expr(f"max(abs({changes[-1]}))"), F.sum(steps[-1]), F.expr(f"array({change_products})")]
+    # A step's change acts as an error in the node's jump weight, 1 - damping. Scores are linear in those
+    # weights, so a relative bound on every change holds for every score; normalizing can double it.
+    settled = (1 - damping) * tolerance / (2 + tolerance)
+
     # Partitioned by source once, the transitions stay in place and only scores are shuffled.
-    with cached(transitions.repartition(partitions, "source")) as by_source:
-        scores = by_source.where("source = target").selectExpr("source", "1D AS score")
-        while True:
-            for _ in range(_STEPS_PER_CHECKPOINT):
-                scores = _walk(by_source, scores, damping)
-            # Scores are exact for the jump weights that they imply, and are linear in those. So weights
-            # that are even to within the tolerance prove the same of every single score.
-            jump = F.expr("previous - inflow")
-            scores, (lowest, highest, total) = checkpointed_with(scores, F.min(jump), F.max(jump), F.sum("score"))
-            if total is None or highest <= lowest * (1 + tolerance):
-                return scores.select(F.col("source").alias("node"), (F.col("score") / total).alias("score"))
-
-
-def _walk(transitions: DataFrame, scores: DataFrame, damping: float) -> DataFrame:
+    with cached(transitions.repartition(shuffle_partitions(transitions), "source")) as by_source:
+        scores = by_source.where("source = target").select("source", F.lit(1.0).alias(steps[0]))
+        for cycle in count():
+            for step in steps[1:]:
+                scores = _walk(by_source, scores, step, damping)
+            scores, (largest_change, total, products) = checkpointed_with(scores, *progress)
+            if total is None or largest_change <= settled:
+                return scores.select(F.col("source").alias("node"), (F.col(steps[-1]) / total).alias("score"))
+            restart = F.col(steps[-1])
+            if cycle < _EXTRAPOLATED_CYCLES:
+                restart = sum(weight * F.col(step) for weight, step in zip(_steadiest_blend(products), steps[1:]))
+            scores = scores.select("source", restart.alias(steps[0]))
+
+
+def _walk(transitions: DataFrame, scores: DataFrame, step: str, damping: float) -> DataFrame:
+    """Add the column ``step``: the scores one step after those in the last column."""
+    earlier = scores.columns[1:]
     return (
         transitions.join(scores.hint("shuffle_hash"), "source")
         .groupBy("target")
-        .agg(F.expr(f"{damping}D * sum(score * chance) AS inflow"), F.expr("sum(IF(source = target, score, 0)) AS own"))
-        .selectExpr("target AS source", f"{1 - damping}D + inflow AS score", "inflow", "own AS previous")
+        .agg(
+            *(F.expr(f"sum(IF(source = target, {name}, 0)) AS {name}") for name in earlier),
+            F.expr(f"{1 - damping}D + {damping}D * sum({earlier[-1]} * chance) AS {step}"),
+        )
+        .withColumnRenamed("target", "source")
     )
+
+
+def _steadiest_blend(change_products: list[float]) -> list[float]:
+    """The weights, summing to 1, under which a cycle's changes have the least sum of squares."""
+    products = np.reshape(change_products, (_STEPS_PER_CYCLE, _STEPS_PER_CYCLE))
+    # The ridge keeps this solvable when the changes are parallel.
+    weights = np.linalg.solve(products / products.trace() + 1e-12 * np.eye(len(products)), np.ones(len(products)))
+    return (weights / weights.sum()).tolist()

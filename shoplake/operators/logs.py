@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.events import DEAD_LETTER
 from shoplake.functions.status import FAILURES
-from shoplake.functions.times import DAY, floor_div, to_micros
+from shoplake.functions.times import HOUR, SECOND, floor_div, floor_time, to_micros
 from shoplake.functions.values import json_string
 from shoplake.operators import health
 from shoplake.operators.frames import union_by_name, with_json_object
-from shoplake.operators.ordered import running
-from shoplake.operators.series import STEP, tick_at_or_after
+from shoplake.operators.ordered import exact_quantiles
+from shoplake.operators.series import running_totals, tick_time
 from shoplake.session import checkpointed
 
 MESSAGE = ("topic", "partition_id", "msg_offset")
@@ -20,6 +22,9 @@ MESSAGE = ("topic", "partition_id", "msg_offset")
 # The upper bounds of the write latency histogram, in seconds, spelled as its ``le`` labels.
 LATENCY_BOUNDS = "0.005 0.01 0.025 0.05 0.075 0.1 0.25 0.5 0.75 1.0 2.5 5.0 7.5 10.0 +Inf".split()
 
+# The ``instance_id`` of series that cover all instances.
+WHOLE_FLEET = "all"
+
 _OFFSETS_PER_BLOCK = 1 << 16
 
 
@@ -31,38 +36,44 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def event_counters(deliveries: DataFrame, write_log: DataFrame) -> DataFrame:
-    """The totals of the produced, failed, consumed and written counters, per label.
-
-    A message is produced once however often it is delivered. Only dead letters are parsed.
-    """
-    is_dead_letter = F.col("topic") == DEAD_LETTER.topic
-    dead_letters = with_json_object(first_deliveries(deliveries.where(is_dead_letter)), "STRUCT<event_type VARIANT>")
-    labels = {
-        health.PRODUCED: deliveries.where(~is_dead_letter).select(*MESSAGE).distinct().select("topic"),
-        health.FAILED: dead_letters.select(json_string(F.col("event.event_type"))),
-        health.CONSUMED: deliveries.select("topic"),
-        health.BATCHES: write_log.select("topic"),
-    }
-    counted = union_by_name(rows.toDF("label").withColumn("metric", F.lit(name)) for name, rows in labels.items())
-    return counted.groupBy("metric", "label").agg(F.count("*").alias("total"))
+    """The totals of the produced, failed, consumed and written counters, per label."""
+    label = F.coalesce("topic", "event_type").alias("label")
+    return _counted_events(deliveries, write_log).groupBy("metric", label).agg(F.count("*").alias("total"))
 
 
 def counter_samples(deliveries: DataFrame) -> DataFrame:
     """Each topic's running count of deliveries at every tick that the log spans, quiet ones included."""
-    tick = tick_at_or_after(to_micros(F.col("consumed_at")))
-    arrivals = checkpointed(deliveries.groupBy("topic", tick.alias("tick")).agg(F.count("*").alias("added")))
-    first, last, topics = arrivals.agg(F.min("tick"), F.max("tick"), F.collect_set("topic")).first()
-    ticks = deliveries.sparkSession.range(first, last + 1) if topics else deliveries.sparkSession.range(0)
-    grid = ticks.select(F.explode(F.lit(topics).cast("array<string>")).alias("topic"), F.col("id").alias("tick"))
-    filled = grid.join(arrivals, ["topic", "tick"], "left").fillna(0, ["added"])
-    totals = running(filled, ["topic"], ["tick"], floor_div(F.col("tick"), DAY // STEP), "added", F.sum)
-    status = F.when(F.col("topic") == DEAD_LETTER.topic, FAILURES.status(F.col("running")))
-    return totals.select("topic", "tick", F.col("running").alias("running_total"), "added", status.alias("status"))
+    totals = running_totals(deliveries.selectExpr("topic", "consumed_at AS ts", "1 AS added"), ["topic"])
+    queue_status = FAILURES.status(F.col("running_total"))
+    return totals.withColumn("status", F.when(F.col("topic") == DEAD_LETTER.topic, queue_status))
+
+
+def metric_samples(deliveries: DataFrame, write_log: DataFrame) -> DataFrame:
+    """A ``metric_samples`` table for the ``WHOLE_FLEET``, with all eight metrics, rebuilt from the logs.
+
+    Rates, scores, latency quantiles and dashboards can then be had without a metrics collector, or for a
+    time when it was down.
+    """
+    dead_letters = deliveries.where(F.col("topic") == DEAD_LETTER.topic)
+    writes = write_log.where("write_seconds IS NOT NULL")
+    per_bound = writes.withColumn("le", F.explode(F.lit(LATENCY_BOUNDS)))
+    amounts = {
+        health.DEAD_LETTERS: dead_letters.selectExpr("consumed_at AS ts", "1D AS added"),
+        health.LATENCY_BUCKETS: per_bound.selectExpr("le", "ts", "double(write_seconds <= double(le)) AS added"),
+        health.LATENCY_COUNT: writes.selectExpr("ts", "1D AS added"),
+        health.LATENCY_SUM: writes.selectExpr("ts", "write_seconds AS added"),
+    }
+    counted = _counted_events(deliveries, write_log).withColumn("added", F.lit(1.0))
+    increments = union_by_name([counted, _by_metric(amounts)]).withColumn("instance_id", F.lit(WHOLE_FLEET))
+    totals = running_totals(increments, health.SERIES)
+    return totals.select(*health.SERIES, tick_time().alias("ts"), F.col("running_total").alias("sample_value"))
 
 
 def write_latency_histogram(write_log: DataFrame) -> DataFrame:
     """Per instance and bound, the writes that took at most that long, beside their count and total time."""
-    buckets = (f"struct('{le}' AS le, count_if(write_seconds <= double('{le}')) AS bucket_count)" for le in LATENCY_BOUNDS)
+    buckets = (
+        f"struct('{le}' AS le, count_if(write_seconds <= double('{le}')) AS bucket_count)" for le in LATENCY_BOUNDS
+    )
     return (
         write_log.where("write_seconds IS NOT NULL")
         .groupBy("instance_id")
@@ -75,6 +86,19 @@ def write_latency_histogram(write_log: DataFrame) -> DataFrame:
     )
 
 
+def delivery_delays(deliveries: DataFrame) -> DataFrame:
+    """Per topic and hour of arrival, the seconds from sending a message to its first delivery.
+
+    This is consumer lag in time rather than in messages. A sender whose clock is ahead gives negative delays.
+    """
+    hour = F.struct("topic", floor_time(F.col("consumed_at"), HOUR).alias("hour_start"))
+    seconds = (to_micros(F.col("consumed_at")) - to_micros(F.col("produced_at"))) / SECOND
+    delays = checkpointed(_first_times(deliveries).groupBy(hour.alias("hour"), seconds.alias("seconds")).count())
+    totals = delays.groupBy("hour").agg(F.sum("count").alias("messages"), F.max("seconds").alias("max_seconds"))
+    quantiles = exact_quantiles(delays, "hour", "seconds", {"median_seconds": 0.5, "p99_seconds": 0.99})
+    return totals.join(quantiles, "hour").select("hour.*", "messages", "median_seconds", "p99_seconds", "max_seconds")
+
+
 def offset_audit(deliveries: DataFrame) -> DataFrame:
     """Per partition, the messages that arrived more than once and the offsets that never arrived.
 
@@ -111,3 +135,32 @@ def offset_audit(deliveries: DataFrame) -> DataFrame:
             F.expr("max(greatest(inner_gap, gap, 0)) AS longest_gap"),
         )
     )
+
+
+def _first_times(deliveries: DataFrame) -> DataFrame:
+    """``first_deliveries`` without the payloads, which are then neither read nor shuffled."""
+    return deliveries.groupBy(*MESSAGE).agg(
+        F.min_by("produced_at", "consumed_at").alias("produced_at"), F.min("consumed_at").alias("consumed_at")
+    )
+
+
+def _counted_events(deliveries: DataFrame, write_log: DataFrame) -> DataFrame:
+    """One row ``(metric, topic, event_type, ts)`` for each step of the four event counters.
+
+    A message is produced once however often it is delivered. Only dead letters are parsed.
+    """
+    is_dead_letter = F.col("topic") == DEAD_LETTER.topic
+    dead_letters = with_json_object(first_deliveries(deliveries.where(is_dead_letter)), "STRUCT<event_type VARIANT>")
+    rejected_kind = json_string(F.col("event.event_type")).alias("event_type")
+    return _by_metric(
+        {
+            health.PRODUCED: _first_times(deliveries.where(~is_dead_letter)).selectExpr("topic", "produced_at AS ts"),
+            health.FAILED: dead_letters.select(rejected_kind, F.col("produced_at").alias("ts")),
+            health.CONSUMED: deliveries.selectExpr("topic", "consumed_at AS ts"),
+            health.BATCHES: write_log.select("topic", "ts"),
+        }
+    )
+
+
+def _by_metric(frames: Mapping[str, DataFrame]) -> DataFrame:
+    return union_by_name(rows.withColumn("metric", F.lit(metric)) for metric, rows in frames.items())

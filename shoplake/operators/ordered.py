@@ -12,23 +12,41 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.functions.times import floor_div
+from shoplake.functions.times import MINUTE, floor_div
 from shoplake.operators.frames import union_by_name
 
 Aggregate = Callable[[str], Column]
 
 _POSITIONS_PER_BLOCK = 4096
 _BLOCKS_PER_E_FOLD = 2048
+_TIME_PER_BLOCK = 5 * MINUTE
+
+
+def time_block(crowded: bool) -> Column | None:
+    """The ``block`` of ``running`` for a timeline in ``micros``: a few minutes for crowded keys, else none."""
+    return floor_div(F.col("micros"), _TIME_PER_BLOCK) if crowded else None
 
 
 def running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, value: str, aggregate: Aggregate
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column | None,
+    value: str,
+    aggregate: Aggregate,
+    inclusive: bool = True,
 ) -> DataFrame:
-    """Add ``running``: the aggregate of ``value`` over a key's rows up to and including this one.
+    """Add ``running``: the aggregate of ``value`` over a key's earlier rows and, if ``inclusive``, this one.
 
     ``block`` must not fall along ``order``, whose columns must not be null. ``aggregate`` must accept its
-    own results as input, as ``sum``, ``min`` and ``max`` do. ``rows`` is read twice.
+    own results as input, as ``sum``, ``min`` and ``max`` do. ``rows`` is read twice, unless ``block`` is
+    None, which is for keys that are known to be small.
     """
+    frame = (Window.unboundedPreceding, 0 if inclusive else -1)
+    if block is None:
+        so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(*frame)
+        return rows.withColumn("running", aggregate(value).over(so_far))
+
     rows = rows.withColumn("_block", block)
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     # What the earlier blocks amount to enters each block as one more row, which sorts first.
@@ -38,8 +56,7 @@ def running(
         .withColumn(value, aggregate(value).over(earlier_blocks))
         .where(F.isnotnull(value))
     )
-    so_far = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = union_by_name([rows, carried]).withColumn("running", aggregate(value).over(so_far))
+    totals = running(union_by_name([rows, carried]), [*keys, "_block"], order, None, value, aggregate, inclusive)
     return totals.where(F.isnotnull(order[0])).drop("_block")
 
 

@@ -7,8 +7,18 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.events import LAKE_SCHEMAS
-from shoplake.functions.times import ARRIVAL_COLUMNS, HOUR, arrival_day, arrival_hour, event_time, floor_div, to_micros
+from shoplake.events import LAKE_SCHEMAS, TOPICS
+from shoplake.functions.times import (
+    ARRIVAL_COLUMNS,
+    HOUR,
+    arrival_day,
+    arrival_hour,
+    event_time,
+    floor_div,
+    hours_between,
+    parse_time,
+    to_micros,
+)
 from shoplake.functions.values import json_type
 from shoplake.operators.frames import union_by_name, with_json_object
 
@@ -42,6 +52,23 @@ def inventory(objects: DataFrame) -> DataFrame:
     return folders.groupBy(*levels).agg(*sums, F.max("last_modified").alias("last_modified"))
 
 
+def landing_gaps(objects: DataFrame) -> DataFrame:
+    """The spells in which nothing landed for a topic, from ``gap_start`` until landing ``resumed_at``.
+
+    Only folders that the lake tables can see count, and only if they hold some data.
+    """
+    hour = parse_time(F.format_string("%s-%s-%sT%s:00:00", *ARRIVAL_COLUMNS))
+    hour_before = F.lag("resumed_at").over(Window.partitionBy("topic").orderBy("resumed_at"))
+    return (
+        inventory(objects)
+        .where(F.col("topic").isin(*TOPICS) & (F.col("total_bytes") > 0))
+        .withColumn("resumed_at", hour)
+        .select("topic", (hour_before + F.expr("INTERVAL '1' HOUR")).alias("gap_start"), "resumed_at")
+        .withColumn("missing_hours", hours_between(F.col("gap_start"), F.col("resumed_at")).cast("bigint"))
+        .where("missing_hours > 0")
+    )
+
+
 def fields_by_day(messages: DataFrame) -> DataFrame:
     """Per topic and arrival day, every key that the payloads have or should have, with its JSON types."""
     objects = with_json_object(messages, "MAP<STRING, VARIANT>").where("event IS NOT NULL")

@@ -35,6 +35,18 @@ def revenue_rollup(orders: DataFrame) -> DataFrame:
     )
 
 
+def redelivered_revenue(orders: DataFrame) -> DataFrame:
+    """How much of each row of the daily sales report comes from copies of an order that landed again."""
+    versions = orders.groupBy(*orders.drop(*ARRIVAL_COLUMNS).columns).count()
+    copies = F.col("count") - 1
+    return versions.groupBy(event_day_as_written().alias("order_date"), "category").agg(
+        F.sum("count").alias("order_count"),
+        F.sum(copies).alias("copies"),
+        F.sum(line_revenue() * F.col("count")).alias("revenue"),
+        F.sum(line_revenue() * copies).alias("revenue_of_copies"),
+    )
+
+
 def daily_top_products(orders: DataFrame, top: int = 10) -> DataFrame:
     """The best-selling products of each day and category, with their rank on the day before.
 

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.times import MINUTE, SECOND, floor_div, from_micros, to_micros
+from shoplake.operators.ordered import running
+from shoplake.session import checkpointed_with, shuffle_partitions
 
 STEP = 15 * SECOND
 # A reading stays current for this long unless a newer one replaces it.
@@ -43,9 +45,9 @@ def current_values(readings: DataFrame, series: Sequence[str], value: str) -> Da
         .groupBy(*series, tick_at_or_after(F.col("micros")).alias("first_tick"))
         .agg(F.max_by(value, "micros").alias(value), floor_div(F.max("micros") + LOOKBACK, STEP).alias("last_tick"))
     )
-    replaced_at = F.lead("first_tick").over(Window.partitionBy(*series, "block").orderBy("first_tick"))
+    replaced_at = F.lead("first_tick").over(Window.partitionBy(*_block_key(series)).orderBy("first_tick"))
     return (
-        _in_blocks(newest_per_tick)
+        _in_blocks(newest_per_tick, series)
         .withColumn("to_tick", F.least("to_tick", replaced_at - 1))
         .where("from_tick <= to_tick")
         .select(*series, F.expr("explode(sequence(from_tick, to_tick)) AS tick"), value)
@@ -68,9 +70,9 @@ def counter_rates(samples: DataFrame, series: Sequence[str], value: str, length:
     )
     # With running totals of samples and of values lost in restarts, a range is described by its first and
     # last sample alone. About two rows per sample reach the aggregation, whatever the range's length.
-    in_order = Window.partitionBy(*series, "block").orderBy("micros")
+    in_order = Window.partitionBy(*_block_key(series)).orderBy("micros")
     ranges = (
-        _in_blocks(points)
+        _in_blocks(points, series)
         .withColumns(
             {
                 "position": F.row_number().over(in_order),
@@ -82,7 +84,7 @@ def counter_rates(samples: DataFrame, series: Sequence[str], value: str, length:
         .withColumn("lost", F.expr("sum(IF(value < previous_value, previous_value, 0))").over(in_order))
         .withColumn("tick", F.expr("explode(sequence(from_tick, to_tick))"))
         .where("coalesce(tick > opens_after OR tick < closes_before, true)")
-        .groupBy(*series, "block", "tick")
+        .groupBy(*_block_key(series), "tick")
         .agg(
             F.expr("max(position) - min(position) AS gaps"),
             F.expr("max(micros) - min(micros) AS span"),
@@ -98,12 +100,50 @@ def counter_rates(samples: DataFrame, series: Sequence[str], value: str, length:
     return ranges.select(*series, "tick", F.expr(f"growth * ({covered}) / span / {length / SECOND}D AS rate"))
 
 
-def _in_blocks(readings: DataFrame) -> DataFrame:
+def running_totals(increments: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Counters from the amounts ``added`` to them at times ``ts``.
+
+    Every series gets a row for every tick that the increments span, quiet ones included, with its
+    ``running_total`` and what was ``added`` since the tick before.
+    """
+    tick = F.col("tick")
+    by_tick = increments.groupBy(*series, tick_at_or_after(to_micros(F.col("ts"))).alias("tick"))
+    changes, span = checkpointed_with(by_tick.agg(F.sum("added").alias("added")), F.min(tick), F.max(tick))
+    first, last = (end or 0 for end in span)
+    # Only changes are summed. With an empty one opening each block, the quiet ticks can be filled in last.
+    openings = (
+        changes.select(*series)
+        .distinct()
+        .selectExpr("*", f"explode(sequence({first}L, {last}L, {TICKS_PER_BLOCK})) AS tick", "0 AS added")
+    )
+    steps = (
+        changes.unionByName(openings)
+        .groupBy(*series, "tick", floor_div(tick - first, TICKS_PER_BLOCK).alias("block"))
+        .agg(F.sum("added").alias("added"))
+    )
+    next_step = F.lead(tick).over(Window.partitionBy(*series, "block").orderBy(tick))
+    block_end = first + (F.col("block") + 1) * TICKS_PER_BLOCK
+    return (
+        running(steps, series, ["tick"], F.col("block"), "added", F.sum)
+        .repartition(shuffle_partitions(increments), *series, "block")
+        .withColumn("until", F.least(next_step - 1, block_end - 1, F.lit(last)))
+        .selectExpr("*", "explode(sequence(tick, until)) AS shown")
+        .selectExpr(*series, "shown AS tick", "running AS running_total", "IF(shown = tick, added, 0) AS added")
+    )
+
+
+def _block_key(series: Sequence[str]) -> list[str]:
+    # Sorting is quickest when the first bytes of the first column differ, which metric names' rarely do.
+    return ["block_hash", *series, "block"]
+
+
+def _in_blocks(readings: DataFrame, series: Sequence[str]) -> DataFrame:
     """One row per reading and block that it reaches, with the ticks that it reaches there."""
     size = TICKS_PER_BLOCK
     blocks = F.sequence(floor_div(F.col("first_tick"), size), floor_div(F.col("last_tick"), size))
     return readings.withColumn("block", F.explode(blocks)).selectExpr(
         "*",
+        f"xxhash64({', '.join(series)}, block) AS block_hash",
         f"greatest(first_tick, block * {size}) AS from_tick",
         f"least(last_tick, block * {size} + {size - 1}) AS to_tick",
     )

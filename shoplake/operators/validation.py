@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplake.events import EVENT_SCHEMAS, Check, EventSchema, Field, FieldType, Normalizer, Rule
 from shoplake.functions.times import parse_time
-from shoplake.functions.values import computed_once, json_string, parse_number
+from shoplake.functions.values import computed_once, is_json_string, json_string, parse_number
 from shoplake.operators.frames import with_json_object
 
 
@@ -28,7 +28,7 @@ def validate(raw: DataFrame, schemas: Sequence[EventSchema] = EVENT_SCHEMAS, rep
     With ``repair``, a kind or listed value that is merely padded or miscased is corrected first.
     """
     if repair:
-        raw = raw.withColumn("kind", _respelled(F.col("kind"), [schema.kind for schema in schemas]))
+        raw = raw.withColumn("kind", repaired_kind(F.col("kind"), schemas))
     fields = {_typed_name(field): field for schema in schemas for field in schema.fields}
     keys = ", ".join(dict.fromkeys(f"`{field.name}` VARIANT" for field in fields.values()))
     typed = with_json_object(raw, f"STRUCT<{keys}>").withColumns(
@@ -54,6 +54,11 @@ def is_valid() -> Column:
     return F.expr("errors = ''")
 
 
+def repaired_kind(kind: Column, schemas: Sequence[EventSchema] = EVENT_SCHEMAS) -> Column:
+    """The kind that a padded or miscased ``kind`` stands for; any other text as it is."""
+    return _respelled(kind, [schema.kind for schema in schemas])
+
+
 def verdicts(raw: DataFrame, schema: EventSchema) -> DataFrame:
     """Whether each event of one kind is valid, and its errors."""
     validated = validate(raw.where(F.col("kind") == schema.kind), [schema])
@@ -97,6 +102,9 @@ def _examine(field: Field, repair: bool) -> tuple[Column, Column]:
     if field.allowed:
         value = _respelled(value, field.allowed) if repair else value
         fits = Check(lambda text: text.isin(*field.allowed), "enum")
+    elif field.type is FieldType.TEXT:
+        # Asking for the type alone spares jobs that need only the verdict from decoding the text.
+        fits = Check(lambda _: is_json_string(sent), "type")
     else:
         fits = Check(F.isnotnull, "type")
     value, failures = _run_rules(value, (fits, *field.rules))

@@ -13,6 +13,11 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.revenue_rollup(read_table(spark, data_dir, "orders_placed"))
 
 
+def redelivered_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much redelivered orders inflate the daily sales report."""
+    return sales.redelivered_revenue(read_table(spark, data_dir, "orders_placed"))
+
+
 def daily_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling products of each category and day, with their rank on the day before."""
     return sales.daily_top_products(read_table(spark, data_dir, "orders_placed"))

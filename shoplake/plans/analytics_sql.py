@@ -16,9 +16,19 @@ REVENUE_ROLLUP = " UNION ALL ".join(
     )
 )
 
+REDELIVERED_REVENUE = """
+SELECT left(event_ts, 10) AS order_date, category, count(*) AS order_count, count(*) FILTER (landing > 1) AS copies,
+       sum(price * quantity) AS revenue, sum(price * quantity * (landing > 1)::INT) AS revenue_of_copies
+FROM (SELECT *, row_number() OVER (
+          PARTITION BY event_type, order_id, customer_id, product_id, category, quantity, price, event_ts) AS landing
+      FROM orders_placed)
+GROUP BY ALL
+"""
+
 DAILY_TOP_PRODUCTS = f"""
 WITH ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY event_date, category ORDER BY round(revenue, 2) DESC, product_id)::INT AS place
+    SELECT *, row_number() OVER (PARTITION BY event_date, category ORDER BY round(revenue, 2) DESC,
+           product_id)::INT AS place
     FROM (SELECT event_time::DATE AS event_date, category, product_id, sum(price * quantity) AS revenue
           FROM {timed("orders_placed")}
           WHERE product_id IS NOT NULL AND category IS NOT NULL AND price * quantity IS NOT NULL GROUP BY ALL))
@@ -32,7 +42,8 @@ ORDER_FULFILMENT = f"""
 SELECT order_id,
        CASE WHEN count(o.land_day) = 0 THEN 'unknown_order' WHEN count(s.land_day) = 0 THEN 'open' ELSE 'shipped' END
            AS status,
-       min(o.event_time) AS placed_at, min(s.event_time) AS first_shipped_at, count(DISTINCT tracking_number) AS parcels,
+       min(o.event_time) AS placed_at, min(s.event_time) AS first_shipped_at,
+       count(DISTINCT tracking_number) AS parcels,
        (epoch_us(first_shipped_at) - epoch_us(placed_at)) / 3600e6 AS hours_to_ship
 FROM {with_time("orders_placed")} AS o FULL JOIN {with_time("orders_shipped")} AS s USING (order_id)
 WHERE order_id IS NOT NULL GROUP BY order_id
@@ -42,7 +53,8 @@ CARRIER_LEAD_TIMES = f"""
 SELECT carrier, date_trunc('week', event_time)::DATE AS week_start, count(*) AS shipments,
        count(*) FILTER (hours <= 0) AS not_future, avg(hours) AS mean_hours,
        quantile_cont(hours, 0.5) AS median_hours, quantile_cont(hours, 0.9) AS p90_hours
-FROM (SELECT DISTINCT {_EVENT_COLUMNS}, (epoch_us({time_of("estimated_delivery")}) - epoch_us(event_time)) / 3600e6 AS hours
+FROM (SELECT DISTINCT {_EVENT_COLUMNS},
+             (epoch_us({time_of("estimated_delivery")}) - epoch_us(event_time)) / 3600e6 AS hours
       FROM {timed("orders_shipped")})
 WHERE hours IS NOT NULL GROUP BY ALL
 """
@@ -50,7 +62,8 @@ WHERE hours IS NOT NULL GROUP BY ALL
 CUSTOMER_VALUE = f"""
 SELECT customer_id,
        (SELECT count(DISTINCT order_id) FROM orders_placed WHERE customer_id = c.customer_id) AS total_orders,
-       (SELECT coalesce(sum(price * quantity), 0) FROM orders_placed WHERE customer_id = c.customer_id) AS lifetime_value,
+       (SELECT coalesce(sum(price * quantity), 0) FROM orders_placed
+        WHERE customer_id = c.customer_id) AS lifetime_value,
        (SELECT count(DISTINCT session_id) FROM page_views WHERE customer_id = c.customer_id) AS sessions,
        (SELECT count(*) FROM page_views WHERE customer_id = c.customer_id) AS page_views,
        (SELECT max({ARRIVAL_DAY}) FROM orders_placed WHERE customer_id = c.customer_id) AS last_order_date,
@@ -60,7 +73,8 @@ FROM (SELECT customer_id FROM orders_placed UNION SELECT customer_id FROM page_v
 """
 
 ORDER_VIEW_PAIRS = """
-SELECT category, device_type, v.land_day IS NOT NULL AS matched, count(*) AS pairs, count(DISTINCT customer_id) AS customers
+SELECT category, device_type, v.land_day IS NOT NULL AS matched, count(*) AS pairs,
+       count(DISTINCT customer_id) AS customers
 FROM orders_placed LEFT JOIN page_views AS v USING (customer_id) GROUP BY ALL
 """
 
@@ -97,11 +111,13 @@ GROUP BY v.product_id
 
 WEEKLY_RETENTION = f"""
 WITH weeks AS (
-    SELECT customer_id, date_trunc('week', event_time)::DATE AS week, min(week) OVER (PARTITION BY customer_id) AS cohort_week
+    SELECT customer_id, date_trunc('week', event_time)::DATE AS week,
+           min(week) OVER (PARTITION BY customer_id) AS cohort_week
     FROM {timed("orders_placed")} WHERE customer_id IS NOT NULL)
 SELECT cohort_week, ((week - cohort_week) // 7)::INT AS week_number, count(DISTINCT customer_id) AS active_customers,
        cohort_size, active_customers / cohort_size AS retention
-FROM weeks JOIN (SELECT cohort_week, count(DISTINCT customer_id) AS cohort_size FROM weeks GROUP BY ALL) USING (cohort_week)
+FROM weeks JOIN (SELECT cohort_week, count(DISTINCT customer_id) AS cohort_size FROM weeks GROUP BY ALL)
+    USING (cohort_week)
 GROUP BY cohort_week, week, cohort_size
 """
 
@@ -117,7 +133,8 @@ CO_VIEWED_PRODUCTS = """
 WITH viewed AS (
     SELECT *, count(*) OVER (PARTITION BY product_id) AS sessions
     FROM (SELECT DISTINCT session_id, product_id FROM page_views WHERE session_id <> '' AND product_id <> ''))
-SELECT a.product_id, row_number() OVER (PARTITION BY a.product_id ORDER BY count(*) DESC, b.product_id)::INT AS pair_rank,
+SELECT a.product_id, row_number() OVER (PARTITION BY a.product_id ORDER BY count(*) DESC,
+       b.product_id)::INT AS pair_rank,
        b.product_id AS other_product_id, count(*) AS shared_sessions,
        count(*) / (a.sessions + b.sessions - count(*)) AS jaccard
 FROM viewed AS a JOIN viewed AS b ON a.session_id = b.session_id AND a.product_id <> b.product_id

@@ -57,7 +57,8 @@ def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "publishing")
     broker = FileBroker(f"{folder}/topics")
     start_publishing(stream_table(spark, data_dir, "raw_events"), broker, f"{folder}/checkpoint").awaitTermination()
-    return with_json_object(broker.published(spark), "STRUCT<event_type STRING, timestamp STRING, price DOUBLE>").select(
+    published = with_json_object(broker.published(spark), "STRUCT<event_type STRING, timestamp STRING, price DOUBLE>")
+    return published.select(
         F.col("msg_offset").alias("intake_id"),
         "topic",
         "event.event_type",
@@ -74,9 +75,9 @@ def dead_letter_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Republish the rejects that were only padded or miscased, and tell what became of each reject."""
-    letters = _dead_letter_table(spark, data_dir)
-    letters.replay(FileBroker(work_folder(spark, "replayed")))
-    return letters.outcomes()
+    letters, broker = _dead_letter_table(spark, data_dir), FileBroker(work_folder(spark, "replayed"))
+    letters.replay(broker)
+    return letters.outcomes(broker)
 
 
 def serialize_page_views(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,9 @@ def _validated(repair: bool = False) -> str:
 
     tag = listed("event_type", "[kind]", optional=True)
     stamp = _fault("timestamp", "WHEN sent_at IS NULL THEN 'type'", optional=True)
-    quantity = "WHEN (quantity = floor(quantity)) IS NOT TRUE THEN 'type' WHEN quantity NOT BETWEEN 1 AND 100 THEN 'range'"
+    quantity = (
+        "WHEN (quantity = floor(quantity)) IS NOT TRUE THEN 'type' WHEN quantity NOT BETWEEN 1 AND 100 THEN 'range'"
+    )
     return f"""(
     SELECT *, printf('%.2f', price)::DOUBLE AS rounded_price, CASE
         WHEN list_contains({_KINDS}, kind) IS NOT TRUE THEN 'kind:unknown'
@@ -77,7 +79,8 @@ FROM {ACCEPTED_ORDERS}
 """
 
 PUBLISHED_EVENTS_WITHOUT_TEXT = f"""
-SELECT intake_id, topic, kind AS event_type, CASE WHEN errors = '' THEN coalesce(sent_at, received_at) END AS event_time,
+SELECT intake_id, topic, kind AS event_type, CASE WHEN errors = ''
+THEN coalesce(sent_at, received_at) END AS event_time,
        CASE WHEN topic = 'orders.placed' THEN rounded_price END AS price
 FROM {_validated()}
 """
@@ -106,6 +109,7 @@ SERIALIZE_PAGE_VIEWS = f"""
 SELECT 'page.views' AS topic,
        json_object('event_type', event_type, 'session_id', session_id, 'customer_id', customer_id,
                    'product_id', product_id, 'page_url', page_url, 'device_type', device_type,
-                   'timestamp', replace(strftime(event_time, '%Y-%m-%dT%H:%M:%S.%f'), '.000000', ''))::VARCHAR AS message
+                   'timestamp',
+                   replace(strftime(event_time, '%Y-%m-%dT%H:%M:%S.%f'), '.000000', ''))::VARCHAR AS message
 FROM {with_time("page_views")}
 """

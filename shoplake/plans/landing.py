@@ -85,6 +85,11 @@ def lake_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.inventory(read_table(spark, data_dir, "lake_objects"))
 
 
+def landing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of hours for which a topic has no data, from the storage listing."""
+    return profiling.landing_gaps(read_table(spark, data_dir, "lake_objects"))
+
+
 def intake_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole flow on ``raw_events``, and return the sales report that it exports."""
     with trial_lake(spark) as lake:

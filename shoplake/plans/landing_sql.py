@@ -1,6 +1,6 @@
 """The landing queries in DuckDB SQL, computed straight from the messages without any files."""
 
-from shoplake.plans.common_sql import MESSAGES, NUMBER_TYPES, number_at
+from shoplake.plans.common_sql import MESSAGES, NUMBER_TYPES, number_at, time_of
 from shoplake.plans.intake_sql import ACCEPTED_ORDERS
 
 _FOLDERS = """strftime(consumed_at, '%Y') AS land_year, strftime(consumed_at, '%m') AS land_month,
@@ -52,7 +52,8 @@ FROM {_TABLES} JOIN {_LINES} USING (topic) WHERE doc IS NOT NULL AND topic <> 'o
 
 LANDED_SCHEMA_BY_DAY = f"""
 WITH cells AS (
-    SELECT topic, consumed_at::DATE AS land_date, fields, doc, unnest(list_distinct(fields || json_keys(doc))) AS field_name
+    SELECT topic, consumed_at::DATE AS land_date, fields, doc,
+           unnest(list_distinct(fields || json_keys(doc))) AS field_name
     FROM {_TABLES} JOIN {_LINES} USING (topic) WHERE doc IS NOT NULL),
 typed AS (
     SELECT *, json_type(doc, '/' || replace(replace(field_name, '~', '~0'), '/', '~1')) AS stored,
@@ -75,6 +76,19 @@ FROM (SELECT *, regexp_extract(object_key, '(?s)^(.+)/year=(.+)/month=(.+)/day=(
 GROUP BY ALL
 """
 
+LANDING_GAPS = f"""
+WITH hours AS (
+    SELECT topic, {time_of("format('{}-{}-{}T{}:00:00', land_year, land_month, land_day, land_hour)")} AS landed
+    FROM ({LAKE_INVENTORY})
+    WHERE files > empty_files AND topic IN ('orders.placed', 'orders.shipped', 'page.views', 'orders.dlq'))
+SELECT topic, earlier.landed + INTERVAL 1 HOUR AS gap_start, min(later.landed) AS resumed_at,
+       date_diff('hour', gap_start, resumed_at) AS missing_hours
+FROM hours AS earlier JOIN hours AS later USING (topic)
+WHERE later.landed > earlier.landed
+GROUP BY topic, earlier.landed
+HAVING missing_hours > 0
+"""
+
 INTAKE_TO_REPORT = f"""
 SELECT strftime(coalesce(sent_at, received_at), '%Y-%m-%d') AS order_date, doc ->> '$.category' AS category,
        count(*) AS order_count, sum(rounded_price * quantity) AS revenue, avg(rounded_price) AS avg_price

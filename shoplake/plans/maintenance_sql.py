@@ -15,7 +15,8 @@ QUALIFY row_number() OVER (
 MERGE_DAILY_VOLUME = f"""
 SELECT left(event_ts, 10) AS order_date, category, count(*) AS order_count, sum(price * quantity) AS revenue,
        avg(price) AS avg_price,
-       CASE WHEN bool_and(is_new) THEN 'inserted' WHEN bool_or(is_new) THEN 'updated' ELSE 'unchanged' END AS change_kind
+       CASE WHEN bool_and(is_new) THEN 'inserted' WHEN bool_or(is_new)
+           THEN 'updated' ELSE 'unchanged' END AS change_kind
 FROM (SELECT *, {ARRIVAL_DAY} = max({ARRIVAL_DAY}) OVER () AS is_new FROM orders_placed) GROUP BY ALL
 """
 

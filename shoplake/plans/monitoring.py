@@ -95,6 +95,16 @@ def counter_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_eval_ts(logs.counter_samples(read_table(spark, data_dir, "topic_messages")))
 
 
+def rebuild_metric_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The samples that the dashboards read, rebuilt for the whole fleet from the message and write logs."""
+    return logs.metric_samples(*read_tables(spark, data_dir, "topic_messages", "write_log"))
+
+
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long messages waited for their first delivery, per topic and hour."""
+    return logs.delivery_delays(read_table(spark, data_dir, "topic_messages"))
+
+
 def write_latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cumulative histogram of write durations per instance."""
     return logs.write_latency_histogram(read_table(spark, data_dir, "write_log"))

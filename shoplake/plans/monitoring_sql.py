@@ -50,7 +50,8 @@ def _rates(seconds: int, condition: str = "true") -> str:
 
 
 def _panel(name: str, source: str, value: str, hours: int = 0, labels: str = "", status: str = "NULL") -> str:
-    series = " || '/' || ".join(f"coalesce({label}::VARCHAR, '')" for label in labels.split(", ")) if labels else "'all'"
+    texts = (f"coalesce({label}::VARCHAR, '')" for label in labels.split(", "))
+    series = " || '/' || ".join(texts) if labels else "'all'"
     return f"""
     SELECT '{name}' AS panel, {series} AS series, eval_ts, {value}::DOUBLE AS panel_value, {status}::VARCHAR AS status
     FROM ({source}) WHERE {value} IS NOT NULL AND eval_ts BETWEEN {_NOW} - INTERVAL {hours} HOUR AND {_NOW}"""
@@ -61,7 +62,8 @@ def _only(source: str, condition: str) -> str:
 
 
 TOPIC_RATES = f"""
-SELECT metric, instance_id, topic, eval_ts, sum(rate) AS rate FROM {_rates(60, f"{_PRODUCED} OR {_CONSUMED}")} GROUP BY ALL
+SELECT metric, instance_id, topic, eval_ts, sum(rate) AS rate FROM {_rates(60, f"{_PRODUCED} OR {_CONSUMED}")}
+GROUP BY ALL
 """
 
 END_TO_END_THROUGHPUT = f"""
@@ -84,9 +86,11 @@ FROM (SELECT eval_ts, coalesce(sum(rate) FILTER ({_PRODUCED}), 0) AS valid_per_s
 WRITE_LATENCY_QUANTILES = f"""
 WITH buckets AS (
     SELECT instance_id, eval_ts, le::DOUBLE AS bound, sum(rate) AS rate
-    FROM {_rates(300, "metric = 'consumer_s3_write_seconds_bucket' AND try_cast(le AS DOUBLE) IS NOT NULL")} GROUP BY ALL),
+    FROM {_rates(300, "metric = 'consumer_s3_write_seconds_bucket' AND try_cast(le AS DOUBLE) IS NOT NULL")}
+        GROUP BY ALL),
 histograms AS (
-    SELECT instance_id, eval_ts, [0] || list(bound ORDER BY bound) AS bounds, [0] || list(raised ORDER BY bound) AS levels
+    SELECT instance_id, eval_ts, [0] || list(bound ORDER BY bound) AS bounds,
+           [0] || list(raised ORDER BY bound) AS levels
     FROM (SELECT *, max(rate) OVER (PARTITION BY instance_id, eval_ts ORDER BY bound) AS raised FROM buckets)
     GROUP BY ALL HAVING isinf(max(bound)) AND count(*) > 1),
 located AS (
@@ -111,7 +115,8 @@ GROUP BY metric, eval_ts
 
 HOURLY_METRIC_ROLLUP = f"""
 SELECT {_SERIES}, date_trunc('hour', ts) AS hour_start, count(*) AS samples,
-       coalesce(sum(CASE WHEN sample_value < previous THEN sample_value ELSE sample_value - previous END), 0) AS increase,
+       coalesce(sum(CASE WHEN sample_value < previous THEN sample_value ELSE sample_value - previous END),
+       0) AS increase,
        count(*) FILTER (sample_value < previous) AS resets, max(gap) AS longest_gap_s,
        arg_max(sample_value, ts) AS closing_value
 FROM (SELECT *, lag(sample_value) OVER w AS previous, epoch(ts - lag(ts) OVER w) AS gap
@@ -186,32 +191,72 @@ INGEST_HEALTH_DASHBOARD = " UNION ALL ".join(
     ]
 )
 
+_FIRST_DELIVERIES = f"""(
+    SELECT * FROM {MESSAGES}
+    QUALIFY row_number() OVER (PARTITION BY topic, partition_id, msg_offset ORDER BY consumed_at) = 1)"""
+_WRITES_PER_BOUND = """(
+    SELECT *, unnest(string_split('0.005 0.01 0.025 0.05 0.075 0.1 0.25 0.5 0.75 1.0 2.5 5.0 7.5 10.0 +Inf', ' ')) AS le
+    FROM write_log WHERE write_seconds IS NOT NULL)"""
+
 EVENT_COUNTERS = f"""
-WITH messages AS (
-    SELECT * FROM {MESSAGES} QUALIFY row_number() OVER (PARTITION BY topic, partition_id, msg_offset ORDER BY consumed_at) = 1)
+WITH messages AS {_FIRST_DELIVERIES}
 SELECT metric, label, count(*) AS total
 FROM (SELECT 'producer_events_total' AS metric, topic AS label FROM messages WHERE topic <> 'orders.dlq'
-      UNION ALL SELECT 'producer_events_failed_total', {string_at("event_type")} FROM messages WHERE topic = 'orders.dlq'
+      UNION ALL SELECT 'producer_events_failed_total', {string_at("event_type")} FROM messages
+                WHERE topic = 'orders.dlq'
       UNION ALL SELECT 'consumer_events_total', topic FROM topic_messages
       UNION ALL SELECT 'consumer_s3_writes_total', topic FROM write_log)
 GROUP BY ALL
 """
 
 COUNTER_SAMPLES = f"""
-WITH arrivals AS (SELECT topic, {_grid_ceiling("consumed_at")} AS eval_ts, count(*) AS n FROM topic_messages GROUP BY ALL),
+WITH arrivals AS (SELECT topic, {_grid_ceiling("consumed_at")} AS eval_ts, count(*) AS n FROM topic_messages
+                  GROUP BY ALL),
 grid AS (
-    SELECT topic, unnest((SELECT generate_series(min(eval_ts), max(eval_ts), INTERVAL 15 SECOND) FROM arrivals)) AS eval_ts
+    SELECT topic, unnest((SELECT generate_series(min(eval_ts), max(eval_ts), INTERVAL 15 SECOND)
+    FROM arrivals)) AS eval_ts
     FROM (SELECT DISTINCT topic FROM arrivals))
 SELECT topic, eval_ts, coalesce(sum(n) OVER (PARTITION BY topic ORDER BY eval_ts), 0)::BIGINT AS running_total,
        coalesce(n, 0) AS added, CASE WHEN topic = 'orders.dlq' THEN {alarm("running_total", 1, 1)} END AS status
 FROM grid LEFT JOIN arrivals USING (topic, eval_ts)
 """
 
-WRITE_LATENCY_HISTOGRAM = """
+REBUILD_METRIC_SAMPLES = f"""
+WITH messages AS {_FIRST_DELIVERIES},
+writes AS (SELECT * FROM write_log WHERE write_seconds IS NOT NULL),
+steps (metric, topic, event_type, le, happened, amount) AS (
+    SELECT 'producer_events_total', topic, NULL, NULL, produced_at, 1 FROM messages WHERE topic <> 'orders.dlq'
+    UNION ALL SELECT 'producer_events_failed_total', NULL, {string_at("event_type")}, NULL, produced_at, 1
+              FROM messages WHERE topic = 'orders.dlq'
+    UNION ALL SELECT 'consumer_events_total', topic, NULL, NULL, consumed_at, 1 FROM topic_messages
+    UNION ALL SELECT 'consumer_dlq_messages_total', NULL, NULL, NULL, consumed_at, 1
+              FROM topic_messages WHERE topic = 'orders.dlq'
+    UNION ALL SELECT 'consumer_s3_writes_total', topic, NULL, NULL, ts, 1 FROM write_log
+    UNION ALL SELECT 'consumer_s3_write_seconds_bucket', NULL, NULL, le, ts, (write_seconds <= le::DOUBLE)::INT
+              FROM {_WRITES_PER_BOUND}
+    UNION ALL SELECT 'consumer_s3_write_seconds_count', NULL, NULL, NULL, ts, 1 FROM writes
+    UNION ALL SELECT 'consumer_s3_write_seconds_sum', NULL, NULL, NULL, ts, write_seconds FROM writes),
+seen AS (SELECT * EXCLUDE (happened), {_grid_ceiling("happened")} AS ts FROM steps),
+grid AS (
+    SELECT *, 0 AS amount, unnest((SELECT generate_series(min(ts), max(ts), INTERVAL 15 SECOND) FROM seen)) AS ts
+    FROM (SELECT DISTINCT metric, topic, event_type, le FROM seen))
+SELECT metric, 'all' AS instance_id, topic, event_type, le, ts,
+       sum(sum(amount)) OVER (PARTITION BY metric, topic, event_type, le ORDER BY ts) AS sample_value
+FROM (SELECT * FROM seen UNION ALL SELECT * FROM grid)
+GROUP BY metric, topic, event_type, le, ts
+"""
+
+DELIVERY_DELAYS = f"""
+SELECT topic, date_trunc('hour', consumed_at) AS hour_start, count(*) AS messages,
+       quantile_cont(delay, 0.5) AS median_seconds, quantile_cont(delay, 0.99) AS p99_seconds, max(delay) AS max_seconds
+FROM (SELECT *, (epoch_us(consumed_at) - epoch_us(produced_at)) / 1e6 AS delay FROM {_FIRST_DELIVERIES})
+GROUP BY ALL
+"""
+
+WRITE_LATENCY_HISTOGRAM = f"""
 SELECT instance_id, le, count(*) FILTER (write_seconds <= le::DOUBLE) AS bucket_count, count(*) AS write_count,
        sum(write_seconds) AS seconds_sum
-FROM (SELECT *, unnest(string_split('0.005 0.01 0.025 0.05 0.075 0.1 0.25 0.5 0.75 1.0 2.5 5.0 7.5 10.0 +Inf', ' ')) AS le
-      FROM write_log WHERE write_seconds IS NOT NULL)
+FROM {_WRITES_PER_BOUND}
 GROUP BY ALL
 """
 

@@ -37,7 +37,8 @@ def page_views_suite_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def unexpected_value_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most frequent offending values per suite, arrival day and column."""
     return union_by_name(
-        quality.unexpected_values(read_table(spark, data_dir, table), suite) for table, suite in standard_suites().items()
+        quality.unexpected_values(read_table(spark, data_dir, table), suite)
+        for table, suite in standard_suites().items()
     )
 
 
@@ -60,7 +61,9 @@ def dlq_error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late events land, which tells how far back reports can still change."""
-    return profiling.late_arrivals({schema.table: read_table(spark, data_dir, schema.table) for schema in EVENT_SCHEMAS})
+    return profiling.late_arrivals(
+        {schema.table: read_table(spark, data_dir, schema.table) for schema in EVENT_SCHEMAS}
+    )
 
 
 def lake_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,12 +113,14 @@ FROM rules LEFT JOIN counts USING (rule_id)
 """
 
 QUARANTINE_BAD_ORDERS = f"""
-SELECT event_type, order_id, customer_id, product_id, category, quantity, price, event_ts, {ARRIVAL_HOUR} AS landed_hour,
+SELECT event_type, order_id, customer_id, product_id, category, quantity, price, event_ts,
+       {ARRIVAL_HOUR} AS landed_hour,
        concat_ws(',',
            CASE WHEN event_type <> 'order_placed' THEN 'event_type' END,
            CASE WHEN order_id IS NULL THEN 'order_id' END,
            CASE WHEN customer_id IS NULL THEN 'customer_id' END,
-           CASE WHEN category NOT IN ('electronics', 'clothing', 'home', 'sports', 'books', 'beauty') THEN 'category' END,
+           CASE WHEN category NOT IN ('electronics', 'clothing', 'home', 'sports', 'books', 'beauty')
+               THEN 'category' END,
            CASE WHEN quantity NOT BETWEEN 1 AND 100 THEN 'quantity' END,
            CASE WHEN price IS NULL OR price NOT BETWEEN 0.01 AND 100000 THEN 'price' END) AS reasons
 FROM orders_placed WHERE reasons <> ''

@@ -13,7 +13,8 @@ EXPORT_PRODUCT_PERFORMANCE = f"""
 SELECT product_id, category, count(*) AS orders, sum(quantity)::BIGINT AS units_sold, sum(amount) AS revenue,
        avg(price) AS avg_price
 FROM {_ORDERS} GROUP BY product_id, category
-QUALIFY row_number() OVER (ORDER BY round(revenue, 2) DESC NULLS LAST, product_id NULLS LAST, category NULLS LAST) <= 200
+QUALIFY row_number() OVER (ORDER BY round(revenue, 2) DESC NULLS LAST, product_id NULLS LAST,
+category NULLS LAST) <= 200
 """
 
 # This one forms every pair, and so checks the multiplication that the Spark query does instead.
@@ -54,7 +55,8 @@ CUSTOM_REPORT_EXPORT = f"""
 SELECT landed_hour, coalesce(o.n, 0) AS orders, coalesce(s.n, 0) AS shipments, coalesce(v.n, 0) AS views,
        coalesce(d.n, 0) AS dead_letters, revenue
 FROM (SELECT {ARRIVAL_HOUR} AS landed_hour, count(*) AS n, sum(amount) AS revenue FROM {_ORDERS} GROUP BY ALL) AS o
-FULL JOIN (SELECT {ARRIVAL_HOUR} AS landed_hour, count(*) AS n FROM orders_shipped GROUP BY ALL) AS s USING (landed_hour)
+FULL JOIN (SELECT {ARRIVAL_HOUR} AS landed_hour, count(*) AS n FROM orders_shipped GROUP BY ALL) AS s
+    USING (landed_hour)
 FULL JOIN (SELECT {ARRIVAL_HOUR} AS landed_hour, count(*) AS n FROM page_views GROUP BY ALL) AS v USING (landed_hour)
 FULL JOIN (SELECT {ARRIVAL_HOUR} AS landed_hour, count(*) AS n FROM dlq GROUP BY ALL) AS d USING (landed_hour)
 """

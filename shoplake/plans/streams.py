@@ -15,46 +15,46 @@ from shoplake.streaming.visits import CustomerVisits
 def stream_event_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages consumed per topic, and the size of the dead-letter queue."""
     job = EventCounters(spark, work_folder(spark, "event-counters"))
-    return job.drain(stream_table(spark, data_dir, "topic_messages")).counts.read()
+    return job.drain(stream_table(spark, data_dir, "topic_messages")).read()
 
 
 def stream_windowed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Throughput and quality score over trailing one and five minutes."""
     job = WindowedHealth(spark, work_folder(spark, "windowed-health"))
-    return job.drain(stream_table(spark, data_dir, "topic_messages")).windows.read()
+    return job.drain(stream_table(spark, data_dir, "topic_messages")).read()
 
 
 def stream_dlq_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dead letters per five minutes, and whether they spike above the hour before."""
     job = DeadLetterSpikes(spark, work_folder(spark, "dead-letter-spikes"))
-    return job.drain(stream_table(spark, data_dir, "topic_messages")).windows.read()
+    return job.drain(stream_table(spark, data_dir, "topic_messages")).read()
 
 
 def stream_current_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each consumer group's newest lag per partition."""
     ends, commits = (stream_table(spark, data_dir, name) for name in ("end_offsets", "committed_offsets"))
-    return CurrentLag(spark, work_folder(spark, "current-lag")).drain(offset_readings(ends, commits)).lag.read()
+    return CurrentLag(spark, work_folder(spark, "current-lag")).drain(offset_readings(ends, commits)).read()
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message once, as it was first delivered."""
     job = UniqueMessages(spark, work_folder(spark, "unique-messages"))
-    return job.drain(stream_table(spark, data_dir, "topic_messages")).messages.read()
+    return job.drain(stream_table(spark, data_dir, "topic_messages")).read()
 
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per event hour and category, and the orders that came after their hour had closed."""
     job = HourlyRevenue(spark, work_folder(spark, "hourly-revenue"))
-    return job.drain(stream_table(spark, data_dir, "topic_messages")).figures.read()
+    return job.drain(stream_table(spark, data_dir, "topic_messages")).read()
 
 
 def stream_order_shipment_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each order shipped within twelve hours, is overdue, or is still waiting."""
     job = OrderShipmentMatch(spark, work_folder(spark, "order-states"))
-    return job.drain(stream_table(spark, data_dir, "topic_messages")).orders.read()
+    return job.drain(stream_table(spark, data_dir, "topic_messages")).read()
 
 
 def stream_customer_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's visits, which end after 30 minutes without a page view."""
     job = CustomerVisits(spark, work_folder(spark, "visits"))
-    return job.drain(stream_table(spark, data_dir, "page_views")).visits.read()
+    return job.drain(stream_table(spark, data_dir, "page_views")).read()

@@ -3,7 +3,8 @@
 from shoplake.plans.common_sql import MESSAGES, SCORE, SCORE_STATUS, alarm, number_at, string_at, time_of, timed
 
 STREAM_EVENT_COUNTERS = """
-SELECT topic, count(*) AS consumed, count(*) FILTER (topic = 'orders.dlq') AS dlq_size, max(consumed_at) AS last_consumed_at
+SELECT topic, count(*) AS consumed, count(*) FILTER (topic = 'orders.dlq') AS dlq_size,
+       max(consumed_at) AS last_consumed_at
 FROM topic_messages GROUP BY topic
 """
 
@@ -11,7 +12,8 @@ STREAM_WINDOWED_HEALTH = f"""
 SELECT *, valid_events / range_s AS valid_per_s, invalid_events / range_s AS invalid_per_s, {SCORE} AS score,
        {SCORE_STATUS} AS status
 FROM (SELECT range_s, time_bucket(INTERVAL 15 SECOND, consumed_at) + to_seconds(ahead) AS window_end,
-             count(*) FILTER (topic <> 'orders.dlq') AS valid_events, count(*) FILTER (topic = 'orders.dlq') AS invalid_events
+             count(*) FILTER (topic <> 'orders.dlq') AS valid_events,
+             count(*) FILTER (topic = 'orders.dlq') AS invalid_events
       FROM (SELECT *, unnest(generate_series(15, range_s, 15)) AS ahead
             FROM (SELECT topic, consumed_at, unnest([60, 300]) AS range_s FROM topic_messages))
       GROUP BY ALL)
@@ -32,7 +34,8 @@ SELECT consumer_group, topic, partition_id, committed_offset, end_offset, end_of
        {alarm("lag_messages", 1000, 10000)} AS status, greatest(c.ts, e.ts) AS updated_at
 FROM (SELECT DISTINCT ON (consumer_group, topic, partition_id) * FROM committed_offsets
       WHERE committed_offset IS NOT NULL ORDER BY ts DESC) AS c
-LEFT JOIN (SELECT DISTINCT ON (topic, partition_id) * FROM end_offsets WHERE end_offset IS NOT NULL ORDER BY ts DESC) AS e
+LEFT JOIN (SELECT DISTINCT ON (topic, partition_id) * FROM end_offsets
+           WHERE end_offset IS NOT NULL ORDER BY ts DESC) AS e
 USING (topic, partition_id)
 """
 
@@ -41,10 +44,12 @@ SELECT DISTINCT ON (topic, partition_id, msg_offset) * FROM topic_messages ORDER
 """
 
 STREAM_HOURLY_REVENUE = f"""
-SELECT hour_start, category, count(*) FILTER (NOT late) AS order_count, coalesce(sum(amount) FILTER (NOT late), 0) AS revenue,
+SELECT hour_start, category, count(*) FILTER (NOT late) AS order_count,
+       coalesce(sum(amount) FILTER (NOT late), 0) AS revenue,
        count(*) FILTER (late) AS late_orders
 FROM (SELECT date_trunc('hour', {time_of(string_at("timestamp"))}) AS hour_start, {string_at("category")} AS category,
-             {number_at("price")} * {number_at("quantity")} AS amount, consumed_at >= hour_start + INTERVAL 70 MINUTE AS late
+             {number_at("price")} * {number_at("quantity")} AS amount,
+             consumed_at >= hour_start + INTERVAL 70 MINUTE AS late
       FROM {MESSAGES} WHERE topic = 'orders.placed')
 WHERE hour_start IS NOT NULL AND category IS NOT NULL AND amount IS NOT NULL GROUP BY ALL
 """
@@ -66,7 +71,8 @@ GROUP BY o.order_id, placed_at
 STREAM_CUSTOMER_VISITS = f"""
 SELECT customer_id, min(event_time) AS started_at, max(event_time) AS ended_at, count(*) AS views,
        count(DISTINCT product_id) AS products
-FROM (SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTE) OVER (PARTITION BY customer_id ORDER BY event_time) AS visit
+FROM (SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTE)
+                OVER (PARTITION BY customer_id ORDER BY event_time) AS visit
       FROM (SELECT *, event_time - lag(event_time) OVER (PARTITION BY customer_id ORDER BY event_time) AS pause
             FROM {timed("page_views")} WHERE customer_id IS NOT NULL))
 GROUP BY customer_id, visit

@@ -15,7 +15,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shoplake.events import TOPICS
 from shoplake.functions.times import from_micros
+from shoplake.session import run_each
+from shoplake.sources.staging import add_batch_once
 from shoplake.sources.storage import StoragePath
+from shoplake.sources.store import BatchId
 from shoplake.sources.tables import SCHEMAS, no_rows, stream_files
 
 
@@ -27,13 +30,13 @@ class Broker(ABC):
         """A stream of all topics, from their beginning."""
 
     @abstractmethod
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer that publishes a stream of messages, each to its ``topic`` and without a key."""
+    def writer(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
+        """A writer, to be started with ``checkpoint``, that sends each message to its ``topic`` without a key."""
 
 
 @dataclass(frozen=True)
 class FileBroker(Broker):
-    """Topics kept as Parquet files. One stream publishes to a folder, and does so exactly once."""
+    """Topics kept as Parquet files. Any number of streams may publish to the folder, each exactly once."""
 
     folder: str
     files_per_batch: int | None = None
@@ -42,7 +45,17 @@ class FileBroker(Broker):
         StoragePath(spark, self.folder).make_folder()
         return stream_files(spark, self.folder, "topic_messages", self.files_per_batch)
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
+    def writer(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
+        spark = messages.sparkSession
+        topics, state = StoragePath(spark, self.folder), StoragePath(spark, checkpoint)
+
+        def move(staging: StoragePath) -> None:
+            run_each(spark, lambda file: file.move_to(topics / file.name), staging.children())
+
+        def publish(rows: DataFrame, number: int) -> None:
+            batch = BatchId.of_stream(spark, number)
+            add_batch_once(batch, topics, state, lambda staging: rows.write.parquet(staging.uri), move)
+
         envelopes = messages.selectExpr(
             "topic",
             "0L AS partition_id",
@@ -51,7 +64,7 @@ class FileBroker(Broker):
             "received_at AS consumed_at",
             "payload",
         )
-        return envelopes.writeStream.format("parquet").option("path", self.folder)
+        return envelopes.writeStream.foreachBatch(publish)
 
     def published(self, spark: SparkSession) -> DataFrame:
         """All messages so far. A message's offset is the ``intake_id`` of its event."""
@@ -75,7 +88,7 @@ class KafkaBroker(Broker):
         reader = spark.readStream.format("kafka").options(subscribe=",".join(TOPICS), startingOffsets="earliest")
         return from_kafka_records(reader.options(**self._connection()).load())
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
+    def writer(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
         return to_kafka_records(messages).writeStream.format("kafka").options(**self._connection())
 
     def _connection(self) -> dict[str, str]:

@@ -13,11 +13,13 @@ from shoplake.functions.times import ARRIVAL_COLUMNS, FOLDER_LEVELS, arrived_on,
 from shoplake.functions.values import json_int, json_number
 from shoplake.operators.frames import union_by_name, with_json_object
 from shoplake.sources.storage import StoragePath
-from shoplake.sources.tables import no_rows, read_table, table_path
+from shoplake.sources.tables import no_rows, read_table, stream_table, table_path
 
 FOLDER_COLUMNS = ", ".join(f"{level} string" for level in FOLDER_LEVELS)
 
+_LINE_SCHEMA = f"payload string, {FOLDER_COLUMNS}"
 _NUMBER_READERS = {FieldType.INTEGER: json_int, FieldType.NUMBER: json_number}
+_LINES_TO_PEEK_AT = 100
 
 
 def hour_folder(topic: Column, time: Column) -> Column:
@@ -41,6 +43,10 @@ class Lake(ABC):
     def as_stored(self, name: str, day: date | None = None) -> DataFrame:
         """A table, or one arrival day of it, without the declared columns that its files lack."""
 
+    @abstractmethod
+    def stream(self, name: str) -> DataFrame:
+        """A table as a stream: the rows that it has, and then those that land."""
+
     def refresh(self) -> None:
         """Make newly landed files visible. Lakes that list their files on every read need nothing."""
 
@@ -51,6 +57,9 @@ class ParquetLake(Lake):
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
+    def stream(self, name: str) -> DataFrame:
+        return stream_table(self.spark, self.root, name)
+
     def as_stored(self, name: str, day: date | None = None) -> DataFrame:
         path = table_path(self.root, name)
         # Where the arrival columns are folders, inference would drop their leading zeros.
@@ -67,12 +76,10 @@ class JsonLake(Lake):
         """A topic's lines as ``payload``, unparsed. Given a day, only that day's folder is listed."""
         base = StoragePath(self.spark, self.root) / topic
         folder = base / f"year={day.year:04}/month={day.month:02}/day={day.day:02}" if day else base
-        schema = f"payload string, {FOLDER_COLUMNS}"
-        if folder.exists():
-            rows = self.spark.read.schema(schema).option("basePath", base.uri).text(folder.uri, lineSep="\n")
-        else:
-            rows = no_rows(self.spark, schema)
-        return rows.toDF("payload", *ARRIVAL_COLUMNS).select(F.lit(topic).alias("topic"), *ARRIVAL_COLUMNS, "payload")
+        if not folder.exists():
+            return _of_topic(no_rows(self.spark, _LINE_SCHEMA), topic)
+        reader = self.spark.read.schema(_LINE_SCHEMA).option("basePath", base.uri)
+        return _of_topic(reader.text(folder.uri, lineSep="\n"), topic)
 
     def all_lines(self) -> DataFrame:
         """The lines of all topics."""
@@ -84,24 +91,33 @@ class JsonLake(Lake):
         Text columns take any value, as JSON text if it is not a string. Number columns are null unless
         the value is a JSON number of their type. A misfit in one field leaves the others intact.
         """
-        types, columns = [], []
-        for field in schema.fields:
-            value, read_number = F.col(f"event.`{field.name}`"), _NUMBER_READERS.get(field.type)
-            types.append(f"`{field.name}` {'VARIANT' if read_number else 'STRING'}")
-            columns.append((read_number(value) if read_number else value).alias(field.lake_column))
-        parsed = with_json_object(self.lines(schema.topic, day), f"STRUCT<{', '.join(types)}>")
-        return parsed.select("topic", F.isnotnull("event").alias("readable"), *columns, *ARRIVAL_COLUMNS)
+        return _typed(self.lines(schema.topic, day), schema)
 
     def table(self, name: str) -> DataFrame:
-        return self._events(LAKE_SCHEMAS[name])
+        return _readable(self.typed_lines(LAKE_SCHEMAS[name]))
+
+    def stream(self, name: str) -> DataFrame:
+        schema = LAKE_SCHEMAS[name]
+        folder = StoragePath(self.spark, self.root) / schema.topic
+        folder.make_folder()
+        # Spark finds partition columns only if folders exist at the start, so take them from each file's path.
+        files = self.spark.readStream.text(folder.uri, lineSep="\n", recursiveFileLookup=True)
+        levels = (F.regexp_extract("_metadata.file_path", rf".*/{level}=(\d+)/", 1) for level in FOLDER_LEVELS)
+        return _readable(_typed(_of_topic(files.select("value", *levels), schema.topic), schema))
 
     def as_stored(self, name: str, day: date | None = None) -> DataFrame:
         schema = LAKE_SCHEMAS[name]
         keys = ", ".join(f"`{field.name}` VARIANT" for field in schema.fields)
-        parsed = with_json_object(self.lines(schema.topic, day), f"STRUCT<{keys}>")
-        counts = parsed.agg(*(F.count(f"event.`{field.name}`") for field in schema.fields)).first()
-        absent = [field.lake_column for field, count in zip(schema.fields, counts) if not count]
-        return self._events(schema, day).drop(*absent)
+        has_key = with_json_object(self.lines(schema.topic, day), f"STRUCT<{keys}>").select(
+            *(F.isnotnull(f"event.`{field.name}`").alias(field.lake_column) for field in schema.fields)
+        )
+        # The first lines nearly always show every key. Only proving one absent takes a pass over all lines.
+        first_lines = has_key.take(_LINES_TO_PEEK_AT)
+        absent = [column for column in has_key.columns if not any(line[column] for line in first_lines)]
+        if absent and len(first_lines) == _LINES_TO_PEEK_AT:
+            anywhere = has_key.agg(*map(F.bool_or, absent)).first()
+            absent = [column for column, found in zip(absent, anywhere) if not found]
+        return _readable(self.typed_lines(schema, day)).drop(*absent)
 
     def objects(self) -> DataFrame:
         """A listing of the lake's files, with the columns of ``lake_objects``. No file is opened."""
@@ -113,5 +129,20 @@ class JsonLake(Lake):
             from_micros(F.unix_micros("modificationTime")).alias("modified_at"),
         )
 
-    def _events(self, schema: EventSchema, day: date | None = None) -> DataFrame:
-        return self.typed_lines(schema, day).where("readable").drop("topic", "readable")
+
+def _of_topic(lines: DataFrame, topic: str) -> DataFrame:
+    return lines.toDF("payload", *ARRIVAL_COLUMNS).select(F.lit(topic).alias("topic"), *ARRIVAL_COLUMNS, "payload")
+
+
+def _typed(lines: DataFrame, schema: EventSchema) -> DataFrame:
+    types, columns = [], []
+    for field in schema.fields:
+        value, read_number = F.col(f"event.`{field.name}`"), _NUMBER_READERS.get(field.type)
+        types.append(f"`{field.name}` {'VARIANT' if read_number else 'STRING'}")
+        columns.append((read_number(value) if read_number else value).alias(field.lake_column))
+    parsed = with_json_object(lines, f"STRUCT<{', '.join(types)}>")
+    return parsed.select("topic", F.isnotnull("event").alias("readable"), *columns, *ARRIVAL_COLUMNS)
+
+
+def _readable(typed_lines: DataFrame) -> DataFrame:
+    return typed_lines.where("readable").drop("topic", "readable")

@@ -11,7 +11,7 @@ import json
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.sources.storage import StoragePath
@@ -28,6 +28,12 @@ class BatchId(NamedTuple):
     source: str
     number: int = 0
 
+    @classmethod
+    def of_stream(cls, spark: SparkSession, number: int) -> BatchId:
+        """The id of the batch that ``foreachBatch`` is delivering."""
+        # The query id lives and dies with the checkpoint, as the batch numbers do.
+        return cls(spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "stream", number)
+
 
 class BatchTable:
     """A table of all the rows added to it or, given ``merge``, of those rows merged per key.
@@ -117,6 +123,10 @@ class KeyedTable(BatchTable):
         """The current rows. ``narrow`` may select by key columns only."""
         return super().read(narrow).drop("_version", "_deleted")
 
+    def keys_ever_with(self, condition: Column) -> DataFrame:
+        """The keys whose row meets ``condition``, and perhaps some whose row did earlier. Needs no shuffle."""
+        return self._scan(self._manifest()["parts"]).where(condition).select(*self._keys)
+
     def upsert(self, rows: DataFrame, batch: BatchId, delete: DataFrame | None = None) -> None:
         """Remove the keys in ``delete``, then insert or replace ``rows``, all in one step."""
         changes = rows.withColumn("_deleted", F.lit(False))

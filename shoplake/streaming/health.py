@@ -14,13 +14,13 @@ from shoplake.operators.frames import union_by_name
 from shoplake.operators.health import with_quality_score
 from shoplake.operators.series import STEP
 from shoplake.sources.store import BatchId, BatchTable, KeyedTable
-from shoplake.streaming.job import StreamJob
+from shoplake.streaming.job import LiveTable
 
 _SMALL_STATE = 2
 
 
-class EventCounters(StreamJob):
-    """Keeps ``counts`` current: the messages consumed per topic, and the size of the dead-letter queue."""
+class EventCounters(LiveTable):
+    """Keeps the counts current: the messages consumed per topic, and the size of the dead-letter queue."""
 
     output_mode = "complete"
     state_partitions = _SMALL_STATE
@@ -28,7 +28,7 @@ class EventCounters(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "topic string, consumed bigint, dlq_size bigint, last_consumed_at timestamp_ntz"
-        self.counts = BatchTable(spark, f"{folder}/counts", schema)
+        self.table = BatchTable(spark, f"{folder}/counts", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.groupBy("topic").agg(
@@ -38,10 +38,10 @@ class EventCounters(StreamJob):
         )
 
     def apply(self, rows: DataFrame, batch: BatchId) -> None:
-        self.counts.replace(rows, batch)
+        self.table.replace(rows, batch)
 
 
-class _SlidingCounts(StreamJob):
+class _SlidingCounts(LiveTable):
     """Counts valid and invalid messages per slot of arrival time, and derives windows from the slots.
 
     A message is counted once, however many windows it falls in. There is no watermark: a late message
@@ -81,7 +81,7 @@ class _SlidingCounts(StreamJob):
 
 
 class WindowedHealth(_SlidingCounts):
-    """Keeps ``windows`` current: throughput and quality score over trailing ranges, every 15 seconds."""
+    """Keeps the windows current: throughput and quality score over trailing ranges, every 15 seconds."""
 
     ranges_s = (60, 300)
     slot_length = STEP
@@ -93,7 +93,7 @@ class WindowedHealth(_SlidingCounts):
             "range_s int, window_end timestamp_ntz, valid_events bigint, invalid_events bigint,"
             " valid_per_s double, invalid_per_s double, score double, status string"
         )
-        self.windows = KeyedTable(spark, f"{folder}/windows", schema, ["range_s", "window_end"])
+        self.table = KeyedTable(spark, f"{folder}/windows", schema, ["range_s", "window_end"])
 
     def publish(self, slots: DataFrame, batch: BatchId) -> None:
         windows = (
@@ -103,11 +103,11 @@ class WindowedHealth(_SlidingCounts):
             .agg(F.sum("valid").alias("valid_events"), F.sum("invalid").alias("invalid_events"))
             .selectExpr("*", "valid_events / range_s AS valid_per_s", "invalid_events / range_s AS invalid_per_s")
         )
-        self.windows.upsert(with_quality_score(windows), batch)
+        self.table.upsert(with_quality_score(windows), batch)
 
 
 class DeadLetterSpikes(_SlidingCounts):
-    """Keeps ``windows`` of five minutes current, and adds each spike to ``alerts`` once.
+    """Keeps the windows of five minutes current, and adds each spike to ``alerts`` once.
 
     A window is a spike if it holds at least ``min_letters`` dead letters, and more than ``factor`` times
     the mean of the windows in the hour before it.
@@ -121,7 +121,7 @@ class DeadLetterSpikes(_SlidingCounts):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "window_start timestamp_ntz, dead_letters bigint, previous_hour bigint"
-        self.windows = KeyedTable(spark, f"{folder}/windows", f"{schema}, spike boolean", ["window_start"])
+        self.table = KeyedTable(spark, f"{folder}/windows", f"{schema}, spike boolean", ["window_start"])
         self.alerts = BatchTable(spark, f"{folder}/alerts", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -138,7 +138,7 @@ class DeadLetterSpikes(_SlidingCounts):
             .where(letters > 0)
             .withColumn("spike", (letters >= self.min_letters) & (letters * self.reach > before * self.factor))
         )
-        self.windows.upsert(windows, batch)
+        self.table.upsert(windows, batch)
         spikes = windows.where("spike").drop("spike")
         self.alerts.add(spikes.join(self.alerts.read(), "window_start", "left_anti"), batch)
 
@@ -153,8 +153,8 @@ def offset_readings(end_offsets: DataFrame, committed_offsets: DataFrame) -> Dat
     )
 
 
-class CurrentLag(StreamJob):
-    """Keeps ``lag`` current: each group's newest commit per partition against the newest end offset."""
+class CurrentLag(LiveTable):
+    """Keeps the lag current: each group's newest commit per partition against the newest end offset."""
 
     output_mode = "complete"
     state_partitions = _SMALL_STATE
@@ -165,7 +165,7 @@ class CurrentLag(StreamJob):
             "consumer_group string, topic string, partition_id bigint, committed_offset bigint,"
             " end_offset bigint, lag_messages bigint, status string, updated_at timestamp_ntz"
         )
-        self.lag = KeyedTable(spark, f"{folder}/lag", schema, ["consumer_group", "topic", "partition_id"])
+        self.table = KeyedTable(spark, f"{folder}/lag", schema, ["consumer_group", "topic", "partition_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         readings = stream.where("offset IS NOT NULL").groupBy("consumer_group", "topic", "partition_id")
@@ -187,4 +187,4 @@ class CurrentLag(StreamJob):
             PARTITION_LAG.status(behind).alias("status"),
             F.greatest("ts", "end_ts").alias("updated_at"),
         )
-        self.lag.upsert(current, batch)
+        self.table.upsert(current, batch)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoplake.session import cached, using_settings
-from shoplake.sources.store import BatchId
+from shoplake.sources.store import BatchId, BatchTable
 
 FLUSH_SECONDS = 30
 
@@ -63,11 +63,20 @@ class StreamJob(ABC):
         self.drain(stream)
 
     def _on_batch(self, rows: DataFrame, number: int) -> None:
-        # The query id lives and dies with the checkpoint, as the batch numbers do.
-        batch = BatchId(self.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or self.folder, number)
+        batch = BatchId.of_stream(self.spark, number)
         if self.output_mode == "append":
             self.apply(rows, batch)
         else:
             # An aggregation saves its state as its output is read, so read it exactly once.
             with cached(rows):
                 self.apply(rows, batch)
+
+
+class LiveTable(StreamJob):
+    """A streaming job whose result is one ``table``, which can be read at any time, also by another session."""
+
+    table: BatchTable
+
+    def read(self) -> DataFrame:
+        """The result as of the last finished batch."""
+        return self.table.read()

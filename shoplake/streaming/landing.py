@@ -1,21 +1,19 @@
-"""Landing: every message becomes one unchanged line in the folder of its topic and arrival hour.
-
-A batch is first written to a hidden folder, then noted as staged, then moved into the hour folders.
-After a failure, a noted batch only has its remaining files moved, and any other is written anew. So the
-lake never holds a partial file or a line twice, and readers need no transaction log to rely on that.
-"""
+"""Landing: every message becomes one unchanged line in the folder of its topic and arrival hour."""
 
 from __future__ import annotations
 
-import json
+import time
+from datetime import UTC, datetime
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.events import TOPICS
+from shoplake.functions.times import time_literal
 from shoplake.session import run_each
 from shoplake.sources.lake import hour_folder
+from shoplake.sources.staging import add_batch_once
 from shoplake.sources.storage import StoragePath
 from shoplake.sources.store import BatchId
 from shoplake.streaming.job import StreamJob
@@ -24,32 +22,44 @@ BATCH_SIZE = 500
 # About 128 MB of typical events: the file size for catching up on history.
 BACKFILL_BATCH_SIZE = 500_000
 
-_STAGED_NOTE = "staged.json"
-
 
 class Landing(StreamJob):
-    """Lands a stream of messages under ``root``, in files of at most ``batch_size`` lines."""
+    """Lands a stream of messages under ``root``, in files of at most ``batch_size`` lines.
 
-    def __init__(self, spark: SparkSession, root: str, state: str, batch_size: int = BATCH_SIZE):
+    A restart neither loses nor repeats a line. Given the folder of a ``write_log`` table, the job adds a
+    row to it for each topic of each batch, with the time that the batch took to reach the lake.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, state: str, batch_size: int = BATCH_SIZE, write_log: str | None = None
+    ):
         super().__init__(spark, state)
         self._root = StoragePath(spark, root)
         self._state = StoragePath(spark, state)
         self._batch_size = batch_size
+        self._write_log = write_log
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _addressed(stream)
 
     def apply(self, rows: DataFrame, batch: BatchId) -> None:
-        note = self._state / _STAGED_NOTE
-        staged = json.loads(note.first_line()) if note.exists() else None
-        if staged and BatchId(*staged["batch"]) == batch:
-            _move_into_lake(self.spark, self._root / staged["folder"], self._root)
-            return
-        staging = self._root.new_child("_staging")
-        _stage(rows, staging, self._batch_size)
-        self._state.put_line(_STAGED_NOTE, json.dumps({"batch": batch, "folder": staging.name}))
-        _move_into_lake(self.spark, staging, self._root)
-        staging.discard()
+        started = time.monotonic()
+
+        def move(staging: StoragePath) -> None:
+            topics = _move_into_lake(self.spark, staging, self._root)
+            if self._write_log and topics:
+                self._log_write(topics, time.monotonic() - started)
+
+        add_batch_once(batch, self._root, self._state, lambda staging: _stage(rows, staging, self._batch_size), move)
+
+    def _log_write(self, topics: set[str], seconds: float) -> None:
+        entries = self.spark.range(1, numPartitions=1).select(
+            F.lit(self.spark.sparkContext.applicationId).alias("instance_id"),
+            F.explode(F.lit(sorted(topics))).alias("topic"),
+            time_literal(datetime.now(UTC)).alias("ts"),
+            F.lit(seconds).alias("write_seconds"),
+        )
+        entries.write.parquet(self._write_log, "append")
 
 
 def backfill(messages: DataFrame, root: str, batch_size: int = BACKFILL_BATCH_SIZE) -> None:
@@ -73,11 +83,14 @@ def _stage(lines: DataFrame, staging: StoragePath, batch_size: int) -> None:
     writer.option("maxRecordsPerFile", batch_size).text(staging.uri, lineSep="\n")
 
 
-def _move_into_lake(spark: SparkSession, staging: StoragePath, lake: StoragePath) -> None:
-    def move_hour(staged: StoragePath) -> None:
-        hour = lake / unquote(staged.name.removeprefix("folder="))
-        hour.make_folder()
+def _move_into_lake(spark: SparkSession, staging: StoragePath, lake: StoragePath) -> set[str]:
+    """Move the staged files to their hour folders. Returns the topics that they belong to."""
+
+    def move_hour(staged: StoragePath) -> str:
+        folder = unquote(staged.name.removeprefix("folder="))
+        (lake / folder).make_folder()
         for file in staged.children():
-            file.move_to(hour / f"{file.name.removesuffix('.txt')}.json")
+            file.move_to(lake / folder / f"{file.name.removesuffix('.txt')}.json")
+        return folder.partition("/")[0]
 
-    run_each(spark, move_hour, staging.children())
+    return set(run_each(spark, move_hour, staging.children()).values())

@@ -13,11 +13,11 @@ from shoplake.functions.values import computed_once, json_number, json_string, l
 from shoplake.operators.frames import with_json_object
 from shoplake.session import cached
 from shoplake.sources.store import BatchId, BatchTable, KeyedTable
-from shoplake.streaming.job import StreamJob
+from shoplake.streaming.job import LiveTable
 
 
-class HourlyRevenue(StreamJob):
-    """Keeps ``figures`` per event hour and category current, and sets ``late_orders`` aside.
+class HourlyRevenue(LiveTable):
+    """Keeps the figures per event hour and category current, and sets ``late_orders`` aside.
 
     An hour closes ``grace`` after its end. Lateness is decided by each order's own arrival time, not by a
     watermark, so the figures do not depend on where batches happen to be cut.
@@ -26,7 +26,7 @@ class HourlyRevenue(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, grace: timedelta = timedelta(minutes=10)):
         super().__init__(spark, folder)
         self._open_for = timedelta(hours=1) + grace
-        self.figures = BatchTable(
+        self.table = BatchTable(
             spark,
             f"{folder}/figures",
             "hour_start timestamp_ntz, category string, order_count bigint, revenue double, late_orders bigint",
@@ -68,7 +68,7 @@ class HourlyRevenue(StreamJob):
                 F.when(F.col("late"), 0.0).otherwise(line_revenue()).alias("revenue"),
                 F.expr("bigint(late) AS late_orders"),
             )
-            self.figures.add(_sum_figures(figures), batch)
+            self.table.add(_sum_figures(figures), batch)
 
 
 def _sum_figures(figures: DataFrame) -> DataFrame:
@@ -76,8 +76,8 @@ def _sum_figures(figures: DataFrame) -> DataFrame:
     return figures.groupBy("hour_start", "category").agg(*sums)
 
 
-class OrderShipmentMatch(StreamJob):
-    """Keeps ``orders`` current: shipped within the ``deadline``, overdue, or still waiting.
+class OrderShipmentMatch(LiveTable):
+    """Keeps each order's state current: shipped within the ``deadline``, overdue, or still waiting.
 
     The stream's clock is the latest arrival on any topic. Shipments are remembered even without their
     order, and a late copy of an order with an earlier time moves its deadline, so arrival order is free.
@@ -87,7 +87,7 @@ class OrderShipmentMatch(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, deadline: timedelta = timedelta(hours=12)):
         super().__init__(spark, folder)
         self._deadline = deadline
-        self.orders = KeyedTable(
+        self.table = KeyedTable(
             spark,
             f"{folder}/orders",
             "order_id string, placed_at timestamp_ntz, shipped_at timestamp_ntz, status string",
@@ -120,9 +120,9 @@ class OrderShipmentMatch(StreamJob):
             if clock is None:
                 return
             due = F.col("placed_at") + F.lit(self._deadline)
-            expired = due < time_literal(clock.consumed_at)
-            newly_overdue = self.orders.read().where((F.col("status") == "waiting") & expired)
-            changed = events.select("order_id").union(newly_overdue.select("order_id"))
+            expired = F.col("placed_at") < time_literal(clock.consumed_at - self._deadline)
+            newly_overdue = self.table.keys_ever_with((F.col("status") == "waiting") & expired)
+            changed = events.select("order_id").union(newly_overdue)
             history = self._events.read(lambda stored: stored.dropna().join(changed, "order_id", "left_semi"))
             placed = history.where("NOT shipment").groupBy("order_id").agg(F.min("event_time").alias("placed_at"))
             in_time = F.when(F.col("event_time").between(F.col("placed_at"), due), F.col("event_time"))
@@ -133,7 +133,7 @@ class OrderShipmentMatch(StreamJob):
                 .agg(F.min(in_time).alias("shipped_at"))
                 .withColumn("status", status)
             )
-            self.orders.upsert(states, batch)
+            self.table.upsert(states, batch)
 
 
 def _merge_events(events: DataFrame) -> DataFrame:

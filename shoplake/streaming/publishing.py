@@ -35,7 +35,7 @@ def start_publishing(
         .observe(PUBLISHED, *(F.count_if(topic == schema.topic).alias(schema.topic) for schema in EVENT_SCHEMAS))
         .observe(FAILED, *(F.count_if(failed_kind == name).alias(name) for name in (*kinds, UNKNOWN_KIND)))
     )
-    return start_query(broker.writer(messages), checkpoint, flush_seconds)
+    return start_query(broker.writer(messages, checkpoint), checkpoint, flush_seconds)
 
 
 def recent_counts(query: StreamingQuery, metric: str) -> Counter[str]:

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from shoplake.operators.logs import first_deliveries
 from shoplake.sources.store import BatchId, BatchTable
 from shoplake.sources.tables import SCHEMAS
-from shoplake.streaming.job import StreamJob
+from shoplake.streaming.job import LiveTable
 
 _WORD_KEY = ["topic", "partition_id", "word"]
 _WORD = "shiftright(msg_offset, 6)"
 _BIT = "shiftleft(1L, int(msg_offset & 63))"
 
 
-class UniqueMessages(StreamJob):
-    """Adds each message's first delivery to ``messages``. Batches must come in order of arrival.
+class UniqueMessages(LiveTable):
+    """Adds each message's first delivery to the table. Batches must come in order of arrival.
 
     A redelivery is recognized however late it comes. The offsets already passed on are remembered as one
     bit each, 64 neighbours to a row, so the memory is tiny beside the messages, which are never reread.
@@ -25,7 +25,7 @@ class UniqueMessages(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.messages = BatchTable(spark, f"{folder}/messages", SCHEMAS["topic_messages"])
+        self.table = BatchTable(spark, f"{folder}/messages", SCHEMAS["topic_messages"])
         schema = "topic string, partition_id bigint, word bigint, bits bigint"
         self._seen = BatchTable(spark, f"{folder}/seen", schema, merge=_merge_bits)
 
@@ -41,7 +41,7 @@ class UniqueMessages(StreamJob):
             .where(f"(coalesce(bits, 0) & {_BIT}) = 0")
         )
         # In this order, a retry after a failure between the two writes finds the memory unchanged.
-        self.messages.add(unseen.drop("word", "bits"), batch)
+        self.table.add(unseen.drop("word", "bits"), batch)
         self._seen.add(bits, batch)
 
 

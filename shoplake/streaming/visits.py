@@ -4,21 +4,22 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.times import floor_div, to_micros
 from shoplake.operators.frames import timed
+from shoplake.operators.skew import per_key
 from shoplake.session import cached
 from shoplake.sources.store import BatchId, BatchTable, KeyedTable
-from shoplake.streaming.job import StreamJob
+from shoplake.streaming.job import LiveTable
 
 
-class CustomerVisits(StreamJob):
-    """Keeps ``visits`` current from a stream of page views. Late views extend or join earlier visits.
+class CustomerVisits(LiveTable):
+    """Keeps the visits current from a stream of page views. Late views extend or join earlier visits.
 
     Views are condensed per customer, product and time slot. A slot is as long as the ``gap`` that ends a
-    visit, so it never holds two visits, and visits are found among a customer's slots, not their views.
+    visit, so it never holds two visits, and a crowded customer's visits are found among their slots alone.
     A shared account that never pauses is therefore never gathered in one task, as it would be under
     ``session_window``, which would also have to drop late views.
     """
@@ -27,7 +28,7 @@ class CustomerVisits(StreamJob):
         super().__init__(spark, folder)
         self._gap = gap
         times = "started_at timestamp_ntz, ended_at timestamp_ntz, views bigint"
-        self.visits = KeyedTable(
+        self.table = KeyedTable(
             spark, f"{folder}/visits", f"customer_id string, {times}, products bigint", ["customer_id", "started_at"]
         )
         self._activity = BatchTable(
@@ -48,8 +49,8 @@ class CustomerVisits(StreamJob):
     def apply(self, rows: DataFrame, batch: BatchId) -> None:
         with cached(_condense(rows)) as activity:
             self._activity.add(activity, batch)
-            if self.visits.is_new():
-                self.visits.upsert(self._find_visits(activity), batch)
+            if self.table.is_new():
+                self.table.upsert(self._find_visits(activity), batch)
                 return
             news = activity.groupBy("customer_id").agg(F.min("started_at").alias("since"))
             with cached(news):
@@ -62,7 +63,7 @@ class CustomerVisits(StreamJob):
             return rows.join(news, "customer_id", "left_semi")
 
         outdated = (
-            self.visits.read(of_these_customers)
+            self.table.read(of_these_customers)
             .join(news, "customer_id")
             .where(F.col("ended_at") + F.lit(self._gap) >= F.col("since"))
         )
@@ -72,29 +73,36 @@ class CustomerVisits(StreamJob):
             .join(starts.groupBy("customer_id").agg(F.min("since").alias("since")), "customer_id")
             .where("started_at >= since")
         )
-        self.visits.upsert(self._find_visits(reopened), batch, delete=outdated)
+        with cached(reopened):
+            self.table.upsert(self._find_visits(reopened), batch, delete=outdated)
 
     def _find_visits(self, activity: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy("customer_id").orderBy("slot")
-        continues = F.col("started_at") <= F.lag("ended_at").over(in_order) + F.lit(self._gap)
-        slots = (
-            activity.groupBy("customer_id", "slot")
-            .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"))
-            .withColumn("opened", F.when(continues, None).otherwise(F.col("started_at")))
-            .select("customer_id", "slot", F.max("opened").over(in_order).alias("visit"))
-        )
+        return per_key(activity, ["customer_id"], self._summarize_visits)
+
+    def _summarize_visits(self, activity: DataFrame, crowded: bool) -> DataFrame:
+        if crowded:
+            slot = ["customer_id", "slot"]
+            spans = activity.groupBy(*slot).agg(*_span())
+            labelled = activity.join(self._with_visit(spans).select(*slot, "visit"), slot)
+        else:
+            labelled = self._with_visit(activity)
         return (
-            activity.join(slots, ["customer_id", "slot"])
-            .groupBy("customer_id", F.col("visit").alias("started_at"))
-            .agg(
-                F.max("ended_at").alias("ended_at"),
-                F.sum("views").alias("views"),
-                F.count_distinct("product_id").alias("products"),
-            )
+            labelled.groupBy("customer_id", "visit")
+            .agg(*_span(), F.sum("views").alias("views"), F.count_distinct("product_id").alias("products"))
+            .drop("visit")
         )
 
+    def _with_visit(self, spans: DataFrame) -> DataFrame:
+        """Add ``visit``: when the visit began to which a span of activity belongs."""
+        in_order = Window.partitionBy("customer_id").orderBy("started_at")
+        last_seen = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        opened = F.when(F.col("started_at") <= last_seen + F.lit(self._gap), None).otherwise(F.col("started_at"))
+        return spans.withColumn("visit", opened).withColumn("visit", F.max("visit").over(in_order))
+
+
+def _span() -> list[Column]:
+    return [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")]
+
 
 def _condense(activity: DataFrame) -> DataFrame:
-    return activity.groupBy("customer_id", "slot", "product_id").agg(
-        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("views").alias("views")
-    )
+    return activity.groupBy("customer_id", "slot", "product_id").agg(*_span(), F.sum("views").alias("views"))

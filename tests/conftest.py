@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from shoplake.session import build_session
+from shoplake.operators.skew import CROWDED_ROWS_SETTING
+from shoplake.session import build_session, using_settings
 
 
 @pytest.fixture(scope="session")
@@ -34,3 +35,10 @@ def tiny_data():
 @pytest.fixture(scope="session")
 def data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture
+def low_crowding_threshold(spark):
+    """Makes small tables have both ordinary and crowded keys."""
+    with using_settings(spark, {CROWDED_ROWS_SETTING: 4}):
+        yield

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shoplake.operators import skew
 from shoplake.operators.browsing import navigation_rank
 from shoplake.operators.co_viewing import co_viewed_products
 from shoplake.operators.frames import top_per_group
@@ -60,19 +61,51 @@ def crowded(tmp_path_factory):
     )
 
 
-@pytest.mark.parametrize("name", [name.lower() for name in vars(analytics_sql) if hasattr(analytics, name.lower()) and name.isupper()])
+@pytest.mark.parametrize(
+    "name", [name.lower() for name in vars(analytics_sql) if hasattr(analytics, name.lower()) and name.isupper()]
+)
 def test_crowded_tables_match_sql(spark, crowded, name):
     _, expected = run_sql(crowded, getattr(analytics_sql, name.upper()))
     assert expected
     assert_same_rows(getattr(analytics, name)(spark, crowded), expected)
 
 
+@pytest.mark.parametrize("name", ["last_view_attribution", "views_before_order", "session_summary"])
+def test_the_plan_for_crowded_keys_gives_the_same_rows(spark, crowded, low_crowding_threshold, name):
+    assert_same_rows(
+        getattr(analytics, name)(spark, crowded), run_sql(crowded, getattr(analytics_sql, name.upper()))[1]
+    )
+
+
+def test_a_key_with_a_third_of_the_rows_stays_spread_over_the_tasks(spark, monkeypatch):
+    rows = spark.range(900_000, numPartitions=6).selectExpr("IF(id % 3 = 0, NULL, id % 1000) AS key")
+
+    def tasks_per_key():
+        placed = skew.per_key(
+            rows, ["key"], lambda part, big: part.selectExpr("*", f"{big} big", "spark_partition_id() task")
+        )
+        return placed.groupBy("key", "big").agg(F.count_distinct("task"), F.count("*")).drop("key")
+
+    assert_same_rows(tasks_per_key(), [(True, 6, 300_000), *[(False, 1, 600)] * 1000])
+    monkeypatch.setattr(skew, "_MAX_LISTED_KEYS", 0)
+    assert_same_rows(tasks_per_key(), [(True, 6, 300_000), *[(True, 6, 600)] * 1000])
+
+
+@pytest.mark.parametrize("name", ["last_view_attribution", "views_before_order", "session_summary"])
+def test_ordinary_keys_take_a_single_shuffle(spark, crowded, name):
+    assert physical_plan(getattr(analytics, name)(spark, crowded)).count("Exchange") == 1
+
+
 @pytest.mark.parametrize("wide_above", [None, 0, 4, 1000])
 def test_co_views_are_exact_wherever_wide_sessions_begin(spark, tmp_path, wide_above):
     rng = random.Random(2)
     sessions = [rng.sample(range(400), size) for size in (400, 390, 300, 200, 150, 150)]
     sessions += [rng.sample(range(0, 400, 9), rng.randrange(1, 8)) for _ in range(200)]
-    views = [view(session_id=f"s{n}", product_id=f"p{product}") for n, products in enumerate(sessions) for product in products]
+    views = [
+        view(session_id=f"s{n}", product_id=f"p{product}")
+        for n, products in enumerate(sessions)
+        for product in products
+    ]
     folder = write_tables(tmp_path, page_views=views + views[:50])
     found = co_viewed_products(read_table(spark, folder, "page_views"), wide_above=wide_above)
     assert_same_rows(found, run_sql(folder, analytics_sql.CO_VIEWED_PRODUCTS)[1])
@@ -110,7 +143,7 @@ def test_navigation_rank_on_the_sample(spark, data):
     assert_exact_navigation_rank(spark, data)
 
 
-def test_navigation_rank_with_ties_and_long_pauses(spark, crowded):
+def test_navigation_rank_with_ties_and_long_pauses(spark, crowded, low_crowding_threshold):
     assert_exact_navigation_rank(spark, crowded)
 
 
@@ -161,7 +194,9 @@ def test_top_rows_are_limited_before_the_shuffle(spark):
 
 def test_the_view_windows_before_an_order_are_half_open(spark, tmp_path):
     placed = datetime(2026, 6, 10, 12)
-    times = [placed, at(microseconds=-1), at(hours=-1), at(hours=-1, microseconds=-1), at(days=-1), at(days=-1, seconds=-1)]
+    times = [
+        placed, at(microseconds=-1), at(hours=-1), at(hours=-1, microseconds=-1), at(days=-1), at(days=-1, seconds=-1)
+    ]
     folder = write_tables(tmp_path, orders_placed=[order(placed), order(at(hours=5))], page_views=map(view, times))
     assert analytics.views_before_order(spark, folder).collect() == [("o1", "cust_2", placed, 2, 4)]
     assert analytics.last_view_attribution(spark, folder).first().viewed_at == placed

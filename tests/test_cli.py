@@ -3,20 +3,39 @@
 import json
 import uuid
 
+import pytest
+
 from shoplake.cli import build_parser, main
 from shoplake.sources.broker import KafkaBroker
 from tests.helpers import ORDER, T0, VIEW, deliver, payload
 
 
-def test_from_intake_to_exports(spark, tmp_path, capsys):
-    def run(command):
-        return main(command.replace("~", str(tmp_path)).split(), spark)
+@pytest.fixture
+def run(spark, tmp_path):
+    """Run a command line in which ``~`` stands for the test's folder."""
+    return lambda command: main(command.replace("~", str(tmp_path)).split(), spark)
+
+
+@pytest.fixture
+def show(spark, tmp_path, run):
+    """The table that a job keeps under a folder."""
+
+    def read(name, state):
+        assert run(f"show {name} --state {state} --output ~/shown/{name}") == 0
+        return spark.read.parquet(str(tmp_path / "shown" / name))
 
+    return read
+
+
+def test_from_intake_to_exports(spark, tmp_path, capsys, run, show):
     events = [(1, "order_placed", T0, payload(ORDER)), (2, "page_view", T0, payload(VIEW, page_url="/basket"))]
     deliver(tmp_path / "inbox", "raw_events", events)
     assert run("publish --source ~/inbox --broker ~/topics --state ~/publishing --once") == 0
     assert run("land --broker ~/topics --lake ~/lake --state ~/landing --once") == 0
     assert run("watch counters --broker ~/topics --state ~/counters --once") == 0
+    assert show("counters", "~/counters").count() == 2
+    assert run("watch-visits --lake ~/lake --state ~/visits --once") == 0
+    assert show("visits", "~/visits").collect() == [("cust_2", T0, T0, 1, 1)]
     assert run(f"register --lake ~/lake --database shop_{uuid.uuid4().hex} --status") == 0
     assert run("compact --lake ~/lake --output ~/views") == 0
     assert spark.read.parquet(str(tmp_path / "views")).count() == 1
@@ -35,6 +54,27 @@ def test_from_intake_to_exports(spark, tmp_path, capsys):
     assert (tmp_path / "out/units/20260611.csv").read_text() == "units\n2\n"
 
 
+def test_replayed_orders_join_the_published_ones_and_reach_the_daily_tables(spark, tmp_path, run, show):
+    orders = [payload(ORDER), payload(ORDER, order_id="o2", category=" HOME", price=200_000)]
+    deliver(tmp_path / "inbox", "raw_events", [(n, "order_placed", T0, text) for n, text in enumerate(orders)])
+    assert run("publish --source ~/inbox --broker ~/topics --state ~/publishing --once") == 0
+    assert run("replay --source ~/inbox --broker ~/topics --state ~/letters") == 0
+    assert run("land --broker ~/topics --lake ~/lake --state ~/landing --once") == 0
+    assert run("merge --lake ~/lake --day 2026-06-10 --state ~/daily") == 0
+    assert show("current-orders", "~/daily/current-orders").count() == 2
+    assert show("daily-volume", "~/daily/daily-volume").first().revenue == 400_025
+
+    assert run("split orders_placed --lake ~/lake --day 2026-06-10 --clean ~/clean --quarantine ~/faulty") == 0
+    assert spark.read.parquet(str(tmp_path / "faulty")).select("order_id", "reasons").collect() == [("o2", "price")]
+
+
+def test_lag_is_watched_in_two_folders(tmp_path, run, show):
+    deliver(tmp_path / "ends", "end_offsets", [("t", 0, T0, 12)])
+    deliver(tmp_path / "commits", "committed_offsets", [("g", "t", 0, T0, 5)])
+    assert run("watch-lag --end-offsets ~/ends --committed-offsets ~/commits --state ~/lag --once") == 0
+    assert show("lag", "~/lag").first().lag_messages == 7
+
+
 def test_queries_and_dashboards_are_written(spark, tiny_data, tmp_path):
     main(["query", "lake_sanity_checks", "--data", tiny_data, "--output", str(tmp_path / "query")], spark)
     when = ["--time", "2026-07-02T16:19", "--hours", "0.5"]

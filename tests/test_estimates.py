@@ -145,7 +145,8 @@ def test_the_forecast_beats_the_flat_mean(spark, data):
     arrivals = last_week.groupby(["category", "day", last_week.land_hour.astype(int)]).size()
     assert len(hours) == 1008 and (hours.forecast >= 0).all()
     assert list(hours.actual_orders) == [
-        arrivals.get((category, start.date(), start.hour), 0) for category, start in zip(hours.category, hours.hour_start)
+        arrivals.get((category, start.date(), start.hour), 0)
+        for category, start in zip(hours.category, hours.hour_start)
     ]
     flat = hours.category.map(past_orders.category.value_counts()) / (24 * past_orders.day.nunique())
     assert ((hours.forecast - hours.actual_orders) ** 2).sum() < ((flat - hours.actual_orders) ** 2).sum()
@@ -153,7 +154,7 @@ def test_the_forecast_beats_the_flat_mean(spark, data):
 
 def test_ship_delays_beat_the_median(spark, data):
     predicted = estimates.ship_delay_prediction(spark, data).toPandas()
-    sql = f"SELECT order_id, hours_to_ship FROM ({analytics_sql.ORDER_FULFILMENT}) WHERE hours_to_ship BETWEEN 0 AND 720"
+    sql = f"SELECT order_id, hours_to_ship AS h FROM ({analytics_sql.ORDER_FULFILMENT}) WHERE h BETWEEN 0 AND 720"
     delays = pd.Series(dict(run_sql(data, sql)[1]))
     shipments = lake_table(data, "orders_shipped")
     held_out = shipments.groupby("order_id").day.min()[delays.index] > shipments.day.max() - timedelta(days=7)
@@ -168,7 +169,9 @@ def test_ship_delays_beat_the_median(spark, data):
     [
         pytest.param(lambda *inputs: purchase_propensity(*inputs).drop("bought"), id="propensity"),
         pytest.param(recommend, id="recommendations"),
-        pytest.param(lambda orders, _, cutoff: order_volume_forecast(orders, cutoff).drop("actual_orders"), id="forecast"),
+        pytest.param(
+            lambda orders, _, cutoff: order_volume_forecast(orders, cutoff).drop("actual_orders"), id="forecast"
+        ),
     ],
 )
 def test_the_held_out_week_affects_no_prediction(spark, tiny_data, model):
@@ -210,5 +213,9 @@ def test_incidents_are_found_below_the_fixed_thresholds(spark):
     )
     assert_same_rows(
         found.select("signal", "series", F.hour("started_at"), F.minute("started_at"), "missed_by_thresholds"),
-        [("produced_per_s", "a", 12, 50, True), ("lag_messages", "quiet/t/0", 13, 15, True), ("lag_messages", "loud/t/0", 13, 15, False)],
+        [
+            ("produced_per_s", "a", 12, 50, True),
+            ("lag_messages", "quiet/t/0", 13, 15, True),
+            ("lag_messages", "loud/t/0", 13, 15, False),
+        ],
     )

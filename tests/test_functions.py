@@ -40,7 +40,9 @@ def test_anything_else_has_no_time(spark):
 
 
 def test_time_arithmetic_holds_before_1970_and_in_a_daylight_saving_gap(spark):
-    moments = [datetime(2026, 3, 8, 2, 30, 1, 120000), datetime(2026, 11, 1, 1, 30), datetime(1969, 12, 31, 23, 59, 59, 1)]
+    moments = [
+        datetime(2026, 3, 8, 2, 30, 1, 120000), datetime(2026, 11, 1, 1, 30), datetime(1969, 12, 31, 23, 59, 59, 1)
+    ]
 
     def results(function):
         return evaluate(spark, "timestamp_ntz", moments, function)

@@ -15,8 +15,9 @@ from shoplake.sources.broker import FileBroker, from_kafka_records, to_kafka_rec
 from shoplake.sources.catalog import CatalogLake
 from shoplake.sources.lake import JsonLake
 from shoplake.sources.storage import StoragePath
-from shoplake.sources.tables import stream_files
+from shoplake.sources.tables import read_table, stream_files
 from shoplake.streaming.drill import run_recovery_drill
+from shoplake.streaming.job import start_query
 from shoplake.streaming.landing import Landing, backfill
 from shoplake.streaming.publishing import FAILED, PUBLISHED, recent_counts, start_publishing
 from tests.helpers import ABSENT, ORDER, SHIPMENT, T0, VIEW, assert_same_rows, at, deliver, frame, message, payload
@@ -72,10 +73,32 @@ def test_publishing_counts_events_and_resumes(spark, tmp_path):
     )
 
 
+def test_a_publisher_that_fails_while_moving_its_files_repeats_nothing(spark, tmp_path, monkeypatch):
+    broker, move = FileBroker(str(tmp_path / "topics")), StoragePath.move_to
+    deliver(tmp_path / "inbox", "raw_events", [(n, "page_view", T0, payload(VIEW)) for n in range(3)])
+
+    def publish():
+        raw = stream_files(spark, str(tmp_path / "inbox"), "raw_events")
+        start_publishing(raw, broker, str(tmp_path / "state")).awaitTermination()
+
+    def move_and_fail(self, target):
+        move(self, target)
+        if target.name.endswith(".parquet"):
+            raise OSError("storage is away")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="storage is away"):
+        patch.setattr(StoragePath, "move_to", move_and_fail)
+        publish()
+    publish()
+    assert_same_rows(broker.published(spark).select("msg_offset"), [(0,), (1,), (2,)])
+
+
 def test_messages_survive_the_kafka_record_form(spark):
     records = to_kafka_records(frame(spark, "intake_id bigint, topic string, payload string", [(7, "page.views", "é")]))
     assert records.collect() == [("page.views", "é".encode(), [("intake_id", b"7")])]
-    delivered = records.selectExpr("*", "3 AS partition", "9L AS offset", "TIMESTAMP '2026-06-10 12:00:00Z' AS timestamp")
+    delivered = records.selectExpr(
+        "*", "3 AS partition", "9L AS offset", "TIMESTAMP '2026-06-10 12:00:00Z' AS timestamp"
+    )
     assert from_kafka_records(delivered).drop("consumed_at").collect() == [("page.views", 3, 9, T0, "é")]
 
 
@@ -119,6 +142,25 @@ def test_a_failure_at_any_step_neither_loses_nor_repeats_lines(land, monkeypatch
     assert sorted(line for _, line in land().elements()) == list("012345")
 
 
+def test_the_write_log_has_a_row_per_topic_and_batch(spark, land, tmp_path):
+    log = str(tmp_path / "write_log.parquet")
+    land(
+        message("page.views", 0, T0), message("page.views", 1, at(days=1)), message("orders.dlq", 0, T0), write_log=log
+    )
+    land(message("page.views", 2, T0), message("orders.placed", 0, T0, None), write_log=log)
+    entries = read_table(spark, str(tmp_path), "write_log").dropna().where("write_seconds > 0")
+    assert_same_rows(entries.groupBy("topic").count(), [("page.views", 2), ("orders.dlq", 1)])
+
+
+def test_a_lake_can_be_streamed_from_before_its_first_file(spark, land, tmp_path):
+    lake = JsonLake(spark, str(tmp_path / "lake"))
+    writer = lake.stream("page_views").writeStream.option("path", str(tmp_path / "copy"))
+    land(message("page.views", 0, T0, payload(VIEW)), message("page.views", 1, T0, "{"))
+    start_query(writer, str(tmp_path / "copying"), None).awaitTermination()
+    (landed,) = lake.table("page_views").collect()
+    assert spark.read.parquet(str(tmp_path / "copy")).collect() == [landed]
+
+
 def test_stopping_lands_what_is_pending(spark, tmp_path):
     job = Landing(spark, str(tmp_path / "lake"), str(tmp_path / "state"))
     stream = FileBroker(str(tmp_path / "topics")).subscribe(spark)
@@ -146,13 +188,17 @@ def test_the_drill_repeats_only_the_failed_batch(spark, tmp_path, monkeypatch):
 def test_one_misfit_leaves_the_other_fields_intact(spark, tmp_path):
     cases = {
         payload(ORDER, customer_id=4711, price=3): ("4711", 2, 3.0),
-        payload(ORDER, customer_id={"b": 1, "a": [True]}, quantity=2.0, price="12.5"): ('{"b":1,"a":[true]}', None, None),
+        payload(
+            ORDER, customer_id={"b": 1, "a": [True]}, quantity=2.0, price="12.5"
+        ): ('{"b":1,"a":[true]}', None, None),
         payload(ORDER, customer_id=None, quantity=2**31, price="NaN"): (None, None, None),
         payload(ORDER, customer_id=ABSENT, CUSTOMER_ID="x", quantity="2"): (None, None, 12.5),
     }
     unreadable = ["", "7", f"[{payload(ORDER)}]", payload(ORDER)[:-1]]
     lake = JsonLake(spark, str(tmp_path))
-    backfill(frame(spark, "topic_messages", [message("orders.placed", 0, T0, t) for t in [*cases, *unreadable]]), lake.root)
+    backfill(
+        frame(spark, "topic_messages", [message("orders.placed", 0, T0, t) for t in [*cases, *unreadable]]), lake.root
+    )
     assert_same_rows(
         lake.table("orders_placed").select("category", "land_month", "customer_id", "quantity", "price"),
         [("home", "06", *values) for values in cases.values()],

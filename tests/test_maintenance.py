@@ -19,7 +19,9 @@ def test_current_orders_do_not_depend_on_the_batches(spark, tiny_data, tmp_path)
     days = arrival_days(orders)
     for batch in (days[20:], days[:9], days[:9], days[5:25]):
         CurrentOrders(spark, str(tmp_path)).merge(orders, batch)
-    assert_same_rows(CurrentOrders(spark, str(tmp_path)).read(), run_sql(tiny_data, maintenance_sql.UPSERT_CURRENT_ORDERS)[1])
+    assert_same_rows(
+        CurrentOrders(spark, str(tmp_path)).read(), run_sql(tiny_data, maintenance_sql.UPSERT_CURRENT_ORDERS)[1]
+    )
 
 
 def test_a_late_older_version_and_a_failed_merge_change_no_order(spark, tmp_path):
@@ -73,8 +75,12 @@ def test_compaction_sizes_its_files_and_replaces_only_its_own_output(spark, tmp_
 
 def test_storing_a_day_again_replaces_its_sketch(spark, tmp_path):
     stored = CustomerSketches(spark, str(tmp_path))
-    stored.store(frame(spark, "page_views", [view(), view(at(days=-7), customer_id=""), view(at(days=-28), customer_id=None)]))
-    stored.store(frame(spark, "page_views", [view(), view(customer_id="new")]), frame(spark, "orders_placed", [order()]))
+    stored.store(
+        frame(spark, "page_views", [view(), view(at(days=-7), customer_id=""), view(at(days=-28), customer_id=None)])
+    )
+    stored.store(
+        frame(spark, "page_views", [view(), view(customer_id="new")]), frame(spark, "orders_placed", [order()])
+    )
     assert_same_rows(
         rolling_customers(stored.read()),
         [(date(2026, 5, 13), 1, 0, 0, 0), (date(2026, 6, 3), 1, 1, 1, 1), (TODAY, 3, 2, 2, 3)],

@@ -5,7 +5,7 @@ from datetime import timedelta
 
 import pytest
 
-from shoplake.operators import dashboards, health, lag
+from shoplake.operators import dashboards, health, lag, logs
 from shoplake.operators.series import with_eval_ts
 from shoplake.plans import monitoring, monitoring_sql
 from tests.helpers import T0, assert_same_rows, at, frame, message, run_sql, sample, write_tables
@@ -54,20 +54,42 @@ def test_quantiles_are_interpolated_within_buckets(spark):
 
 def test_an_episode_lasts_across_days(spark):
     minutes = range(0, 3000, 5)
-    ends = frame(spark, "end_offsets", [("t", 0, at(minutes=m), 10_000 if m in (1500, 2500) else 1000) for m in minutes])
+    ends = frame(
+        spark, "end_offsets", [("t", 0, at(minutes=m), 10_000 if m in (1500, 2500) else 1000) for m in minutes]
+    )
     commits = frame(spark, "committed_offsets", [("g", "t", 0, at(minutes=m), 0) for m in minutes])
     episodes = lag.alert_episodes(lag.partition_lag(ends, commits))
     assert episodes.collect() == [("g", "t", 0, T0, at(minutes=3000), 10_000, at(minutes=1500), "red")]
 
 
 def test_a_dashboard_shows_the_given_time_and_span(spark):
-    samples = frame(spark, "metric_samples", [sample(health.DEAD_LETTERS, s, v) for s, v in ((-315, 0), (0, 2), (1, 9))])
+    samples = frame(
+        spark, "metric_samples", [sample(health.DEAD_LETTERS, s, v) for s, v in ((-315, 0), (0, 2), (1, 9))]
+    )
     assert_same_rows(
         dashboards.data_quality_dashboard(samples, at(seconds=14), timedelta(seconds=20)),
-        [("dlq_count", "a", at(seconds=-15), 0.0, "green"), ("dlq_count", "a", T0, 2.0, "red"), ("dlq_size", "a", T0, 2.0, "red")],
+        [
+            ("dlq_count", "a", at(seconds=-15), 0.0, "green"),
+            ("dlq_count", "a", T0, 2.0, "red"),
+            ("dlq_size", "a", T0, 2.0, "red"),
+        ],
     )
 
 
+def test_samples_rebuilt_from_the_logs_feed_the_usual_figures(spark):
+    seconds = range(-900, 1)
+    deliveries = [message("page.views", second, at(seconds=second)) for second in seconds for _ in range(2)]
+    writes = [("a", "page.views", at(seconds=second), 0.2) for second in seconds[::15]]
+    samples = logs.metric_samples(frame(spark, "topic_messages", deliveries), frame(spark, "write_log", writes))
+    assert samples.dtypes == frame(spark, "metric_samples", []).dtypes
+
+    def a_minute_ago(result):
+        return [row[1:] for row in with_eval_ts(result.drop("instance_id")).collect() if row.eval_ts == at(minutes=-1)]
+
+    assert_same_rows(a_minute_ago(health.throughput(samples)), [(1.0, 2.0, None, 4.0)])
+    assert_same_rows(a_minute_ago(health.write_latency_quantiles(samples)), [(0.175, 0.2425, 0.2485, "green")])
+
+
 @pytest.fixture(scope="module")
 def ragged(tmp_path_factory):
     """Series with restarts, repeats, nulls, long pauses, stray labels and samples exactly on the grid."""
@@ -89,7 +111,9 @@ def ragged(tmp_path_factory):
         metric_samples=[sample(m, s, v, **labels) for m, labels in series for s, v in readings(9) if s < 3 * 3600],
         end_offsets=[(t, p, at(seconds=s), v) for t in "tu" for p in (0, 1) for s, v in readings(900)],
         committed_offsets=[(g, "t", p, at(seconds=s), v) for g in "gh" for p in (1, 2) for s, v in readings(500)],
-        topic_messages=[message(rng.choice(["orders.dlq", "page.views"]), n, at(minutes=rng.randrange(999))) for n in offsets],
+        topic_messages=[
+            message(rng.choice(["orders.dlq", "page.views"]), n, at(minutes=rng.randrange(999))) for n in offsets
+        ],
     )
 
 
@@ -105,6 +129,7 @@ def ragged(tmp_path_factory):
         "lag_alert_episodes",
         "active_topics",
         "counter_samples",
+        "rebuild_metric_samples",
         "offset_audit",
         "ingest_health_dashboard",
     ],

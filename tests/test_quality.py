@@ -1,7 +1,7 @@
 """Expectation suites, the hourly gate, quarantine and profiles."""
 
 import json
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -35,7 +35,9 @@ SUITES = standard_suites()
 
 # Per table: rows at the very limit of the suite, and rows that between them break every value check.
 LIMIT_ROWS = {
-    "orders_placed": [order(price=0.01, quantity=1), order(price=1e5, quantity=100), order(category=None, quantity=None)],
+    "orders_placed": [
+        order(price=0.01, quantity=1), order(price=1e5, quantity=100), order(category=None, quantity=None)
+    ],
     "orders_shipped": [shipment(tracking_number="😀" * 50), shipment(tracking_number=" " * 5, estimated_delivery="")],
     "page_views": [view(page_url="/products/prod_٧\n", session_id=""), view(device_type=None, event_type=None)],
 }
@@ -61,18 +63,25 @@ def test_every_expectation_passes_at_its_limit_and_fails_beyond(spark, table):
         return quality.daily_results(frame(spark, table, rows), SUITES[table]).collect()
 
     assert all(row.success for row in results(LIMIT_ROWS[table]))
-    assert all(row.unexpected_count == (row.check_kind != "exists") for row in results(LIMIT_ROWS[table] + BAD_ROWS[table]))
+    assert all(
+        row.unexpected_count == (row.check_kind != "exists") for row in results(LIMIT_ROWS[table] + BAD_ROWS[table])
+    )
 
 
 @pytest.mark.parametrize("schema", EVENT_SCHEMAS, ids=lambda schema: schema.kind)
 def test_suites_allow_the_same_values_as_intake(schema):
-    listed = {item.column: tuple(item.kwargs["value_set"]) for item in SUITES[schema.table].expectations if item.kind == "in_set"}
+    listed = {
+        item.column: tuple(item.kwargs["value_set"])
+        for item in SUITES[schema.table].expectations
+        if item.kind == "in_set"
+    }
     assert listed == {field.name: field.allowed for field in schema.fields if field.allowed}
 
 
-def test_a_suite_takes_one_scan_of_one_day(spark, tiny_data):
+def test_a_suite_takes_one_scan_of_one_day(spark, tiny_data, capsys):
     day = ParquetLake(spark, tiny_data).as_stored("orders_placed", date(2026, 6, 10))
-    assert "EqualTo(land_day,10)" in day._jdf.queryExecution().executedPlan().toJSON() or "land_day = 10" in physical_plan(day)
+    day.explain("formatted")
+    assert "EqualTo(land_day,10)" in capsys.readouterr().out
     assert physical_plan(quality.summary(day, SUITES["orders_placed"], T0)).count("FileScan") == 1
 
 
@@ -88,7 +97,9 @@ def test_the_gate_saves_every_summary_before_it_fails(spark, tmp_path):
     for _ in range(2):
         with pytest.raises(QualityFailure, match=r"page_views \(2 of 7\)"):
             run_quality_gate(lake, T0, str(results))
-    saved = {str(file.relative_to(results)): tuple(json.loads(file.read_text()).values()) for file in results.glob("*/*")}
+    saved = {
+        str(file.relative_to(results)): tuple(json.loads(file.read_text()).values()) for file in results.glob("*/*")
+    }
     assert saved == {
         "orders_placed/20260610T120000.json": ("orders_placed", "2026-06-10T12:00:00", True, 9, 9, 0),
         "page_views/20260610T120000.json": ("page_views", "2026-06-10T12:00:00", False, 7, 5, 2),
@@ -129,16 +140,25 @@ def test_an_unusable_rule_fails_alone(spark):
         ("between", {"column": "price"}, None),
         (between, [], None),
     ]
-    rules = [(index, f"s{index // 2}", "orders_placed", kind, json.dumps(kwargs)) for index, (kind, kwargs, _) in enumerate(cases, 1)]
+    rules = [
+        (index, f"s{index // 2}", "orders_placed", kind, json.dumps(kwargs))
+        for index, (kind, kwargs, _) in enumerate(cases, 1)
+    ]
     rules += [(98, "s98", "orders_placed", between, "{cut"), (99, "s99", "refunds", between, '{"column": "price"}')]
-    orders = frame(spark, "orders_placed", [order(), order(quantity=3, category="7"), order(quantity=None, category=None)])
+    orders = frame(
+        spark, "orders_placed", [order(), order(quantity=3, category="7"), order(quantity=None, category=None)]
+    )
     results = quality.rule_results(frame(spark, "suite_rules", rules), lambda name: orders).orderBy("rule_id").collect()
     assert [row.unexpected_count for row in results] == [count for *_, count in cases] + [None, None]
-    assert [row.rule_id for row in results if row.suite_success] == [row.rule_id for row in results if row.success] == [2, 3]
+    assert [
+        row.rule_id for row in results if row.suite_success
+    ] == [row.rule_id for row in results if row.success] == [2, 3]
 
 
 def test_offending_numbers_tie_by_size(spark):
-    suite = Suite("s", "orders_placed", (Expectation("expect_column_values_to_be_between", {"column": "price", "max_value": 1}),))
+    suite = Suite(
+        "s", "orders_placed", (Expectation("expect_column_values_to_be_between", {"column": "price", "max_value": 1}),)
+    )
     orders = frame(spark, "orders_placed", [order(price=price) for price in (10.0, 9.0, 100.0, 100.0, 1.0, None)])
     found = quality.unexpected_values(orders, suite, top=2).select("value_rank", "bad_number", "occurrences")
     assert_same_rows(found, [(1, 100.0, 2), (2, 9.0, 1)])
@@ -157,7 +177,10 @@ def test_a_quarantine_rerun_replaces_its_days_even_with_nothing(spark, tmp_path)
 
 def test_the_inventory_follows_the_key_pattern_in_odd_cases(spark, tmp_path):
     hour = "t/year=2026/month=6/day=1/hour=0"
-    keys = [f"{hour}/{name}" for name in ("a.json", "b.json", ".json", "a/.json", "a/b.json", "a.JSON", "a.json\n", "\n.json")]
+    keys = [
+        f"{hour}/{name}"
+        for name in ("a.json", "b.json", ".json", "a/.json", "a/b.json", "a.JSON", "a.json\n", "\n.json")
+    ]
     keys += [f"old/{hour}/{hour}/a.json", f"{hour}.json", hour[1:] + "/a.json", "a.json", ".json", ""]
     folder = write_tables(tmp_path, lake_objects=[(key, size, T0) for size, key in enumerate(keys)])
     found = profiling.inventory(read_table(spark, folder, "lake_objects"))
@@ -186,3 +209,28 @@ def test_an_empty_table_still_has_a_profile(spark):
         profiling.column_profile({"dlq": frame(spark, "dlq", [])}),
         [("dlq", name, 0, 0, 0, 0, None, None, None) for name in ("event_type", "error_text")],
     )
+
+
+def test_a_column_exists_if_only_the_last_line_has_it(spark, tmp_path):
+    folder = tmp_path / "page.views/year=2026/month=06/day=10/hour=12"
+    folder.mkdir(parents=True)
+    lines = [payload(VIEW, session_id=ABSENT)] * 500 + [payload(VIEW, session_id=None)]
+    (folder / "lines.json").write_text("\n".join(lines))
+    columns = JsonLake(spark, str(tmp_path)).as_stored("page_views", T0.date()).columns
+    assert "session_id" in columns and "event_ts" not in columns
+
+
+def test_gaps_ignore_empty_files_and_stray_folders(spark):
+    files = [
+        ("page.views", "06", "30", "22", 9),
+        ("page.views", "06", "30", "23", 0),
+        ("page.views", "7", "01", "00", 9),
+        ("page.views", "06", "31", "00", 9),
+        ("page.views", "07", "01", "01", 9),
+        ("page.views", "07", "01", "02", 9),
+        ("orders.dlq", "07", "01", "00", 9),
+        *(("old/page.views", "07", "01", hour, 9) for hour in ("00", "09")),
+    ]
+    objects = [("{}/year=2026/month={}/day={}/hour={}/a.json".format(*file), file[-1], T0) for file in files]
+    gaps = profiling.landing_gaps(frame(spark, "lake_objects", objects))
+    assert gaps.collect() == [("page.views", datetime(2026, 6, 30, 23), datetime(2026, 7, 1, 1), 2)]

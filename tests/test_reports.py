@@ -22,7 +22,9 @@ def test_the_customer_report_overcounts_and_customer_value_does_not(spark):
         order(customer_id="quiet", price=40.0, quantity=1),
         order(customer_id=None, price=None),
     ]
-    seen = [view(), view(), view(session_id="s2"), view(customer_id="browser", device_type=None), view(customer_id=None)]
+    seen = [
+        view(), view(), view(session_id="s2"), view(customer_id="browser", device_type=None), view(customer_id=None)
+    ]
     orders, views = frame(spark, "orders_placed", bought), frame(spark, "page_views", seen)
     assert reports.customer_behavior(orders, views).collect() == [
         ("cust_2", 2, 75.0, 2, 6),
@@ -65,7 +67,9 @@ def test_a_large_report_keeps_its_order_in_one_file(spark, tmp_path):
 
 def test_a_rerun_replaces_only_its_own_date(spark, tmp_path):
     def run(day, *carriers):
-        lake = ParquetLake(spark, write_tables(tmp_path / "lake", orders_shipped=[shipment(carrier=c) for c in carriers]))
+        lake = ParquetLake(
+            spark, write_tables(tmp_path / "lake", orders_shipped=[shipment(carrier=c) for c in carriers])
+        )
         export_report(lake, "carrier_performance", str(tmp_path / "out"), day)
 
     run(date(2026, 6, 27))

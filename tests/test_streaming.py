@@ -13,7 +13,19 @@ from shoplake.streaming.health import CurrentLag, DeadLetterSpikes, EventCounter
 from shoplake.streaming.orders import HourlyRevenue, OrderShipmentMatch
 from shoplake.streaming.redeliveries import UniqueMessages
 from shoplake.streaming.visits import CustomerVisits
-from tests.helpers import ORDER, SHIPMENT, T0, assert_same_rows, at, deliver, message, payload, run_sql, stored_rows, view
+from tests.helpers import (
+    ORDER,
+    SHIPMENT,
+    T0,
+    assert_same_rows,
+    at,
+    deliver,
+    message,
+    payload,
+    run_sql,
+    stored_rows,
+    view,
+)
 
 ARRIVAL_ORDER = {
     "topic_messages": itemgetter("consumed_at"),
@@ -34,19 +46,19 @@ def feed(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "job_type, output, table, sql",
+    "job_type, table, sql",
     [
-        (EventCounters, "counts", "topic_messages", "STREAM_EVENT_COUNTERS"),
-        (WindowedHealth, "windows", "topic_messages", "STREAM_WINDOWED_HEALTH"),
-        (DeadLetterSpikes, "windows", "topic_messages", "STREAM_DLQ_SPIKES"),
-        (UniqueMessages, "messages", "topic_messages", "STREAM_DROP_REDELIVERIES"),
-        (HourlyRevenue, "figures", "topic_messages", "STREAM_HOURLY_REVENUE"),
-        (OrderShipmentMatch, "orders", "topic_messages", "STREAM_ORDER_SHIPMENT_MATCH"),
-        (CustomerVisits, "visits", "page_views", "STREAM_CUSTOMER_VISITS"),
+        (EventCounters, "topic_messages", "STREAM_EVENT_COUNTERS"),
+        (WindowedHealth, "topic_messages", "STREAM_WINDOWED_HEALTH"),
+        (DeadLetterSpikes, "topic_messages", "STREAM_DLQ_SPIKES"),
+        (UniqueMessages, "topic_messages", "STREAM_DROP_REDELIVERIES"),
+        (HourlyRevenue, "topic_messages", "STREAM_HOURLY_REVENUE"),
+        (OrderShipmentMatch, "topic_messages", "STREAM_ORDER_SHIPMENT_MATCH"),
+        (CustomerVisits, "page_views", "STREAM_CUSTOMER_VISITS"),
     ],
 )
 def test_a_job_that_fails_after_each_write_still_gives_the_batch_result(
-    feed, data, monkeypatch, job_type, output, table, sql
+    feed, data, monkeypatch, job_type, table, sql
 ):
     rows = sorted(stored_rows(data, table), key=ARRIVAL_ORDER[table])
     third = len(rows) // 3
@@ -67,7 +79,7 @@ def test_a_job_that_fails_after_each_write_still_gives_the_batch_result(
         except StreamingQueryException as failure:
             assert "lost after writing" in str(failure)
     job = feed(job_type, rows[-third:], table)
-    assert_same_rows(getattr(job, output).read(), run_sql(data, getattr(streams_sql, sql))[1])
+    assert_same_rows(job.read(), run_sql(data, getattr(streams_sql, sql))[1])
 
 
 def test_current_lag_ignores_the_order_of_readings(spark, tmp_path, tiny_data):
@@ -79,7 +91,7 @@ def test_current_lag_ignores_the_order_of_readings(spark, tmp_path, tiny_data):
             deliver(tmp_path / name, name, rows[half::2])
         readings = offset_readings(*(stream_files(spark, str(tmp_path / name), name) for name in tables))
         job = CurrentLag(spark, str(tmp_path / "state")).drain(readings)
-    assert_same_rows(job.lag.read(), run_sql(tiny_data, streams_sql.STREAM_CURRENT_LAG)[1])
+    assert_same_rows(job.read(), run_sql(tiny_data, streams_sql.STREAM_CURRENT_LAG)[1])
 
 
 def test_current_lag_follows_either_stream(spark, tmp_path):
@@ -88,7 +100,7 @@ def test_current_lag_follows_either_stream(spark, tmp_path):
         for name, rows in (("end_offsets", ends), ("committed_offsets", commits)):
             deliver(tmp_path / name, name, rows)
             streams.append(stream_files(spark, str(tmp_path / name), name))
-        return CurrentLag(spark, str(tmp_path / "state")).drain(offset_readings(*streams)).lag.read().collect()
+        return CurrentLag(spark, str(tmp_path / "state")).drain(offset_readings(*streams)).read().collect()
 
     assert step([], [("g", "t", 0, T0, 900), ("idle", "t", 0, T0, None)]) == [("g", "t", 0, 900, None, None, None, T0)]
     assert step([("t", 0, at(hours=-1), 1500)], []) == [("g", "t", 0, 900, 1500, 600, "green", T0)]
@@ -98,7 +110,7 @@ def test_current_lag_follows_either_stream(spark, tmp_path):
 
 def test_a_late_message_corrects_its_windows(feed):
     feed(WindowedHealth, [message("page.views", 0, T0), message("page.views", 1, at(days=1))])
-    windows = feed(WindowedHealth, [message("orders.dlq", 0, at(seconds=-1))]).windows.read()
+    windows = feed(WindowedHealth, [message("orders.dlq", 0, at(seconds=-1))]).read()
     assert_same_rows(
         windows.where("range_s = 60 AND day(window_end) = 10").select("window_end", "valid_events", "invalid_events"),
         [(at(seconds=end), int(end > 0), int(end < 60)) for end in (0, 15, 30, 45, 60)],
@@ -113,7 +125,7 @@ def test_a_growing_spike_alerts_once(feed):
     feed(DeadLetterSpikes, letters(1, minutes=1))
     job = feed(DeadLetterSpikes, letters(9, minutes=4) + letters(3, minutes=60) + letters(3, minutes=65))
     assert_same_rows(job.alerts.read(), [(T0, 3, 0), (at(minutes=65), 3, 3)])
-    assert_same_rows(job.windows.read(), [(T0, 12, 0, True), (at(minutes=60), 3, 12, False), (at(minutes=65), 3, 3, True)])
+    assert_same_rows(job.read(), [(T0, 12, 0, True), (at(minutes=60), 3, 12, False), (at(minutes=65), 3, 3, True)])
 
 
 def test_a_redelivery_is_dropped_however_late(feed):
@@ -122,7 +134,7 @@ def test_a_redelivery_is_dropped_however_late(feed):
     feed(UniqueMessages, [message("page.views", 0, at(seconds=9), "second"), *first])
     new = [message("page.views", 62, at(days=400)), message("page.views", 0, at(days=400), partition=1)]
     job = feed(UniqueMessages, [message("page.views", offset, at(days=400)) for offset in offsets] + new)
-    assert_same_rows(job.messages.read(), first + new)
+    assert_same_rows(job.read(), first + new)
 
 
 def test_an_hour_closes_ten_minutes_after_its_end(feed):
@@ -130,8 +142,10 @@ def test_an_hour_closes_ten_minutes_after_its_end(feed):
         return message("orders.placed", offset, arrival, payload(ORDER | {"timestamp": T0}, **changes))
 
     skipped = [placed(3, T0, price="12.5"), placed(4, T0, category=3), placed(5, T0, timestamp="noon")]
-    job = feed(HourlyRevenue, [placed(1, at(minutes=70, microseconds=-1), quantity=1.5), placed(2, at(minutes=70)), *skipped])
-    assert_same_rows(job.figures.read(), [(T0, "home", 1, 18.75, 1)])
+    job = feed(
+        HourlyRevenue, [placed(1, at(minutes=70, microseconds=-1), quantity=1.5), placed(2, at(minutes=70)), *skipped]
+    )
+    assert_same_rows(job.read(), [(T0, "home", 1, 18.75, 1)])
     assert_same_rows(job.late_orders.read().select("msg_offset", "payload"), [(2, payload(ORDER, timestamp=T0))])
 
 
@@ -141,7 +155,9 @@ def test_order_states_follow_the_clock_and_late_copies(feed):
         return message(topic, 0, at(hours=arrival), payload(kind, order_id=order_id, timestamp=at(hours=hours)))
 
     def states(*messages):
-        return {row.order_id: (row.status, row.shipped_at) for row in feed(OrderShipmentMatch, messages).orders.read().collect()}
+        return {
+            row.order_id: (row.status, row.shipped_at) for row in feed(OrderShipmentMatch, messages).read().collect()
+        }
 
     assert states(event("early", 12, 0, SHIPMENT), event("moved", -1, 0, SHIPMENT)) == {}
     expected = {"early": ("shipped", at(hours=12)), "moved": ("waiting", None), "slow": ("waiting", None)}
@@ -153,7 +169,7 @@ def test_order_states_follow_the_clock_and_late_copies(feed):
 
 def test_late_views_extend_and_join_visits(feed):
     def visits(*views):
-        rows = feed(CustomerVisits, views, "page_views").visits.read().orderBy("started_at")
+        rows = feed(CustomerVisits, views, "page_views").read().orderBy("started_at")
         return [tuple(row)[1:] for row in rows.collect()]
 
     yesterday = (at(days=-1), at(days=-1), 1, 1)
@@ -162,3 +178,10 @@ def test_late_views_extend_and_join_visits(feed):
     apart = at(minutes=90, microseconds=1)
     late = [view(at(minutes=30)), view(at(minutes=-30), product_id="prod_4"), view(apart), view(event_ts="junk")]
     assert visits(*late) == [yesterday, (at(minutes=-30), at(minutes=60), 4, 2), (apart, apart, 1, 1)]
+
+
+def test_visits_of_crowded_customers_match_sql(feed, tiny_data, low_crowding_threshold):
+    views = stored_rows(tiny_data, "page_views")
+    feed(CustomerVisits, views[::2], "page_views")
+    visits = feed(CustomerVisits, views[1::2], "page_views").read()
+    assert_same_rows(visits, run_sql(tiny_data, streams_sql.STREAM_CUSTOMER_VISITS)[1])

@@ -84,7 +84,9 @@ def test_accepted_orders_are_typed_and_completed(spark):
         *[payload(ORDER, event_type=ABSENT, order_id=ABSENT, price=9.999)] * 2,
         payload(ORDER, price=0.004),
     ]
-    zoned, first, twin, cheap = accepted(raw_events(spark, [("order_placed", t) for t in texts]), ORDER_PLACED).collect()
+    zoned, first, twin, cheap = accepted(
+        raw_events(spark, [("order_placed", t) for t in texts]), ORDER_PLACED
+    ).collect()
     assert (zoned.order_id, zoned.quantity, zoned.price, zoned.timestamp) == ("o1", 3, 2.67, at(hours=-15.5))
     assert (first.event_type, first.price, first.timestamp) == ("order_placed", 10.0, T0)
     assert uuid.UUID(first.order_id) != uuid.UUID(twin.order_id)
