@@ -19,6 +19,8 @@ _TWO_SIDED = ("produced_per_s", "consumed_per_s")
 _NORMAL_IQR = 1.349
 # However steady a series has been, a change of about a tenth counts as one standard deviation.
 _MIN_SPREAD = 0.1
+# Missed samples or a lull of up to two minutes do not end an incident.
+_MAX_QUIET_TICKS = 8
 
 
 def signals(samples: DataFrame, end_offsets: DataFrame, committed_offsets: DataFrame) -> DataFrame:
@@ -75,10 +77,12 @@ def incidents(readings: DataFrame, normal: DataFrame, sensitivity: float = 4.0,
         readings.join(normal, _SIGNAL)
         .withColumn("peak", F.struct(severity.alias("severity"), "value", F.expm1("centre").alias("usual")))
         .where(severity >= sensitivity)
+        .withColumn("ticks", F.lit(1))
     )
+    over_spell = {"peak": F.max, "alerting": F.bool_or, "ticks": F.sum}
     return (
-        consecutive_runs(unusual, _SIGNAL, "tick", {"peak": F.max, "alerting": F.bool_or})
-        .where(F.col("run_end") - F.col("run_start") + 1 >= min_ticks)
+        consecutive_runs(unusual, _SIGNAL, "tick", over_spell, _MAX_QUIET_TICKS)
+        .where(F.col("ticks") >= min_ticks)
         .select(
             *_SIGNAL,
             tick_time("run_start").alias("started_at"),

@@ -15,7 +15,7 @@ from shoplake.functions.times import DAY, HOUR, arrival_day, from_micros, to_mic
 from shoplake.functions.values import line_revenue, nulls_last
 from shoplake.operators.frames import timed, union_by_name
 from shoplake.operators.ordered import running, time_block
-from shoplake.operators.skew import per_key
+from shoplake.operators.skew import join_lookup, per_key
 
 
 def customer_value(orders: DataFrame, views: DataFrame) -> DataFrame:
@@ -119,8 +119,7 @@ def product_funnel(views: DataFrame, orders: DataFrame, shipments: DataFrame) ->
     first_views = timed(views.dropna(subset=keys)).groupBy(*keys).agg(F.min("event_time").alias("first_view"))
     dispatches = timed(shipments).groupBy("order_id").agg(F.max("event_time").alias("last_dispatch"))
     last_orders = (
-        timed(orders.dropna(subset=keys))
-        .join(dispatches, "order_id", "left")
+        timed(join_lookup(orders.dropna(subset=keys), dispatches, ["order_id"]))
         .groupBy(*keys)
         .agg(
             F.expr("max(event_time) AS last_order"),

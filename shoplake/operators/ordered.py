@@ -61,19 +61,20 @@ def running(
 
 
 def consecutive_runs(
-    rows: DataFrame, keys: Sequence[str], position: str, aggregates: Mapping[str, Aggregate]
+    rows: DataFrame, keys: Sequence[str], position: str, aggregates: Mapping[str, Aggregate], max_gap: int = 0
 ) -> DataFrame:
-    """One row per longest run of consecutive integer positions, from ``run_start`` to ``run_end``.
+    """One row per longest run of integer positions, from ``run_start`` to ``run_end``.
 
+    A run ends where more than ``max_gap`` positions in a row are missing.
     Positions must be distinct within a key. Each of ``aggregates`` is taken over the run's values of the
     column that it is listed under, and must accept its own results as input.
     """
 
     def joined(pieces: DataFrame, within: Sequence[str]) -> DataFrame:
-        # A piece's end, less all positions covered so far, stays the same until a position is skipped.
-        covered = F.expr("sum(run_end - run_start + 1)").over(Window.partitionBy(*within).orderBy("run_start"))
+        in_order = Window.partitionBy(*within).orderBy("run_start")
+        gap = F.col("run_start") - F.lag("run_end").over(in_order) - 1
         return (
-            pieces.withColumn("_run", F.col("run_end") - covered)
+            pieces.withColumn("_run", F.count_if(gap > max_gap).over(in_order))
             .groupBy(*within, "_run")
             .agg(
                 F.min("run_start").alias("run_start"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key is crowded from about this many rows.
@@ -30,18 +30,40 @@ def per_key(rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, boo
 
     ``rows`` is read up to three times, so pass it before any costly parsing.
     """
-    digest = f"xxhash64({', '.join(keys)})"
-    listed = _frequent_values(rows, digest)
+    listed = _crowded_digests(rows, keys)
     if not listed:
         return work(rows.repartition(*keys), False)
     if len(listed) > _MAX_LISTED_KEYS:
         return work(rows, True)
-    crowded = F.expr(f"{digest} IN ({', '.join(f'{value}L' for value in listed)})")
+    crowded = _has_digest(keys, listed)
     return work(rows.where(~crowded).repartition(*keys), False).unionByName(work(rows.where(crowded), True))
 
 
-def _frequent_values(rows: DataFrame, expression: str) -> list[int]:
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
+    """Left-join ``rows`` to a ``lookup`` table of any size that has at most one row per key.
+
+    Rows with crowded keys stay where they are, and their lookup rows are broadcast: one per listed key. If the
+    crowded keys are too many to list, splitting them is left to Spark's adaptive execution.
+    """
+    listed = _crowded_digests(rows, keys)
+    if not listed or len(listed) > _MAX_LISTED_KEYS:
+        return rows.join(lookup, keys, "left")
+    crowded = _has_digest(keys, listed)
+    in_place = rows.where(crowded).join(F.broadcast(lookup.where(crowded)), keys, "left")
+    return rows.where(~crowded).join(lookup, keys, "left").unionByName(in_place)
+
+
+def _digest(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"
+
+
+def _has_digest(keys: Sequence[str], digests: Sequence[int]) -> Column:
+    return F.expr(f"{_digest(keys)} IN ({', '.join(f'{digest}L' for digest in digests)})")
+
+
+def _crowded_digests(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The digests of the crowded keys, or more than ``_MAX_LISTED_KEYS`` of them if they are too many."""
     threshold = int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
     fraction = min(1.0, _SIGHTINGS / threshold)
-    sightings = rows.sample(fraction, seed=1).groupBy(F.expr(expression).alias("value")).count()
-    return [row.value for row in sightings.where(F.col("count") >= threshold * fraction).take(_MAX_LISTED_KEYS + 1)]
+    sightings = rows.sample(fraction, seed=1).groupBy(F.expr(_digest(keys)).alias("digest")).count()
+    return [row.digest for row in sightings.where(F.col("count") >= threshold * fraction).take(_MAX_LISTED_KEYS + 1)]

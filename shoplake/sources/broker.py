@@ -15,11 +15,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shoplake.events import TOPICS
 from shoplake.functions.times import from_micros
-from shoplake.session import run_each
-from shoplake.sources.staging import add_batch_once
+from shoplake.sources.staging import AppendOnlyTable
 from shoplake.sources.storage import StoragePath
 from shoplake.sources.store import BatchId
-from shoplake.sources.tables import SCHEMAS, no_rows, stream_files
+from shoplake.sources.tables import SCHEMAS, stream_files
 
 
 class Broker(ABC):
@@ -47,14 +46,10 @@ class FileBroker(Broker):
 
     def writer(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
         spark = messages.sparkSession
-        topics, state = StoragePath(spark, self.folder), StoragePath(spark, checkpoint)
-
-        def move(staging: StoragePath) -> None:
-            run_each(spark, lambda file: file.move_to(topics / file.name), staging.children())
+        topics = AppendOnlyTable(spark, self.folder, SCHEMAS["topic_messages"], state=checkpoint)
 
         def publish(rows: DataFrame, number: int) -> None:
-            batch = BatchId.of_stream(spark, number)
-            add_batch_once(batch, topics, state, lambda staging: rows.write.parquet(staging.uri), move)
+            topics.add(rows, BatchId.of_stream(spark, number))
 
         envelopes = messages.selectExpr(
             "topic",
@@ -68,9 +63,7 @@ class FileBroker(Broker):
 
     def published(self, spark: SparkSession) -> DataFrame:
         """All messages so far. A message's offset is the ``intake_id`` of its event."""
-        if not StoragePath(spark, self.folder).exists():
-            return no_rows(spark, SCHEMAS["topic_messages"])
-        return spark.read.schema(SCHEMAS["topic_messages"]).parquet(self.folder)
+        return AppendOnlyTable(spark, self.folder, SCHEMAS["topic_messages"]).read()
 
 
 @dataclass(frozen=True)

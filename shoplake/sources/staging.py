@@ -11,10 +11,14 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
+from pyspark.sql import DataFrame, SparkSession
+
+from shoplake.session import run_each
 from shoplake.sources.storage import StoragePath
 from shoplake.sources.store import BatchId
+from shoplake.sources.tables import no_rows
 
-_NOTE = "staged.json"
+_NOTE = "_staged.json"
 
 
 def add_batch_once(
@@ -38,3 +42,26 @@ def add_batch_once(
     state.put_line(_NOTE, json.dumps({"batch": batch, "folder": staging.name}))
     move(staging)
     staging.discard()
+
+
+class AppendOnlyTable:
+    """A folder of Parquet files that a stream adds to. Streams that share one each need their own ``state``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, state: str | None = None):
+        self._spark = spark
+        self._folder = StoragePath(spark, path)
+        self._state = StoragePath(spark, state) if state else self._folder
+        self._schema = schema
+
+    def add(self, rows: DataFrame, batch: BatchId) -> None:
+        """Add ``rows``, unless this is a repeat of the last batch."""
+        add_batch_once(batch, self._folder, self._state, lambda staging: rows.write.parquet(staging.uri), self._move_in)
+
+    def read(self) -> DataFrame:
+        """All rows so far."""
+        if not self._folder.exists():
+            return no_rows(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(self._folder.uri)
+
+    def _move_in(self, staging: StoragePath) -> None:
+        run_each(self._spark, lambda file: file.move_to(self._folder / file.name), staging.children())

@@ -13,6 +13,7 @@ from shoplake.functions.times import HOUR, MINUTE, SECOND, floor_div, from_micro
 from shoplake.operators.frames import union_by_name
 from shoplake.operators.health import with_quality_score
 from shoplake.operators.series import STEP
+from shoplake.sources.staging import AppendOnlyTable
 from shoplake.sources.store import BatchId, BatchTable, KeyedTable
 from shoplake.streaming.job import LiveTable
 
@@ -122,7 +123,7 @@ class DeadLetterSpikes(_SlidingCounts):
         super().__init__(spark, folder)
         schema = "window_start timestamp_ntz, dead_letters bigint, previous_hour bigint"
         self.table = KeyedTable(spark, f"{folder}/windows", f"{schema}, spike boolean", ["window_start"])
-        self.alerts = BatchTable(spark, f"{folder}/alerts", schema)
+        self.alerts = AppendOnlyTable(spark, f"{folder}/alerts", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return super().prepare(stream.where(F.col("topic") == DEAD_LETTER.topic))
@@ -139,8 +140,9 @@ class DeadLetterSpikes(_SlidingCounts):
             .withColumn("spike", (letters >= self.min_letters) & (letters * self.reach > before * self.factor))
         )
         self.table.upsert(windows, batch)
-        spikes = windows.where("spike").drop("spike")
-        self.alerts.add(spikes.join(self.alerts.read(), "window_start", "left_anti"), batch)
+        new_spikes = windows.where("spike").drop("spike").join(self.alerts.read(), "window_start", "left_anti")
+        if not new_spikes.isEmpty():
+            self.alerts.add(new_spikes, batch)
 
 
 def offset_readings(end_offsets: DataFrame, committed_offsets: DataFrame) -> DataFrame:

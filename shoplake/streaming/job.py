@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoplake.session import cached, using_settings
+from shoplake.sources.staging import AppendOnlyTable
 from shoplake.sources.store import BatchId, BatchTable
 
 FLUSH_SECONDS = 30
@@ -75,7 +76,7 @@ class StreamJob(ABC):
 class LiveTable(StreamJob):
     """A streaming job whose result is one ``table``, which can be read at any time, also by another session."""
 
-    table: BatchTable
+    table: BatchTable | AppendOnlyTable
 
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.events import ORDER_PLACED, ORDER_SHIPPED
 from shoplake.functions.times import HOUR, floor_time, parse_time, time_literal
 from shoplake.functions.values import computed_once, json_number, json_string, line_revenue
-from shoplake.operators.frames import with_json_object
+from shoplake.operators.frames import union_by_name, with_json_object
+from shoplake.operators.skew import join_lookup
 from shoplake.session import cached
+from shoplake.sources.staging import AppendOnlyTable
 from shoplake.sources.store import BatchId, BatchTable, KeyedTable
 from shoplake.streaming.job import LiveTable
 
@@ -32,7 +34,7 @@ class HourlyRevenue(LiveTable):
             "hour_start timestamp_ntz, category string, order_count bigint, revenue double, late_orders bigint",
             merge=_sum_figures,
         )
-        self.late_orders = BatchTable(
+        self.late_orders = AppendOnlyTable(
             spark,
             f"{folder}/late_orders",
             "partition_id bigint, msg_offset bigint, consumed_at timestamp_ntz, hour_start timestamp_ntz,"
@@ -119,21 +121,25 @@ class OrderShipmentMatch(LiveTable):
             clock = self._events.read(lambda stored: stored.orderBy(F.desc("consumed_at")).limit(1)).first()
             if clock is None:
                 return
-            due = F.col("placed_at") + F.lit(self._deadline)
             expired = F.col("placed_at") < time_literal(clock.consumed_at - self._deadline)
             newly_overdue = self.table.keys_ever_with((F.col("status") == "waiting") & expired)
             changed = events.select("order_id").union(newly_overdue)
             history = self._events.read(lambda stored: stored.dropna().join(changed, "order_id", "left_semi"))
-            placed = history.where("NOT shipment").groupBy("order_id").agg(F.min("event_time").alias("placed_at"))
-            in_time = F.when(F.col("event_time").between(F.col("placed_at"), due), F.col("event_time"))
-            status = F.when(F.isnotnull("shipped_at"), "shipped").when(expired, "overdue").otherwise("waiting")
-            states = (
-                placed.join(history.where("shipment"), "order_id", "left")
-                .groupBy("order_id", "placed_at")
-                .agg(F.min(in_time).alias("shipped_at"))
-                .withColumn("status", status)
-            )
-            self.table.upsert(states, batch)
+            with cached(history):
+                self.table.upsert(self._states(history, expired), batch)
+
+    def _states(self, history: DataFrame, expired: Column) -> DataFrame:
+        placed_at = F.col("placed_at")
+        placed = history.where("NOT shipment").groupBy("order_id").agg(F.min("event_time").alias("placed_at"))
+        shipments = history.where("shipment").selectExpr("order_id", "event_time AS shipped_at")
+        in_time = F.col("shipped_at").between(placed_at, placed_at + F.lit(self._deadline))
+        status = F.when(F.isnotnull("shipped_at"), "shipped").when(expired, "overdue").otherwise("waiting")
+        return (
+            union_by_name([placed, join_lookup(shipments, placed, ["order_id"]).where(in_time)])
+            .groupBy("order_id", "placed_at")
+            .agg(F.min("shipped_at").alias("shipped_at"))
+            .withColumn("status", status)
+        )
 
 
 def _merge_events(events: DataFrame) -> DataFrame:

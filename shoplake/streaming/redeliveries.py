@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators.logs import first_deliveries
+from shoplake.sources.staging import AppendOnlyTable
 from shoplake.sources.store import BatchId, BatchTable
 from shoplake.sources.tables import SCHEMAS
 from shoplake.streaming.job import LiveTable
@@ -25,7 +26,7 @@ class UniqueMessages(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = BatchTable(spark, f"{folder}/messages", SCHEMAS["topic_messages"])
+        self.table = AppendOnlyTable(spark, f"{folder}/messages", SCHEMAS["topic_messages"])
         schema = "topic string, partition_id bigint, word bigint, bits bigint"
         self._seen = BatchTable(spark, f"{folder}/seen", schema, merge=_merge_bits)
 

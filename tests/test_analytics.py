@@ -70,7 +70,7 @@ def test_crowded_tables_match_sql(spark, crowded, name):
     assert_same_rows(getattr(analytics, name)(spark, crowded), expected)
 
 
-@pytest.mark.parametrize("name", ["last_view_attribution", "views_before_order", "session_summary"])
+@pytest.mark.parametrize("name", ["last_view_attribution", "views_before_order", "session_summary", "product_funnel"])
 def test_the_plan_for_crowded_keys_gives_the_same_rows(spark, crowded, low_crowding_threshold, name):
     assert_same_rows(
         getattr(analytics, name)(spark, crowded), run_sql(crowded, getattr(analytics_sql, name.upper()))[1]
@@ -169,6 +169,10 @@ def test_runs_are_joined_across_blocks(spark):
         consecutive_runs(rows, ["key"], "at", {"size": F.sum}),
         [(None, -5, 8999, 9005), (None, 9001, 9001, 1), (None, 12_287, 12_288, 2)],
     )
+    assert_same_rows(
+        consecutive_runs(rows, ["key"], "at", {"size": F.sum}, max_gap=1),
+        [(None, -5, 9001, 9006), (None, 12_287, 12_288, 2)],
+    )
 
 
 def test_quantiles_equal_those_of_the_sorted_values(spark):

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shoplake.plans import streams_sql
+from shoplake.sources.staging import AppendOnlyTable
 from shoplake.sources.store import BatchTable
 from shoplake.sources.tables import stream_files
 from shoplake.streaming.health import CurrentLag, DeadLetterSpikes, EventCounters, WindowedHealth, offset_readings
@@ -62,16 +63,23 @@ def test_a_job_that_fails_after_each_write_still_gives_the_batch_result(
 ):
     rows = sorted(stored_rows(data, table), key=ARRIVAL_ORDER[table])
     third = len(rows) // 3
-    commit = BatchTable._commit
+    commit, append, appended = BatchTable._commit, AppendOnlyTable.add, set()
 
     def commit_and_fail(self, rows, kept_parts, batches):
         if self.pending(batches):
             commit(self, rows, kept_parts, batches)
             raise OSError("lost after writing")
 
+    def append_and_fail(self, rows, batch):
+        append(self, rows, batch)
+        if batch not in appended:
+            appended.add(batch)
+            raise OSError("lost after writing")
+
     feed(job_type, rows[:third], table)
     with monkeypatch.context() as patch:
         patch.setattr(BatchTable, "_commit", commit_and_fail)
+        patch.setattr(AppendOnlyTable, "add", append_and_fail)
         with pytest.raises(StreamingQueryException, match="lost after writing"):
             feed(job_type, rows[third:-third], table)
         try:
@@ -185,3 +193,12 @@ def test_visits_of_crowded_customers_match_sql(feed, tiny_data, low_crowding_thr
     feed(CustomerVisits, views[::2], "page_views")
     visits = feed(CustomerVisits, views[1::2], "page_views").read()
     assert_same_rows(visits, run_sql(tiny_data, streams_sql.STREAM_CUSTOMER_VISITS)[1])
+
+
+def test_an_order_with_very_many_shipments_gets_its_first_in_time(feed, low_crowding_threshold):
+    shipments = [
+        message("orders.shipped", n, T0, payload(SHIPMENT, timestamp=at(hours=2 * n + 1))) for n in range(-9, 9)
+    ]
+    orders = [message("orders.placed", 0, T0, payload(ORDER, order_id=name, timestamp=T0)) for name in ("o1", "o2")]
+    states = feed(OrderShipmentMatch, shipments + orders).read()
+    assert_same_rows(states, [("o1", T0, at(hours=1), "shipped"), ("o2", T0, None, "waiting")])
