@@ -32,7 +32,7 @@ from shoplake.streaming.health import CurrentLag, DeadLetterSpikes, EventCounter
 from shoplake.streaming.job import FLUSH_SECONDS, StreamJob
 from shoplake.streaming.landing import BATCH_SIZE, Landing
 from shoplake.streaming.orders import HourlyRevenue, OrderShipmentMatch
-from shoplake.streaming.publishing import start_publishing
+from shoplake.streaming.publishing import FAILED, PUBLISHED, recent_counts, start_publishing
 from shoplake.streaming.redeliveries import UniqueMessages
 from shoplake.streaming.visits import CustomerVisits
 
@@ -63,11 +63,12 @@ _DASHBOARDS = {
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Validate incoming events and publish them to their topics."""
+    """Validate incoming events and publish them to their topics. Ends with the last batches' counts."""
     raw = stream_files(spark, args.source, "raw_events")
     query = start_publishing(raw, args.broker, args.state, None if args.once else args.flush_seconds)
     _wait_for_end_or_signal(query)
     query.stop()
+    print(json.dumps({metric: recent_counts(query, metric) for metric in (PUBLISHED, FAILED)}))
 
 
 def land(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -94,13 +95,18 @@ def watch_lag(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def register(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Create the catalog tables if they are missing, and register new hour folders. Run it daily."""
+    """Create the catalog tables if they are missing, and register their hour folders."""
     lake = CatalogLake(spark, args.lake, args.database)
     lake.register()
     if args.status:
         lake.table_status().show(truncate=False)
 
 
+def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Make newly landed hour folders visible in the catalog tables. Run it daily."""
+    CatalogLake(spark, args.lake, args.database).refresh()
+
+
 def check(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the quality suites on the day so far, and fail if any is broken. Run it hourly."""
     suites = [Suite.from_json(Path(file).read_text("utf-8")) for file in args.suite]
@@ -215,6 +221,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(watch_visits, "lake", "parquet", *streaming)
     add(watch_lag, "end-offsets", "committed-offsets", *streaming)
     add(register, "lake", "database", "status")
+    add(refresh, "lake", "database")
     add(check, "lake", "parquet", "results", "time", "suite")
     add(export, "lake", "parquet", "prefix", "date", "sql")
     add(split, "lake", "parquet", "day", "clean", "quarantine", names=standard_suites())

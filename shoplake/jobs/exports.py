@@ -70,7 +70,7 @@ def export_sql(lake: Lake, name: str, sql: str, prefix: str, run_date: date) ->
     """Export a user's query. The lake's four tables become temporary views, so that it can name them."""
     lake.refresh()
     for table in LAKE_SCHEMAS:
-        lake.table(table).createOrReplaceTempView(table)
+        lake.for_sql(table).createOrReplaceTempView(table)
     return export(lake.spark.sql(sql), name, prefix, run_date)
 
 

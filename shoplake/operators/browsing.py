@@ -98,8 +98,12 @@ def navigation_rank(views: DataFrame) -> DataFrame:
         moves.selectExpr("stack(2, target, moves, 0L, source, 0L, moves) AS (product_id, moves_in, moves_out)")
         .groupBy("product_id")
         .agg(F.sum("moves_in").alias("moves_in"), F.sum("moves_out").alias("moves_out"))
+        # The walk joins and groups many times, which is faster on numbers. The checkpoint keeps them fixed.
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    transitions = moves.join(totals, F.expr("source = product_id")).selectExpr(
-        "source", "target", "moves / greatest(moves_out, 1) AS chance"
+    transitions = (
+        moves.join(totals.selectExpr("product_id AS source", "node AS from_node", "moves_out"), "source")
+        .join(totals.selectExpr("product_id AS target", "node AS to_node"), "target")
+        .selectExpr("from_node AS source", "to_node AS target", "moves / greatest(moves_out, 1) AS chance")
     )
-    return totals.join(page_rank(transitions).withColumnRenamed("node", "product_id"), "product_id")
+    return totals.join(page_rank(transitions), "node").drop("node")

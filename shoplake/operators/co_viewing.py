@@ -17,7 +17,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.values import has_text
+from shoplake.functions.values import computed_once, has_text
 from shoplake.operators.frames import top_per_group
 from shoplake.session import checkpointed, checkpointed_with, shuffle_partitions
 
@@ -25,6 +25,7 @@ MIN_SHARED_SESSIONS = 2
 
 _BASKET_SIZE = 128
 _PAIR = ("product_id", "other_product_id")
+_IN_SHORTEST_SESSION = "session_id = element_at(signature, -1)"
 
 
 def co_viewed_products(views: DataFrame, top: int = 10, wide_above: int | None = None) -> DataFrame:
@@ -55,16 +56,28 @@ def co_viewed_products(views: DataFrame, top: int = 10, wide_above: int | None =
     )
 
 
+def _baskets(items: DataFrame, item: Column) -> DataFrame:
+    """Cut what each session holds into numbered lists of about ``_BASKET_SIZE`` items at most."""
+    basket = F.pmod(F.xxhash64(item), F.ceil(F.col("length") / _BASKET_SIZE))
+    return items.groupBy("session_id", basket.alias("basket")).agg(F.collect_list(item).alias("items"))
+
+
+def _meetings(baskets: DataFrame, others: DataFrame, condition: str = "true") -> DataFrame:
+    """The items ``a`` and ``b`` of those pairs of a session's baskets that meet ``condition``, on all tasks."""
+    return (
+        baskets.join(others.toDF("session_id", "other_basket", "other_items"), "session_id")
+        .where(condition)
+        .repartition(shuffle_partitions(baskets), "session_id", "basket", "other_basket")
+        .withColumn("a", F.explode("items"))
+        .withColumn("b", F.explode("other_items"))
+    )
+
+
 def _shared_ordinary_sessions(viewed: DataFrame) -> DataFrame:
     """The number of the given sessions that each pair of products shares, listed in both directions."""
-    basket = F.expr(f"pmod(xxhash64(product_id), ceil(length / {_BASKET_SIZE})) AS basket")
-    baskets = viewed.groupBy("session_id", basket).agg(F.collect_list("product_id").alias("products"))
+    baskets = _baskets(viewed, F.col("product_id"))
     return (
-        baskets.join(baskets.toDF("session_id", "other_basket", "other_products"), "session_id")
-        .where("basket <= other_basket")
-        .repartition(shuffle_partitions(viewed), "session_id", "basket", "other_basket")
-        .withColumn("a", F.explode("products"))
-        .withColumn("b", F.explode("other_products"))
+        _meetings(baskets, baskets, "basket <= other_basket")
         .where("basket < other_basket OR a < b")
         .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .count()
@@ -77,7 +90,8 @@ def _add_wide_sessions(ordinary: DataFrame, wide: DataFrame, top: int) -> DataFr
     # Longest session first, in the same order for every product.
     signature = F.expr("sort_array(collect_list(struct(-length AS shortness, session_id))).session_id")
     signatures = checkpointed(wide.groupBy("product_id").agg(signature.alias("signature")))
-    candidates = _wide_candidates(signatures, top).withColumn("shared_sessions", F.lit(0))
+    members = wide.join(signatures.where(F.size("signature") >= MIN_SHARED_SESSIONS), "product_id")
+    candidates = _wide_candidates(checkpointed(members), top).withColumn("shared_sessions", F.lit(0))
     in_common = "coalesce(array_size(array_intersect(signature, other_signature)), 0)"
     return (
         ordinary.unionByName(candidates)
@@ -89,27 +103,50 @@ def _add_wide_sessions(ordinary: DataFrame, wide: DataFrame, top: int) -> DataFr
     )
 
 
-def _wide_candidates(signatures: DataFrame, top: int) -> DataFrame:
-    """Each product's ``top`` partners by wide sessions alone.
+def _wide_candidates(members: DataFrame, top: int) -> DataFrame:
+    """Each product's ``top`` partners by wide sessions alone, given those sessions' products with signatures.
 
     Any other partner without an ordinary session in common is behind all of these, so it cannot rank.
     Products with equal signatures have the same partners, and as partners differ only in their ids. So
     signatures are matched rather than products, each standing for its few smallest ids.
     """
-    signatures = signatures.where(F.size("signature") >= MIN_SHARED_SESSIONS)
     # One more than needed, as a product may find itself among them.
-    leading = top_per_group(signatures, ["signature"], ["product_id"], top + 1, "position")
-    classes = leading.groupBy("signature").agg(F.collect_list("product_id").alias("products"))
-    # Of two or more shared sessions, the shortest is neither signature's longest, so that one is left out.
-    keyed = classes.withColumn(
-        "session_id", F.expr(f"explode(slice(signature, {MIN_SHARED_SESSIONS}, size(signature)))")
+    count = top + 1
+    offers = (
+        top_per_group(members, ["signature", "session_id"], ["product_id"], count, "position")
+        .groupBy("signature", "session_id", "length")
+        .agg(F.sort_array(F.collect_list("product_id")).alias("products"))
     )
+    # Whoever shares ``needed`` sessions shares one beyond the longest ``needed - 1``, so those are not searched.
+    searches = offers.join(_sessions_needed(members, count), "signature").where(
+        "array_position(signature, session_id) >= needed"
+    )
+    seekers = _baskets(searches, F.struct("signature", "needed"))
     partners = (
-        keyed.drop("products")
-        .join(keyed.toDF("other_signature", "products", "session_id"), "session_id")
-        .withColumn("shared", F.array_intersect("signature", "other_signature"))
-        .where("session_id = element_at(shared, -1)")
-        .selectExpr("signature", "size(shared) AS shared", "explode(products) AS other_product_id")
+        _meetings(seekers, _baskets(offers, F.struct("signature", "products")))
+        .where("size(b.signature) >= a.needed")
+        .withColumn("shared", computed_once(F.array_intersect("a.signature", "b.signature")))
+        # Two signatures can meet in several sessions, and count in the shortest.
+        .where("size(shared) >= a.needed AND session_id = element_at(shared, -1)")
+        .selectExpr("a.signature", "size(shared) AS shared", "explode(b.products) AS other_product_id")
+    )
+    best = top_per_group(partners, ["signature"], [F.desc("shared"), "other_product_id"], count, "position")
+    products = members.where(_IN_SHORTEST_SESSION)
+    return products.join(best, "signature").where("product_id != other_product_id").select(*_PAIR)
+
+
+def _sessions_needed(members: DataFrame, count: int) -> DataFrame:
+    """Per signature, a number of shared sessions that its ``count`` best partners are sure to reach.
+
+    The most widely viewed products of its shortest session are tried, as they are likely to be good partners.
+    """
+    likely = top_per_group(members, ["session_id"], [-F.size("signature"), "product_id"], 4 * count, "position")
+    tried = (
+        members.where(_IN_SHORTEST_SESSION)
+        .select("signature", "session_id")
+        .distinct()
+        .join(likely.selectExpr("session_id", "signature AS other_signature"), "session_id")
+        .groupBy("signature")
+        .agg(F.expr("sort_array(collect_list(size(array_intersect(signature, other_signature))), false) AS shared"))
     )
-    best = top_per_group(partners, ["signature"], [F.desc("shared"), "other_product_id"], top + 1, "position")
-    return signatures.join(best, "signature").where("product_id != other_product_id").select(*_PAIR)
+    return tried.selectExpr("signature", f"greatest(get(shared, {count - 1}), {MIN_SHARED_SESSIONS}) AS needed")

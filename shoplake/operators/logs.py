@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from shoplake.events import DEAD_LETTER
 from shoplake.functions.status import FAILURES
-from shoplake.functions.times import HOUR, SECOND, floor_div, floor_time, to_micros
+from shoplake.functions.times import HOUR, SECOND, floor_div, floor_time, from_micros, to_micros
 from shoplake.functions.values import json_string
 from shoplake.operators import health
 from shoplake.operators.frames import union_by_name, with_json_object
 from shoplake.operators.ordered import exact_quantiles
-from shoplake.operators.series import running_totals, tick_time
+from shoplake.operators.series import STEP, running_totals, tick_at_or_after, tick_time
 from shoplake.session import checkpointed
 
 MESSAGE = ("topic", "partition_id", "msg_offset")
@@ -55,11 +55,12 @@ def metric_samples(deliveries: DataFrame, write_log: DataFrame) -> DataFrame:
     time when it was down.
     """
     dead_letters = deliveries.where(F.col("topic") == DEAD_LETTER.topic)
+    next_tick = from_micros(tick_at_or_after(to_micros(F.col("ts"))) * STEP)
+    histograms = write_latency_histogram(write_log.withColumn("ts", next_tick), per="ts")
     writes = write_log.where("write_seconds IS NOT NULL")
-    per_bound = writes.withColumn("le", F.explode(F.lit(LATENCY_BOUNDS)))
     amounts = {
         health.DEAD_LETTERS: dead_letters.selectExpr("consumed_at AS ts", "1D AS added"),
-        health.LATENCY_BUCKETS: per_bound.selectExpr("le", "ts", "double(write_seconds <= double(le)) AS added"),
+        health.LATENCY_BUCKETS: histograms.selectExpr("le", "ts", "double(bucket_count) AS added"),
         health.LATENCY_COUNT: writes.selectExpr("ts", "1D AS added"),
         health.LATENCY_SUM: writes.selectExpr("ts", "write_seconds AS added"),
     }
@@ -69,20 +70,20 @@ def metric_samples(deliveries: DataFrame, write_log: DataFrame) -> DataFrame:
     return totals.select(*health.SERIES, tick_time().alias("ts"), F.col("running_total").alias("sample_value"))
 
 
-def write_latency_histogram(write_log: DataFrame) -> DataFrame:
-    """Per instance and bound, the writes that took at most that long, beside their count and total time."""
+def write_latency_histogram(write_log: DataFrame, per: str = "instance_id") -> DataFrame:
+    """Per group and bound, the writes that took at most that long, beside their count and total time."""
     buckets = (
         f"struct('{le}' AS le, count_if(write_seconds <= double('{le}')) AS bucket_count)" for le in LATENCY_BOUNDS
     )
     return (
         write_log.where("write_seconds IS NOT NULL")
-        .groupBy("instance_id")
+        .groupBy(per)
         .agg(
             F.array(*map(F.expr, buckets)).alias("buckets"),
             F.count("*").alias("write_count"),
             F.sum("write_seconds").alias("seconds_sum"),
         )
-        .select("instance_id", F.inline("buckets"), "write_count", "seconds_sum")
+        .select(per, F.inline("buckets"), "write_count", "seconds_sum")
     )
 
 

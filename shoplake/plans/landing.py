@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.events import EVENT_SCHEMAS
-from shoplake.functions.times import ARRIVAL_COLUMNS, arrival_hour
+from shoplake.functions.times import arrival_hour
 from shoplake.jobs.flow import run_flow
 from shoplake.operators import profiling
-from shoplake.operators.frames import union_by_name
 from shoplake.plans.reports import RUN_DATE
 from shoplake.session import checkpointed, work_folder
 from shoplake.sources.catalog import trial_lake
@@ -18,8 +16,6 @@ from shoplake.sources.tables import read_table, stream_table
 from shoplake.streaming.drill import run_recovery_drill
 from shoplake.streaming.landing import BACKFILL_BATCH_SIZE, Landing, backfill
 
-UNREADABLE_LINES = "unreadable_lines"
-
 
 def land_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all messages into a new lake, and return the lines found in its folders."""
@@ -65,14 +61,10 @@ def refresh_lake_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_landed_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed events of all kinds as one typed table.
-
-    Lines that are not JSON objects are left out, and counted in the observed metric ``UNREADABLE_LINES``.
-    """
-    lake = _backfilled_lake(spark, data_dir)
-    lines = union_by_name(lake.typed_lines(schema) for schema in EVENT_SCHEMAS)
-    events = lines.observe(UNREADABLE_LINES, F.expr("count_if(NOT readable) AS lines")).where("readable")
-    return events.select(*events.drop("readable", "event_ts", *ARRIVAL_COLUMNS).columns, "event_ts")
+    """Land all messages, and read the events of all kinds back as one typed table."""
+    lake = JsonLake(spark, work_folder(spark, "lake"))
+    backfill(read_table(spark, data_dir, "topic_messages"), lake.root)
+    return lake.events()
 
 
 def landed_schema_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,9 +86,3 @@ def intake_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole flow on ``raw_events``, and return the sales report that it exports."""
     with trial_lake(spark) as lake:
         return run_flow(stream_table(spark, data_dir, "raw_events"), lake, work_folder(spark, "flow"), RUN_DATE).read()
-
-
-def _backfilled_lake(spark: SparkSession, data_dir: str) -> JsonLake:
-    lake = JsonLake(spark, work_folder(spark, "lake"))
-    backfill(read_table(spark, data_dir, "topic_messages"), lake.root)
-    return lake

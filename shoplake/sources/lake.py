@@ -5,10 +5,10 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.events import LAKE_SCHEMAS, TOPICS, EventSchema, FieldType
+from shoplake.events import EVENT_SCHEMAS, LAKE_SCHEMAS, TOPICS, EventSchema, FieldType
 from shoplake.functions.times import ARRIVAL_COLUMNS, FOLDER_LEVELS, arrived_on, folder_values, from_micros
 from shoplake.functions.values import json_int, json_number
 from shoplake.operators.frames import union_by_name, with_json_object
@@ -47,6 +47,10 @@ class Lake(ABC):
     def stream(self, name: str) -> DataFrame:
         """A table as a stream: the rows that it has, and then those that land."""
 
+    def for_sql(self, name: str) -> DataFrame:
+        """A table with its columns named as in the lake's files and folders, which is what users' SQL sees."""
+        return self.table(name)
+
     def refresh(self) -> None:
         """Make newly landed files visible. Lakes that list their files on every read need nothing."""
 
@@ -96,6 +100,18 @@ class JsonLake(Lake):
     def table(self, name: str) -> DataFrame:
         return _readable(self.typed_lines(LAKE_SCHEMAS[name]))
 
+    def for_sql(self, name: str) -> DataFrame:
+        return self.table(name).toDF(*(field.name for field in LAKE_SCHEMAS[name].fields), *FOLDER_LEVELS)
+
+    def events(self, observation: Observation | str = "landed_events") -> DataFrame:
+        """The events of all kinds in one table, with their ``topic``; a column that a kind lacks is null.
+
+        Lines that are not JSON objects are left out, and counted in the observation's ``unreadable_lines``.
+        """
+        lines = union_by_name(self.typed_lines(schema) for schema in EVENT_SCHEMAS)
+        events = lines.observe(observation, F.expr("count_if(NOT readable) AS unreadable_lines")).where("readable")
+        return events.select(*events.drop("readable", "event_ts", *ARRIVAL_COLUMNS).columns, "event_ts")
+
     def stream(self, name: str) -> DataFrame:
         schema = LAKE_SCHEMAS[name]
         folder = StoragePath(self.spark, self.root) / schema.topic

@@ -30,13 +30,17 @@ def show(spark, tmp_path, run):
 def test_from_intake_to_exports(spark, tmp_path, capsys, run, show):
     events = [(1, "order_placed", T0, payload(ORDER)), (2, "page_view", T0, payload(VIEW, page_url="/basket"))]
     deliver(tmp_path / "inbox", "raw_events", events)
+    database = f"shop_{uuid.uuid4().hex}"
+    assert run(f"register --lake ~/lake --database {database} --status") == 0
     assert run("publish --source ~/inbox --broker ~/topics --state ~/publishing --once") == 0
+    assert '"orders.placed": 1' in capsys.readouterr().out
     assert run("land --broker ~/topics --lake ~/lake --state ~/landing --once") == 0
     assert run("watch counters --broker ~/topics --state ~/counters --once") == 0
     assert show("counters", "~/counters").count() == 2
     assert run("watch-visits --lake ~/lake --state ~/visits --once") == 0
     assert show("visits", "~/visits").collect() == [("cust_2", T0, T0, 1, 1)]
-    assert run(f"register --lake ~/lake --database shop_{uuid.uuid4().hex} --status") == 0
+    assert run(f"refresh --lake ~/lake --database {database}") == 0
+    assert spark.table(f"{database}.page_views").count() == 1
     assert run("compact --lake ~/lake --output ~/views") == 0
     assert spark.read.parquet(str(tmp_path / "views")).count() == 1
 
@@ -47,7 +51,8 @@ def test_from_intake_to_exports(spark, tmp_path, capsys, run, show):
     (tmp_path / "own.json").write_text(json.dumps({"expectation_suite_name": "page_views", "expectations": [lenient]}))
     assert run(f"{check} --suite ~/own.json") == 0
 
-    (tmp_path / "units.sql").write_text("SELECT sum(quantity) AS units FROM orders_placed")
+    sql = "SELECT sum(quantity) AS units FROM orders_placed WHERE month = '06' AND timestamp LIKE '2026%'"
+    (tmp_path / "units.sql").write_text(sql)
     assert run("export --lake ~/lake --prefix ~/out --date 2026-06-11") == 0
     assert run("export --lake ~/lake --prefix ~/out --date 2026-06-11 --sql ~/units.sql") == 0
     assert len(list(tmp_path.glob("out/*/20260611.csv"))) == 6

@@ -7,6 +7,7 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import Observation
 
 from shoplake.events import ORDER_PLACED
 from shoplake.jobs.flow import run_flow
@@ -204,6 +205,9 @@ def test_one_misfit_leaves_the_other_fields_intact(spark, tmp_path):
         [("home", "06", *values) for values in cases.values()],
     )
     assert lake.typed_lines(ORDER_PLACED).where("NOT readable").count() == len(unreadable)
+    observation = Observation()
+    assert lake.events(observation).count() == len(cases)
+    assert observation.get == {"unreadable_lines": len(unreadable)}
     assert lake.table("page_views").isEmpty()
 
 
