@@ -8,10 +8,10 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.sources.storage import StoragePath
@@ -40,7 +40,8 @@ class BatchTable:
 
     ``merge`` must give the same result however its input was merged before, as sums and maxima do.
     Adding a batch then costs only that batch. Readers merge up to ``max_parts`` folders, and the batch
-    that would exceed this number folds them into one.
+    that would exceed this number folds the newer ones into one. A large old folder is rewritten only once as
+    many batches have come after it, so the cost of a batch grows with the logarithm of the history.
     """
 
     def __init__(
@@ -72,13 +73,17 @@ class BatchTable:
         rows = narrow(self._scan(parts)) if narrow else self._scan(parts)
         return self._merge(rows) if self._merge and len(parts) > 1 else rows
 
+    def unmerged(self) -> DataFrame:
+        """The rows as they are stored, in which a key may occur several times."""
+        return self._scan(self._manifest()["parts"])
+
     def add(self, rows: DataFrame, *batches: BatchId) -> None:
         """Add ``rows``, already merged among themselves, unless ``batches`` have been applied."""
         parts = self._manifest()["parts"]
-        if self._merge and len(parts) >= self._max_parts:
-            self._commit(self._merge(self._scan(parts).unionByName(rows)), [], batches)
-        else:
-            self._commit(rows, parts, batches)
+        folded = _parts_to_fold(parts) if self._merge and len(parts) >= self._max_parts else []
+        if folded:
+            rows = self._merge(self._scan(folded).unionByName(rows))
+        self._commit(rows, [part for part in parts if part not in folded], batches)
 
     def replace(self, rows: DataFrame, *batches: BatchId) -> None:
         """Make ``rows`` the whole table, unless ``batches`` have been applied."""
@@ -90,9 +95,12 @@ class BatchTable:
         before = self._manifest()
         part = self._folder.new_child("part")
         rows.write.parquet(part.uri)
+        kept = {name: before["parts"][name] for name in kept_parts}
+        version = before["version"] + 1
         manifest = {
-            "version": before["version"] + 1,
-            "parts": [*kept_parts, part.name],
+            "version": version,
+            # Oldest first, each with the number of writes that it stands for.
+            "parts": {**kept, part.name: version - sum(kept.values())},
             "applied": {**before["applied"], **dict(batches)},
         }
         self._folder.put_line(_MANIFEST, json.dumps(manifest))
@@ -104,9 +112,9 @@ class BatchTable:
 
     def _manifest(self) -> dict:
         file = self._folder / _MANIFEST
-        return json.loads(file.first_line()) if file.exists() else {"version": 0, "parts": [], "applied": {}}
+        return json.loads(file.first_line()) if file.exists() else {"version": 0, "parts": {}, "applied": {}}
 
-    def _scan(self, parts: list[str]) -> DataFrame:
+    def _scan(self, parts: Collection[str]) -> DataFrame:
         if not parts:
             return no_rows(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*((self._folder / part).uri for part in parts))
@@ -121,11 +129,7 @@ class KeyedTable(BatchTable):
 
     def read(self, narrow: Transform | None = None) -> DataFrame:
         """The current rows. ``narrow`` may select by key columns only."""
-        return super().read(narrow).drop("_version", "_deleted")
-
-    def keys_ever_with(self, condition: Column) -> DataFrame:
-        """The keys whose row meets ``condition``, and perhaps some whose row did earlier. Needs no shuffle."""
-        return self._scan(self._manifest()["parts"]).where(condition).select(*self._keys)
+        return super().read(narrow).where("NOT _deleted").drop("_version", "_deleted")
 
     def upsert(self, rows: DataFrame, batch: BatchId, delete: DataFrame | None = None) -> None:
         """Remove the keys in ``delete``, then insert or replace ``rows``, all in one step."""
@@ -138,4 +142,12 @@ class KeyedTable(BatchTable):
     def _latest(self, changes: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_version"), "_deleted")
         numbered = changes.withColumn("_age", F.row_number().over(newest_first))
-        return numbered.where("_age = 1 AND NOT _deleted").drop("_age")
+        # A deletion stays, because the row that it hides may lie in an older folder.
+        return numbered.where("_age = 1").drop("_age")
+
+
+def _parts_to_fold(parts: dict[str, int]) -> list[str]:
+    """The folders from the oldest that is no larger than all that follows it, the new batch included."""
+    names, sizes = list(parts), list(parts.values())
+    first = next((index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]) + 1), -1)
+    return names[first:]

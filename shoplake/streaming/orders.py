@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,18 +115,22 @@ class OrderShipmentMatch(LiveTable):
         )
 
     def apply(self, rows: DataFrame, batch: BatchId) -> None:
+        # On a retry the stored clock may already include this batch, so then every past deadline is revisited.
+        is_retry = not self._events.pending([batch])
+        before = None if is_retry or self._events.is_new() else _latest_arrival(self._events.unmerged())
         with cached(_merge_events(rows)) as events:
             self._events.add(events, batch)
-            # The latest arrival needs no merging, and reducing to it first avoids that shuffle.
-            clock = self._events.read(lambda stored: stored.orderBy(F.desc("consumed_at")).limit(1)).first()
-            if clock is None:
+            now = _latest_arrival(self._events.unmerged())
+            if now is None:
                 return
-            expired = F.col("placed_at") < time_literal(clock.consumed_at - self._deadline)
-            newly_overdue = self.table.keys_ever_with((F.col("status") == "waiting") & expired)
-            changed = events.select("order_id").union(newly_overdue)
+            expiry = time_literal(now - self._deadline)
+            passed = self._events.unmerged().where(~F.col("shipment") & (F.col("event_time") < expiry))
+            if before:
+                passed = passed.where(F.col("event_time") >= time_literal(before - self._deadline))
+            changed = events.select("order_id").union(passed.select("order_id")).distinct()
             history = self._events.read(lambda stored: stored.dropna().join(changed, "order_id", "left_semi"))
             with cached(history):
-                self.table.upsert(self._states(history, expired), batch)
+                self.table.upsert(self._states(history, F.col("placed_at") < expiry), batch)
 
     def _states(self, history: DataFrame, expired: Column) -> DataFrame:
         placed_at = F.col("placed_at")
@@ -142,5 +146,9 @@ class OrderShipmentMatch(LiveTable):
         )
 
 
+def _latest_arrival(events: DataFrame) -> datetime | None:
+    return events.agg(F.max("consumed_at")).first()[0]
+
+
 def _merge_events(events: DataFrame) -> DataFrame:
     return events.groupBy("order_id", "shipment", "event_time").agg(F.max("consumed_at").alias("consumed_at"))

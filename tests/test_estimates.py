@@ -1,6 +1,7 @@
 """Sketches stay within their error bounds, and models beat simple baselines on a held-out week."""
 
 import random
+from collections import defaultdict
 from datetime import date, timedelta
 
 import numpy as np
@@ -20,6 +21,38 @@ from shoplake.sources.tables import read_tables
 from tests.helpers import assert_same_rows, at, frame, order, run_sql, sample, shipment, view, write_tables
 
 
+def made_up_shop(folder):
+    """Four weeks of customers with habits worth learning, mixed with repeated, blank and absurd rows."""
+    rng = random.Random(9)
+    tables = defaultdict(list)
+    for number in range(600):
+        appetite, shelf = rng.lognormvariate(2.3, 0.9), rng.randrange(len(CATEGORIES))
+        for visit in range(int(appetite) + 1):
+            time = at(days=rng.randrange(28), hours=rng.triangular(-12, 11, 6))
+            ids = {"customer_id": f"c{number}", "product_id": f"p{shelf}-{int(rng.expovariate(0.1))}"}
+            device = rng.choice(["mobile", "tablet"])
+            tables["page_views"].append(view(time, session_id=f"{number}-{time.day}", device_type=device, **ids))
+            if rng.random() < 0.4:
+                order_id, delay = f"o{number}-{visit}", timedelta(hours=(shelf + 1) ** 2 * rng.uniform(0.8, 1.2))
+                tables["orders_placed"].append(order(time, order_id=order_id, category=CATEGORIES[shelf], **ids))
+                tables["orders_shipped"].append(shipment(time + delay, order_id=order_id))
+    texts = ("customer_id", "product_id", "order_id", "session_id", "category", "device_type", "event_ts")
+    faults = [{name: value} for name in texts for value in (None, "", " ")]
+    faults += [
+        {"price": -1.0}, {"price": 1e9}, {"price": None}, {"quantity": None}, {"event_ts": "1970-01-01T00:00:00"}
+    ]
+    for rows in tables.values():
+        rows += rng.sample(rows, 50) + [rng.choice(rows) | fault for fault in faults * 2]
+    durations = [None, 0.0, 0.25, 0.25, *(rng.expovariate(5) for _ in range(500))]
+    writes = [("a", rng.choice("tu"), at(minutes=rng.randrange(150)), rng.choice(durations)) for _ in range(3000)]
+    return write_tables(folder, **tables, write_log=[*writes, ("a", "lone", at(), 1.0), ("a", "blank", at(), None)])
+
+
+@pytest.fixture(scope="module", params=["sample", "made-up"])
+def data(request, data, tmp_path_factory):
+    return data if request.param == "sample" else made_up_shop(tmp_path_factory.mktemp("shop"))
+
+
 def lake_table(data, name):
     table = pd.read_parquet(f"{data}/{name}.parquet")
     return table.assign(day=pd.to_datetime(table.land_year + table.land_month + table.land_day).dt.date)

@@ -1,5 +1,6 @@
 """Stored tables, paths and the shared folder."""
 
+import json
 from types import SimpleNamespace
 
 import pytest
@@ -23,7 +24,24 @@ def test_batches_are_merged_applied_once_and_folded(spark, tmp_path):
     for number in (0, 1, 1, 2, 3, 0, 4, 5):
         table.add(frame(spark, SCHEMA, [("a", 1), (None, number)]), BatchId("job", number))
     assert_same_rows(BatchTable(spark, str(tmp_path), SCHEMA, summed).read(), [("a", 6), (None, 15)])
-    assert len(list(tmp_path.glob("part-*"))) == 2
+    # The last batch folded everything into one folder; the two of the version before stay for its readers.
+    assert len(json.loads((tmp_path / "_manifest.json").read_text())["parts"]) == 1
+    assert len(list(tmp_path.glob("part-*"))) == 3
+
+
+def test_a_large_old_folder_is_not_rewritten_and_deletions_still_hide_its_rows(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], max_parts=2)
+
+    def upsert(name, *deleted):
+        table.upsert(
+            frame(spark, SCHEMA, [(name, 1)]), table.next_batch("job"), frame(spark, "name string", zip(deleted))
+        )
+        return json.loads((tmp_path / "_manifest.json").read_text())["parts"]
+
+    parts = [upsert("a"), upsert("b"), upsert("c"), upsert("d", "a"), upsert("e")]
+    assert [list(sizes.values()) for sizes in parts] == [[1], [1, 1], [3], [3, 1], [3, 2]]
+    assert parts[2].keys() < parts[4].keys()
+    assert_same_rows(table.read(), [(name, 1) for name in "bcde"])
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
