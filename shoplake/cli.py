@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import argparse
 import json
+import logging
 import signal
 import sys
 import threading
 from collections.abc import Callable, Collection, Sequence
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplake.events import LAKE_SCHEMAS
+from shoplake.events import EVENT_SCHEMAS
 from shoplake.functions.times import arrived_on
 from shoplake.jobs import exports, maintenance
 from shoplake.jobs.dead_letters import DeadLetterTable
@@ -39,6 +41,7 @@ from shoplake.streaming.visits import CustomerVisits
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 _KAFKA = "kafka://"
+_EVENT_TABLES = [schema.table for schema in EVENT_SCHEMAS]
 # The live jobs on the message stream. Those for visits and lag have other inputs, and commands of their own.
 _LIVE_JOBS = {
     "counters": EventCounters,
@@ -135,7 +138,7 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite a lake table as Parquet by event date, without redelivered copies."""
-    maintenance.compact(_lake(spark, args).table(args.table), args.output, args.file_mb << 20)
+    maintenance.compact(_lake(spark, args).table(args.name), args.compacted, args.file_mb << 20)
 
 
 def replay(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -174,7 +177,7 @@ def build_parser() -> argparse.ArgumentParser:
     yesterday = now.date() - timedelta(days=1)
     options: dict[str, dict] = {
         "source": {"required": True, "help": "folder that receives Parquet files of incoming events"},
-        "broker": {"required": True, "type": _broker, "help": f"{_KAFKA}host:port, or a folder of Parquet files"},
+        "broker": {"required": True, "type": _broker, "help": f"{_KAFKA}host:port[?option=value], or a folder"},
         "lake": {"required": True, "help": "root folder of the lake"},
         "parquet": {"action": "store_true", "help": "the lake holds Parquet tables, not landed JSON lines"},
         "state": {"required": True, "help": "shared folder for the job's checkpoint and tables"},
@@ -195,7 +198,7 @@ def build_parser() -> argparse.ArgumentParser:
         "suite": {"action": "append", "default": [], "help": "a suite file to use instead of the standard ones"},
         "prefix": {"required": True, "help": "folder for the exported files"},
         "sql": {"action": "append", "default": [], "type": Path, "help": "a report's SQL file, named after it"},
-        "table": {"default": "page_views", "choices": LAKE_SCHEMAS, "help": "the lake table"},
+        "compacted": {"required": True, "help": "the compacted table"},
         "file-mb": {"type": int, "default": 128, "help": "target size of the written files"},
         "data": {"required": True, "help": "folder of Parquet tables"},
         "hours": {"type": float, "help": "how far the charts reach back"},
@@ -224,20 +227,24 @@ def build_parser() -> argparse.ArgumentParser:
     add(refresh, "lake", "database")
     add(check, "lake", "parquet", "results", "time", "suite")
     add(export, "lake", "parquet", "prefix", "date", "sql")
-    add(split, "lake", "parquet", "day", "clean", "quarantine", names=standard_suites())
+    add(split, "lake", "parquet", "day", "clean", "quarantine", names=_EVENT_TABLES)
     add(merge, "lake", "parquet", "day", "state")
-    add(compact, "lake", "parquet", "table", "file-mb").add_argument("--output", required=True, help="the new table")
+    add(compact, "lake", "parquet", "compacted", "file-mb", names=_EVENT_TABLES)
     add(replay, "source", "broker", "state")
     add(flow, "source", "lake", "database", "state", "date")
     add(dashboard, "data", "time", "hours", "output", names=_DASHBOARDS)
     add(show, "state", "output", names=_STORED_TABLES)
-    add(query, "data", "output", names=named_queries())
+    listing = add(query, "data", "output", names=named_queries())
+    listing.formatter_class = argparse.RawDescriptionHelpFormatter
+    listing.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in named_queries().items())
     return parser
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run a command and give its exit status."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("shoplake").setLevel(logging.INFO)
     try:
         args.run(spark or build_session(), args)
     except QualityFailure as failure:
@@ -247,7 +254,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _broker(address: str) -> Broker:
-    return KafkaBroker(address.removeprefix(_KAFKA)) if address.startswith(_KAFKA) else FileBroker(address)
+    if not address.startswith(_KAFKA):
+        return FileBroker(address)
+    servers, _, options = address.removeprefix(_KAFKA).partition("?")
+    return KafkaBroker(servers, dict(parse_qsl(options)))
 
 
 def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:

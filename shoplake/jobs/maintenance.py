@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -161,11 +161,15 @@ DAILY_TABLES = {"current-orders": CurrentOrders, "daily-volume": DailyVolume, "c
 
 def merge_day(lake: Lake, day: date, folder: str) -> None:
     """Bring the ``DAILY_TABLES`` under ``folder`` up to date with one arrival day, which must be over."""
+    if day >= datetime.now(UTC).date():
+        raise ValueError(f"Rows can still arrive on {day}, and a day is merged only once.")
     lake.refresh()
     orders, views = (lake.table(name).where(arrived_on([day])) for name in ("orders_placed", "page_views"))
     current, volume, sketches = (table(lake.spark, f"{folder}/{name}") for name, table in DAILY_TABLES.items())
-    current.merge(orders, [day])
-    volume.merge(orders, [day])
+    # A day without orders is not recorded, so that it can still be merged after a backfill.
+    if not orders.isEmpty():
+        current.merge(orders, [day])
+        volume.merge(orders, [day])
     sketches.store(orders, views)
 
 

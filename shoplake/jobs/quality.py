@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Iterable, Sequence
 from datetime import datetime
+from itertools import compress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from shoplake.sources.lake import Lake
 from shoplake.sources.outputs import replace_partitions
 from shoplake.sources.storage import StoragePath
 
+log = logging.getLogger(__name__)
+
 Summary = dict[str, object]
 
 
@@ -46,9 +50,13 @@ def check_lake(
         so_far = lake.as_stored(suite.table, run_time.date()).where(F.col("land_hour") <= f"{run_time:%H}")
         row = summary(so_far, suite, run_time).first()
         if row is None:
+            log.info("Skipped %s at %s: no rows.", suite.name, run_time)
             return None
-        (folder / suite.name).put_line(f"{run_time:%Y%m%dT%H%M%S}.json", json.dumps(row.asDict()))
-        return row.asDict()
+        figures = row.asDict()
+        for broken in compress(suite.expectations, figures.pop("failures")):
+            log.warning("%s at %s fails %s on %s.", suite.name, run_time, broken.kind, broken.column)
+        (folder / suite.name).put_line(f"{run_time:%Y%m%dT%H%M%S}.json", json.dumps(figures))
+        return figures
 
     runs = [(in_utc(run_time), name) for run_time in run_times for name in by_name]
     return [saved for saved in run_each(lake.spark, check, runs).values() if saved]
@@ -84,13 +92,13 @@ def quarantine(table: DataFrame, suite: Suite, clean_path: str, quarantine_path:
     """
     dated = with_reasons(table, suite).withColumns({"landed_hour": arrival_hour(), "land_date": arrival_day()})
     columns = [*table.drop(*ARRIVAL_COLUMNS).columns, "landed_hour"]
-    sides = {
-        clean_path: dated.where("reasons = ''").select(*columns, "land_date"),
-        quarantine_path: dated.where("reasons != ''").select(*columns, "reasons", "land_date"),
-    }
+    clean = dated.where("reasons = ''").select(*columns, "land_date")
+    faulty = dated.where("reasons != ''").select(*columns, "reasons", "land_date")
+    # A lake is stored by arrival already, so the clean bulk needs no shuffle. The few faulty rows are gathered.
+    sides = {clean_path: clean, quarantine_path: faulty.hint("rebalance", "land_date")}
 
     def write(path: str) -> DataFrame:
-        return replace_partitions(sides[path].hint("rebalance", "land_date"), path, "land_date", covered=dated)
+        return replace_partitions(sides[path], path, "land_date", covered=dated)
 
     written = run_each(table.sparkSession, write, sides)
     return written[clean_path], written[quarantine_path]

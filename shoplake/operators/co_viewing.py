@@ -8,13 +8,14 @@ Pairing the products of a session costs the square of its length, so sessions ar
   the list of wide sessions that viewed it, and two products share as many of them as their signatures do.
 
 With n pairs of session and product, a session is wide above √n products, so no signature is longer than √n.
+The costly case is many wide sessions that overlap at random, as most products then differ in signature.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.values import computed_once, has_text
@@ -24,7 +25,6 @@ from shoplake.session import checkpointed, checkpointed_with, shuffle_partitions
 MIN_SHARED_SESSIONS = 2
 
 _BASKET_SIZE = 128
-_PAIR = ("product_id", "other_product_id")
 _IN_SHORTEST_SESSION = "session_id = element_at(signature, -1)"
 
 
@@ -39,10 +39,14 @@ def co_viewed_products(views: DataFrame, top: int = 10, wide_above: int | None =
     viewed, (size, longest) = checkpointed_with(viewed.join(lengths, "session_id"), F.count("*"), F.max("length"))
     wide_above = max(math.isqrt(size), _BASKET_SIZE) if wide_above is None else wide_above
 
-    shared = _shared_ordinary_sessions(viewed.where(F.col("length").between(2, wide_above)))
+    sightings = _ordinary_pairs(viewed.where(F.col("length").between(2, wide_above)))
     if (longest or 0) > wide_above:
-        shared = _add_wide_sessions(shared, viewed.where(F.col("length") > wide_above), top)
-    frequent = shared.where(F.col("shared_sessions") >= MIN_SHARED_SESSIONS)
+        shared = _count_with_wide_sessions(sightings, viewed.where(F.col("length") > wide_above), top)
+    else:
+        shared = _count_pairs(sightings)
+    frequent = shared.where(F.col("shared_sessions") >= MIN_SHARED_SESSIONS).selectExpr(
+        "stack(2, a, b, b, a) AS (product_id, other_product_id)", "shared_sessions"
+    )
     best = top_per_group(frequent, ["product_id"], [F.desc("shared_sessions"), "other_product_id"], top, "pair_rank")
 
     reach = viewed.groupBy("product_id").count()
@@ -73,33 +77,31 @@ def _meetings(baskets: DataFrame, others: DataFrame, condition: str = "true") ->
     )
 
 
-def _shared_ordinary_sessions(viewed: DataFrame) -> DataFrame:
-    """The number of the given sessions that each pair of products shares, listed in both directions."""
+def _ordinary_pairs(viewed: DataFrame) -> DataFrame:
+    """One sighting for each two products ``a`` and ``b`` of a session."""
     baskets = _baskets(viewed, F.col("product_id"))
-    return (
-        _meetings(baskets, baskets, "basket <= other_basket")
-        .where("basket < other_basket OR a < b")
-        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .count()
-        .selectExpr("stack(2, a, b, b, a) AS (product_id, other_product_id)", "count AS shared_sessions")
-    )
+    pairs = _meetings(baskets, baskets, "basket <= other_basket").where("basket < other_basket OR a < b")
+    return pairs.selectExpr("a", "b", "1 AS sessions")
+
+
+def _count_pairs(sightings: DataFrame) -> DataFrame:
+    by_pair = sightings.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return by_pair.agg(F.sum("sessions").alias("shared_sessions"))
 
 
-def _add_wide_sessions(ordinary: DataFrame, wide: DataFrame, top: int) -> DataFrame:
+def _count_with_wide_sessions(sightings: DataFrame, wide: DataFrame, top: int) -> DataFrame:
     """Add the wide sessions to the ordinary counts, and the pairs that could rank through them alone."""
     # Longest session first, in the same order for every product.
     signature = F.expr("sort_array(collect_list(struct(-length AS shortness, session_id))).session_id")
     signatures = checkpointed(wide.groupBy("product_id").agg(signature.alias("signature")))
     members = wide.join(signatures.where(F.size("signature") >= MIN_SHARED_SESSIONS), "product_id")
-    candidates = _wide_candidates(checkpointed(members), top).withColumn("shared_sessions", F.lit(0))
-    in_common = "coalesce(array_size(array_intersect(signature, other_signature)), 0)"
+    candidates = _wide_candidates(checkpointed(members), top).toDF("a", "b").withColumn("sessions", F.lit(0))
+    in_common = F.expr("coalesce(array_size(array_intersect(signature, other_signature)), 0)")
     return (
-        ordinary.unionByName(candidates)
-        .groupBy(*_PAIR)
-        .agg(F.max("shared_sessions").alias("ordinary"))
-        .join(signatures, "product_id", "left")
-        .join(signatures.toDF("other_product_id", "other_signature"), "other_product_id", "left")
-        .selectExpr(*_PAIR, f"ordinary + {in_common} AS shared_sessions")
+        _count_pairs(sightings.unionByName(candidates))
+        .join(signatures.toDF("a", "signature"), "a", "left")
+        .join(signatures.toDF("b", "other_signature"), "b", "left")
+        .select("a", "b", computed_once(F.col("shared_sessions") + in_common).alias("shared_sessions"))
     )
 
 
@@ -131,8 +133,8 @@ def _wide_candidates(members: DataFrame, top: int) -> DataFrame:
         .selectExpr("a.signature", "size(shared) AS shared", "explode(b.products) AS other_product_id")
     )
     best = top_per_group(partners, ["signature"], [F.desc("shared"), "other_product_id"], count, "position")
-    products = members.where(_IN_SHORTEST_SESSION)
-    return products.join(best, "signature").where("product_id != other_product_id").select(*_PAIR)
+    pairs = members.where(_IN_SHORTEST_SESSION).join(best, "signature").select("product_id", "other_product_id")
+    return pairs.where("product_id != other_product_id")
 
 
 def _sessions_needed(members: DataFrame, count: int) -> DataFrame:

@@ -58,7 +58,10 @@ def daily_results(table: DataFrame, suite: Suite) -> DataFrame:
 
 
 def summary(table: DataFrame, suite: Suite, run_time: datetime) -> DataFrame:
-    """One row that counts the expectations which ``table`` meets and breaks; no row if it is empty."""
+    """One row that counts the expectations which ``table`` meets and breaks; no row if it is empty.
+
+    Its ``failures`` has an entry for each expectation, which is true if that one is broken.
+    """
     conditions = [expectation.broken(table) for expectation in suite.expectations]
     failures = [F.lit(True) if broken is None else F.bool_or(broken) for broken in conditions]
     runs = table.agg(F.count("*").alias("rows"), F.array(*failures).alias("failures")).where("rows > 0")
@@ -82,12 +85,12 @@ def hourly_summaries(table: DataFrame, suite: Suite) -> DataFrame:
             "transform(first_bad_hours, first_bad -> first_bad <= hour) AS failures",
         )
     )
-    return _summarize(runs, suite)
+    return _summarize(runs, suite).drop("failures")
 
 
 def _summarize(runs: DataFrame, suite: Suite) -> DataFrame:
     counted = runs.selectExpr(
-        "run_time", "bigint(size(failures)) AS evaluated", "bigint(size(filter(failures, fails -> fails))) AS failed"
+        "*", "bigint(size(failures)) AS evaluated", "bigint(size(filter(failures, fails -> fails))) AS failed"
     )
     return counted.select(
         F.lit(suite.name).alias("suite"),
@@ -96,6 +99,7 @@ def _summarize(runs: DataFrame, suite: Suite) -> DataFrame:
         "evaluated",
         F.expr("evaluated - failed AS passed"),
         "failed",
+        "failures",
     )
 
 

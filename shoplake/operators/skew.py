@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # A key is crowded from about this many rows.
 CROWDED_ROWS_SETTING = "spark.shoplake.crowdedKeyRows"
-DEFAULT_CROWDED_ROWS = 250_000
+DEFAULT_CROWDED_ROWS = 30_000
 
 _MAX_LISTED_KEYS = 20_000
 # Sizes are estimated from about this many rows of a barely crowded key, so one twice as large is not missed.

@@ -22,13 +22,15 @@ class CatalogLake(JsonLake):
     """A database of four partitioned tables over the landed files.
 
     In SQL, the columns are named as on the wire, followed by ``year``, ``month``, ``day`` and ``hour``.
-    A line that is not JSON reads as a row of nulls. An hour shows once ``refresh`` has registered it.
+    As in any JSON table of Spark's, a line that is not JSON reads as a row of nulls, and an array of objects
+    as several rows; ``JsonLake`` leaves both out. An hour shows once ``refresh`` has registered it.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str):
         if not re.fullmatch(r"\w+", database, re.ASCII):
             raise ValueError(f"{database!r} is not a valid database name.")
-        super().__init__(spark, root)
+        # The catalog would look for a relative location under its warehouse folder.
+        super().__init__(spark, StoragePath(spark, root).absolute())
         self.database = database
 
     def register(self) -> None:

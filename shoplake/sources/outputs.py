@@ -20,6 +20,7 @@ _CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_OUTPUT_MARKER = "_shoplake_output"
 
 
 def write_csv_file(report: DataFrame, folder: str, file_name: str) -> str:
@@ -50,10 +51,11 @@ def replace_partitions(
     """Write a Parquet table partitioned by a date column, and return the table.
 
     The partitions whose dates occur in ``covered`` are replaced, or all of them if that is None.
-    One for which ``rows`` now has nothing ends up empty. Nothing else under ``path`` is touched.
+    One for which ``rows`` now has nothing ends up empty. Nothing else under ``path`` is touched, and a
+    folder that holds anything but the output of an earlier call is refused.
     """
     spark = rows.sparkSession
-    table = StoragePath(spark, path)
+    table = _claim(StoragePath(spark, path), column)
     stale = {child.name for child in table.children() if child.name.startswith(f"{column}=")}
     if stale and covered is not None:
         stale &= _partition_names(covered, column)
@@ -62,10 +64,17 @@ def replace_partitions(
     rows.write.options(**options, partitionOverwriteMode="dynamic").parquet(path, "overwrite", column)
     for name in stale:
         rows.drop(column).limit(0).write.parquet((table / name).uri, "overwrite")
-    table.make_folder()
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _claim(table: StoragePath, column: str) -> StoragePath:
+    if not (table / _OUTPUT_MARKER).exists():
+        if table.children():
+            raise FileExistsError(f"{table.uri} holds data that this job did not write.")
+        table.put_line(_OUTPUT_MARKER, f"Partitioned by {column}. Reruns replace partitions.")
+    return table
+
+
 def _partition_names(rows: DataFrame, column: str) -> set[str]:
     days = rows.select(F.col(column).cast("string")).distinct().collect()
     return {f"{column}={day or _NULL_PARTITION}" for (day,) in days}

@@ -35,6 +35,10 @@ class StoragePath:
         """The last part of the path."""
         return self.uri.rpartition("/")[2]
 
+    def absolute(self) -> str:
+        """The full address, with its file system."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._fs.exists(self._path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 from datetime import UTC, datetime
 from urllib.parse import unquote
@@ -18,6 +19,8 @@ from shoplake.sources.storage import StoragePath
 from shoplake.sources.store import BatchId
 from shoplake.streaming.job import StreamJob
 
+log = logging.getLogger(__name__)
+
 BATCH_SIZE = 500
 # About 128 MB of typical events: the file size for catching up on history.
 BACKFILL_BATCH_SIZE = 500_000
@@ -47,8 +50,10 @@ class Landing(StreamJob):
 
         def move(staging: StoragePath) -> None:
             topics = _move_into_lake(self.spark, staging, self._root)
+            seconds = time.monotonic() - started
+            log.info("Landed batch %d for %d topics in %.1f s.", batch.number, len(topics), seconds)
             if self._write_log and topics:
-                self._log_write(topics, time.monotonic() - started)
+                self._log_write(topics, seconds)
 
         add_batch_once(batch, self._root, self._state, lambda staging: _stage(rows, staging, self._batch_size), move)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.events import ORDER_PLACED, ORDER_SHIPPED
@@ -115,25 +115,28 @@ class OrderShipmentMatch(LiveTable):
         )
 
     def apply(self, rows: DataFrame, batch: BatchId) -> None:
-        # On a retry the stored clock may already include this batch, so then every past deadline is revisited.
+        # On a retry the stored clock may already include this batch, so then every order is revisited.
         is_retry = not self._events.pending([batch])
-        before = None if is_retry or self._events.is_new() else _latest_arrival(self._events.unmerged())
+        before = None if is_retry or self._events.is_new() else self._clock()
         with cached(_merge_events(rows)) as events:
             self._events.add(events, batch)
-            now = _latest_arrival(self._events.unmerged())
-            if now is None:
-                return
-            expiry = time_literal(now - self._deadline)
-            passed = self._events.unmerged().where(~F.col("shipment") & (F.col("event_time") < expiry))
-            if before:
-                passed = passed.where(F.col("event_time") >= time_literal(before - self._deadline))
-            changed = events.select("order_id").union(passed.select("order_id")).distinct()
-            history = self._events.read(lambda stored: stored.dropna().join(changed, "order_id", "left_semi"))
-            with cached(history):
-                self.table.upsert(self._states(history, F.col("placed_at") < expiry), batch)
-
-    def _states(self, history: DataFrame, expired: Column) -> DataFrame:
+            if now := self._clock():
+                with cached(self._affected(events, before, now) if before else self._events.read()) as history:
+                    self.table.upsert(self._states(history.dropna(), now), batch)
+
+    def _clock(self) -> datetime | None:
+        return self._events.unmerged().agg(F.max("consumed_at")).first()[0]
+
+    def _affected(self, events: DataFrame, before: datetime, now: datetime) -> DataFrame:
+        """All events of the orders that ``events`` names, and of those that fell due since ``before``."""
+        fell_due = F.col("event_time").between(*(time_literal(clock - self._deadline) for clock in (before, now)))
+        due_orders = self._events.unmerged().where(~F.col("shipment") & fell_due)
+        orders = events.unionByName(due_orders).select("order_id").distinct()
+        return self._events.read(lambda stored: stored.join(orders, "order_id", "left_semi"))
+
+    def _states(self, history: DataFrame, now: datetime) -> DataFrame:
         placed_at = F.col("placed_at")
+        expired = placed_at < time_literal(now - self._deadline)
         placed = history.where("NOT shipment").groupBy("order_id").agg(F.min("event_time").alias("placed_at"))
         shipments = history.where("shipment").selectExpr("order_id", "event_time AS shipped_at")
         in_time = F.col("shipped_at").between(placed_at, placed_at + F.lit(self._deadline))

@@ -41,7 +41,7 @@ def test_from_intake_to_exports(spark, tmp_path, capsys, run, show):
     assert show("visits", "~/visits").collect() == [("cust_2", T0, T0, 1, 1)]
     assert run(f"refresh --lake ~/lake --database {database}") == 0
     assert spark.table(f"{database}.page_views").count() == 1
-    assert run("compact --lake ~/lake --output ~/views") == 0
+    assert run("compact page_views --lake ~/lake --compacted ~/views") == 0
     assert spark.read.parquet(str(tmp_path / "views")).count() == 1
 
     check = "check --lake ~/lake --results ~/results --time 2026-06-10T14:00+02:00"
@@ -90,3 +90,8 @@ def test_queries_and_dashboards_are_written(spark, tiny_data, tmp_path):
 def test_a_kafka_address_selects_that_broker():
     args = build_parser().parse_args("land --broker kafka://a:9092,b:9092 --lake x --state y".split())
     assert (args.broker, args.flush_seconds, args.batch_size) == (KafkaBroker("a:9092,b:9092"), 30, 500)
+
+
+def test_connector_options_follow_the_kafka_address():
+    args = build_parser().parse_args("land --broker kafka://a:9092?minPartitions=64 --lake x --state y".split())
+    assert args.broker == KafkaBroker("a:9092", {"minPartitions": "64"})

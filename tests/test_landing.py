@@ -1,6 +1,7 @@
 """Publishing, landing, the catalog and the whole flow. The broken lines are made up for the tests."""
 
 import json
+import os
 import uuid
 from collections import Counter
 from datetime import date, datetime
@@ -233,6 +234,14 @@ def test_tables_show_new_hours_only_after_a_refresh(spark, catalog):
     assert by_sql.collect() == [("06", None, 12.5)]
 
 
+def test_a_relative_lake_path_is_taken_from_the_working_folder(spark, tmp_path):
+    root = os.path.relpath(tmp_path)
+    backfill(frame(spark, "topic_messages", [message("page.views", 0, T0, payload(VIEW))]), root)
+    catalog = CatalogLake(spark, root, f"shop_{uuid.uuid4().hex}")
+    catalog.register()
+    assert catalog.table("page_views").count() == 1
+
+
 def test_a_database_name_cannot_carry_sql(spark):
     with pytest.raises(ValueError):
         CatalogLake(spark, "unused", "shop` CASCADE")

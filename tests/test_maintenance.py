@@ -5,11 +5,12 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.jobs.maintenance import CurrentOrders, CustomerSketches, DailyVolume, arrival_days, compact
+from shoplake.jobs.maintenance import CurrentOrders, CustomerSketches, DailyVolume, arrival_days, compact, merge_day
 from shoplake.operators.sketches import rolling_customers
 from shoplake.plans import maintenance_sql
+from shoplake.sources.lake import ParquetLake
 from shoplake.sources.tables import read_table
-from tests.helpers import T0, assert_same_rows, at, frame, order, run_sql, view
+from tests.helpers import T0, assert_same_rows, at, frame, order, run_sql, view, write_tables
 
 TODAY, TOMORROW = date(2026, 6, 10), date(2026, 6, 11)
 
@@ -73,6 +74,29 @@ def test_compaction_sizes_its_files_and_replaces_only_its_own_output(spark, tmp_
     assert (tmp_path / "_notes.txt").exists()
 
 
+def test_compaction_refuses_a_folder_with_other_data(spark, tmp_path):
+    foreign = tmp_path / "event_date=2026-06-10" / "rows.parquet"
+    foreign.parent.mkdir()
+    foreign.touch()
+    with pytest.raises(FileExistsError):
+        compact(frame(spark, "page_views", [view()]), str(tmp_path))
+    assert foreign.exists()
+
+
+def test_a_day_is_recorded_only_when_it_is_over_and_has_orders(spark, tmp_path):
+    def merge(day, *orders):
+        merge_day(
+            ParquetLake(spark, write_tables(tmp_path / "lake", orders_placed=orders)), day, str(tmp_path / "daily")
+        )
+
+    with pytest.raises(ValueError, match="can still arrive"):
+        merge(date.max)
+    long_ago = at(days=-3000)
+    merge(long_ago.date())
+    merge(long_ago.date(), order(long_ago))
+    assert CurrentOrders(spark, str(tmp_path / "daily/current-orders")).read().count() == 1
+
+
 def test_storing_a_day_again_replaces_its_sketch(spark, tmp_path):
     stored = CustomerSketches(spark, str(tmp_path))
     stored.store(

@@ -85,7 +85,7 @@ def test_a_suite_takes_one_scan_of_one_day(spark, tiny_data, capsys):
     assert physical_plan(quality.summary(day, SUITES["orders_placed"], T0)).count("FileScan") == 1
 
 
-def test_the_gate_saves_every_summary_before_it_fails(spark, tmp_path):
+def test_the_gate_saves_every_summary_before_it_fails(spark, tmp_path, caplog):
     lake, results = JsonLake(spark, str(tmp_path / "lake")), tmp_path / "results"
     landed = [
         message("orders.placed", 0, T0, payload(ORDER)),
@@ -104,6 +104,7 @@ def test_the_gate_saves_every_summary_before_it_fails(spark, tmp_path):
         "orders_placed/20260610T120000.json": ("orders_placed", "2026-06-10T12:00:00", True, 9, 9, 0),
         "page_views/20260610T120000.json": ("page_views", "2026-06-10T12:00:00", False, 7, 5, 2),
     }
+    assert "fails exists on session_id" in caplog.text and "fails not_null on session_id" in caplog.text
     assert run_quality_gate(lake, at(days=1), str(results)) == []
     assert [item["suite"] for item in run_quality_gate(lake, at(days=-1), str(results))] == ["page_views"]
 
