@@ -1,3 +1,7 @@
 """Spark jobs for an online shop's events: intake, lake, quality checks, reports and monitoring."""
 
+import logging
+
 __version__ = "0.1.0"
+
+logging.getLogger(__name__).addHandler(logging.NullHandler())

@@ -31,7 +31,10 @@ def with_json_object(rows: DataFrame, object_type: str) -> DataFrame:
     On its own, ``from_json`` stops reading after the first value and salvages parts of broken text.
     Parsing the payload inside a known frame shows whether it was exactly one whole object.
     """
-    framed = F.concat(F.lit('{"frame":[['), "payload", F.lit("],[]]}"))
+    # Text with a closing bracket could imitate the frame's end, but would then break a frame of braces.
+    in_braces = F.json_object_keys(F.concat(F.lit('{"frame":'), "payload", F.lit("}")))
+    stays_inside = ~F.col("payload").contains("]") | in_braces.isNotNull()
+    framed = F.when(stays_inside, F.concat(F.lit('{"frame":[['), "payload", F.lit("],[]]}")))
     parsed = F.from_json(framed, f"frame ARRAY<ARRAY<{object_type}>>, _corrupt_record STRING", STRICT_JSON)
     event = F.expr(
         "IF(_parsed._corrupt_record IS NULL AND size(_parsed.frame) = 2 AND size(get(_parsed.frame, 0)) = 1"

@@ -104,6 +104,8 @@ def test_only_whole_json_objects_are_parsed(spark):
     whole = json.dumps({**ORDER, "extra": {"tags": [1, "a\\b", None], "ok": True}})
     texts = [None, "", " ", "null", "7", '"{}"', "[]", f"[{whole}]", "{}", f" \n{whole}\t", "{'price':1}", '{"x":NaN}']
     texts += [whole + tail for tail in (" x", "}", "]", "]]", "],[]", ",", f",{whole}", whole, ',"x":1')]
+    texts += [whole + tail for tail in ("],[]]}", "],[]]} x", '],[]],"x":[[{}', '],[]],"frame":[[{}')]
+    texts += ['{"x":[[{}],[]]}', '{"x":"],[]]}"}']
     texts += [whole[:cut] for cut in range(len(whole))] + [whole[cut:] for cut in range(len(whole))]
     rng = random.Random(1)
     for _ in range(3000):

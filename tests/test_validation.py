@@ -142,6 +142,22 @@ def test_dead_letters_keep_the_payload_and_can_be_broken_down_again(spark):
     )
 
 
+def test_no_payload_stops_the_job(spark):
+    extremes = [
+        '{"price":' + "[" * 100_000,
+        '{"price":' + "[" * 900 + "]" * 900 + "}",
+        '{"price":' + "9" * 5000 + "}",
+        '{"price":1e999999999999,"quantity":-1e-999999999999}',
+        '{"price":{"twice":1,"twice":2}}',
+        '{"customer_id":"\\ud800","category":"\\u0000"}',
+        '{"customer_id":"' + "x" * 21_000_000 + '"}',
+        "\x00\x00\x00{",
+        "\N{ZERO WIDTH NO-BREAK SPACE}" + payload(ORDER),
+    ]
+    routed = route(validate(raw_events(spark, [("order_placed", text) for text in extremes]))).collect()
+    assert [row.topic for row in routed] == ["orders.dlq"] * len(extremes)
+
+
 def test_serialized_rows_escape_only_what_json_requires(spark):
     rows = [view(at(microseconds=500), page_url='/é/😀"\\\n\t\x7f ', session_id=None), view(event_ts="junk")]
     expected = [
