@@ -10,7 +10,7 @@ from shoplake.functions.values import has_text, nulls_last
 from shoplake.operators.frames import timed
 from shoplake.operators.graph import connected_components, page_rank
 from shoplake.operators.ordered import running, time_block
-from shoplake.operators.skew import per_key
+from shoplake.operators.skew import join_lookup, per_key
 from shoplake.session import checkpointed
 
 
@@ -55,14 +55,13 @@ def linked_customers(views: DataFrame) -> DataFrame:
         .where("customers > 1")
     )
     roots = connected_components(in_sessions.join(anchors, "session_id").selectExpr("customer_id AS node", "other"))
-    sizes = roots.groupBy(F.col("root").alias("cluster_id")).count()
+    sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("size"))
+    members = join_lookup(roots, sizes, ["root"]).unionByName(sizes.withColumn("node", F.col("root")))
     return (
         sightings.select("customer_id")
         .distinct()
-        .join(roots.toDF("customer_id", "root"), "customer_id", "left")
-        .selectExpr("customer_id", "coalesce(root, customer_id) AS cluster_id")
-        .join(sizes, "cluster_id", "left")
-        .selectExpr("customer_id", "cluster_id", "coalesce(count, 0) + 1 AS cluster_size")
+        .join(members.withColumnRenamed("node", "customer_id"), "customer_id", "left")
+        .selectExpr("customer_id", "coalesce(root, customer_id) AS cluster_id", "coalesce(size, 1) AS cluster_size")
     )
 
 

@@ -70,7 +70,9 @@ def test_crowded_tables_match_sql(spark, crowded, name):
     assert_same_rows(getattr(analytics, name)(spark, crowded), expected)
 
 
-@pytest.mark.parametrize("name", ["last_view_attribution", "views_before_order", "session_summary", "product_funnel"])
+@pytest.mark.parametrize(
+    "name", ["last_view_attribution", "views_before_order", "session_summary", "product_funnel", "linked_customers"]
+)
 def test_the_plan_for_crowded_keys_gives_the_same_rows(spark, crowded, low_crowding_threshold, name):
     assert_same_rows(
         getattr(analytics, name)(spark, crowded), run_sql(crowded, getattr(analytics_sql, name.upper()))[1]
