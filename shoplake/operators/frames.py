@@ -20,6 +20,14 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a helper column that no column of ``rows`` has, in any letter case."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def timed(rows: DataFrame) -> DataFrame:
     """The lake rows that have a readable timestamp, with it as ``event_time``."""
     return rows.withColumn("event_time", computed_once(event_time())).where("event_time IS NOT NULL")

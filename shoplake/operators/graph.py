@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.operators.skew import join_stored
 from shoplake.session import cached, checkpointed, checkpointed_with, shuffle_partitions
 
 _STEPS_PER_CYCLE = 5
@@ -31,10 +32,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         unsettled, (remaining,) = checkpointed_with(centres.where("smallest < centre AND degree > 1"), F.count("*"))
         if not remaining:
             return links
-        lifted = links.join(unsettled, F.expr("root = centre"), "left").selectExpr(
+        lifted = join_stored(links, unsettled.selectExpr("centre AS root", "smallest"), ["root"]).selectExpr(
             "node", "coalesce(smallest, root) AS root"
         )
-        gathered = lifted.join(lifted.groupBy("node").agg(F.min("root").alias("smallest")), "node")
+        gathered = join_stored(lifted, lifted.groupBy("node").agg(F.min("root").alias("smallest")), ["node"])
         links = checkpointed(
             gathered.selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root").distinct()
         )

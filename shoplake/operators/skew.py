@@ -12,9 +12,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.session import checkpointed_with
+
 # A key is crowded from about this many rows.
 CROWDED_ROWS_SETTING = "spark.shoplake.crowdedKeyRows"
 DEFAULT_CROWDED_ROWS = 30_000
+# A table whose measured size is at most this may be broadcast.
+BROADCAST_BYTES_SETTING = "spark.shoplake.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 << 20
 
 _MAX_LISTED_KEYS = 20_000
 # Sizes are estimated from about this many rows of a barely crowded key, so one twice as large is not missed.
@@ -43,16 +48,35 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFram
     """Left-join ``rows`` to a ``lookup`` table of any size that has at most one row per key.
 
     Rows with crowded keys stay where they are, and their lookup rows are broadcast: one per listed key. If the
-    crowded keys are too many to list, splitting them is left to Spark's adaptive execution.
+    crowded keys are too many, the heaviest are listed, so a shuffled key never has more than a 20,000th of the rows.
     """
-    listed = _crowded_digests(rows, keys)
-    if not listed or len(listed) > _MAX_LISTED_KEYS:
+    listed = _crowded_digests(rows, keys)[:_MAX_LISTED_KEYS]
+    if not listed:
         return rows.join(lookup, keys, "left")
     crowded = _has_digest(keys, listed)
     in_place = rows.where(crowded).join(F.broadcast(lookup.where(crowded)), keys, "left")
     return rows.where(~crowded).join(lookup, keys, "left").unionByName(in_place)
 
 
+def join_stored(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
+    """Like ``join_lookup``, but compute ``lookup`` only once, and shuffle nothing if it proves small."""
+    lookup, small = _stored_and_measured(lookup)
+    return rows.join(F.broadcast(lookup), keys, "left") if small else join_lookup(rows, lookup, keys)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute one side of a join and measure it. It is broadcast if it proves small, and shuffled otherwise."""
+    rows, small = _stored_and_measured(rows)
+    return F.broadcast(rows) if small else rows.hint("merge")
+
+
+def _stored_and_measured(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """``rows``, which have only flat columns, from a checkpoint, and whether they may be broadcast."""
+    lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind in ("string", "binary"))
+    stored, (size,) = checkpointed_with(rows, F.sum(sum(lengths, F.lit(8 + 8 * len(rows.columns)).cast("long"))))
+    return stored, (size or 0) <= int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def _digest(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"
 
@@ -62,8 +86,9 @@ def _has_digest(keys: Sequence[str], digests: Sequence[int]) -> Column:
 
 
 def _crowded_digests(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The digests of the crowded keys, or more than ``_MAX_LISTED_KEYS`` of them if they are too many."""
+    """The digests of the crowded keys, heaviest first; one more than ``_MAX_LISTED_KEYS`` if they are too many."""
     threshold = int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
     fraction = min(1.0, _SIGHTINGS / threshold)
     sightings = rows.sample(fraction, seed=1).groupBy(F.expr(_digest(keys)).alias("digest")).count()
-    return [row.digest for row in sightings.where(F.col("count") >= threshold * fraction).take(_MAX_LISTED_KEYS + 1)]
+    heaviest = sightings.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"), "digest")
+    return [row.digest for row in heaviest.take(_MAX_LISTED_KEYS + 1)]

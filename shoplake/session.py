@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
+from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
+from shoplake.sources.storage import StoragePath
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -31,6 +37,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+_contexts_with_library = WeakSet()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. The library also runs in any other session."""
@@ -56,6 +64,22 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, whether or not it is installed there."""
+    package, context = Path(__file__).parent, spark.sparkContext
+    # A package that is not a folder came in an archive, which Spark has already handed out.
+    if context in _contexts_with_library or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    folder = StoragePath(spark, work_folder(spark, package.name))
+    folder.put_bytes(f"{folder.name}.zip", content.getvalue())
+    context.addPyFile((folder / f"{folder.name}.zip").absolute())
+    _contexts_with_library.add(context)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The configured number of tasks, for steps whose small input would otherwise be given too few."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -39,10 +39,18 @@ class StoragePath:
         """The full address, with its file system."""
         return self._fs.makeQualified(self._path).toString()
 
+    def url(self) -> str:
+        """The full address with special characters escaped, as libraries other than Hadoop expect it."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files under this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         """Create this folder and its parents if they are missing."""
         self._fs.mkdirs(self._path)
@@ -62,9 +70,13 @@ class StoragePath:
 
     def put_line(self, name: str, line: str) -> None:
         """Create or replace a one-line file in this folder. Readers never see it half written."""
+        self.put_bytes(name, f"{line}\n".encode())
+
+    def put_bytes(self, name: str, content: bytes) -> None:
+        """Create or replace a small file in this folder, in one step."""
         with self.scratch() as draft:
             with closing(self._fs.create(draft._path)) as stream:
-                stream.write(f"{line}\n".encode())
+                stream.write(content)
             draft.move_to(self / name)
 
     def move_to(self, target: StoragePath) -> None:
