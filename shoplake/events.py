@@ -89,6 +89,7 @@ def _event(kind: str, topic: str, table: str, *fields: Field) -> EventSchema:
 CATEGORIES = ("electronics", "clothing", "home", "sports", "books", "beauty")
 CARRIERS = ("UPS", "FedEx", "USPS", "DHL")
 DEVICES = ("desktop", "mobile", "tablet")
+MAX_QUANTITY = 100
 
 ORDER_PLACED = _event(
     "order_placed",
@@ -98,7 +99,7 @@ ORDER_PLACED = _event(
     Field("customer_id"),
     Field("product_id"),
     Field("category", allowed=CATEGORIES),
-    Field("quantity", FieldType.INTEGER, rules=(Check(lambda units: units.between(1, 100), "range"),)),
+    Field("quantity", FieldType.INTEGER, rules=(Check(lambda units: units.between(1, MAX_QUANTITY), "range"),)),
     Field("price", FieldType.NUMBER, rules=(Check(lambda price: price > 0, "range"), Normalizer(round_price))),
 )
 ORDER_SHIPPED = _event(

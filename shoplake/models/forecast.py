@@ -4,31 +4,33 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.events import CATEGORIES
-from shoplake.models.holdout import HOLDOUT_DAYS, with_age
+from shoplake.models.holdout import HOLDOUT_DAYS, trading_days, with_age
 from shoplake.operators.frames import union_by_name
 from shoplake.session import checkpointed_with
 
 # Each seasonal factor starts from this many orders' worth of "no effect", which steadies thin history.
 _PRIOR_ORDERS = 10
+# The level follows this many of the latest trading days.
+_RECENT_DAYS = 28
 
 
 def order_volume_forecast(orders: DataFrame, cutoff: date) -> DataFrame:
     """The forecast for every category and hour of the week from ``cutoff``, beside the actual arrivals.
 
-    The model is Poisson with the rate category level × weekday factor × hour factor, learned from the days
-    before ``cutoff``. Every day has all hours and categories, so each part has a closed-form estimate.
+    The model is Poisson with the rate category level × weekday factor × hour factor. The factors are learned from
+    all trading days before ``cutoff``, and the level from the latest of them. Every day has all hours and
+    categories, so each part has a closed-form estimate.
     """
     listed = with_age(orders.where(F.col("category").isin(*CATEGORIES)), cutoff)
-    hourly, (days, total) = checkpointed_with(
-        listed.groupBy("category", "age", F.col("land_hour").cast("int").alias("hour")).count(),
-        F.max("age"),
-        F.expr("sum(IF(age > 0, count, 0))"),
+    ages = trading_days(listed) or [1]
+    recent_ages = ages[:_RECENT_DAYS]
+    hourly, (total,) = checkpointed_with(
+        listed.groupBy("category", "age", F.col("land_hour").cast("int").alias("hour")).count(), _orders_on(ages)
     )
-    days, total = max(days or 0, 1), total or 0
 
     # ``day`` counts from the cutoff, and stands for its weekday in all earlier weeks too.
     week = orders.sparkSession.range(HOLDOUT_DAYS * 24).select(
@@ -37,17 +39,25 @@ def order_volume_forecast(orders: DataFrame, cutoff: date) -> DataFrame:
     cells = (
         union_by_name([week, hourly.withColumn("day", F.expr("pmod(-age, 7)"))])
         .groupBy("category", "day", "hour")
-        .agg(F.expr("sum(IF(age > 0, count, 0)) AS past"), F.expr("sum(IF(age = -day, count, 0)) AS actual_orders"))
+        .agg(
+            _orders_on(ages).alias("past"),
+            _orders_on(recent_ages).alias("recent"),
+            F.expr("sum(IF(age = -day, count, 0)) AS actual_orders"),
+        )
     )
-    in_category, on_weekday, in_hour = (
-        F.sum("past").over(Window.partitionBy(by)) for by in ("category", "day", "hour")
-    )
-    weekday_share = F.expr(f"(({days} + day) div 7) / {days}")
+    level = F.sum("recent").over(Window.partitionBy("category")) / (24 * len(recent_ages))
+    on_weekday, in_hour = (F.sum("past").over(Window.partitionBy(by)) for by in ("day", "hour"))
+    shares = [sum(-age % 7 == day for age in ages) / len(ages) for day in range(7)]
+    weekday_share = F.get(F.lit(shares), F.col("day").cast("int"))
     weekday_factor = (on_weekday + _PRIOR_ORDERS) / (weekday_share * total + _PRIOR_ORDERS)
     hour_factor = (in_hour + _PRIOR_ORDERS) / (total / 24 + _PRIOR_ORDERS)
     return cells.select(
         "category",
         F.expr(f"TIMESTAMP_NTZ '{cutoff}' + INTERVAL '1' HOUR * (24 * day + hour) AS hour_start"),
         "actual_orders",
-        (in_category / (24 * days) * weekday_factor * hour_factor).alias("forecast"),
+        (level * weekday_factor * hour_factor).alias("forecast"),
     )
+
+
+def _orders_on(ages: list[int]) -> Column:
+    return F.coalesce(F.sum(F.when(F.col("age").isin(ages), F.col("count"))), F.lit(0))

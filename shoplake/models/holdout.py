@@ -12,6 +12,8 @@ from shoplake.operators.frames import union_by_name
 
 HOLDOUT_DAYS = 7
 
+_STRAY_DAY_SHARE = 0.1
+
 
 def holdout_start(table: DataFrame) -> date:
     """The first of the seven days that end with the table's latest arrival day."""
@@ -24,6 +26,16 @@ def with_age(table: DataFrame, cutoff: date) -> DataFrame:
     return table.withColumn("age", F.datediff(F.lit(cutoff), arrival_day()))
 
 
+def trading_days(aged: DataFrame) -> list[int]:
+    """The ages of the days in history that had real traffic, latest first.
+
+    A day with under a tenth of the rows of a typical row's day holds only strays, and tells nothing about rates.
+    """
+    counts = dict(aged.where("age > 0").groupBy("age").count().collect())
+    typical = sum(count**2 for count in counts.values()) / max(sum(counts.values()), 1)
+    return sorted(age for age, count in counts.items() if count >= _STRAY_DAY_SHARE * typical)
+
+
 def customer_activity(orders: DataFrame, views: DataFrame) -> DataFrame:
     """The orders and views of known customers in one table, told apart by ``is_order``."""
     both = union_by_name([orders.withColumn("is_order", F.lit(True)), views.withColumn("is_order", F.lit(False))])

@@ -9,11 +9,14 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.models.holdout import HOLDOUT_DAYS, customer_activity, with_age
+from shoplake.models.holdout import HOLDOUT_DAYS, customer_activity, trading_days, with_age
 from shoplake.session import checkpointed_with
 
 # The weight that activity keeps from one day to the next in the "recent" features.
 _DAILY_DECAY = 0.8
+# Customers are known because they were active, so a short history overstates their rate; idle days are added.
+_PRIOR_DAYS = 2
+_PRIOR_EVENTS = 3
 
 
 def purchase_propensity(orders: DataFrame, views: DataFrame, cutoff: date) -> DataFrame:
@@ -21,38 +24,43 @@ def purchase_propensity(orders: DataFrame, views: DataFrame, cutoff: date) -> Da
 
     A logistic regression learns from the same question asked one week earlier, whose answer lies in
     history. Features are rates per day, so that they mean the same for the shorter and the longer history.
+    Under two weeks of history, the question is asked about its later half, and the answer stretched to a week.
+    If that leaves nothing to learn from, the score follows each customer's own smoothed rate.
     """
-    as_of = (
-        with_age(customer_activity(orders, views), cutoff)
-        .selectExpr("customer_id", "is_order", "age", "explode(array(true, false)) AS rehearsal")
-        .withColumn("age", F.expr(f"age - IF(rehearsal, {HOLDOUT_DAYS}, 0)"))
-    )
+    activity = with_age(customer_activity(orders, views), cutoff)
+    ages = trading_days(activity) or [1]
+    history_days, rehearsal_days = len(ages), min(HOLDOUT_DAYS, max(1, len(ages) // 2))
+    lead = ages[rehearsal_days - 1]
+    as_of = activity.selectExpr("customer_id", "is_order", "age", "explode(array(true, false)) AS rehearsal")
+    as_of = as_of.withColumn("age", F.expr(f"age - IF(rehearsal, {lead}, 0)"))
     weight = f"pow({_DAILY_DECAY}, age - 1)"
     per_customer = as_of.groupBy("customer_id", "rehearsal").agg(
         F.expr("count_if(age > 0 AND is_order) AS past_orders"),
         F.expr("count_if(age > 0 AND NOT is_order) AS past_views"),
         F.expr(f"sum(IF(age > 0 AND is_order, {weight}, 0)) AS recent_orders"),
         F.expr(f"sum(IF(age > 0 AND NOT is_order, {weight}, 0)) AS recent_views"),
-        F.expr(f"bool_or(is_order AND age <= 0 AND age > -{HOLDOUT_DAYS}) AS bought"),
+        F.expr(f"bool_or(is_order AND age <= 0 AND age > -IF(rehearsal, {lead}, {HOLDOUT_DAYS})) AS bought"),
         F.expr("max(age) AS known_for"),
     )
-    customers, (history_days, examples, buyers) = checkpointed_with(
-        per_customer.where("known_for > 0"),
-        F.max("known_for"),
-        F.count_if("rehearsal"),
-        F.expr("count_if(rehearsal AND bought)"),
+    customers, (examples, buyers) = checkpointed_with(
+        per_customer.where("known_for > 0"), F.count_if("rehearsal"), F.expr("count_if(rehearsal AND bought)")
     )
     present = customers.where("NOT rehearsal")
-    if examples and 0 < buyers < examples:
+    if history_days > rehearsal_days and 0 < buyers < examples:
         training = customers.where("rehearsal").select(
-            _features(history_days - HOLDOUT_DAYS), F.col("bought").cast("double").alias("label")
+            _features(history_days - rehearsal_days), F.col("bought").cast("double").alias("label")
         )
         model = LogisticRegression(regParam=0.001, tol=1e-5).fit(training)
-        predicted = model.transform(present.select("*", _features(history_days)))
-        scored = predicted.withColumn("score", F.round(vector_to_array("probability")[1], 6))
+        present = model.transform(present.select("*", _features(history_days)))
+        chance = vector_to_array("probability")[1]
+        odds_per_day = chance / F.greatest(1 - chance, F.lit(1e-12)) / rehearsal_days
     else:
-        scored = present.withColumn("score", F.lit(((buyers or 0) + 1) / ((examples or 0) + 2)))
-    return scored.select("customer_id", "past_orders", "past_views", "bought", "score")
+        # The smoothed conversion rate is less than one order, so it tells apart only those who ordered equally often.
+        conversion = F.expr(f"(past_orders + 1) / (past_orders + past_views + {_PRIOR_EVENTS})")
+        odds_per_day = (F.col("past_orders") + conversion) / (history_days + _PRIOR_DAYS)
+    # Among customers whose rates are spread exponentially, the odds of an order grow in proportion to the time.
+    score = F.round(1 - 1 / (1 + odds_per_day * HOLDOUT_DAYS), 6)
+    return present.select("customer_id", "past_orders", "past_views", "bought", score.alias("score"))
 
 
 def _features(history_days: int) -> Column:

@@ -9,7 +9,7 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.events import CATEGORIES
+from shoplake.events import CATEGORIES, MAX_QUANTITY
 from shoplake.functions.times import event_time, hours_between
 from shoplake.models.holdout import with_age
 from shoplake.session import checkpointed, checkpointed_with
@@ -18,7 +18,6 @@ from shoplake.session import checkpointed, checkpointed_with
 MAX_HOURS = 720
 
 _PROFILE = ("category_code", "weekday", "size")
-_LARGEST_SIZE = 20
 _MIN_ORDERS_PER_LEAF = 15
 
 
@@ -40,7 +39,11 @@ def ship_delay_prediction(orders: DataFrame, shipments: DataFrame, cutoff: date)
     if not examples:
         return holdout.select("order_id", "actual_hours", F.lit(0.0).alias("predicted_hours"))
     tree = DecisionTreeRegressor(
-        weightCol="orders", maxDepth=8, minWeightFractionPerNode=min(_MIN_ORDERS_PER_LEAF / examples, 0.49), seed=7
+        weightCol="orders",
+        maxDepth=8,
+        maxBins=MAX_QUANTITY,
+        minWeightFractionPerNode=min(_MIN_ORDERS_PER_LEAF / examples, 0.49),
+        seed=7,
     )
     predicted = tree.fit(_with_features(profiles)).transform(_with_features(holdout))
     return predicted.select("order_id", "actual_hours", F.round(F.expm1("prediction"), 6).alias("predicted_hours"))
@@ -63,7 +66,7 @@ def _delays(orders: DataFrame, shipments: DataFrame, cutoff: date) -> DataFrame:
         hours_between(F.col("placed_at"), F.col("shipped_at")).alias("actual_hours"),
         F.expr("coalesce(category_code, 0) AS category_code"),
         F.expr("weekday(date(placed_at)) AS weekday"),
-        F.expr(f"least(greatest(quantity, 1), {_LARGEST_SIZE}) AS size"),
+        F.expr(f"least(greatest(quantity, 1), {MAX_QUANTITY}) AS size"),
     )
     return delays.where(F.col("actual_hours").between(0, MAX_HOURS))
 

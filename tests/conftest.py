@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from shoplake.operators.skew import CROWDED_ROWS_SETTING
+from shoplake.operators.skew import BROADCAST_BYTES_SETTING, CROWDED_ROWS_SETTING
 from shoplake.session import build_session, using_settings
 
 
@@ -28,18 +28,29 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample data folder {name}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def tiny_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data():
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture
 def low_crowding_threshold(spark):
-    """Makes small tables have both ordinary and crowded keys."""
-    with using_settings(spark, {CROWDED_ROWS_SETTING: 4}):
+    """Makes small tables have both ordinary and crowded keys, and too large to broadcast."""
+    with using_settings(spark, {CROWDED_ROWS_SETTING: 4, BROADCAST_BYTES_SETTING: 0}):
         yield

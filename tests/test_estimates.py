@@ -15,6 +15,7 @@ from shoplake.models.forecast import order_volume_forecast
 from shoplake.models.holdout import holdout_start, with_age
 from shoplake.models.propensity import purchase_propensity
 from shoplake.models.recommendations import recommend
+from shoplake.models.ship_delay import ship_delay_prediction
 from shoplake.operators import health
 from shoplake.plans import analytics_sql, estimates
 from shoplake.sources.tables import read_tables
@@ -146,6 +147,17 @@ def test_propensity_ranks_better_than_past_orders_and_is_calibrated(spark, data)
     assert customers.score.mean() == pytest.approx(customers.bought.mean(), abs=0.1)
 
 
+@pytest.mark.parametrize("history_days", [1, 3, 7])
+def test_propensity_still_ranks_well_on_a_short_history(spark, large_data, history_days):
+    tables = read_tables(spark, large_data, "orders_placed", "page_views")
+    cutoff = holdout_start(tables[0])
+    orders, views = (with_age(table, cutoff).where(F.col("age") <= history_days).drop("age") for table in tables)
+    stray = frame(spark, "orders_placed", [order(at(days=-365))])
+    customers = purchase_propensity(orders.union(stray), views, cutoff).toPandas()
+    assert customers.score.rank()[customers.bought].mean() > customers.past_orders.rank()[customers.bought].mean()
+    assert customers.score.mean() == pytest.approx(customers.bought.mean(), abs=0.1)
+
+
 def test_recommendations_hit_more_customers_than_bestsellers(spark, data):
     past_orders, past_views, last_week = (table.dropna(subset=["customer_id", "product_id"]) for table in split(data))
     owned, wanted = (table.groupby("customer_id").product_id.agg(set).to_dict() for table in (past_orders, last_week))
@@ -185,6 +197,23 @@ def test_the_forecast_beats_the_flat_mean(spark, data):
     assert ((hours.forecast - hours.actual_orders) ** 2).sum() < ((flat - hours.actual_orders) ** 2).sum()
 
 
+def test_one_stray_old_order_does_not_move_the_forecast(spark, large_data):
+    (orders,) = read_tables(spark, large_data, "orders_placed")
+    cutoff, stray = holdout_start(orders), frame(spark, "orders_placed", [order(at(days=-365))])
+    hours = order_volume_forecast(orders.union(stray), cutoff).toPandas()
+    assert_same_rows(order_volume_forecast(orders, cutoff).select("forecast"), zip(hours.forecast))
+    flat = hours.groupby("category").actual_orders.transform("mean")
+    assert ((hours.forecast - hours.actual_orders) ** 2).sum() <= 0.7 * ((flat - hours.actual_orders) ** 2).sum()
+
+
+def test_bulk_orders_of_different_sizes_get_different_delays(spark):
+    cases = [(f"o{n}", 30 if n % 2 else 90, at(days=0 if n < 2 else -20)) for n in range(100)]
+    orders = frame(spark, "orders_placed", [order(time, order_id=name, quantity=size) for name, size, time in cases])
+    shipments = [shipment(time + timedelta(hours=size), order_id=name) for name, size, time in cases]
+    predicted = ship_delay_prediction(orders, frame(spark, "orders_shipped", shipments), at().date())
+    assert_same_rows(predicted, [("o0", 90.0, 90.0), ("o1", 30.0, 30.0)])
+
+
 def test_ship_delays_beat_the_median(spark, data):
     predicted = estimates.ship_delay_prediction(spark, data).toPandas()
     sql = f"SELECT order_id, hours_to_ship AS h FROM ({analytics_sql.ORDER_FULFILMENT}) WHERE h BETWEEN 0 AND 720"
