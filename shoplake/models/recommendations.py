@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shoplake.models.holdout import customer_activity, with_age
 from shoplake.operators.frames import top_per_group, union_by_name
 from shoplake.operators.ordered import running
+from shoplake.operators.skew import join_stored
 from shoplake.session import checkpointed, checkpointed_with
 
 # How many views' worth of evidence it takes before a customer's own categories outweigh everybody's.
@@ -47,13 +48,14 @@ def recommend(orders: DataFrame, views: DataFrame, cutoff: date, count: int = 10
         ),
         F.sum("events"),
     )
-    products = checkpointed(_products(history, interactions))
-    touched = interactions.join(products, "product_id")
+    products = _products(history, interactions)
+    touched = join_stored(interactions, products, ["product_id"])
     tastes = checkpointed(_tastes(touched, all_events or 1))
 
+    steps = tastes.withColumn("position", F.explode(F.sequence(F.lit(1), F.col("orders") + count)))
     walked = (
-        tastes.withColumn("position", F.explode(F.sequence(F.lit(1), F.col("orders") + count)))
-        .join(_by_popularity(products), ["shelf", "position"])
+        join_stored(steps, _by_popularity(products), ["shelf", "position"])
+        .where("product_id IS NOT NULL")
         .selectExpr(*_PAIR, "taste_per_event * popularity AS score")
     )
     known = touched.join(tastes, ["customer_id", "shelf"]).selectExpr(
@@ -78,13 +80,13 @@ def _products(history: DataFrame, interactions: DataFrame) -> DataFrame:
         .groupBy("product_id")
         .agg(F.expr("min(struct(-count, category)).category AS category"))
     )
-    shelved = (
+    shelved = checkpointed(
         interactions.groupBy("product_id")
         .agg(F.sum("events").alias("popularity"))
         .join(categories, "product_id", "left")
         .selectExpr("product_id", "popularity", "coalesce('/' || category, '') AS shelf")
     )
-    return shelved.join(shelved.groupBy("shelf").agg(F.sum("popularity").alias("shelf_popularity")), "shelf")
+    return join_stored(shelved, shelved.groupBy("shelf").agg(F.sum("popularity").alias("shelf_popularity")), ["shelf"])
 
 
 def _tastes(touched: DataFrame, all_events: int) -> DataFrame:

@@ -10,7 +10,7 @@ from shoplake.functions.values import has_text, nulls_last
 from shoplake.operators.frames import timed
 from shoplake.operators.graph import connected_components, page_rank
 from shoplake.operators.ordered import running, time_block
-from shoplake.operators.skew import join_lookup, per_key
+from shoplake.operators.skew import join_lookup, join_stored, per_key
 from shoplake.session import checkpointed
 
 
@@ -54,7 +54,8 @@ def linked_customers(views: DataFrame) -> DataFrame:
         .agg(F.min("customer_id").alias("other"), F.count("*").alias("customers"))
         .where("customers > 1")
     )
-    roots = connected_components(in_sessions.join(anchors, "session_id").selectExpr("customer_id AS node", "other"))
+    anchored = join_stored(in_sessions, anchors, ["session_id"])
+    roots = connected_components(anchored.selectExpr("customer_id AS node", "other"))
     sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("size"))
     members = join_lookup(roots, sizes, ["root"]).unionByName(sizes.withColumn("node", F.col("root")))
     return (
@@ -100,9 +101,10 @@ def navigation_rank(views: DataFrame) -> DataFrame:
         # The walk joins and groups many times, which is faster on numbers. The checkpoint keeps them fixed.
         .withColumn("node", F.monotonically_increasing_id())
     )
-    transitions = (
-        moves.join(totals.selectExpr("product_id AS source", "node AS from_node", "moves_out"), "source")
-        .join(totals.selectExpr("product_id AS target", "node AS to_node"), "target")
-        .selectExpr("from_node AS source", "to_node AS target", "moves / greatest(moves_out, 1) AS chance")
+    sources = totals.selectExpr("product_id AS source", "node AS from_node", "moves_out")
+    targets = totals.selectExpr("product_id AS target", "node AS to_node")
+    numbered = join_lookup(join_lookup(moves, sources, ["source"]), targets, ["target"])
+    transitions = checkpointed(
+        numbered.selectExpr("from_node AS source", "to_node AS target", "moves / greatest(moves_out, 1) AS chance")
     )
     return totals.join(page_rank(transitions), "node").drop("node")

@@ -4,28 +4,34 @@ Pairing the products of a session costs the square of its length, so sessions ar
 
 * Ordinary sessions are cut into baskets of bounded size. Pairs of baskets are spread over all tasks, which
   count their product pairs before anything is shuffled.
-* Wide sessions, such as crawlers', are never expanded into product pairs. Each product gets a ``signature``,
-  the list of wide sessions that viewed it, and two products share as many of them as their signatures do.
+* Wide sessions, such as crawlers', are never expanded into product pairs. They are numbered, and each product gets
+  a ``signature`` with one bit per wide session. Two products share as many of them as their signatures share bits,
+  which takes one machine instruction per 64 sessions.
 
-With n pairs of session and product, a session is wide above √n products, so no signature is longer than √n.
-The costly case is many wide sessions that overlap at random, as most products then differ in signature.
+With n pairs of session and product, a session is wide above √n products, so no signature has over √n bits.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.functions.values import computed_once, has_text
+from shoplake.functions.values import has_text
 from shoplake.operators.frames import top_per_group
+from shoplake.operators.ordered import running
+from shoplake.operators.skew import join_stored
 from shoplake.session import checkpointed, checkpointed_with, shuffle_partitions
 
 MIN_SHARED_SESSIONS = 2
 
 _BASKET_SIZE = 128
-_IN_SHORTEST_SESSION = "session_id = element_at(signature, -1)"
+_BLOCK_SIZE = 256
+_TIE_BUCKETS = 64
+_UNROLLED_WORDS = 32
+# Counting one pair of products costs about as much as comparing this many words of signatures.
+_WORDS_PER_PAIR = 50
 
 
 def co_viewed_products(views: DataFrame, top: int = 10, wide_above: int | None = None) -> DataFrame:
@@ -34,121 +40,147 @@ def co_viewed_products(views: DataFrame, top: int = 10, wide_above: int | None =
     ``wide_above`` overrides the length at which sessions count as wide. It affects cost, never the result.
     """
     named = views.where(has_text(F.col("session_id")) & has_text(F.col("product_id")))
-    viewed = named.select("session_id", "product_id").distinct()
-    lengths = viewed.groupBy("session_id").agg(F.count("*").alias("length"))
-    viewed, (size, longest) = checkpointed_with(viewed.join(lengths, "session_id"), F.count("*"), F.max("length"))
-    wide_above = max(math.isqrt(size), _BASKET_SIZE) if wide_above is None else wide_above
-
-    sightings = _ordinary_pairs(viewed.where(F.col("length").between(2, wide_above)))
-    if (longest or 0) > wide_above:
-        shared = _count_with_wide_sessions(sightings, viewed.where(F.col("length") > wide_above), top)
+    viewed = checkpointed(named.select("session_id", "product_id").distinct())
+    lengths, (size, longest) = checkpointed_with(
+        viewed.groupBy("session_id").agg(F.count("*").alias("length")), F.sum("length"), F.max("length")
+    )
+    measured = join_stored(viewed, lengths.where("length > 1"), ["session_id"])
+    limit = max(math.isqrt(size or 0), _BASKET_SIZE) if wide_above is None else wide_above
+
+    is_wide = F.col("length") > limit
+    if (longest or 0) > limit and (wide_above is not None or _signatures_pay(measured.where(is_wide))):
+        sightings = _ordinary_pairs(measured.where(~is_wide))
+        shared = _count_with_wide_sessions(sightings, viewed, lengths.where(is_wide), top)
     else:
-        shared = _count_pairs(sightings)
+        shared = _count_pairs(_ordinary_pairs(measured.where("length > 1")))
     frequent = shared.where(F.col("shared_sessions") >= MIN_SHARED_SESSIONS).selectExpr(
         "stack(2, a, b, b, a) AS (product_id, other_product_id)", "shared_sessions"
     )
     best = top_per_group(frequent, ["product_id"], [F.desc("shared_sessions"), "other_product_id"], top, "pair_rank")
 
     reach = viewed.groupBy("product_id").count()
-    return (
-        best.join(reach.toDF("product_id", "sessions"), "product_id")
-        .join(reach.toDF("other_product_id", "other_sessions"), "other_product_id")
-        .selectExpr(
-            *("product_id", "pair_rank", "other_product_id", "shared_sessions"),
-            "shared_sessions / (sessions + other_sessions - shared_sessions) AS jaccard",
-        )
+    best = checkpointed(best.join(reach.toDF("product_id", "sessions"), "product_id"))
+    return join_stored(best, reach.toDF("other_product_id", "other_sessions"), ["other_product_id"]).selectExpr(
+        *("product_id", "pair_rank", "other_product_id", "shared_sessions"),
+        "shared_sessions / (sessions + other_sessions - shared_sessions) AS jaccard",
     )
 
 
-def _baskets(items: DataFrame, item: Column) -> DataFrame:
-    """Cut what each session holds into numbered lists of about ``_BASKET_SIZE`` items at most."""
-    basket = F.pmod(F.xxhash64(item), F.ceil(F.col("length") / _BASKET_SIZE))
-    return items.groupBy("session_id", basket.alias("basket")).agg(F.collect_list(item).alias("items"))
-
-
-def _meetings(baskets: DataFrame, others: DataFrame, condition: str = "true") -> DataFrame:
-    """The items ``a`` and ``b`` of those pairs of a session's baskets that meet ``condition``, on all tasks."""
+def _ordinary_pairs(viewed: DataFrame) -> DataFrame:
+    """One sighting for each two products ``a`` and ``b`` of a session."""
+    basket = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("length") / _BASKET_SIZE))
+    baskets = viewed.groupBy("session_id", basket.alias("basket")).agg(F.collect_list("product_id").alias("items"))
     return (
-        baskets.join(others.toDF("session_id", "other_basket", "other_items"), "session_id")
-        .where(condition)
+        baskets.join(baskets.toDF("session_id", "other_basket", "other_items"), "session_id")
+        .where("basket <= other_basket")
         .repartition(shuffle_partitions(baskets), "session_id", "basket", "other_basket")
         .withColumn("a", F.explode("items"))
         .withColumn("b", F.explode("other_items"))
+        .where("basket < other_basket OR a < b")
+        .selectExpr("a", "b", "1 AS sessions")
     )
 
 
-def _ordinary_pairs(viewed: DataFrame) -> DataFrame:
-    """One sighting for each two products ``a`` and ``b`` of a session."""
-    baskets = _baskets(viewed, F.col("product_id"))
-    pairs = _meetings(baskets, baskets, "basket <= other_basket").where("basket < other_basket OR a < b")
-    return pairs.selectExpr("a", "b", "1 AS sessions")
-
-
 def _count_pairs(sightings: DataFrame) -> DataFrame:
     by_pair = sightings.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return by_pair.agg(F.sum("sessions").alias("shared_sessions"))
 
 
-def _count_with_wide_sessions(sightings: DataFrame, wide: DataFrame, top: int) -> DataFrame:
-    """Add the wide sessions to the ordinary counts, and the pairs that could rank through them alone."""
-    # Longest session first, in the same order for every product.
-    signature = F.expr("sort_array(collect_list(struct(-length AS shortness, session_id))).session_id")
-    signatures = checkpointed(wide.groupBy("product_id").agg(signature.alias("signature")))
-    members = wide.join(signatures.where(F.size("signature") >= MIN_SHARED_SESSIONS), "product_id")
-    candidates = _wide_candidates(checkpointed(members), top).toDF("a", "b").withColumn("sessions", F.lit(0))
-    in_common = F.expr("coalesce(array_size(array_intersect(signature, other_signature)), 0)")
-    return (
-        _count_pairs(sightings.unionByName(candidates))
-        .join(signatures.toDF("a", "signature"), "a", "left")
-        .join(signatures.toDF("b", "other_signature"), "b", "left")
-        .select("a", "b", computed_once(F.col("shared_sessions") + in_common).alias("shared_sessions"))
+def _signatures_pay(wide: DataFrame) -> bool:
+    """Whether comparing signatures beats counting pairs, as it does unless the wide sessions hardly overlap."""
+    products = wide.groupBy("product_id").agg(
+        F.expr("bit_xor(xxhash64(session_id)) AS digest"),
+        F.expr("sum(double(length)) AS pairs"),
+        F.expr("sum(1 / length) AS sessions"),
     )
+    signatures, pairs, sessions = products.agg(F.count_distinct("digest"), F.sum("pairs"), F.sum("sessions")).first()
+    return signatures**2 * math.ceil(sessions / 64) <= _WORDS_PER_PAIR * pairs
+
+
+def _count_with_wide_sessions(sightings: DataFrame, viewed: DataFrame, sessions: DataFrame, top: int) -> DataFrame:
+    """Add the wide ``sessions`` to the ordinary counts, and the pairs that could rank through them alone."""
+    words = math.ceil(sessions.count() / 64)
+    numbers = sessions.select("session_id", (F.row_number().over(Window.orderBy("session_id")) - 1).alias("number"))
+    signatures = checkpointed(
+        join_stored(viewed, numbers, ["session_id"])
+        .where("number IS NOT NULL")
+        .groupBy("product_id", F.expr("shiftright(number, 6) AS word"))
+        .agg(F.expr("bit_or(shiftleft(1L, number & 63)) AS bits"))
+        .groupBy("product_id")
+        .agg(F.expr("map_from_entries(collect_list((word, bits))) AS bits"), F.expr("sum(bit_count(bits)) AS size"))
+        .selectExpr("product_id", "size", f"transform(sequence(0, {words - 1}), at -> nvl(bits[at], 0)) AS signature")
+    )
+    candidates = _wide_candidates(signatures.where(F.col("size") >= MIN_SHARED_SESSIONS), words, top)
+    pairs = checkpointed(_count_pairs(sightings.unionByName(candidates.withColumn("sessions", F.lit(0)))))
+    for side in ("a", "b"):
+        pairs = join_stored(pairs, signatures.selectExpr(f"product_id AS {side}", f"signature AS of_{side}"), [side])
+    in_common = F.coalesce(_shared_bits("of_a", "of_b", words), F.lit(0))
+    return pairs.select("a", "b", (F.col("shared_sessions") + in_common).alias("shared_sessions"))
+
 
+def _shared_bits(one: str, other: str, words: int) -> Column:
+    if words > _UNROLLED_WORDS:
+        return F.expr(f"aggregate(zip_with({one}, {other}, (x, y) -> bit_count(x & y)), 0, (total, n) -> total + n)")
+    return F.expr(" + ".join(f"bit_count({one}[{word}] & {other}[{word}])" for word in range(words)))
 
-def _wide_candidates(members: DataFrame, top: int) -> DataFrame:
-    """Each product's ``top`` partners by wide sessions alone, given those sessions' products with signatures.
+
+def _wide_candidates(signatures: DataFrame, words: int, top: int) -> DataFrame:
+    """Each product ``a`` with its ``top`` partners ``b`` by wide sessions alone.
 
     Any other partner without an ordinary session in common is behind all of these, so it cannot rank.
     Products with equal signatures have the same partners, and as partners differ only in their ids. So
-    signatures are matched rather than products, each standing for its few smallest ids.
+    signatures are matched rather than products, each standing for its few smallest ids. Each two blocks of
+    signatures meet once, and not at all if neither has a signature large enough to matter to the other.
     """
     # One more than needed, as a product may find itself among them.
     count = top + 1
-    offers = (
-        top_per_group(members, ["signature", "session_id"], ["product_id"], count, "position")
-        .groupBy("signature", "session_id", "length")
-        .agg(F.sort_array(F.collect_list("product_id")).alias("products"))
-    )
-    # Whoever shares ``needed`` sessions shares one beyond the longest ``needed - 1``, so those are not searched.
-    searches = offers.join(_sessions_needed(members, count), "signature").where(
-        "array_position(signature, session_id) >= needed"
+    blocks = _signature_blocks(signatures, words, count)
+    outlines, contents = blocks.drop("items"), blocks.select("block", "items")
+    meetings = (
+        outlines.withColumn("other_block", F.expr("explode(sequence(0L, block))"))
+        .join(outlines.toDF("other_block", "other_largest", "other_needed"), "other_block")
+        .where("other_largest >= needed OR largest >= other_needed")
+        .join(contents, "block")
+        .join(contents.toDF("other_block", "other_items"), "other_block")
+        .repartition(shuffle_partitions(blocks), "block", "other_block")
     )
-    seekers = _baskets(searches, F.struct("signature", "needed"))
     partners = (
-        _meetings(seekers, _baskets(offers, F.struct("signature", "products")))
-        .where("size(b.signature) >= a.needed")
-        .withColumn("shared", computed_once(F.array_intersect("a.signature", "b.signature")))
-        # Two signatures can meet in several sessions, and count in the shortest.
-        .where("size(shared) >= a.needed AND session_id = element_at(shared, -1)")
-        .selectExpr("a.signature", "size(shared) AS shared", "explode(b.products) AS other_product_id")
+        meetings.selectExpr("block != other_block AS mutual", "other_items", "explode(items) AS a")
+        .selectExpr("mutual", "a", "explode(other_items) AS b")
+        .withColumn("shared", _shared_bits("a.signature", "b.signature", words))
+        .where("shared >= least(a.needed, b.needed)")
+        .selectExpr("shared", "stack(2, a, b, IF(mutual, b, NULL), a) AS (seeker, offer)")
+        .where("shared >= seeker.needed")
+        .selectExpr("seeker.signature", "shared", "explode(offer.products) AS b")
     )
-    best = top_per_group(partners, ["signature"], [F.desc("shared"), "other_product_id"], count, "position")
-    pairs = members.where(_IN_SHORTEST_SESSION).join(best, "signature").select("product_id", "other_product_id")
-    return pairs.where("product_id != other_product_id")
+    best = top_per_group(partners, ["signature"], [F.desc("shared"), "b"], count, "position")
+    listed = join_stored(signatures, best.groupBy("signature").agg(F.collect_list("b").alias("best")), ["signature"])
+    return listed.selectExpr("product_id AS a", "explode(best) AS b").where("a != b")
 
 
-def _sessions_needed(members: DataFrame, count: int) -> DataFrame:
-    """Per signature, a number of shared sessions that its ``count`` best partners are sure to reach.
+def _signature_blocks(signatures: DataFrame, words: int, count: int) -> DataFrame:
+    """The distinct signatures in blocks, largest first, with the ``largest`` size and the least ``needed`` of each.
 
-    The most widely viewed products of its shortest session are tried, as they are likely to be good partners.
+    A signature's ``needed`` is a number of shared sessions that its ``count`` best partners are sure to reach.
+    It comes from trying the first block, whose products are viewed most widely and so are likely partners.
     """
-    likely = top_per_group(members, ["session_id"], [-F.size("signature"), "product_id"], 4 * count, "position")
-    tried = (
-        members.where(_IN_SHORTEST_SESSION)
-        .select("signature", "session_id")
-        .distinct()
-        .join(likely.selectExpr("session_id", "signature AS other_signature"), "session_id")
-        .groupBy("signature")
-        .agg(F.expr("sort_array(collect_list(size(array_intersect(signature, other_signature))), false) AS shared"))
+    offers = checkpointed(
+        top_per_group(signatures, ["signature"], ["product_id"], count, "position")
+        .groupBy("signature", "size")
+        .agg(F.collect_list("product_id").alias("products"))
+        .selectExpr("*", f"(-size, pmod(xxhash64(signature), {_TIE_BUCKETS})) AS standing", "1L AS one")
+    )
+    numbered = running(offers, [], ["standing", "signature"], F.col("standing"), "one", F.sum)
+    likely = offers.orderBy("standing", "signature").limit(_BLOCK_SIZE).agg(F.collect_list("signature")).scalar()
+    overlap = " + ".join(f"bit_count(signature[{at}] & other[{at}])" for at in range(min(words, _UNROLLED_WORDS)))
+    reached = f"get(sort_array(transform(likely, other -> {overlap}), false), {count - 1})"
+    return checkpointed(
+        numbered.withColumn("likely", likely)
+        .withColumn("needed", F.expr(f"greatest({reached}, {MIN_SHARED_SESSIONS})"))
+        .groupBy(F.expr(f"(running - 1) div {_BLOCK_SIZE} AS block"))
+        .agg(
+            F.max("size").alias("largest"),
+            F.min("needed").alias("needed"),
+            F.collect_list(F.struct("signature", "needed", "products")).alias("items"),
+        )
     )
-    return tried.selectExpr("signature", f"greatest(get(shared, {count - 1}), {MIN_SHARED_SESSIONS}) AS needed")

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.operators.skew import join_stored
+from shoplake.operators.skew import crowded_rows, join_stored
 from shoplake.session import cached, checkpointed, checkpointed_with, shuffle_partitions
 
 _STEPS_PER_CYCLE = 5
@@ -59,9 +59,10 @@ def page_rank(transitions: DataFrame, damping: float = 0.85, tolerance: float =
     # weights, so a relative bound on every change holds for every score; normalizing can double it.
     settled = (1 - damping) * tolerance / (2 + tolerance)
 
-    # Partitioned by source once, the transitions stay in place and only scores are shuffled.
-    with cached(transitions.repartition(shuffle_partitions(transitions), "source")) as by_source:
-        scores = by_source.where("source = target").select("source", F.lit(1.0).alias(steps[0]))
+    # Partitioned once, the transitions stay in place and only scores are shuffled.
+    with cached(_by_source(transitions)) as by_source:
+        nodes = by_source.where("source = target").drop("target", "chance", "lane")
+        scores = nodes.withColumn(steps[0], F.lit(1.0))
         for cycle in count():
             for step in steps[1:]:
                 scores = _walk(by_source, scores, step, damping)
@@ -71,14 +72,30 @@ def page_rank(transitions: DataFrame, damping: float = 0.85, tolerance: float =
             restart = F.col(steps[-1])
             if cycle < _EXTRAPOLATED_CYCLES:
                 restart = sum(weight * F.col(step) for weight, step in zip(_steadiest_blend(products), steps[1:]))
-            scores = scores.select("source", restart.alias(steps[0]))
+            scores = scores.select(*nodes.columns, restart.alias(steps[0]))
+
+
+def _by_source(transitions: DataFrame) -> DataFrame:
+    """Partition the transitions by source. If there are hubs, each row also gets one ``lane`` of so many ``lanes``."""
+    lane_counts = transitions.groupBy("source").agg(F.ceil(F.count("*") / crowded_rows(transitions)).alias("lanes"))
+    if (hubs := checkpointed(lane_counts.where("lanes > 1"))).isEmpty():
+        return transitions.repartition(shuffle_partitions(transitions), "source")
+    return (
+        join_stored(transitions, hubs, ["source"])
+        .fillna(1, "lanes")
+        .withColumn("lane", F.expr("pmod(xxhash64(target), lanes)"))
+        .repartition(shuffle_partitions(transitions), "source", "lane")
+    )
 
 
 def _walk(transitions: DataFrame, scores: DataFrame, step: str, damping: float) -> DataFrame:
     """Add the column ``step``: the scores one step after those in the last column."""
-    earlier = scores.columns[1:]
+    earlier, keys = scores.columns[1:], ["source"]
+    if "lanes" in earlier:
+        scores, keys = scores.withColumn("lane", F.expr("explode(sequence(0L, lanes - 1))")), ["source", "lane"]
     return (
-        transitions.join(scores.hint("shuffle_hash"), "source")
+        transitions.drop("lanes")
+        .join(scores.hint("shuffle_hash"), keys)
         .groupBy("target")
         .agg(
             *(F.expr(f"sum(IF(source = target, {name}, 0)) AS {name}") for name in earlier),

@@ -26,6 +26,11 @@ _MAX_LISTED_KEYS = 20_000
 _SIGHTINGS = 100
 
 
+def crowded_rows(rows: DataFrame) -> int:
+    """From how many rows a key counts as crowded in this session."""
+    return int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
+
+
 def per_key(rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
     """Give every row to ``work(rows, crowded)``, each key's rows in the same call, and unite the results.
 
@@ -71,9 +76,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def _stored_and_measured(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """``rows``, which have only flat columns, from a checkpoint, and whether they may be broadcast."""
-    lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind in ("string", "binary"))
-    stored, (size,) = checkpointed_with(rows, F.sum(sum(lengths, F.lit(8 + 8 * len(rows.columns)).cast("long"))))
+    """``rows`` from a checkpoint, and whether they may be broadcast."""
+    row_bytes = F.lit(8 + 8 * len(rows.columns)).cast("long")
+    for name, kind in rows.dtypes:
+        if kind in ("string", "binary"):
+            row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
+        elif "<" in kind:
+            # Written out, an element of eight bytes takes three at the least.
+            row_bytes += 3 * F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
+    stored, (size,) = checkpointed_with(rows, F.sum(row_bytes))
     return stored, (size or 0) <= int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
@@ -87,7 +98,7 @@ def _has_digest(keys: Sequence[str], digests: Sequence[int]) -> Column:
 
 def _crowded_digests(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The digests of the crowded keys, heaviest first; one more than ``_MAX_LISTED_KEYS`` if they are too many."""
-    threshold = int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
+    threshold = crowded_rows(rows)
     fraction = min(1.0, _SIGHTINGS / threshold)
     sightings = rows.sample(fraction, seed=1).groupBy(F.expr(_digest(keys)).alias("digest")).count()
     heaviest = sightings.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"), "digest")

@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.operators import skew
+from shoplake.models import recommendations
+from shoplake.operators import browsing, co_viewing, graph, skew
 from shoplake.operators.browsing import navigation_rank
 from shoplake.operators.co_viewing import co_viewed_products
 from shoplake.operators.frames import top_per_group
@@ -17,6 +18,7 @@ from shoplake.operators.graph import connected_components
 from shoplake.operators.ordered import consecutive_runs, exact_quantiles, running
 from shoplake.plans import analytics, analytics_sql
 from shoplake.plans.common_sql import timed
+from shoplake.session import using_settings
 from shoplake.sources.tables import read_table
 from tests.helpers import assert_same_rows, at, frame, order, physical_plan, run_sql, shipment, view, write_tables
 
@@ -93,6 +95,66 @@ def test_a_key_with_a_third_of_the_rows_stays_spread_over_the_tasks(spark, monke
     assert_same_rows(tasks_per_key(), [(True, 6, 300_000), *[(True, 6, 600)] * 1000])
 
 
+@pytest.fixture
+def without_help_from_spark(spark):
+    """Leaves it to the operators alone to spread a hot key."""
+    settings = {
+        "spark.sql.adaptive.enabled": False,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        skew.BROADCAST_BYTES_SETTING: 0,
+        skew.CROWDED_ROWS_SETTING: 500,
+    }
+    with using_settings(spark, settings):
+        yield
+
+
+def largest_task_share(rows):
+    counts = [count for _, count in rows.groupBy(F.spark_partition_id()).agg(F.count(rows.columns[-1])).collect()]
+    return max(counts) / sum(counts)
+
+
+def test_the_hottest_key_stays_spread_when_crowded_keys_are_too_many(spark, without_help_from_spark, monkeypatch):
+    monkeypatch.setattr(skew, "_MAX_LISTED_KEYS", 1)
+    rows = spark.range(90_000, numPartitions=8).selectExpr("IF(id % 3 = 0, -1, id % 100) AS key")
+    joined = skew.join_stored(rows, rows.groupBy("key").count(), ["key"])
+    assert largest_task_share(joined) < 0.2
+    assert_same_rows(joined.groupBy("count").agg(F.count("*")), [(30_000, 30_000), (600, 60_000)])
+
+
+@pytest.mark.parametrize(
+    "module, query",
+    [
+        (co_viewing, lambda views, _: co_viewed_products(views)),
+        (browsing, lambda views, _: browsing.linked_customers(views)),
+        (graph, lambda views, _: browsing.linked_customers(views)),
+        (recommendations, lambda views, orders: recommendations.recommend(orders, views, at(days=1).date())),
+    ],
+    ids=["co-viewing", "sessions", "components", "recommendations"],
+)
+def test_joins_spread_a_hot_session_customer_and_product(spark, without_help_from_spark, monkeypatch, module, query):
+    shares = []
+
+    def measured(rows, lookup, keys):
+        if (joined := skew.join_stored(rows, lookup, keys)).count() > 2000:
+            shares.append(largest_task_share(joined.withColumn("all", F.struct("*"))))
+        return joined
+
+    monkeypatch.setattr(module, "join_stored", measured)
+    hot = {
+        "session_id": F.expr("IF(id % 3 = 0, 'crawler', string(id div 3))"),
+        "customer_id": F.expr("IF(id % 3 = 1, 'guest', string(id))"),
+        "product_id": F.expr("IF(id % 3 = 2, 'bestseller', string(id % 600))"),
+    }
+    views = spark.range(9000, numPartitions=8).withColumns({name: F.lit(value) for name, value in view().items()} | hot)
+    query(views.drop("id"), frame(spark, "orders_placed", [])).count()
+    assert shares and max(shares) < 0.25
+
+
+def test_the_transitions_of_a_hub_are_spread_over_the_tasks(spark, without_help_from_spark):
+    transitions = spark.range(90_000).selectExpr("IF(id % 3 = 0, 0, id) AS source", "id AS target", "0D AS chance")
+    assert largest_task_share(graph._by_source(transitions)) < 0.2
+
+
 @pytest.mark.parametrize("name", ["last_view_attribution", "views_before_order", "session_summary"])
 def test_ordinary_keys_take_a_single_shuffle(spark, crowded, name):
     assert physical_plan(getattr(analytics, name)(spark, crowded)).count("Exchange") == 1
@@ -113,6 +175,22 @@ def test_co_views_are_exact_wherever_wide_sessions_begin(spark, tmp_path, wide_a
     assert_same_rows(found, run_sql(folder, analytics_sql.CO_VIEWED_PRODUCTS)[1])
 
 
+@pytest.mark.parametrize("unrolled_words", [1, 32])
+def test_co_views_are_exact_for_crawlers_that_overlap_at_random(spark, tmp_path, monkeypatch, unrolled_words):
+    monkeypatch.setattr(co_viewing, "_BLOCK_SIZE", 32)
+    monkeypatch.setattr(co_viewing, "_UNROLLED_WORDS", unrolled_words)
+    rng = random.Random(4)
+    views = [
+        view(session_id=f"s{session}", product_id=f"p{product}")
+        for session in range(70)
+        for product in range(400)
+        if rng.random() < product / 400
+    ]
+    folder = write_tables(tmp_path, page_views=views)
+    found = co_viewed_products(read_table(spark, folder, "page_views"))
+    assert_same_rows(found, run_sql(folder, analytics_sql.CO_VIEWED_PRODUCTS)[1])
+
+
 def test_a_long_chain_is_one_component(spark):
     shuffled = random.Random(3).sample(range(1000, 1100), 100)
     edges = [*pairwise(range(100)), *pairwise(shuffled), (500, 500)]
