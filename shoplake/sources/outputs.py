@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from shoplake.operators.ordered import running
 from shoplake.sources.storage import StoragePath
 
 # RFC 4180 quoting, with white space kept. Null is an empty field and empty text is "".
 _CSV_OPTIONS = {
-    "header": True,
     "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+_BYTES_FOR_ONE_READER = 128 << 20
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _OUTPUT_MARKER = "_shoplake_output"
 
@@ -26,15 +29,17 @@ _OUTPUT_MARKER = "_shoplake_output"
 def write_csv_file(report: DataFrame, folder: str, file_name: str) -> str:
     """Write ``report``, in its order, as one CSV file that replaces any of that name. Returns its path.
 
-    The report is computed in parallel; only its finished rows meet in the task that writes the file.
+    The report is computed, sorted and formatted in parallel; then the bytes of its parts are strung together.
+    In a report of one column, the record of a null is an empty line.
     """
+    header = io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(report.columns)
+    records = report.select(F.coalesce(F.to_csv(F.struct("*"), _CSV_OPTIONS), F.lit("")))
     target = StoragePath(report.sparkSession, folder)
-    numbered = report.withColumn("_position", F.monotonically_increasing_id())
-    in_one_file = numbered.repartition(1).sortWithinPartitions("_position").drop("_position")
     with target.scratch() as draft:
-        in_one_file.write.options(**_CSV_OPTIONS, maxRecordsPerFile=0).csv(draft.uri)
-        (written,) = draft.children()
-        written.move_to(target / file_name)
+        records.write.option("maxRecordsPerFile", 0).text(draft.uri, compression="none", lineSep="\n")
+        parts = sorted(draft.children(), key=lambda part: int(part.name.split("-")[1]))
+        target.put_bytes(file_name, header.getvalue().encode(), then=parts)
     return (target / file_name).uri
 
 
@@ -42,7 +47,31 @@ def read_csv_file(spark: SparkSession, path: str, schema: StructType) -> DataFra
     """The rows of a file from ``write_csv_file``, exactly as they were written."""
     # Under the default null marker, the reader would turn quoted empty text into null as well.
     options = {**_CSV_OPTIONS, "multiLine": True, "nullValue": uuid.uuid4().hex, "mode": "FAILFAST"}
-    return spark.read.schema(schema).options(**options).csv(path)
+    numbered = StructType([StructField(f"column{at}", field.dataType) for at, field in enumerate(schema)])
+    # Spark's own reader skips empty lines, and takes one task for a file whose values may hold line breaks.
+    if len(schema) > 1 and StoragePath(spark, path).size() <= _BYTES_FOR_ONE_READER:
+        return spark.read.schema(numbered).options(**options, header=True).csv(path).toDF(*schema.names)
+    fields = F.when(F.col("record") != "", F.from_csv("record", numbered.toDDL(), options))
+    return _csv_records(spark, path).select(fields.alias("fields")).select("fields.*").toDF(*schema.names)
+
+
+def _csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``record`` after the header, in order. A line begins one if the quotes before it are even in number."""
+    lines = spark.read.text(path, lineSep="\n").select(
+        "value",
+        F.struct(F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id()).alias("line"),
+        F.regexp_count("value", F.lit('"')).cast("long").alias("quotes"),
+    )
+    split = F.col("line.split")
+    opens = ((F.col("running") - F.col("quotes")) % 2 == 0).cast("long")
+    marked = running(lines, [], ["line"], split, "quotes", F.sum).select("value", "line", opens.alias("opens"))
+    return (
+        running(marked, [], ["line"], split, "opens", F.sum)
+        .where("running > 1")
+        .groupBy("running")
+        .agg(F.expr(r"array_join(sort_array(collect_list(struct(line, value))).value, '\n') AS record"))
+        .orderBy("running")
+    )
 
 
 def replace_partitions(

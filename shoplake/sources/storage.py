@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import copy
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import is_instance_of
@@ -51,6 +51,14 @@ class StoragePath:
         """The bytes of this file, or of all files under this folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def has_files(self) -> bool:
+        """Whether any file lies under this folder, at any depth."""
+        return self.exists() and self._fs.listFiles(self._path, True).hasNext()
+
+    def file_count(self) -> int:
+        """The number of files under this folder, hidden ones included; 0 if it is missing."""
+        return self._fs.getContentSummary(self._path).getFileCount() if self.exists() else 0
+
     def make_folder(self) -> None:
         """Create this folder and its parents if they are missing."""
         self._fs.mkdirs(self._path)
@@ -72,11 +80,14 @@ class StoragePath:
         """Create or replace a one-line file in this folder. Readers never see it half written."""
         self.put_bytes(name, f"{line}\n".encode())
 
-    def put_bytes(self, name: str, content: bytes) -> None:
-        """Create or replace a small file in this folder, in one step."""
+    def put_bytes(self, name: str, content: bytes, then: Iterable[StoragePath] = ()) -> None:
+        """Create or replace a file in this folder, in one step: ``content``, and ``then`` the bytes of other files."""
         with self.scratch() as draft:
             with closing(self._fs.create(draft._path)) as stream:
                 stream.write(content)
+                for file in then:
+                    with closing(file._fs.open(file._path)) as source:
+                        source.transferTo(stream)
             draft.move_to(self / name)
 
     def move_to(self, target: StoragePath) -> None:

@@ -9,7 +9,9 @@ import pytest
 from shoplake.jobs.exports import REPORTS, export, export_report, export_sql, run_daily_exports
 from shoplake.operators import reports
 from shoplake.operators.customers import customer_value
+from shoplake.session import using_settings
 from shoplake.sources.lake import ParquetLake
+from shoplake.sources.storage import StoragePath
 from tests.helpers import assert_same_rows, at, frame, order, physical_plan, shipment, view, write_tables
 
 DAY = date(2026, 6, 28)
@@ -48,21 +50,43 @@ def test_reports_read_only_their_columns_and_take_the_top_without_a_full_sort(sp
     assert "TakeOrderedAndProject" in plan and "[product_id,category,quantity,price]" in plan
 
 
-def test_awkward_text_survives_a_csv_file(spark, tmp_path):
+@pytest.mark.parametrize("bytes_for_one_reader", [0, 1 << 30])
+def test_awkward_text_survives_a_csv_file(spark, tmp_path, monkeypatch, bytes_for_one_reader):
+    monkeypatch.setattr("shoplake.sources.outputs._BYTES_FOR_ONE_READER", bytes_for_one_reader)
     rng = random.Random(1)
     texts = [None, "", " ", "null", "#1", "﻿x", "a\r\nb", "\r", 'toys, "games"', "\\", '\\"', "顧客"]
     texts += ["".join(rng.choices('a ,"\n\r\\\t#é', k=rng.randrange(1, 7))) for _ in range(500)]
     rows = [(text, index * 1e6 / 7, at(microseconds=index)) for index, text in enumerate(texts)]
     written = export(frame(spark, "text string, number double, time timestamp_ntz", rows), "odd", str(tmp_path), DAY)
-    assert written.read().collect() == rows
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": 3000}):
+        assert written.read().collect() == rows
     with open(written.path, newline="", encoding="utf-8") as file:
         assert [record[0] for record in csv.reader(file)] == ["text", *(text or "" for text in texts)]
 
 
-def test_a_large_report_keeps_its_order_in_one_file(spark, tmp_path):
-    report = spark.range(0, 20_000, numPartitions=16).repartitionByRange(7, "id").sortWithinPartitions("id")
+def test_a_large_report_is_formatted_in_parallel_and_keeps_its_order(spark, tmp_path, monkeypatch):
+    parts, put_bytes = [], StoragePath.put_bytes
+
+    def recorded(self, name, content, then):
+        parts.extend(then)
+        put_bytes(self, name, content, then)
+
+    monkeypatch.setattr(StoragePath, "put_bytes", recorded)
+    report = spark.range(0, 20_000, numPartitions=16).repartitionByRange(12, "id").sortWithinPartitions("id")
     export(report, "numbers", str(tmp_path), DAY)
     assert (tmp_path / "numbers/20260628.csv").read_text().split() == ["id", *map(str, range(20_000))]
+    assert len(parts) == 12
+
+
+def test_no_row_or_column_of_a_report_is_lost(spark, tmp_path):
+    values = [(None,), ("home",), (None,), ("",), (" ",), ("a\n\nb",), (None,)]
+    written = export(frame(spark, "category string", values), "one", str(tmp_path), DAY)
+    assert written.read().collect() == values
+    assert (tmp_path / "one/20260628.csv").read_text() == 'category\n\nhome\n\n""\n \n"a\n\nb"\n\n'
+
+    written = export(spark.sql("SELECT 1 AS _position, 2 AS `a.b, c`, 3 AS n, 4 AS n"), "names", str(tmp_path), DAY)
+    assert written.read().collect() == [(1, 2, 3, 4)]
+    assert written.receipt().first().header == '_position,"a.b, c",n,n'
 
 
 def test_a_rerun_replaces_only_its_own_date(spark, tmp_path):
