@@ -29,11 +29,6 @@ def json_number(value: Column) -> Column:
     return F.when(json_type(value) == "number", value.try_cast("double"))
 
 
-def json_int(value: Column) -> Column:
-    """The value of a variant that is written as a plain integer and fits 32 bits, else null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
-
-
 def is_finite(number: Column) -> Column:
     """False for NaN and the infinities."""
     return F.abs(number) <= sys.float_info.max

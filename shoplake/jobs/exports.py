@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from shoplake.events import LAKE_SCHEMAS
 from shoplake.operators import reports
@@ -51,6 +51,14 @@ class Export:
             F.count("*").alias("data_rows"),
         )
 
+    def figures(self) -> DataFrame:
+        """The file's numbers in long form, each with its column's name and the record's first two text values."""
+        texts = [field.name for field in self.schema if field.dataType == StringType()]
+        numbers = [F.col(name).cast("double").alias(name) for name in self.schema.names if name not in texts]
+        first, second, *_ = [*map(F.col, texts), *[F.lit(None).cast("string")] * 2]
+        keys = [F.lit(self.report).alias("report"), first.alias("group_1"), second.alias("group_2")]
+        return self.read().unpivot(keys, numbers, "measure", "figure")
+
 
 def export(rows: DataFrame, name: str, prefix: str, run_date: date) -> Export:
     """Write one report. This replaces an earlier file of the same date and leaves other dates alone."""

@@ -9,7 +9,6 @@ from datetime import datetime
 from itertools import compress
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shoplake.functions.times import ARRIVAL_COLUMNS, arrival_day, arrival_hour, in_utc
 from shoplake.operators.expectations import Suite, standard_suites
@@ -47,7 +46,7 @@ def check_lake(
 
     def check(run: tuple[datetime, str]) -> Summary | None:
         run_time, suite = run[0], by_name[run[1]]
-        so_far = lake.as_stored(suite.table, run_time.date()).where(F.col("land_hour") <= f"{run_time:%H}")
+        so_far = lake.as_stored(suite.table, run_time.date(), run_time.hour)
         row = summary(so_far, suite, run_time).first()
         if row is None:
             log.info("Skipped %s at %s: no rows.", suite.name, run_time)

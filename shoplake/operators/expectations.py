@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from importlib import resources
 from typing import Any
 
+import pyarrow as pa
+import regex
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,8 @@ KINDS = {
 
 # Character classes cover Unicode, and the line feed is the only line end that ``$`` may precede.
 _REGEX_FLAGS = "(?Ud)"
+# Java's matcher recurses once for every repeat of a group, so on a long text it would overflow the stack.
+_REPEATED_GROUP = regex.compile(r"(\)|\\[RX])\s*[*+{]")
 
 
 @dataclass(frozen=True)
@@ -144,14 +148,30 @@ def _not_in_set(value: Column, data_type: DataType, kwargs: Mapping[str, Any]) -
 
 
 def _no_match(value: Column, data_type: DataType, kwargs: Mapping[str, Any]) -> Column | None:
-    regex = kwargs.get("regex")
-    if not isinstance(regex, str) or not isinstance(data_type, StringType):
+    pattern = kwargs.get("regex")
+    if not isinstance(pattern, str) or not isinstance(data_type, StringType):
         return None
+    if not _REPEATED_GROUP.search(pattern) and _compiles_in_java(_REGEX_FLAGS + pattern):
+        return ~value.rlike(_REGEX_FLAGS + pattern)
     try:
-        SparkSession.active()._jvm.java.util.regex.Pattern.compile(_REGEX_FLAGS + regex)
-    except IllegalArgumentException:
+        compiled = regex.compile(pattern)
+    except (regex.error, ValueError, RecursionError):
         return None
-    return ~value.rlike(_REGEX_FLAGS + regex)
+
+    def found_nowhere(texts: pa.Array) -> pa.Array:
+        distinct = texts.dictionary_encode()
+        verdicts = [compiled.search(text) is None for text in distinct.dictionary.to_pylist()]
+        return pa.array(verdicts, pa.bool_()).take(distinct.indices)
+
+    return F.arrow_udf(found_nowhere, "boolean")(F.make_valid_utf8(value))
+
+
+def _compiles_in_java(pattern: str) -> bool:
+    try:
+        SparkSession.active()._jvm.java.util.regex.Pattern.compile(pattern)
+    except IllegalArgumentException:
+        return False
+    return True
 
 
 _CONDITIONS: dict[str, Callable[[Column, DataType, Mapping[str, Any]], Column | None]] = {

@@ -12,7 +12,13 @@ from shoplake.functions.times import event_time
 from shoplake.functions.values import computed_once
 
 # JSON as the standard defines it, without the extensions that Spark accepts by default.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+
+# The object in a column ``_parsed`` from ``framed_json``, or null unless the payload was exactly one object.
+OBJECT_IN_FRAME = (
+    "IF(_parsed._corrupt_record IS NULL AND size(_parsed.frame) = 2 AND size(get(_parsed.frame, 0)) = 1"
+    " AND size(get(_parsed.frame, 1)) = 0, get(get(_parsed.frame, 0), 0), NULL)"
+)
 
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
@@ -33,22 +39,23 @@ def timed(rows: DataFrame) -> DataFrame:
     return rows.withColumn("event_time", computed_once(event_time())).where("event_time IS NOT NULL")
 
 
-def with_json_object(rows: DataFrame, object_type: str) -> DataFrame:
-    """Add ``event``: the ``payload`` parsed as a struct or map type, or null unless it is one JSON object.
+def framed_json(object_type: str) -> str:
+    """SQL that parses ``payload`` as a struct or map type inside a known frame.
 
     On its own, ``from_json`` stops reading after the first value and salvages parts of broken text.
-    Parsing the payload inside a known frame shows whether it was exactly one whole object.
+    The frame shows whether the payload was exactly one whole object.
     """
     # Text with a closing bracket could imitate the frame's end, but would then break a frame of braces.
-    in_braces = F.json_object_keys(F.concat(F.lit('{"frame":'), "payload", F.lit("}")))
-    stays_inside = ~F.col("payload").contains("]") | in_braces.isNotNull()
-    framed = F.when(stays_inside, F.concat(F.lit('{"frame":[['), "payload", F.lit("],[]]}")))
-    parsed = F.from_json(framed, f"frame ARRAY<ARRAY<{object_type}>>, _corrupt_record STRING", STRICT_JSON)
-    event = F.expr(
-        "IF(_parsed._corrupt_record IS NULL AND size(_parsed.frame) = 2 AND size(get(_parsed.frame, 0)) = 1"
-        " AND size(get(_parsed.frame, 1)) = 0, get(get(_parsed.frame, 0), 0), NULL)"
-    )
-    return rows.withColumn("_parsed", computed_once(parsed)).withColumn("event", event).drop("_parsed")
+    stays_inside = """NOT contains(payload, ']') OR json_object_keys('{"frame":' || payload || '}') IS NOT NULL"""
+    framed = """'{"frame":[[' || payload || '],[]]}'"""
+    frame_type = f"frame ARRAY<ARRAY<{object_type}>>, _corrupt_record STRING"
+    return f"from_json(IF({stays_inside}, {framed}, NULL), '{frame_type}', {_STRICT_JSON})"
+
+
+def with_json_object(rows: DataFrame, object_type: str) -> DataFrame:
+    """Add ``event``: the ``payload`` parsed as a struct or map type, or null unless it is one JSON object."""
+    parsed = rows.withColumn("_parsed", computed_once(F.expr(framed_json(object_type))))
+    return parsed.withColumn("event", F.expr(OBJECT_IN_FRAME)).drop("_parsed")
 
 
 def top_per_group(

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime
 from functools import reduce
-from itertools import batched
-from operator import or_
+from itertools import batched, groupby
+from operator import attrgetter, or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -17,9 +17,10 @@ from shoplake.events import LAKE_SCHEMAS
 from shoplake.functions.times import arrival_day, format_time, time_literal
 from shoplake.operators.expectations import Expectation, Suite
 from shoplake.operators.frames import as_rows, top_per_group, union_by_name
+from shoplake.session import checkpointed
 
-MAX_RULES = 100_000
 _RULES_PER_SCAN = 250
+_SCANS_PER_PLAN = 16
 
 
 def daily_results(table: DataFrame, suite: Suite) -> DataFrame:
@@ -151,27 +152,17 @@ def _faults_by_column(table: DataFrame, suite: Suite) -> dict[str, Column]:
 def rule_results(rules: DataFrame, read: Callable[[str], DataFrame]) -> DataFrame:
     """Evaluate a table of users' rules (``suite_rules``) on the lake tables that ``read`` gives by name.
 
-    The rules are settings, which become expressions of the query plan. One that cannot be evaluated fails,
-    with no count, and does not affect the others.
+    The rules are settings, which become expressions of query plans, some thousands at a time however many there
+    are. One that cannot be evaluated fails, with no count, and does not affect the others.
     """
-    settings = rules.where(F.col("lake_table").isin(*LAKE_SCHEMAS)).take(MAX_RULES + 1)
-    if len(settings) > MAX_RULES:
-        raise ValueError(f"More than {MAX_RULES} rules; evaluate them suite by suite.")
+    settings = rules.where(F.col("lake_table").isin(*LAKE_SCHEMAS)).orderBy("lake_table", "rule_id").toLocalIterator()
     outcomes = [rules.selectExpr("rule_id", "suite", "bigint(NULL) AS unexpected_count")]
-    for name in sorted({rule.lake_table for rule in settings}):
+    for name, table_rules in groupby(settings, attrgetter("lake_table")):
         table = read(name)
-        conditions = {
-            rule.rule_id: Expectation.from_text(rule.expectation_type, rule.kwargs).broken(table)
-            for rule in settings
-            if rule.lake_table == name
-        }
-        counts = [
-            F.struct(F.expr(f"{rule_id}L AS rule_id"), F.count_if(broken).alias("unexpected_count"))
-            for rule_id, broken in conditions.items()
-            if broken is not None
-        ]
-        for some in batched(counts, _RULES_PER_SCAN):
+        for some in batched(_rule_counts(table, table_rules), _RULES_PER_SCAN):
             outcomes.append(table.agg(F.array(*some).alias("counts")).select(F.inline("counts")))
+            if len(outcomes) > _SCANS_PER_PLAN:
+                outcomes = [checkpointed(union_by_name(outcomes))]
     return (
         union_by_name(outcomes)
         .groupBy("rule_id")
@@ -179,3 +170,10 @@ def rule_results(rules: DataFrame, read: Callable[[str], DataFrame]) -> DataFram
         .withColumn("success", F.expr("unexpected_count <=> 0"))
         .withColumn("suite_success", F.bool_and("success").over(Window.partitionBy("suite")))
     )
+
+
+def _rule_counts(table: DataFrame, rules: Iterable[Row]) -> Iterator[Column]:
+    """For each usable rule, an aggregate of its id and the number of rows that break it."""
+    for rule in rules:
+        if (broken := Expectation.from_text(rule.expectation_type, rule.kwargs).broken(table)) is not None:
+            yield F.struct(F.expr(f"{rule.rule_id}L AS rule_id"), F.count_if(broken).alias("unexpected_count"))

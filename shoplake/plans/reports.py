@@ -18,19 +18,19 @@ RUN_DATE = date(2026, 6, 28)
 
 HOURLY_ACTIVITY_REPORT = """
 WITH arrivals AS (
-    SELECT land_year, land_month, land_day, land_hour, 'order' AS kind, price * quantity AS amount FROM orders_placed
-    UNION ALL SELECT land_year, land_month, land_day, land_hour, 'shipment', NULL FROM orders_shipped
-    UNION ALL SELECT land_year, land_month, land_day, land_hour, 'view', NULL FROM page_views
-    UNION ALL SELECT land_year, land_month, land_day, land_hour, 'dead letter', NULL FROM dlq
+    SELECT year, month, day, hour, 'order' AS kind, price * quantity AS amount FROM orders_placed
+    UNION ALL SELECT year, month, day, hour, 'shipment', NULL FROM orders_shipped
+    UNION ALL SELECT year, month, day, hour, 'view', NULL FROM page_views
+    UNION ALL SELECT year, month, day, hour, 'dead letter', NULL FROM dlq
 )
-SELECT make_timestamp_ntz(int(land_year), int(land_month), int(land_day), int(land_hour), 0, 0) AS landed_hour,
+SELECT make_timestamp_ntz(int(year), int(month), int(day), int(hour), 0, 0) AS landed_hour,
        count_if(kind = 'order') AS orders,
        count_if(kind = 'shipment') AS shipments,
        count_if(kind = 'view') AS views,
        count_if(kind = 'dead letter') AS dead_letters,
        sum(amount) AS revenue
 FROM arrivals
-GROUP BY land_year, land_month, land_day, land_hour
+GROUP BY year, month, day, hour
 ORDER BY landed_hour
 """
 

@@ -12,18 +12,20 @@ from pyspark.sql import functions as F
 
 from shoplake.events import LAKE_SCHEMAS
 from shoplake.functions.times import ARRIVAL_COLUMNS, FOLDER_LEVELS
-from shoplake.operators.frames import STRICT_JSON, union_by_name
-from shoplake.session import run_each, work_folder
-from shoplake.sources.lake import FOLDER_COLUMNS, JsonLake
+from shoplake.operators.frames import OBJECT_IN_FRAME, framed_json, union_by_name
+from shoplake.session import run_each, shared_folder
+from shoplake.sources.lake import FOLDER_COLUMNS, WHOLE_LINE, JsonLake, event_struct, field_value
 from shoplake.sources.storage import StoragePath
 
+_ROOT_PROPERTY = "'shoplake.root'"
+
 
 class CatalogLake(JsonLake):
     """A database of four partitioned tables over the landed files.
 
-    In SQL, the columns are named as on the wire, followed by ``year``, ``month``, ``day`` and ``hour``.
-    As in any JSON table of Spark's, a line that is not JSON reads as a row of nulls, and an array of objects
-    as several rows; ``JsonLake`` leaves both out. An hour shows once ``refresh`` has registered it.
+    In SQL, the columns are named as on the wire, followed by ``year``, ``month``, ``day`` and ``hour``. An hour
+    shows once ``refresh`` has registered it. Spark's JSON tables would make rows of arrays and of broken lines, so
+    each table is a typed view of an external text table, ``<table>_lines``, and has the rows that ``JsonLake`` reads.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str):
@@ -33,6 +35,12 @@ class CatalogLake(JsonLake):
         super().__init__(spark, StoragePath(spark, root).absolute())
         self.database = database
 
+    @classmethod
+    def registered(cls, spark: SparkSession, database: str) -> CatalogLake:
+        """The lake that has been registered as ``database``."""
+        any_table = cls(spark, ".", database)._lines_table("dlq")
+        return cls(spark, spark.sql(f"SHOW TBLPROPERTIES {any_table} ({_ROOT_PROPERTY})").first().value, database)
+
     def register(self) -> None:
         """Create the database and the tables where they are missing, and register all hour folders."""
         location = _quoted(f"{self.root}/_database")
@@ -42,7 +50,7 @@ class CatalogLake(JsonLake):
 
     def refresh(self) -> None:
         """Register the hour folders that are new. Their rows can be queried when this returns."""
-        run_each(self.spark, self.spark.catalog.recoverPartitions, map(self.qualified, LAKE_SCHEMAS))
+        run_each(self.spark, self.spark.catalog.recoverPartitions, map(self._lines_table, LAKE_SCHEMAS))
 
     def qualified(self, name: str) -> str:
         """A table's name in SQL."""
@@ -55,7 +63,7 @@ class CatalogLake(JsonLake):
     def partitions(self) -> DataFrame:
         """The hour folders that each table knows at this moment."""
         listed = union_by_name(
-            self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").withColumn("table_name", F.lit(name))
+            self.spark.sql(f"SHOW PARTITIONS {self._lines_table(name)}").withColumn("table_name", F.lit(name))
             for name in LAKE_SCHEMAS
         )
         values = [f"str_to_map(partition, '/', '=')['{level}']" for level in FOLDER_LEVELS]
@@ -84,26 +92,40 @@ class CatalogLake(JsonLake):
             )
         )
 
+    def _lines_table(self, name: str) -> str:
+        return self.qualified(f"{name}_lines")
+
     def _create_table(self, name: str) -> None:
         schema = LAKE_SCHEMAS[name]
         folder = StoragePath(self.spark, self.root) / schema.topic
         folder.make_folder()
-        columns = ", ".join(f"`{field.name}` {field.lake_type}" for field in schema.fields)
-        options = ", ".join(f"{option} '{value}'" for option, value in STRICT_JSON.items())
+        levels = ", ".join(FOLDER_LEVELS)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({columns}, {FOLDER_COLUMNS}) USING json"
-            f" OPTIONS ({options}) PARTITIONED BY ({', '.join(FOLDER_LEVELS)}) LOCATION {_quoted(folder.uri)}"
+            f"CREATE TABLE IF NOT EXISTS {self._lines_table(name)} (value string, {FOLDER_COLUMNS}) USING text"
+            f" OPTIONS (lineSep '\\n') PARTITIONED BY ({levels}) LOCATION {_quoted(folder.uri)}"
+            f" TBLPROPERTIES ({_ROOT_PROPERTY} = {_quoted(self.root)})"
         )
+        columns = ", ".join(f"{field_value(field)} AS `{field.name}`" for field in schema.fields)
+        self.spark.sql(f"""
+            CREATE VIEW IF NOT EXISTS {self.qualified(name)} AS
+            SELECT {columns}, {levels}
+            FROM (SELECT {OBJECT_IN_FRAME} AS event, {levels}
+                  FROM (SELECT {WHOLE_LINE} AS payload, {levels} FROM {self._lines_table(name)})
+                  LATERAL VIEW explode(array({framed_json(event_struct(schema))})) once AS _parsed)
+            WHERE event IS NOT NULL
+        """)
 
 
 @contextmanager
 def trial_lake(spark: SparkSession) -> Iterator[CatalogLake]:
-    """A new lake in the shared folder, whose database leaves the catalog again when the block ends."""
-    lake = CatalogLake(spark, work_folder(spark, "lake"), f"shoplake_{uuid.uuid4().hex}")
+    """A new lake in the shared folder, whose files and database are gone again when the block ends."""
+    folder = StoragePath(spark, shared_folder(spark)).new_child("lake")
+    lake = CatalogLake(spark, folder.uri, f"shoplake_{uuid.uuid4().hex}")
     try:
         yield lake
     finally:
         spark.sql(f"DROP DATABASE IF EXISTS `{lake.database}` CASCADE")
+        folder.discard()
 
 
 def _quoted(text: str) -> str:

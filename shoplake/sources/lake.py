@@ -8,17 +8,27 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.events import EVENT_SCHEMAS, LAKE_SCHEMAS, TOPICS, EventSchema, FieldType
+from shoplake.events import EVENT_SCHEMAS, LAKE_SCHEMAS, TOPICS, EventSchema, Field, FieldType
 from shoplake.functions.times import ARRIVAL_COLUMNS, FOLDER_LEVELS, arrived_on, folder_values, from_micros
-from shoplake.functions.values import json_int, json_number
 from shoplake.operators.frames import union_by_name, with_json_object
 from shoplake.sources.storage import StoragePath
-from shoplake.sources.tables import no_rows, read_table, stream_table, table_path
+from shoplake.sources.tables import file_stream_reader, no_rows, read_table, stream_table, table_path
 
 FOLDER_COLUMNS = ", ".join(f"{level} string" for level in FOLDER_LEVELS)
 
-_LINE_SCHEMA = f"payload string, {FOLDER_COLUMNS}"
-_NUMBER_READERS = {FieldType.INTEGER: json_int, FieldType.NUMBER: json_number}
+# Spark's text reader drops a U+FEFF that begins a file. So lines that begin with such marks are landed in files
+# of their own, whose names tell how many, and this SQL for the text source's ``value`` restores them.
+WHOLE_LINE = (
+    r"IF(startswith(_metadata.file_name, 'marks'),"
+    r" repeat('﻿', int('0' || regexp_extract(_metadata.file_name, '^marks([0-9]+)-'))) || ltrim('﻿', value),"
+    r" value)"
+)
+
+_LINE_SCHEMA = f"value string, {FOLDER_COLUMNS}"
+_NUMBER_READERS = {
+    FieldType.INTEGER: "IF(schema_of_variant({0}) = 'BIGINT', try_cast({0} AS INT), NULL)",
+    FieldType.NUMBER: "IF(left(schema_of_variant({0}), 3) IN ('BIG', 'DEC', 'DOU'), try_cast({0} AS DOUBLE), NULL)",
+}
 _LINES_TO_PEEK_AT = 100
 
 
@@ -28,6 +38,23 @@ def hour_folder(topic: Column, time: Column) -> Column:
     return F.concat_ws("/", topic, *levels)
 
 
+def file_name_prefix(line: Column) -> Column:
+    """How the name of a file with this line must begin for ``WHOLE_LINE``. It is nearly always empty."""
+    marks = F.length(line) - F.length(F.ltrim(line, F.lit("﻿")))
+    return F.when(line.startswith("﻿"), F.format_string("marks%d-", marks)).otherwise("")
+
+
+def event_struct(schema: EventSchema) -> str:
+    """The type as which a landed line is parsed. Numbers stay variants, so that their JSON type can be checked."""
+    fields = (f"`{field.name}` {'VARIANT' if field.type in _NUMBER_READERS else 'STRING'}" for field in schema.fields)
+    return f"STRUCT<{', '.join(fields)}>"
+
+
+def field_value(field: Field) -> str:
+    """SQL for a field's value in a column ``event`` of the type ``event_struct``."""
+    return _NUMBER_READERS.get(field.type, "{0}").format(f"event.`{field.name}`")
+
+
 class Lake(ABC):
     """What the jobs need from a lake. Tables have the columns declared in ``tables.SCHEMAS``."""
 
@@ -40,16 +67,16 @@ class Lake(ABC):
         """All rows of a table."""
 
     @abstractmethod
-    def as_stored(self, name: str, day: date | None = None) -> DataFrame:
-        """A table, or one arrival day of it, without the declared columns that its files lack."""
+    def as_stored(self, name: str, day: date | None = None, last_hour: int = 23) -> DataFrame:
+        """A table, or one arrival day of it through ``last_hour``, without the columns that those files lack."""
 
     @abstractmethod
     def stream(self, name: str) -> DataFrame:
         """A table as a stream: the rows that it has, and then those that land."""
 
     def for_sql(self, name: str) -> DataFrame:
-        """A table with its columns named as in the lake's files and folders, which is what users' SQL sees."""
-        return self.table(name)
+        """A table as users' SQL sees it in any lake: the wire fields, then ``year``, ``month``, ``day``, ``hour``."""
+        return self.table(name).toDF(*(field.name for field in LAKE_SCHEMAS[name].fields), *FOLDER_LEVELS)
 
     def refresh(self) -> None:
         """Make newly landed files visible. Lakes that list their files on every read need nothing."""
@@ -64,13 +91,13 @@ class ParquetLake(Lake):
     def stream(self, name: str) -> DataFrame:
         return stream_table(self.spark, self.root, name)
 
-    def as_stored(self, name: str, day: date | None = None) -> DataFrame:
+    def as_stored(self, name: str, day: date | None = None, last_hour: int = 23) -> DataFrame:
         path = table_path(self.root, name)
         # Where the arrival columns are folders, inference would drop their leading zeros.
         stored = dict(self.spark.read.parquet(path).dtypes) | dict.fromkeys(ARRIVAL_COLUMNS, "string")
         schema = ", ".join(f"`{column}` {data_type}" for column, data_type in stored.items())
         rows = self.spark.read.schema(schema).parquet(path)
-        return rows.where(arrived_on([day])) if day else rows
+        return _through(rows.where(arrived_on([day])), last_hour) if day else rows
 
 
 class JsonLake(Lake):
@@ -80,29 +107,26 @@ class JsonLake(Lake):
         """A topic's lines as ``payload``, unparsed. Given a day, only that day's folder is listed."""
         base = StoragePath(self.spark, self.root) / topic
         folder = base / f"year={day.year:04}/month={day.month:02}/day={day.day:02}" if day else base
-        if not folder.exists():
+        if not folder.has_files():
             return _of_topic(no_rows(self.spark, _LINE_SCHEMA), topic)
         reader = self.spark.read.schema(_LINE_SCHEMA).option("basePath", base.uri)
-        return _of_topic(reader.text(folder.uri, lineSep="\n"), topic)
+        return _of_topic(reader.text(folder.uri, lineSep="\n").selectExpr(WHOLE_LINE, *FOLDER_LEVELS), topic)
 
     def all_lines(self) -> DataFrame:
         """The lines of all topics."""
         return union_by_name(self.lines(topic) for topic in TOPICS)
 
-    def typed_lines(self, schema: EventSchema, day: date | None = None) -> DataFrame:
+    def typed_lines(self, schema: EventSchema) -> DataFrame:
         """One row per line with the schema's columns; ``readable`` tells whether it is a JSON object.
 
         Text columns take any value, as JSON text if it is not a string. Number columns are null unless
         the value is a JSON number of their type. A misfit in one field leaves the others intact.
         """
-        return _typed(self.lines(schema.topic, day), schema)
+        return _typed(self.lines(schema.topic), schema)
 
     def table(self, name: str) -> DataFrame:
         return _readable(self.typed_lines(LAKE_SCHEMAS[name]))
 
-    def for_sql(self, name: str) -> DataFrame:
-        return self.table(name).toDF(*(field.name for field in LAKE_SCHEMAS[name].fields), *FOLDER_LEVELS)
-
     def events(self, observation: Observation | str = "landed_events") -> DataFrame:
         """The events of all kinds in one table, with their ``topic``; a column that a kind lacks is null.
 
@@ -117,14 +141,15 @@ class JsonLake(Lake):
         folder = StoragePath(self.spark, self.root) / schema.topic
         folder.make_folder()
         # Spark finds partition columns only if folders exist at the start, so take them from each file's path.
-        files = self.spark.readStream.text(folder.uri, lineSep="\n", recursiveFileLookup=True)
+        files = file_stream_reader(self.spark).text(folder.uri, lineSep="\n", recursiveFileLookup=True)
         levels = (F.regexp_extract("_metadata.file_path", rf".*/{level}=(\d+)/", 1) for level in FOLDER_LEVELS)
-        return _readable(_typed(_of_topic(files.select("value", *levels), schema.topic), schema))
+        return _readable(_typed(_of_topic(files.select(F.expr(WHOLE_LINE), *levels), schema.topic), schema))
 
-    def as_stored(self, name: str, day: date | None = None) -> DataFrame:
+    def as_stored(self, name: str, day: date | None = None, last_hour: int = 23) -> DataFrame:
         schema = LAKE_SCHEMAS[name]
         keys = ", ".join(f"`{field.name}` VARIANT" for field in schema.fields)
-        has_key = with_json_object(self.lines(schema.topic, day), f"STRUCT<{keys}>").select(
+        lines = _through(self.lines(schema.topic, day), last_hour) if day else self.lines(schema.topic)
+        has_key = with_json_object(lines, f"STRUCT<{keys}>").select(
             *(F.isnotnull(f"event.`{field.name}`").alias(field.lake_column) for field in schema.fields)
         )
         # The first lines nearly always show every key. Only proving one absent takes a pass over all lines.
@@ -133,7 +158,7 @@ class JsonLake(Lake):
         if absent and len(first_lines) == _LINES_TO_PEEK_AT:
             anywhere = has_key.agg(*map(F.bool_or, absent)).first()
             absent = [column for column, found in zip(absent, anywhere) if not found]
-        return _readable(self.typed_lines(schema, day)).drop(*absent)
+        return _readable(_typed(lines, schema)).drop(*absent)
 
     def objects(self) -> DataFrame:
         """A listing of the lake's files, with the columns of ``lake_objects``. No file is opened."""
@@ -150,13 +175,13 @@ def _of_topic(lines: DataFrame, topic: str) -> DataFrame:
     return lines.toDF("payload", *ARRIVAL_COLUMNS).select(F.lit(topic).alias("topic"), *ARRIVAL_COLUMNS, "payload")
 
 
+def _through(rows: DataFrame, last_hour: int) -> DataFrame:
+    return rows.where(F.col("land_hour") <= f"{last_hour:02}")
+
+
 def _typed(lines: DataFrame, schema: EventSchema) -> DataFrame:
-    types, columns = [], []
-    for field in schema.fields:
-        value, read_number = F.col(f"event.`{field.name}`"), _NUMBER_READERS.get(field.type)
-        types.append(f"`{field.name}` {'VARIANT' if read_number else 'STRING'}")
-        columns.append((read_number(value) if read_number else value).alias(field.lake_column))
-    parsed = with_json_object(lines, f"STRUCT<{', '.join(types)}>")
+    columns = (F.expr(f"{field_value(field)} AS {field.lake_column}") for field in schema.fields)
+    parsed = with_json_object(lines, event_struct(schema))
     return parsed.select("topic", F.isnotnull("event").alias("readable"), *columns, *ARRIVAL_COLUMNS)
 
 

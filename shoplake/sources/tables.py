@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from shoplake.events import LAKE_SCHEMAS, EventSchema
 from shoplake.functions.times import ARRIVAL_COLUMNS
@@ -20,6 +21,7 @@ SCHEMAS = {
         " consumed_at timestamp_ntz, payload string"
     ),
     "write_log": "instance_id string, topic string, ts timestamp_ntz, write_seconds double",
+    "partition_owners": "topic string, partition_id bigint, assigned_at timestamp_ntz, instance_id string",
     **{table: _lake_table(schema) for table, schema in LAKE_SCHEMAS.items()},
     "lake_objects": "object_key string, size_bytes bigint, modified_at timestamp_ntz",
     "metric_samples": (
@@ -34,6 +36,10 @@ SCHEMAS = {
 }
 MONITORING_TABLES = ("metric_samples", "end_offsets", "committed_offsets")
 
+# The most bytes of files in one micro-batch, unless a single file is larger.
+BATCH_BYTES_SETTING = "spark.shoplake.batchBytes"
+DEFAULT_BATCH_BYTES_PER_CORE = 128 << 20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies. The path may be one Parquet file or a folder of them."""
@@ -50,18 +56,23 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that works off a backlog in batches of bounded bytes, or else of so many files."""
+    if files_per_batch:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    default = DEFAULT_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(default)))
+
+
 def stream_files(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that are or will be under ``path``, oldest first, as rows of table ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return file_stream_reader(spark, files_per_batch).schema(SCHEMAS[name]).parquet(path)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as a stream, read in place. Everything that it already holds forms the first batch."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """A table as a stream, read in place."""
     # A stream's path has to be a folder or a pattern; the braces make a single file a pattern.
-    return stream_files(spark, table_path(data_dir, f"{{{name}}}"), name)
+    return stream_files(spark, table_path(data_dir, f"{{{name}}}"), name, files_per_batch)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

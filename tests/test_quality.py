@@ -156,6 +156,36 @@ def test_an_unusable_rule_fails_alone(spark):
     ] == [row.rule_id for row in results if row.success] == [2, 3]
 
 
+def test_a_repeated_group_is_matched_on_very_long_text_beside_other_rules(spark):
+    urls = ["/a-b%20" * 20_000, "/a-b%20" * 20_000 + "?", "/short\n", None]
+    patterns = [r"^(\w|/|-|%\d\d)+$", "short", "(a|b)+("]
+    rules = [
+        (number, "s", "page_views", "expect_column_values_to_match_regex", json.dumps(arguments))
+        for number, arguments in enumerate({"column": "page_url", "regex": pattern} for pattern in patterns)
+    ]
+    views = frame(spark, "page_views", [view(page_url=url) for url in urls])
+    results = quality.rule_results(frame(spark, "suite_rules", rules), lambda name: views).orderBy("rule_id")
+    assert [row.unexpected_count for row in results.collect()] == [1, 2, None]
+
+
+def test_any_number_of_rules_is_evaluated_in_chunks(spark, monkeypatch):
+    monkeypatch.setattr(quality, "_RULES_PER_SCAN", 3)
+    monkeypatch.setattr(quality, "_SCANS_PER_PLAN", 2)
+    between = "expect_column_values_to_be_between"
+    rules = [(n, "s", "orders_placed", between, json.dumps({"column": "quantity", "min_value": n})) for n in range(14)]
+    orders = frame(spark, "orders_placed", [order(quantity=n) for n in range(14)])
+    results = quality.rule_results(frame(spark, "suite_rules", rules), lambda name: orders)
+    assert_same_rows(results.select("rule_id", "unexpected_count"), [(n, n) for n in range(14)])
+
+
+def test_a_rerun_of_an_earlier_hour_ignores_the_lines_that_landed_since(spark, tmp_path):
+    lake, summaries = JsonLake(spark, str(tmp_path / "lake")), []
+    for arrival, text in ((T0, payload(VIEW, session_id=ABSENT)), (at(hours=3), payload(VIEW))):
+        backfill(frame(spark, "topic_messages", [message("page.views", 0, arrival, text)]), lake.root)
+        summaries += check_lake(lake, [T0], str(tmp_path / "results"))
+    assert summaries[0] == summaries[1] and summaries[0]["failed"] == 2
+
+
 def test_offending_numbers_tie_by_size(spark):
     suite = Suite(
         "s", "orders_placed", (Expectation("expect_column_values_to_be_between", {"column": "price", "max_value": 1}),)
