@@ -24,17 +24,20 @@ from shoplake.jobs.flow import run_flow
 from shoplake.jobs.quality import QualityFailure, quarantine, run_quality_gate
 from shoplake.operators import dashboards
 from shoplake.operators.expectations import Suite, standard_suites
+from shoplake.operators.lag import partition_ends
 from shoplake.plans.index import named_queries
 from shoplake.session import build_session
 from shoplake.sources.broker import Broker, FileBroker, KafkaBroker
 from shoplake.sources.catalog import CatalogLake
 from shoplake.sources.lake import JsonLake, Lake, ParquetLake
 from shoplake.sources.tables import MONITORING_TABLES, read_tables, stream_files
+from shoplake.streaming.flushing import WriteBatches
 from shoplake.streaming.health import CurrentLag, DeadLetterSpikes, EventCounters, WindowedHealth, offset_readings
 from shoplake.streaming.job import FLUSH_SECONDS, StreamJob
 from shoplake.streaming.landing import BATCH_SIZE, Landing
 from shoplake.streaming.orders import HourlyRevenue, OrderShipmentMatch
-from shoplake.streaming.publishing import FAILED, PUBLISHED, recent_counts, start_publishing
+from shoplake.streaming.progress import LandingProgress, OffsetLog
+from shoplake.streaming.publishing import PublishedCounts, Publishing
 from shoplake.streaming.redeliveries import UniqueMessages
 from shoplake.streaming.visits import CustomerVisits
 
@@ -53,6 +56,9 @@ _LIVE_JOBS = {
 }
 _STORED_TABLES = {
     **_LIVE_JOBS,
+    "published": PublishedCounts,
+    "landed": LandingProgress,
+    "write-batches": WriteBatches,
     "visits": CustomerVisits,
     "lag": CurrentLag,
     "dead-letters": DeadLetterTable,
@@ -66,18 +72,27 @@ _DASHBOARDS = {
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Validate incoming events and publish them to their topics. Ends with the last batches' counts."""
-    raw = stream_files(spark, args.source, "raw_events")
-    query = start_publishing(raw, args.broker, args.state, None if args.once else args.flush_seconds)
-    _wait_for_end_or_signal(query)
-    query.stop()
-    print(json.dumps({metric: recent_counts(query, metric) for metric in (PUBLISHED, FAILED)}))
+    """Validate incoming events and publish them to their topics. Ends with the totals since the first start."""
+    job = Publishing(spark, args.broker, args.state)
+    _run_stream(job, stream_files(spark, args.source, "raw_events"), args)
+    per_topic = job.counts.read().groupBy("topic").sum("produced", "failed")
+    print(json.dumps({topic: produced + failed for topic, produced, failed in per_topic.collect()}))
 
 
 def land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land all topics as JSON lines in hour folders."""
-    landing = Landing(spark, args.lake, args.state, args.batch_size, args.write_log)
-    _run_stream(landing, args.broker.subscribe(spark), args)
+    broker = args.broker
+    ends = (lambda: partition_ends(broker.published(spark))) if isinstance(broker, FileBroker) else None
+    offsets = OffsetLog(spark, args.offsets, args.group, ends) if args.offsets else None
+    landing = Landing(spark, args.lake, args.state, args.batch_size, args.write_log, offsets)
+    _run_stream(landing, broker.subscribe(spark), args)
+
+
+def cut_batches(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store each consumer's deliveries in write batches, flushed by size or by time."""
+    job = WriteBatches(spark, args.state, args.owners, args.batch_size, timedelta(seconds=args.flush_seconds))
+    _run_stream(job, args.broker.subscribe(spark), args)
+    job.flush_rest()
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -119,7 +134,7 @@ def check(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the five standard reports, or those in the given SQL files, as dated CSV files. Run it daily."""
-    lake = _lake(spark, args)
+    lake = CatalogLake.registered(spark, args.database) if args.database else _lake(spark, args)
     own = [exports.export_sql(lake, file.stem, file.read_text("utf-8"), args.prefix, args.date) for file in args.sql]
     for written in own or exports.run_daily_exports(lake, args.prefix, args.date):
         print(written.path)
@@ -187,6 +202,9 @@ def build_parser() -> argparse.ArgumentParser:
         "flush-seconds": {"type": float, "default": FLUSH_SECONDS, "help": "time between batches"},
         "batch-size": {"type": int, "default": BATCH_SIZE, "help": "most lines in a landed file"},
         "write-log": {"help": "folder of a Parquet table that gets a row per topic and batch"},
+        "offsets": {"help": "data folder whose offset tables get the job's own readings after each batch"},
+        "group": {"default": "lake-writer", "help": "the consumer group of those readings"},
+        "owners": {"required": True, "help": "the table that tells which consumer reads each partition"},
         "end-offsets": {"required": True, "help": "folder that receives Parquet files of end offsets"},
         "committed-offsets": {"required": True, "help": "folder that receives Parquet files of commits"},
         "time": {"type": datetime.fromisoformat, "default": now, "help": "run time, in UTC unless it has a zone"},
@@ -219,14 +237,17 @@ def build_parser() -> argparse.ArgumentParser:
 
     streaming = ("state", "once", "flush-seconds")
     add(publish, "source", "broker", *streaming)
-    add(land, "broker", "lake", *streaming, "batch-size", "write-log")
+    add(land, "broker", "lake", *streaming, "batch-size", "write-log", "offsets", "group")
+    add(cut_batches, "broker", "owners", *streaming, "batch-size")
     add(watch, "broker", *streaming, names=_LIVE_JOBS)
     add(watch_visits, "lake", "parquet", *streaming)
     add(watch_lag, "end-offsets", "committed-offsets", *streaming)
     add(register, "lake", "database", "status")
     add(refresh, "lake", "database")
     add(check, "lake", "parquet", "results", "time", "suite")
-    add(export, "lake", "parquet", "prefix", "date", "sql")
+    exported = add(export, "parquet", "prefix", "date", "sql").add_mutually_exclusive_group(required=True)
+    for flag in ("lake", "database"):
+        exported.add_argument(f"--{flag}", help=options[flag]["help"])
     add(split, "lake", "parquet", "day", "clean", "quarantine", names=_EVENT_TABLES)
     add(merge, "lake", "parquet", "day", "state")
     add(compact, "lake", "parquet", "compacted", "file-mb", names=_EVENT_TABLES)

@@ -59,6 +59,11 @@ def from_micros(micros: Column) -> Column:
     return F.expr(_EPOCH) + F.expr(_MICROSECOND) * micros
 
 
+def batch_time() -> Column:
+    """The present time. In a stream it is that of the batch, which Spark repeats on a retry."""
+    return from_micros(F.unix_micros(F.current_timestamp()))
+
+
 def floor_div(number: Column, divisor: int) -> Column:
     """Exact integer division towards minus infinity."""
     by = F.lit(divisor)

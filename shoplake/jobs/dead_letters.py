@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.events import DEAD_LETTER
+from shoplake.functions.times import batch_time
 from shoplake.operators.messages import dead_letters, route
 from shoplake.operators.validation import is_valid, repaired_kind, validate
 from shoplake.sources.broker import Broker, FileBroker
 from shoplake.sources.storage import StoragePath
+from shoplake.sources.store import BatchId
 from shoplake.streaming.job import start_query
 
 _SCHEMA = (
@@ -41,10 +43,18 @@ class DeadLetterTable:
         return self._spark.read.schema(_SCHEMA).parquet(self._letters)
 
     def replay(self, broker: Broker) -> None:
-        """Publish the letters that are valid once their padded or miscased values are repaired."""
+        """Publish the letters that are valid once their padded or miscased values are repaired.
+
+        They are validated as of their intake, but arrive now, so they never land in a day that is already merged.
+        """
+        state = f"{self._folder}/replaying"
+
+        def send(messages: DataFrame, number: int) -> None:
+            broker.send(messages, BatchId.of_stream(self._spark, number), state)
+
         repaired = _repaired(self._spark.readStream.schema(_SCHEMA).parquet(self._letters))
-        checkpoint = f"{self._folder}/replaying"
-        start_query(broker.writer(route(repaired.where(is_valid())), checkpoint), checkpoint, None).awaitTermination()
+        messages = route(repaired.where(is_valid())).withColumn("received_at", batch_time())
+        start_query(messages.writeStream.foreachBatch(send), state, None).awaitTermination()
 
     def beyond_repair(self) -> DataFrame:
         """The letters that stay dead after a replay, with the faults that are left."""

@@ -4,19 +4,42 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime, time
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.jobs.exports import REPORTS, Export, export
-from shoplake.jobs.maintenance import arrival_days
 from shoplake.jobs.quality import check_lake
 from shoplake.sources.broker import FileBroker
 from shoplake.sources.catalog import CatalogLake
+from shoplake.sources.storage import StoragePath
 from shoplake.streaming.landing import BACKFILL_BATCH_SIZE, Landing
-from shoplake.streaming.publishing import start_publishing
+from shoplake.streaming.publishing import Publishing
 
 _REPORT = "order_volume_daily"
 _LAST_HOUR = time(23)
+# The file with the number of the last landed batch whose days have all been checked.
+_CHECKED = "_checked_batch"
+
+
+class Ingest:
+    """Publishing and landing together. ``folder`` receives the topics and the state of both jobs."""
+
+    def __init__(self, spark: SparkSession, root: str, folder: str):
+        self._broker = FileBroker(f"{folder}/topics")
+        self.publishing = Publishing(spark, self._broker, f"{folder}/publishing")
+        self.landing = Landing(spark, root, f"{folder}/landing", BACKFILL_BATCH_SIZE)
+
+    def drain(self, raw: DataFrame) -> Self:
+        """Take what is pending in a stream of ``raw_events`` through to the lake."""
+        self.publishing.drain(raw)
+        self.landing.drain(self._broker.subscribe(raw.sparkSession))
+        return self
+
+    def totals(self) -> DataFrame:
+        """Produced and failed events per topic and kind, beside the topic's consumed messages and written batches."""
+        landed = self.landing.progress.read().toDF("topic", "topic_consumed", "topic_batches")
+        return self.publishing.counts.read().join(landed, "topic", "left").fillna(0)
 
 
 def run_flow(
@@ -25,13 +48,16 @@ def run_flow(
     """Publish a stream of ``raw_events``, land it in ``lake``, check it, and export the sales report.
 
     ``folder`` receives the topics, the checkpoints, the quality summaries and the exports. Running again
-    with the same folder handles only new events. The quality suites run for ``check_days``, by default
-    every arrival day; one that fails is recorded, but holds nothing back.
+    with the same folder handles only new events. The quality suites run for ``check_days``, by default the
+    arrival days that got lines since their last check; one that fails is recorded, but holds nothing back.
     """
-    broker = FileBroker(f"{folder}/topics")
-    start_publishing(raw, broker, f"{folder}/publishing").awaitTermination()
-    Landing(lake.spark, lake.root, f"{folder}/landing", BACKFILL_BATCH_SIZE).drain(broker.subscribe(lake.spark))
+    progress = Ingest(lake.spark, lake.root, folder).drain(raw).landing.progress
     lake.register()
-    days = arrival_days(lake.partitions()) if check_days is None else check_days
+    state = StoragePath(lake.spark, folder)
+    checked = int((state / _CHECKED).first_line()) if (state / _CHECKED).exists() else -1
+    touched = {day: batch for day, batch in progress.last_batches().items() if batch > checked}
+    days = sorted(touched) if check_days is None else check_days
     check_lake(lake, [datetime.combine(day, _LAST_HOUR) for day in days], f"{folder}/quality")
+    if touched.keys() <= set(days):
+        state.put_line(_CHECKED, str(max(touched.values(), default=checked)))
     return export(REPORTS[_REPORT](lake), _REPORT, f"{folder}/exports", run_date)

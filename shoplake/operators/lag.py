@@ -26,6 +26,20 @@ def partition_lag(end_offsets: DataFrame, committed_offsets: DataFrame) -> DataF
     )
 
 
+def latest_lag(end_offsets: DataFrame, committed_offsets: DataFrame) -> DataFrame:
+    """Each group's lag per partition by the newest readings. It is null before the group's first commit."""
+    ends = end_offsets.groupBy(*PARTITION).agg(F.max_by("end_offset", "ts").alias("end_offset"))
+    commits = committed_offsets.groupBy(*READER).agg(F.max_by("committed_offset", "ts").alias("committed_offset"))
+    behind = F.col("end_offset") - F.col("committed_offset")
+    offsets = commits.join(ends, list(PARTITION), "left").select(*READER, "end_offset", "committed_offset")
+    return offsets.withColumns({"lag_messages": behind, "status": PARTITION_LAG.status(behind)})
+
+
+def partition_ends(messages: DataFrame) -> DataFrame:
+    """The ``end_offset`` of each partition of a broker that holds these messages."""
+    return messages.groupBy(*PARTITION).agg((F.max("msg_offset") + 1).alias("end_offset"))
+
+
 def topic_lag(lag: DataFrame) -> DataFrame:
     """``partition_lag`` summed over all groups and partitions of a topic."""
     return (

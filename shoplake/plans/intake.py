@@ -14,7 +14,7 @@ from shoplake.operators.validation import accepted, apply_rules, verdicts
 from shoplake.session import work_folder
 from shoplake.sources.broker import FileBroker
 from shoplake.sources.tables import read_table, stream_table
-from shoplake.streaming.publishing import start_publishing
+from shoplake.streaming.publishing import Publishing
 
 # A shop's own additions to the order schema: tidy customer ids, and a ceiling on prices.
 HOUSE_RULES = {
@@ -56,7 +56,7 @@ def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all incoming events to their topics, and return the messages that were published."""
     folder = work_folder(spark, "publishing")
     broker = FileBroker(f"{folder}/topics")
-    start_publishing(stream_table(spark, data_dir, "raw_events"), broker, f"{folder}/checkpoint").awaitTermination()
+    Publishing(spark, broker, f"{folder}/state").drain(stream_table(spark, data_dir, "raw_events"))
     published = with_json_object(broker.published(spark), "STRUCT<event_type STRING, timestamp STRING, price DOUBLE>")
     return published.select(
         F.col("msg_offset").alias("intake_id"),

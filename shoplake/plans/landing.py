@@ -6,26 +6,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.times import arrival_hour
-from shoplake.jobs.flow import run_flow
-from shoplake.operators import profiling
+from shoplake.jobs.exports import run_daily_exports
+from shoplake.jobs.flow import Ingest, run_flow
+from shoplake.operators import lag, profiling
+from shoplake.operators.frames import union_by_name
 from shoplake.plans.reports import RUN_DATE
 from shoplake.session import checkpointed, work_folder
-from shoplake.sources.catalog import trial_lake
+from shoplake.sources.catalog import CatalogLake, trial_lake
 from shoplake.sources.lake import JsonLake
-from shoplake.sources.tables import read_table, stream_table
+from shoplake.sources.tables import read_table, stream_files, stream_table
 from shoplake.streaming.drill import run_recovery_drill
-from shoplake.streaming.landing import BACKFILL_BATCH_SIZE, Landing, backfill
+from shoplake.streaming.landing import Landing, backfill
+from shoplake.streaming.progress import OffsetLog
 
 
 def land_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all messages into a new lake, and return the lines found in its folders."""
     folder = work_folder(spark, "landing")
     lake = JsonLake(spark, f"{folder}/lake")
-    landing = Landing(spark, lake.root, f"{folder}/state", BACKFILL_BATCH_SIZE)
-    landing.drain(stream_table(spark, data_dir, "topic_messages"))
+    Landing(spark, lake.root, f"{folder}/state").drain(stream_table(spark, data_dir, "topic_messages"))
     return lake.all_lines()
 
 
+def landing_job_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land a backlog in two runs, the first day and then the rest, and give the job's own lag after each."""
+    messages, folder = read_table(spark, data_dir, "topic_messages"), work_folder(spark, "backlog")
+    offsets = OffsetLog(spark, f"{folder}/offsets", "lake-writer", lambda: lag.partition_ends(messages))
+    day = F.col("consumed_at").cast("date")
+    (first_day,) = messages.agg(F.min(day)).first()
+    runs = []
+    for number, share in enumerate((day == first_day, day > first_day), start=1):
+        messages.where(share).write.parquet(f"{folder}/fetched", "append")
+        fetched = stream_files(spark, f"{folder}/fetched", "topic_messages")
+        Landing(spark, f"{folder}/lake", f"{folder}/state", offsets=offsets).drain(fetched)
+        runs.append(checkpointed(offsets.lag()).select(F.lit(number).alias("run_no"), "*"))
+    return union_by_name(runs)
+
+
+def stream_flow_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish and land all events, with a restart halfway, and give the running totals that both jobs have kept."""
+    events, folder = read_table(spark, data_dir, "raw_events"), work_folder(spark, "ingest")
+    (middle,) = events.agg(F.percentile_approx("intake_id", 0.5)).first()
+    for share in (F.col("intake_id") <= middle, F.col("intake_id") > middle):
+        events.where(share).write.parquet(f"{folder}/inbox", "append")
+        ingest = Ingest(spark, f"{folder}/lake", folder).drain(stream_files(spark, f"{folder}/inbox", "raw_events"))
+    return ingest.totals()
+
+
 def land_topics_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the recovery drill, and count the lines, distinct lines and bytes per topic and hour."""
     root = run_recovery_drill(read_table(spark, data_dir, "topic_messages"), work_folder(spark, "drill"))
@@ -47,19 +74,23 @@ def register_lake_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_lake_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the last day after the tables were declared, refresh them, and mark the partitions that adds."""
-    lines = read_table(spark, data_dir, "topic_messages").where("payload IS NOT NULL")
-    day = F.col("consumed_at").cast("date")
-    (last_day,) = lines.agg(F.max(day)).first()
     with trial_lake(spark) as lake:
-        backfill(lines.where(day < last_day), lake.root)
-        lake.register()
+        _land_with_last_day_unregistered(read_table(spark, data_dir, "topic_messages"), lake)
         before = lake.partitions()
-        backfill(lines.where(day == last_day), lake.root)
         lake.refresh()
         marked = lake.partition_status().join(before.withColumn("known", F.lit(True)), before.columns, "left")
         return checkpointed(marked.selectExpr(*before.columns, "known IS NULL AS added", "tagged_rows"))
 
 
+def database_export_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh a database that lacks its last day, export all five reports through it, and list their figures."""
+    with trial_lake(spark) as lake:
+        _land_with_last_day_unregistered(read_table(spark, data_dir, "topic_messages"), lake)
+        database = CatalogLake.registered(spark, lake.database)
+        exports = run_daily_exports(database, work_folder(spark, "exports"), RUN_DATE)
+    return union_by_name(export.figures() for export in exports)
+
+
 def read_landed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all messages, and read the events of all kinds back as one typed table."""
     lake = JsonLake(spark, work_folder(spark, "lake"))
@@ -86,3 +117,12 @@ def intake_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole flow on ``raw_events``, and return the sales report that it exports."""
     with trial_lake(spark) as lake:
         return run_flow(stream_table(spark, data_dir, "raw_events"), lake, work_folder(spark, "flow"), RUN_DATE).read()
+
+
+def _land_with_last_day_unregistered(messages: DataFrame, lake: CatalogLake) -> None:
+    """Bring ``lake`` to where a daily job finds it: the tables are declared, and a new day has landed since."""
+    lines, day = messages.where("payload IS NOT NULL"), F.col("consumed_at").cast("date")
+    (last_day,) = lines.agg(F.max(day)).first()
+    backfill(lines.where(day < last_day), lake.root)
+    lake.register()
+    backfill(lines.where(day == last_day), lake.root)

@@ -1,7 +1,8 @@
 """The landing queries in DuckDB SQL, computed straight from the messages without any files."""
 
-from shoplake.plans.common_sql import MESSAGES, NUMBER_TYPES, number_at, time_of
-from shoplake.plans.intake_sql import ACCEPTED_ORDERS
+from shoplake.plans import reports_sql
+from shoplake.plans.common_sql import MESSAGES, NUMBER_TYPES, alarm, number_at, time_of
+from shoplake.plans.intake_sql import ACCEPTED_ORDERS, PUBLISHED_EVENTS_WITHOUT_TEXT
 
 _FOLDERS = """strftime(consumed_at, '%Y') AS land_year, strftime(consumed_at, '%m') AS land_month,
        strftime(consumed_at, '%d') AS land_day, strftime(consumed_at, '%H') AS land_hour"""
@@ -28,6 +29,21 @@ SELECT topic, date_trunc('hour', consumed_at) AS landed_hour, count(*) AS line_c
 FROM topic_messages WHERE payload IS NOT NULL GROUP BY ALL
 """
 
+LANDING_JOB_LAG = f"""
+SELECT *, end_offset - committed_offset AS lag_messages, {alarm("lag_messages", 1000, 10000)} AS status
+FROM (SELECT run_no, 'lake-writer' AS consumer_group, topic, partition_id, max(msg_offset) + 1 AS end_offset,
+             max(msg_offset) FILTER (run_no = 2 OR early) + 1 AS committed_offset
+      FROM (SELECT *, consumed_at::DATE = min(consumed_at::DATE) OVER () AS early FROM topic_messages),
+           (VALUES (1), (2)) AS runs(run_no)
+      GROUP BY ALL)
+"""
+
+FLOW_COUNTERS_WITHOUT_BATCHES = f"""
+SELECT topic, event_type, count(*) FILTER (topic <> 'orders.dlq') AS produced,
+       count(*) FILTER (topic = 'orders.dlq') AS failed, sum(count(*)) OVER (PARTITION BY topic) AS topic_consumed
+FROM ({PUBLISHED_EVENTS_WITHOUT_TEXT}) GROUP BY topic, event_type
+"""
+
 REGISTER_LAKE_TABLES = f"""
 SELECT table_name, (len(fields) + 4)::INT AS column_count,
        count(DISTINCT date_trunc('hour', consumed_at)) AS partition_count, count(doc ->> '$.event_type') AS tagged_rows
@@ -50,6 +66,27 @@ SELECT topic, {_texts("event_type", "order_id", "customer_id", "product_id", "ca
 FROM {_TABLES} JOIN {_LINES} USING (topic) WHERE doc IS NOT NULL AND topic <> 'orders.dlq'
 """
 
+
+def _figures(report: str, groups: str, *measures: str) -> str:
+    return f"""
+    SELECT '{report}', {groups}, unnest({list(measures)}), unnest([{", ".join(measures)}]::DOUBLE[])
+    FROM ({getattr(reports_sql, f"EXPORT_{report.upper()}")})"""
+
+
+DATABASE_EXPORT_RUN = f"""
+WITH landed AS MATERIALIZED ({READ_LANDED_EVENTS}),
+orders_placed AS (SELECT * EXCLUDE (session_id) FROM landed WHERE topic = 'orders.placed'),
+orders_shipped AS (FROM landed WHERE topic = 'orders.shipped'),
+page_views AS (SELECT customer_id, session_id, device_type FROM landed WHERE topic = 'page.views')
+FROM ({_figures("order_volume_daily", "order_date, category", "order_count", "revenue", "avg_price")}
+UNION ALL {_figures("product_performance", "product_id, category", "orders", "units_sold", "revenue", "avg_price")}
+UNION ALL {_figures("device_breakdown", "device_type, NULL", "view_count", "sessions", "unique_customers")}
+UNION ALL {_figures("carrier_performance", "carrier, NULL", "shipments", "unique_orders")}
+UNION ALL
+{_figures("customer_behavior", "customer_id, NULL", "total_orders", "lifetime_value", "sessions", "page_views")}
+) AS figures(report, group_1, group_2, measure, figure)
+"""
+
 LANDED_SCHEMA_BY_DAY = f"""
 WITH cells AS (
     SELECT topic, consumed_at::DATE AS land_date, fields, doc,

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.session import work_folder
-from shoplake.sources.tables import stream_table
+from shoplake.sources.tables import stream_table, table_path
+from shoplake.streaming.flushing import WriteBatches
 from shoplake.streaming.health import CurrentLag, DeadLetterSpikes, EventCounters, WindowedHealth, offset_readings
 from shoplake.streaming.orders import HourlyRevenue, OrderShipmentMatch
 from shoplake.streaming.redeliveries import UniqueMessages
 from shoplake.streaming.visits import CustomerVisits
 
+_ALL_FILES = 2**31 - 1
+
 
 def stream_event_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages consumed per topic, and the size of the dead-letter queue."""
@@ -58,3 +61,10 @@ def stream_customer_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's visits, which end after 30 minutes without a page view."""
     job = CustomerVisits(spark, work_folder(spark, "visits"))
     return job.drain(stream_table(spark, data_dir, "page_views")).read()
+
+
+def stream_flush_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each consumer's write batches, flushed when a topic holds 500 records or else after 30 seconds."""
+    job = WriteBatches(spark, work_folder(spark, "write-batches"), table_path(data_dir, "partition_owners"))
+    # A table's files are in no order of time, so they form one micro-batch, which the job sorts.
+    return job.drain(stream_table(spark, data_dir, "topic_messages", _ALL_FILES)).flush_rest().read()

@@ -11,10 +11,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from shoplake.events import TOPICS
-from shoplake.functions.times import from_micros
+from shoplake.functions.times import batch_time, from_micros
 from shoplake.sources.staging import AppendOnlyTable
 from shoplake.sources.storage import StoragePath
 from shoplake.sources.store import BatchId
@@ -29,8 +28,8 @@ class Broker(ABC):
         """A stream of all topics, from their beginning."""
 
     @abstractmethod
-    def writer(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
-        """A writer, to be started with ``checkpoint``, that sends each message to its ``topic`` without a key."""
+    def send(self, messages: DataFrame, batch: BatchId, state: str) -> None:
+        """Send each message of a batch to its ``topic``, without a key. ``state`` is a folder of the sender's own."""
 
 
 @dataclass(frozen=True)
@@ -44,13 +43,7 @@ class FileBroker(Broker):
         StoragePath(spark, self.folder).make_folder()
         return stream_files(spark, self.folder, "topic_messages", self.files_per_batch)
 
-    def writer(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
-        spark = messages.sparkSession
-        topics = AppendOnlyTable(spark, self.folder, SCHEMAS["topic_messages"], state=checkpoint)
-
-        def publish(rows: DataFrame, number: int) -> None:
-            topics.add(rows, BatchId.of_stream(spark, number))
-
+    def send(self, messages: DataFrame, batch: BatchId, state: str) -> None:
         envelopes = messages.selectExpr(
             "topic",
             "0L AS partition_id",
@@ -59,7 +52,7 @@ class FileBroker(Broker):
             "received_at AS consumed_at",
             "payload",
         )
-        return envelopes.writeStream.foreachBatch(publish)
+        AppendOnlyTable(messages.sparkSession, self.folder, SCHEMAS["topic_messages"], state).add(envelopes, batch)
 
     def published(self, spark: SparkSession) -> DataFrame:
         """All messages so far. A message's offset is the ``intake_id`` of its event."""
@@ -81,8 +74,8 @@ class KafkaBroker(Broker):
         reader = spark.readStream.format("kafka").options(subscribe=",".join(TOPICS), startingOffsets="earliest")
         return from_kafka_records(reader.options(**self._connection()).load())
 
-    def writer(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
-        return to_kafka_records(messages).writeStream.format("kafka").options(**self._connection())
+    def send(self, messages: DataFrame, batch: BatchId, state: str) -> None:
+        to_kafka_records(messages).write.format("kafka").options(**self._connection()).save()
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
@@ -95,7 +88,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         F.col("partition").cast("bigint").alias("partition_id"),
         F.col("offset").alias("msg_offset"),
         from_micros(F.unix_micros("timestamp")).alias("produced_at"),
-        from_micros(F.unix_micros(F.current_timestamp())).alias("consumed_at"),
+        batch_time().alias("consumed_at"),
         F.make_valid_utf8(F.col("value").cast("string")).alias("payload"),
     )
 

@@ -20,6 +20,7 @@ from shoplake.sources.tables import no_rows
 Transform = Callable[[DataFrame], DataFrame]
 
 _MANIFEST = "_manifest.json"
+_ROWS_PER_PAGE = 1000
 
 
 class BatchId(NamedTuple):
@@ -42,16 +43,26 @@ class BatchTable:
     Adding a batch then costs only that batch. Readers merge up to ``max_parts`` folders, and the batch
     that would exceed this number folds the newer ones into one. A large old folder is rewritten only once as
     many batches have come after it, so the cost of a batch grows with the logarithm of the history.
+
+    Folders are written in the order of the integer column ``sort_by``, if there is one. A filter on ranges of it,
+    such as ``ranges.overlapping``, then lets the Parquet reader skip all other files and pages.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, merge: Transform | None = None, max_parts: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        merge: Transform | None = None,
+        max_parts: int = 16,
+        sort_by: str | None = None,
     ):
         self._spark = spark
         self._folder = StoragePath(spark, path)
         self._schema = schema
         self._merge = merge
         self._max_parts = max_parts
+        self._sort_by = sort_by
         self._own_parts: list[StoragePath] = []
 
     def next_batch(self, source: str) -> BatchId:
@@ -73,10 +84,6 @@ class BatchTable:
         rows = narrow(self._scan(parts)) if narrow else self._scan(parts)
         return self._merge(rows) if self._merge and len(parts) > 1 else rows
 
-    def unmerged(self) -> DataFrame:
-        """The rows as they are stored, in which a key may occur several times."""
-        return self._scan(self._manifest()["parts"])
-
     def add(self, rows: DataFrame, *batches: BatchId) -> None:
         """Add ``rows``, already merged among themselves, unless ``batches`` have been applied."""
         parts = self._manifest()["parts"]
@@ -94,7 +101,12 @@ class BatchTable:
             return
         before = self._manifest()
         part = self._folder.new_child("part")
-        rows.write.parquet(part.uri)
+        if self._sort_by:
+            # The hash lets the rows of one value, such as the present time slot, spread over many tasks.
+            in_order = rows.repartitionByRange(self._sort_by, F.hash(*rows.columns)).sortWithinPartitions(self._sort_by)
+            in_order.write.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(part.uri)
+        else:
+            rows.write.parquet(part.uri)
         kept = {name: before["parts"][name] for name in kept_parts}
         version = before["version"] + 1
         manifest = {
@@ -123,20 +135,27 @@ class BatchTable:
 class KeyedTable(BatchTable):
     """A table with one row per key, in which a later batch replaces or deletes earlier rows."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_parts: int = 16):
-        super().__init__(spark, path, f"{schema}, _version bigint, _deleted boolean", self._latest, max_parts)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        max_parts: int = 16,
+        sort_by: str | None = None,
+    ):
+        super().__init__(spark, path, f"{schema}, _version bigint, _deleted boolean", self._latest, max_parts, sort_by)
         self._keys = list(keys)
 
     def read(self, narrow: Transform | None = None) -> DataFrame:
-        """The current rows. ``narrow`` may select by key columns only."""
+        """The current rows. If ``narrow`` keeps a version of a row, it must keep the later ones and its deletion."""
         return super().read(narrow).where("NOT _deleted").drop("_version", "_deleted")
 
     def upsert(self, rows: DataFrame, batch: BatchId, delete: DataFrame | None = None) -> None:
         """Remove the keys in ``delete``, then insert or replace ``rows``, all in one step."""
         changes = rows.withColumn("_deleted", F.lit(False))
         if delete is not None and not self.is_new():
-            removals = delete.select(*self._keys, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
+            changes = changes.unionByName(delete.withColumn("_deleted", F.lit(True)), allowMissingColumns=True)
         self.add(changes.withColumn("_version", F.lit(self._manifest()["version"]).cast("bigint")), batch)
 
     def _latest(self, changes: DataFrame) -> DataFrame:

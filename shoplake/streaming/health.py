@@ -12,19 +12,18 @@ from shoplake.functions.status import PARTITION_LAG
 from shoplake.functions.times import HOUR, MINUTE, SECOND, floor_div, from_micros, to_micros
 from shoplake.operators.frames import union_by_name
 from shoplake.operators.health import with_quality_score
+from shoplake.operators.lag import PARTITION, READER
 from shoplake.operators.series import STEP
 from shoplake.sources.staging import AppendOnlyTable
 from shoplake.sources.store import BatchId, BatchTable, KeyedTable
-from shoplake.streaming.job import LiveTable
-
-_SMALL_STATE = 2
+from shoplake.streaming.job import SMALL_STATE, LiveTable
 
 
 class EventCounters(LiveTable):
     """Keeps the counts current: the messages consumed per topic, and the size of the dead-letter queue."""
 
     output_mode = "complete"
-    state_partitions = _SMALL_STATE
+    settings = SMALL_STATE
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -50,7 +49,7 @@ class _SlidingCounts(LiveTable):
     """
 
     output_mode = "update"
-    state_partitions = _SMALL_STATE
+    settings = SMALL_STATE
     slot_length: int
     # The windows that a slot feeds are identified by that slot and up to this many after it.
     reach: int
@@ -156,10 +155,12 @@ def offset_readings(end_offsets: DataFrame, committed_offsets: DataFrame) -> Dat
 
 
 class CurrentLag(LiveTable):
-    """Keeps the lag current: each group's newest commit per partition against the newest end offset."""
+    """Keeps the lag current: each group's newest commit per partition against the newest end offset.
 
-    output_mode = "complete"
-    state_partitions = _SMALL_STATE
+    A batch rewrites only the partitions that it has readings for.
+    """
+
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -167,19 +168,23 @@ class CurrentLag(LiveTable):
             "consumer_group string, topic string, partition_id bigint, committed_offset bigint,"
             " end_offset bigint, lag_messages bigint, status string, updated_at timestamp_ntz"
         )
-        self.table = KeyedTable(spark, f"{folder}/lag", schema, ["consumer_group", "topic", "partition_id"])
+        self.table = KeyedTable(spark, f"{folder}/lag", schema, READER)
+        newest = "consumer_group string, topic string, partition_id bigint, offset bigint, ts timestamp_ntz"
+        self._readings = KeyedTable(spark, f"{folder}/readings", newest, READER)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        readings = stream.where("offset IS NOT NULL").groupBy("consumer_group", "topic", "partition_id")
+        readings = stream.where("offset IS NOT NULL").groupBy(*READER)
         return readings.agg(F.max_by("offset", "ts").alias("offset"), F.max("ts").alias("ts"))
 
     def apply(self, rows: DataFrame, batch: BatchId) -> None:
-        ends = rows.where("consumer_group IS NULL").selectExpr(
+        self._readings.upsert(rows, batch)
+        readings = self._readings.read(lambda stored: stored.join(rows, list(PARTITION), "left_semi"))
+        ends = readings.where("consumer_group IS NULL").selectExpr(
             "topic", "partition_id", "offset AS end_offset", "ts AS end_ts"
         )
-        commits = rows.where("consumer_group IS NOT NULL").withColumnRenamed("offset", "committed_offset")
+        commits = readings.where("consumer_group IS NOT NULL").withColumnRenamed("offset", "committed_offset")
         behind = F.col("end_offset") - F.col("committed_offset")
-        current = commits.join(ends, ["topic", "partition_id"], "left").select(
+        current = commits.join(ends, list(PARTITION), "left").select(
             "consumer_group",
             "topic",
             "partition_id",

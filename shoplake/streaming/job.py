@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,16 @@ from shoplake.sources.store import BatchId, BatchTable
 
 FLUSH_SECONDS = 30
 
+# For jobs whose state is small at any volume, because it is kept per topic or per time slot.
+SMALL_STATE = {"spark.sql.shuffle.partitions": 2}
+# For jobs whose state may outgrow the executors' memory. A batch then saves only its changes.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_query(writer: DataStreamWriter, checkpoint: str, flush_seconds: float | None) -> StreamingQuery:
     """Start a batch every ``flush_seconds``; with None, process what is there now and then stop."""
@@ -31,8 +42,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
-    # Set by jobs whose state is small at any volume, because it is kept per topic or per time slot.
-    state_partitions: int | None = None
+    settings: Mapping[str, object] = {}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -49,8 +59,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, flush_seconds: float | None = FLUSH_SECONDS) -> StreamingQuery:
         """Start the job, or resume it from its checkpoint."""
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
-        settings = {"spark.sql.shuffle.partitions": self.state_partitions} if self.state_partitions else {}
-        with using_settings(self.spark, settings):
+        with using_settings(self.spark, self.settings):
             return start_query(writer, f"{self.folder}/checkpoint", flush_seconds)
 
     def drain(self, stream: DataFrame) -> Self:

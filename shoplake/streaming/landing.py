@@ -4,20 +4,25 @@ from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Iterator
 from datetime import UTC, datetime
 from urllib.parse import unquote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.events import TOPICS
 from shoplake.functions.times import time_literal
-from shoplake.session import run_each
-from shoplake.sources.lake import hour_folder
+from shoplake.operators.lag import PARTITION
+from shoplake.session import cached, run_each, ship_library
+from shoplake.sources.lake import file_name_prefix, hour_folder
 from shoplake.sources.staging import add_batch_once
 from shoplake.sources.storage import StoragePath
 from shoplake.sources.store import BatchId
 from shoplake.streaming.job import StreamJob
+from shoplake.streaming.progress import LandingProgress, OffsetLog
 
 log = logging.getLogger(__name__)
 
@@ -25,37 +30,67 @@ BATCH_SIZE = 500
 # About 128 MB of typical events: the file size for catching up on history.
 BACKFILL_BATCH_SIZE = 500_000
 
+_FILES_PER_TASK = 32
+# Up to this many files, checksums included, are moved sooner than a Spark job would start.
+_FEW_FILES = 512
+
 
 class Landing(StreamJob):
     """Lands a stream of messages under ``root``, in files of at most ``batch_size`` lines.
 
-    A restart neither loses nor repeats a line. Given the folder of a ``write_log`` table, the job adds a
-    row to it for each topic of each batch, with the time that the batch took to reach the lake.
+    A restart neither loses nor repeats a line. After each batch has landed, the job updates its ``progress``, and
+    records its position in ``offsets``. Given the folder of a ``write_log`` table, it adds a row to that for each
+    topic of each batch, with the time that the batch took to reach the lake.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, state: str, batch_size: int = BATCH_SIZE, write_log: str | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        state: str,
+        batch_size: int = BATCH_SIZE,
+        write_log: str | None = None,
+        offsets: OffsetLog | None = None,
     ):
         super().__init__(spark, state)
         self._root = StoragePath(spark, root)
         self._state = StoragePath(spark, state)
         self._batch_size = batch_size
         self._write_log = write_log
+        self._offsets = offsets
+        self.progress = LandingProgress(spark, state)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _addressed(stream)
 
     def apply(self, rows: DataFrame, batch: BatchId) -> None:
         started = time.monotonic()
+        taken = rows.groupBy(*PARTITION, "folder", F.col("consumed_at").cast("date").alias("land_date")).agg(
+            F.count("*").alias("consumed"), (F.max("msg_offset") + 1).alias("committed_offset")
+        )
+
+        def write(staging: StoragePath) -> None:
+            _stage(self._striped(rows, taken), staging, self._batch_size)
 
         def move(staging: StoragePath) -> None:
             topics = _move_into_lake(self.spark, staging, self._root)
             seconds = time.monotonic() - started
             log.info("Landed batch %d for %d topics in %.1f s.", batch.number, len(topics), seconds)
+            self.progress.add(taken, topics, batch)
             if self._write_log and topics:
                 self._log_write(topics, seconds)
 
-        add_batch_once(batch, self._root, self._state, lambda staging: _stage(rows, staging, self._batch_size), move)
+        with cached(taken):
+            add_batch_once(batch, self._root, self._state, write, move)
+        if self._offsets:
+            self._offsets.record(self.progress.commits(), batch)
+
+    def _striped(self, rows: DataFrame, taken: DataFrame) -> DataFrame:
+        """Add ``stripe``, which deals the many small files of a busy hour out to several tasks."""
+        stripes = F.ceil(F.sum("consumed") / (self._batch_size * _FILES_PER_TASK)).alias("stripes")
+        busy = dict(taken.groupBy("folder").agg(stripes).where("stripes > 1").collect()) or {"": 1}
+        count = F.try_element_at(F.map_from_arrays(F.lit(list(busy)), F.lit(list(busy.values()))), "folder")
+        return rows.withColumn("stripe", F.pmod(F.xxhash64("partition_id", "msg_offset"), count))
 
     def _log_write(self, topics: set[str], seconds: float) -> None:
         entries = self.spark.range(1, numPartitions=1).select(
@@ -72,30 +107,64 @@ def backfill(messages: DataFrame, root: str, batch_size: int = BACKFILL_BATCH_SI
     spark = messages.sparkSession
     lake = StoragePath(spark, root)
     with lake.scratch() as staging:
-        _stage(_addressed(messages), staging, batch_size)
+        _stage(_addressed(messages).withColumn("stripe", F.lit(0)), staging, batch_size)
         _move_into_lake(spark, staging, lake)
 
 
 def _addressed(messages: DataFrame) -> DataFrame:
     topic = F.col("topic")
-    lines = messages.where(topic.isin(*TOPICS) & F.isnotnull("payload"))
-    return lines.select(hour_folder(topic, F.col("consumed_at")).alias("folder"), "payload")
+    return messages.where(topic.isin(*TOPICS)).withColumn("folder", hour_folder(topic, F.col("consumed_at")))
 
 
-def _stage(lines: DataFrame, staging: StoragePath, batch_size: int) -> None:
-    # Rebalancing gives a quiet hour one file and spreads a busy one over many tasks.
-    writer = lines.hint("rebalance", "folder").write.partitionBy("folder")
+def _stage(messages: DataFrame, staging: StoragePath, batch_size: int) -> None:
+    """Write the lines into folders that are each named for how the final paths of their files begin."""
+    prefix = F.concat_ws("/", "folder", file_name_prefix(F.col("payload")))
+    lines = messages.where("payload IS NOT NULL").select(prefix.alias("prefix"), "stripe", "payload")
+    # Rebalancing gives a quiet hour one file and spreads one with many bytes over many tasks.
+    writer = lines.hint("rebalance", "prefix", "stripe").drop("stripe").write.partitionBy("prefix")
     writer.option("maxRecordsPerFile", batch_size).text(staging.uri, lineSep="\n")
 
 
-def _move_into_lake(spark: SparkSession, staging: StoragePath, lake: StoragePath) -> set[str]:
-    """Move the staged files to their hour folders. Returns the topics that they belong to."""
+def _lake_path(staged_folder: str, file_name: str = "") -> str:
+    return f"{unquote(staged_folder.removeprefix('prefix='))}{file_name.removesuffix('.txt')}.json"
 
-    def move_hour(staged: StoragePath) -> str:
-        folder = unquote(staged.name.removeprefix("folder="))
-        (lake / folder).make_folder()
-        for file in staged.children():
-            file.move_to(lake / folder / f"{file.name.removesuffix('.txt')}.json")
-        return folder.partition("/")[0]
 
-    return set(run_each(spark, move_hour, staging.children()).values())
+def _move_into_lake(spark: SparkSession, staging: StoragePath, lake: StoragePath) -> set[str]:
+    """Move the staged files to their hour folders. Returns the topics that they belong to."""
+    folders = {staged: _lake_path(staged.name).rpartition("/")[0] for staged in staging.children()}
+    run_each(spark, lambda folder: (lake / folder).make_folder(), set(folders.values()))
+    if staging.file_count() > _FEW_FILES and _tasks_can_reach(staging):
+        _move_in_tasks(spark, staging, lake)
+    files = run_each(spark, StoragePath.children, folders)
+    targets = {file: lake / _lake_path(staged.name, file.name) for staged in folders for file in files[staged]}
+    run_each(spark, lambda file: file.move_to(targets[file]), targets)
+    return {folder.partition("/")[0] for folder in folders.values()}
+
+
+def _tasks_can_reach(folder: StoragePath) -> bool:
+    """Whether Arrow's file systems, which are all that a Python task has, can open this folder."""
+    try:
+        files, path = FileSystem.from_uri(folder.url())
+        return files.get_file_info(path).type == FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False
+
+
+def _move_in_tasks(spark: SparkSession, staging: StoragePath, lake: StoragePath) -> None:
+    address, staging_name = lake.url(), staging.name
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = FileSystem.from_uri(address)
+        for batch in batches:
+            for path in batch["path"].to_pylist():
+                *_, folder, name = path.split("/")
+                source = f"{root}/{staging_name}/{folder}/{name}"
+                # An earlier attempt of this task may have moved it already.
+                if files.get_file_info(source).is_file:
+                    files.move(source, f"{root}/{_lake_path(folder, name)}")
+            yield batch
+
+    ship_library(spark)
+    paths = spark.read.load(f"{staging.uri}/prefix=*", "binaryFile").select("path")
+    spread = paths.repartition(spark.sparkContext.defaultParallelism, "path")
+    spread.mapInArrow(move, paths.schema).write.format("noop").mode("overwrite").save()

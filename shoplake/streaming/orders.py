@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.events import ORDER_PLACED, ORDER_SHIPPED
-from shoplake.functions.times import HOUR, floor_time, parse_time, time_literal
-from shoplake.functions.values import computed_once, json_number, json_string, line_revenue
-from shoplake.operators.frames import union_by_name, with_json_object
+from shoplake.functions.times import HOUR, floor_time, from_micros, parse_time, to_micros
+from shoplake.functions.values import computed_once, is_finite, json_number, json_string, line_revenue
+from shoplake.operators.frames import with_json_object
+from shoplake.operators.ranges import overlapping
 from shoplake.operators.skew import join_lookup
 from shoplake.session import cached
 from shoplake.sources.staging import AppendOnlyTable
 from shoplake.sources.store import BatchId, BatchTable, KeyedTable
-from shoplake.streaming.job import LiveTable
+from shoplake.streaming.job import LARGE_STATE, LiveTable
 
 
 class HourlyRevenue(LiveTable):
@@ -54,6 +55,7 @@ class HourlyRevenue(LiveTable):
             .withColumn("placed", computed_once(order))
             .select("partition_id", "msg_offset", "consumed_at", "placed.*", "payload")
             .dropna()
+            .where(is_finite(F.col("price")) & is_finite(F.col("quantity")))
             .withColumn("hour_start", floor_time(F.col("placed_at"), HOUR))
             .withColumn("late", F.col("consumed_at") >= F.col("hour_start") + F.lit(self._open_for))
             .withColumn("payload", F.expr("IF(late, payload, NULL)"))
@@ -83,75 +85,78 @@ class OrderShipmentMatch(LiveTable):
 
     The stream's clock is the latest arrival on any topic. Shipments are remembered even without their
     order, and a late copy of an order with an earlier time moves its deadline, so arrival order is free.
-    A batch rewrites only the orders that it names and those whose deadline it lets pass.
+
+    A batch costs what it holds. Spark's state store keeps three times per order: its own, and those of its first
+    and last shipment. These settle it, unless it has shipments both before and after its own time; only then are
+    the stored shipments of its few hours read. Being overdue follows from the clock when the table is read.
     """
 
+    output_mode = "update"
+    settings = LARGE_STATE
+
     def __init__(self, spark: SparkSession, folder: str, deadline: timedelta = timedelta(hours=12)):
         super().__init__(spark, folder)
-        self._deadline = deadline
-        self.table = KeyedTable(
+        # All stored times are in microseconds.
+        self._deadline = deadline // timedelta(microseconds=1)
+        schema = "order_id string, placed bigint, shipped bigint"
+        self.table = KeyedTable(spark, f"{folder}/orders", schema, ["order_id"])
+        self._shipments = BatchTable(
             spark,
-            f"{folder}/orders",
-            "order_id string, placed_at timestamp_ntz, shipped_at timestamp_ntz, status string",
-            ["order_id"],
+            f"{folder}/shipments",
+            "order_id string, shipped bigint",
+            merge=lambda shipments: shipments.distinct(),
+            sort_by="shipped",
         )
-        self._events = BatchTable(
-            spark,
-            f"{folder}/events",
-            "order_id string, shipment boolean, event_time timestamp_ntz, consumed_at timestamp_ntz",
-            merge=_merge_events,
+        self._clock = BatchTable(spark, f"{folder}/clock", "arrived bigint", _latest_arrival)
+
+    def read(self) -> DataFrame:
+        (now,) = _latest_arrival(self._clock.read()).first()
+        expired = F.col("placed") + self._deadline < F.lit(now)
+        return self.table.read().select(
+            "order_id",
+            from_micros(F.col("placed")).alias("placed_at"),
+            from_micros(F.col("shipped")).alias("shipped_at"),
+            F.when(F.isnotnull("shipped"), "shipped").when(expired, "overdue").otherwise("waiting").alias("status"),
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        topic = F.col("topic")
+        topic, time = F.col("topic"), F.col("time")
         relevant = F.when(topic.isin(ORDER_PLACED.topic, ORDER_SHIPPED.topic), F.col("payload"))
         parsed = with_json_object(stream.withColumn("payload", relevant), "STRUCT<order_id VARIANT, timestamp STRING>")
         # Other messages remain, without an order id, because they advance the clock.
-        return parsed.select(
+        events = parsed.withColumn("time", computed_once(to_micros(parse_time(F.col("event.timestamp"))))).select(
             json_string(F.col("event.order_id")).alias("order_id"),
-            (topic == ORDER_SHIPPED.topic).alias("shipment"),
-            parse_time(F.col("event.timestamp")).alias("event_time"),
-            "consumed_at",
+            F.when(topic == ORDER_PLACED.topic, time).alias("placed"),
+            F.when(topic == ORDER_SHIPPED.topic, time).alias("shipment"),
+            to_micros(F.col("consumed_at")).alias("arrived"),
         )
-
-    def apply(self, rows: DataFrame, batch: BatchId) -> None:
-        # On a retry the stored clock may already include this batch, so then every order is revisited.
-        is_retry = not self._events.pending([batch])
-        before = None if is_retry or self._events.is_new() else self._clock()
-        with cached(_merge_events(rows)) as events:
-            self._events.add(events, batch)
-            if now := self._clock():
-                with cached(self._affected(events, before, now) if before else self._events.read()) as history:
-                    self.table.upsert(self._states(history.dropna(), now), batch)
-
-    def _clock(self) -> datetime | None:
-        return self._events.unmerged().agg(F.max("consumed_at")).first()[0]
-
-    def _affected(self, events: DataFrame, before: datetime, now: datetime) -> DataFrame:
-        """All events of the orders that ``events`` names, and of those that fell due since ``before``."""
-        fell_due = F.col("event_time").between(*(time_literal(clock - self._deadline) for clock in (before, now)))
-        due_orders = self._events.unmerged().where(~F.col("shipment") & fell_due)
-        orders = events.unionByName(due_orders).select("order_id").distinct()
-        return self._events.read(lambda stored: stored.join(orders, "order_id", "left_semi"))
-
-    def _states(self, history: DataFrame, now: datetime) -> DataFrame:
-        placed_at = F.col("placed_at")
-        expired = placed_at < time_literal(now - self._deadline)
-        placed = history.where("NOT shipment").groupBy("order_id").agg(F.min("event_time").alias("placed_at"))
-        shipments = history.where("shipment").selectExpr("order_id", "event_time AS shipped_at")
-        in_time = F.col("shipped_at").between(placed_at, placed_at + F.lit(self._deadline))
-        status = F.when(F.isnotnull("shipped_at"), "shipped").when(expired, "overdue").otherwise("waiting")
+        # A shipment counts towards its order, where ``shipped`` is null, and also gets a row of its own.
         return (
-            union_by_name([placed, join_lookup(shipments, placed, ["order_id"]).where(in_time)])
-            .groupBy("order_id", "placed_at")
-            .agg(F.min("shipped_at").alias("shipped_at"))
-            .withColumn("status", status)
+            events.withColumn("shipped", F.expr("explode(array_distinct(array(NULL, shipment)))"))
+            .groupBy("order_id", "shipped")
+            .agg(
+                F.min("placed").alias("placed"),
+                F.min("shipment").alias("first_shipment"),
+                F.max("shipment").alias("last_shipment"),
+                F.max("arrived").alias("arrived"),
+            )
         )
 
-
-def _latest_arrival(events: DataFrame) -> datetime | None:
-    return events.agg(F.max("consumed_at")).first()[0]
-
-
-def _merge_events(events: DataFrame) -> DataFrame:
-    return events.groupBy("order_id", "shipment", "event_time").agg(F.max("consumed_at").alias("consumed_at"))
+    def apply(self, rows: DataFrame, batch: BatchId) -> None:
+        self._shipments.add(rows.select("order_id", "shipped").dropna(), batch)
+        orders = rows.drop("shipped").dropna(subset=["order_id", "placed"])
+        unclear = orders.where("first_shipment < placed AND placed <= last_shipment").select("order_id", "placed")
+        near = overlapping(unclear.select("placed", F.col("placed") + self._deadline), "shipped", HOUR)
+        stored = self._shipments.read(lambda shipments: shipments.where(near))
+        matched = join_lookup(stored, unclear, ["order_id"]).dropna()
+        candidates = orders.selectExpr("order_id", "placed", "first_shipment AS shipped").unionByName(matched)
+        self.table.upsert(candidates.groupBy("order_id", "placed").agg(self._first_in_time().alias("shipped")), batch)
+        self._clock.add(_latest_arrival(rows), batch)
+
+    def _first_in_time(self) -> Column:
+        shipped, placed = F.col("shipped"), F.col("placed")
+        return F.min(F.when(shipped.between(placed, placed + self._deadline), shipped))
+
+
+def _latest_arrival(rows: DataFrame) -> DataFrame:
+    return rows.agg(F.max("arrived").alias("arrived"))

@@ -2,46 +2,44 @@
 
 from __future__ import annotations
 
-from collections import Counter
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from shoplake.events import DEAD_LETTER, EVENT_SCHEMAS
+from shoplake.events import DEAD_LETTER
 from shoplake.operators.messages import route
 from shoplake.operators.validation import validate
+from shoplake.session import cached
 from shoplake.sources.broker import Broker
-from shoplake.streaming.job import start_query
-
-PUBLISHED = "published_by_topic"
-FAILED = "failed_by_kind"
-UNKNOWN_KIND = "unknown"
-
-
-def start_publishing(
-    raw: DataFrame, broker: Broker, checkpoint: str, flush_seconds: float | None = None
-) -> StreamingQuery:
-    """Publish a stream of ``raw_events``, resuming from ``checkpoint``.
-
-    Every batch reports the observed metrics ``PUBLISHED`` and ``FAILED`` in its progress, where a
-    ``StreamingQueryListener`` can pass them on. With no ``flush_seconds``, the query ends once drained.
-    """
-    topic, kind = F.col("topic"), F.col("kind")
-    kinds = [schema.kind for schema in EVENT_SCHEMAS]
-    failed_kind = F.when(topic != DEAD_LETTER.topic, None).when(kind.isin(kinds), kind).otherwise(UNKNOWN_KIND)
-    messages = (
-        route(validate(raw))
-        .observe(PUBLISHED, *(F.count_if(topic == schema.topic).alias(schema.topic) for schema in EVENT_SCHEMAS))
-        .observe(FAILED, *(F.count_if(failed_kind == name).alias(name) for name in (*kinds, UNKNOWN_KIND)))
-    )
-    return start_query(broker.writer(messages, checkpoint), checkpoint, flush_seconds)
-
-
-def recent_counts(query: StreamingQuery, metric: str) -> Counter[str]:
-    """``PUBLISHED`` or ``FAILED``, summed over the batches whose progress the query still holds."""
-    counts: Counter[str] = Counter()
-    for progress in query.recentProgress:
-        if metric in progress.observedMetrics:
-            counts.update(progress.observedMetrics[metric].asDict())
-    return counts
+from shoplake.sources.store import BatchId, BatchTable
+from shoplake.streaming.job import StreamJob
+
+
+class PublishedCounts(BatchTable):
+    """The events ``produced`` and ``failed`` per topic and kind, since the first start of the job in ``folder``."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        schema = "topic string, event_type string, produced bigint, failed bigint"
+        super().__init__(spark, f"{folder}/counts", schema, _sum_counts)
+
+
+class Publishing(StreamJob):
+    """Publishes a stream of ``raw_events``. Its ``counts`` can be read at any time, and count each batch once."""
+
+    def __init__(self, spark: SparkSession, broker: Broker, folder: str):
+        super().__init__(spark, folder)
+        self._broker = broker
+        self.counts = PublishedCounts(spark, folder)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return route(validate(stream))
+
+    def apply(self, rows: DataFrame, batch: BatchId) -> None:
+        rejected = (F.col("topic") == DEAD_LETTER.topic).cast("bigint")
+        outcomes = rows.withColumns({"event_type": F.col("kind"), "produced": 1 - rejected, "failed": rejected})
+        with cached(rows):
+            self._broker.send(rows, batch, self.folder)
+            self.counts.add(_sum_counts(outcomes), batch)
+
+
+def _sum_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("topic", "event_type").agg(*(F.sum(name).alias(name) for name in ("produced", "failed")))

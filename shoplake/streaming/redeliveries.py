@@ -6,45 +6,70 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators.logs import first_deliveries
+from shoplake.operators.ranges import overlapping
+from shoplake.session import cached
 from shoplake.sources.staging import AppendOnlyTable
 from shoplake.sources.store import BatchId, BatchTable
 from shoplake.sources.tables import SCHEMAS
 from shoplake.streaming.job import LiveTable
 
+_MESSAGE = ["topic", "partition_id", "msg_offset"]
 _WORD_KEY = ["topic", "partition_id", "word"]
 _WORD = "shiftright(msg_offset, 6)"
 _BIT = "shiftleft(1L, int(msg_offset & 63))"
+# One number that keeps the words of a partition together and in order: 22 bits of a hash, then 40 of the word.
+_POSITION = "shiftleft(shiftrightunsigned(xxhash64(topic, partition_id), 42), 40) + pmod(word, shiftleft(1L, 40))"
+_WORDS_PER_RANGE = 1 << 10
 
 
 class UniqueMessages(LiveTable):
-    """Adds each message's first delivery to the table. Batches must come in order of arrival.
+    """Adds each message's first delivery to the table.
 
     A redelivery is recognized however late it comes. The offsets already passed on are remembered as one
-    bit each, 64 neighbours to a row, so the memory is tiny beside the messages, which are never reread.
+    bit each, 64 neighbours to a row, and a batch reads only the rows around its own offsets.
     Spark's own ``dropDuplicates`` would keep an arbitrary delivery within a batch, not the first.
+
+    If batches come out of order, a delivery may be older than the one that was passed on. Such deliveries are
+    kept aside, and ``read`` gives the earliest.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = AppendOnlyTable(spark, f"{folder}/messages", SCHEMAS["topic_messages"])
-        schema = "topic string, partition_id bigint, word bigint, bits bigint"
-        self._seen = BatchTable(spark, f"{folder}/seen", schema, merge=_merge_bits)
+        self._overtaken = BatchTable(spark, f"{folder}/overtaken", SCHEMAS["topic_messages"], first_deliveries)
+        schema = "topic string, partition_id bigint, word bigint, bits bigint, latest timestamp_ntz, position bigint"
+        self._seen = BatchTable(spark, f"{folder}/seen", schema, _merge_bits, sort_by="position")
+
+    def read(self) -> DataFrame:
+        passed = self.table.read()
+        if self._overtaken.is_new():
+            return passed
+        overtaken = self._overtaken.read()
+        contested = passed.join(overtaken, _MESSAGE, "left_semi").unionByName(overtaken)
+        return passed.join(overtaken, _MESSAGE, "left_anti").unionByName(first_deliveries(contested))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream
 
     def apply(self, rows: DataFrame, batch: BatchId) -> None:
-        bits = _merge_bits(rows.selectExpr("topic", "partition_id", f"{_WORD} AS word", f"{_BIT} AS bits"))
-        unseen = (
-            first_deliveries(rows)
-            .withColumn("word", F.expr(_WORD))
-            .join(self._seen.read(lambda seen: seen.join(bits, _WORD_KEY, "left_semi")), _WORD_KEY, "left")
-            .where(f"(coalesce(bits, 0) & {_BIT}) = 0")
-        )
-        # In this order, a retry after a failure between the two writes finds the memory unchanged.
-        self.table.add(unseen.drop("word", "bits"), batch)
-        self._seen.add(bits, batch)
+        if not self._seen.pending([batch]):
+            return
+        words = rows.selectExpr("topic", "partition_id", f"{_WORD} AS word", f"{_BIT} AS bits", "consumed_at AS latest")
+        with cached(_merge_bits(words)) as bits, cached(self._seen_of(bits)) as seen:
+            deliveries = first_deliveries(rows).withColumn("word", F.expr(_WORD)).join(seen, _WORD_KEY, "left")
+            is_new = F.expr(f"(coalesce(bits, 0) & {_BIT}) = 0")
+            # The memory is written last, so a retry after a failure between the writes finds it unchanged.
+            self.table.add(deliveries.where(is_new).select(*rows.columns), batch)
+            overtaken = deliveries.where(~is_new & (F.col("consumed_at") < F.col("latest")))
+            if not (seen.isEmpty() or overtaken.isEmpty()):
+                self._overtaken.add(overtaken.select(*rows.columns), batch)
+            self._seen.add(bits, batch)
+
+    def _seen_of(self, bits: DataFrame) -> DataFrame:
+        near = overlapping(bits.select("position", "position"), "position", _WORDS_PER_RANGE)
+        return self._seen.read(lambda seen: seen.where(near).join(bits, _WORD_KEY, "left_semi"))
 
 
 def _merge_bits(words: DataFrame) -> DataFrame:
-    return words.groupBy(*_WORD_KEY).agg(F.bit_or("bits").alias("bits"))
+    merged = words.groupBy(*_WORD_KEY).agg(F.bit_or("bits").alias("bits"), F.max("latest").alias("latest"))
+    return merged.withColumn("position", F.expr(_POSITION))

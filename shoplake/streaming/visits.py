@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.times import floor_div, to_micros
-from shoplake.operators.frames import timed
-from shoplake.operators.skew import per_key
+from shoplake.operators.frames import timed, union_by_name
+from shoplake.operators.ranges import overlapping
+from shoplake.operators.skew import join_stored, per_key
 from shoplake.session import cached
 from shoplake.sources.store import BatchId, BatchTable, KeyedTable
 from shoplake.streaming.job import LiveTable
 
+_VISIT = ["customer_id", "slot", "started_at"]
+
 
 class CustomerVisits(LiveTable):
     """Keeps the visits current from a stream of page views. Late views extend or join earlier visits.
@@ -22,24 +25,28 @@ class CustomerVisits(LiveTable):
     visit, so it never holds two visits, and a crowded customer's visits are found among their slots alone.
     A shared account that never pauses is therefore never gathered in one task, as it would be under
     ``session_window``, which would also have to drop late views.
+
+    Visits and their products are stored in the order of their first slot. A batch reads only those near the slots
+    that it has views for, so its cost follows how late those views are, and not how long the history is.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)):
         super().__init__(spark, folder)
         self._gap = gap
-        times = "started_at timestamp_ntz, ended_at timestamp_ntz, views bigint"
-        self.table = KeyedTable(
-            spark, f"{folder}/visits", f"customer_id string, {times}, products bigint", ["customer_id", "started_at"]
-        )
-        self._activity = BatchTable(
-            spark, f"{folder}/activity", f"customer_id string, slot bigint, product_id string, {times}", _condense
+        visit = "customer_id string, slot bigint, started_at timestamp_ntz"
+        figures = "last_slot bigint, ended_at timestamp_ntz, views bigint, products bigint"
+        self.table = KeyedTable(spark, f"{folder}/visits", f"{visit}, {figures}", _VISIT, sort_by="slot")
+        self._products = BatchTable(
+            spark, f"{folder}/products", f"{visit}, product_id string", lambda rows: rows.distinct(), sort_by="slot"
         )
 
+    def read(self) -> DataFrame:
+        return self.table.read().drop("slot", "last_slot")
+
     def prepare(self, stream: DataFrame) -> DataFrame:
-        slot = floor_div(to_micros(F.col("event_time")), self._gap // timedelta(microseconds=1))
         return timed(stream.where("customer_id IS NOT NULL")).select(
             "customer_id",
-            slot.alias("slot"),
+            self._slot("event_time").alias("slot"),
             "product_id",
             F.col("event_time").alias("started_at"),
             F.col("event_time").alias("ended_at"),
@@ -47,49 +54,51 @@ class CustomerVisits(LiveTable):
         )
 
     def apply(self, rows: DataFrame, batch: BatchId) -> None:
-        with cached(_condense(rows)) as activity:
-            self._activity.add(activity, batch)
-            if self.table.is_new():
-                self.table.upsert(self._find_visits(activity), batch)
-                return
-            news = activity.groupBy("customer_id").agg(F.min("started_at").alias("since"))
-            with cached(news):
-                self._revise(news, batch)
-
-    def _revise(self, news: DataFrame, batch: BatchId) -> None:
-        """Replace the visits that the customers' views ``since`` a time could have changed."""
-
-        def of_these_customers(rows: DataFrame) -> DataFrame:
-            return rows.join(news, "customer_id", "left_semi")
-
-        outdated = (
-            self.table.read(of_these_customers)
-            .join(news, "customer_id")
-            .where(F.col("ended_at") + F.lit(self._gap) >= F.col("since"))
-        )
-        starts = news.union(outdated.select("customer_id", "started_at"))
-        reopened = (
-            self._activity.read(of_these_customers)
-            .join(starts.groupBy("customer_id").agg(F.min("since").alias("since")), "customer_id")
-            .where("started_at >= since")
-        )
-        with cached(reopened):
-            self.table.upsert(self._find_visits(reopened), batch, delete=outdated)
-
-    def _find_visits(self, activity: DataFrame) -> DataFrame:
-        return per_key(activity, ["customer_id"], self._summarize_visits)
-
-    def _summarize_visits(self, activity: DataFrame, crowded: bool) -> DataFrame:
+        if not self.table.pending([batch]):
+            return
+        with cached(_condense(rows)) as news, cached(self._visits_near(news)) as outdated:
+            # A stored visit takes part as one span with its views, and one row without views for each product.
+            activity = union_by_name([news, outdated.drop("last_slot", "products"), self._products_of(outdated)])
+            with cached(per_key(activity, ["customer_id"], self._per_visit_and_product)) as found:
+                # In this order, a retry after a failure between the two writes finds the same visits again.
+                self._products.add(found.where("NOT stored").select(*_VISIT, "product_id").dropna(), batch)
+                visits = found.groupBy(*_VISIT).agg(
+                    F.max("ended_at").alias("ended_at"),
+                    F.sum("views").alias("views"),
+                    F.count("product_id").alias("products"),
+                )
+                self.table.upsert(visits.withColumn("last_slot", self._slot("ended_at")), batch, delete=outdated)
+
+    def _slot(self, time: str) -> Column:
+        return floor_div(to_micros(F.col(time)), self._gap // timedelta(microseconds=1))
+
+    def _visits_near(self, news: DataFrame) -> DataFrame:
+        """The stored visits that ``news`` could extend or join. Visits only grow, so no later version is missed."""
+        near = overlapping(news.selectExpr("slot - 1", "slot + 1"), "slot", 1, through="last_slot")
+        customers = news.select("customer_id").distinct()
+        return self.table.read(lambda visits: visits.where(near).join(customers, "customer_id", "left_semi"))
+
+    def _products_of(self, visits: DataFrame) -> DataFrame:
+        near = overlapping(visits.select("slot", "slot"), "slot", 1)
+        return self._products.read(lambda products: products.where(near).join(visits, _VISIT, "left_semi"))
+
+    def _per_visit_and_product(self, activity: DataFrame, crowded: bool) -> DataFrame:
+        """The end and views of each product in each visit, and whether it is ``stored`` under that visit already."""
         if crowded:
             slot = ["customer_id", "slot"]
             spans = activity.groupBy(*slot).agg(*_span())
-            labelled = activity.join(self._with_visit(spans).select(*slot, "visit"), slot)
+            labelled = join_stored(activity, self._with_visit(spans).select(*slot, "visit"), slot)
         else:
             labelled = self._with_visit(activity)
         return (
-            labelled.groupBy("customer_id", "visit")
-            .agg(*_span(), F.sum("views").alias("views"), F.count_distinct("product_id").alias("products"))
-            .drop("visit")
+            labelled.groupBy("customer_id", "visit", "product_id")
+            .agg(
+                F.max("ended_at").alias("ended_at"),
+                F.sum("views").alias("views"),
+                F.expr("bool_or(views IS NULL AND started_at = visit) AS stored"),
+            )
+            .withColumn("slot", self._slot("visit"))
+            .withColumnRenamed("visit", "started_at")
         )
 
     def _with_visit(self, spans: DataFrame) -> DataFrame:

@@ -2,12 +2,14 @@
 
 import json
 import uuid
+from datetime import datetime
+from types import SimpleNamespace
 
 import pytest
 
 from shoplake.cli import build_parser, main
-from shoplake.sources.broker import KafkaBroker
-from tests.helpers import ORDER, T0, VIEW, deliver, payload
+from shoplake.sources.broker import FileBroker, KafkaBroker
+from tests.helpers import ORDER, T0, VIEW, deliver, message, payload
 
 
 @pytest.fixture
@@ -34,7 +36,10 @@ def test_from_intake_to_exports(spark, tmp_path, capsys, run, show):
     assert run(f"register --lake ~/lake --database {database} --status") == 0
     assert run("publish --source ~/inbox --broker ~/topics --state ~/publishing --once") == 0
     assert '"orders.placed": 1' in capsys.readouterr().out
-    assert run("land --broker ~/topics --lake ~/lake --state ~/landing --once") == 0
+    assert show("published", "~/publishing").count() == 2
+    assert run("land --broker ~/topics --lake ~/lake --state ~/landing --offsets ~/monitoring --once") == 0
+    assert sorted(show("landed", "~/landing").collect()) == [("orders.placed", 1, 1), ("page.views", 1, 1)]
+    assert spark.read.parquet(str(tmp_path / "monitoring/committed_offsets.parquet")).count() == 2
     assert run("watch counters --broker ~/topics --state ~/counters --once") == 0
     assert show("counters", "~/counters").count() == 2
     assert run("watch-visits --lake ~/lake --state ~/visits --once") == 0
@@ -54,25 +59,36 @@ def test_from_intake_to_exports(spark, tmp_path, capsys, run, show):
     sql = "SELECT sum(quantity) AS units FROM orders_placed WHERE month = '06' AND timestamp LIKE '2026%'"
     (tmp_path / "units.sql").write_text(sql)
     assert run("export --lake ~/lake --prefix ~/out --date 2026-06-11") == 0
-    assert run("export --lake ~/lake --prefix ~/out --date 2026-06-11 --sql ~/units.sql") == 0
+    assert run(f"export --database {database} --prefix ~/out --date 2026-06-11 --sql ~/units.sql") == 0
     assert len(list(tmp_path.glob("out/*/20260611.csv"))) == 6
     assert (tmp_path / "out/units/20260611.csv").read_text() == "units\n2\n"
 
 
-def test_replayed_orders_join_the_published_ones_and_reach_the_daily_tables(spark, tmp_path, run, show):
+def test_an_order_replayed_after_its_day_was_merged_reaches_the_tables_once(spark, tmp_path, run, show, monkeypatch):
+    monkeypatch.setattr("shoplake.jobs.maintenance.datetime", SimpleNamespace(now=lambda zone: datetime.max))
     orders = [payload(ORDER), payload(ORDER, order_id="o2", category=" HOME", price=200_000)]
     deliver(tmp_path / "inbox", "raw_events", [(n, "order_placed", T0, text) for n, text in enumerate(orders)])
-    assert run("publish --source ~/inbox --broker ~/topics --state ~/publishing --once") == 0
-    assert run("replay --source ~/inbox --broker ~/topics --state ~/letters") == 0
-    assert run("land --broker ~/topics --lake ~/lake --state ~/landing --once") == 0
-    assert run("merge --lake ~/lake --day 2026-06-10 --state ~/daily") == 0
-    assert show("current-orders", "~/daily/current-orders").count() == 2
-    assert show("daily-volume", "~/daily/daily-volume").first().revenue == 400_025
-
-    assert run("split orders_placed --lake ~/lake --day 2026-06-10 --clean ~/clean --quarantine ~/faulty") == 0
+    for command in ("publish --state ~/publishing --once", "replay --state ~/letters"):
+        assert run(f"{command} --source ~/inbox --broker ~/topics") == 0
+        assert run("land --broker ~/topics --lake ~/lake --state ~/landing --once") == 0
+        sent = FileBroker(str(tmp_path / "topics")).published(spark).where("topic = 'orders.placed'")
+        day = sent.orderBy("msg_offset", ascending=False).first().consumed_at.date()
+        assert run(f"merge --lake ~/lake --day {day} --state ~/daily") == 0
+    assert [row.rows_seen for row in show("current-orders", "~/daily/current-orders").collect()] == [1, 1]
+    assert show("daily-volume", "~/daily/daily-volume").first()[:4] == ("2026-06-10", "home", 2, 400_025)
+
+    assert run(f"split orders_placed --lake ~/lake --day {day} --clean ~/clean --quarantine ~/faulty") == 0
     assert spark.read.parquet(str(tmp_path / "faulty")).select("order_id", "reasons").collect() == [("o2", "price")]
 
 
+def test_deliveries_are_cut_into_write_batches(tmp_path, run, show):
+    deliver(tmp_path / "topics", "topic_messages", [message("page.views", offset, T0) for offset in range(3)])
+    deliver(tmp_path / "owners", "partition_owners", [("page.views", 0, T0, "a")])
+    assert run("cut-batches --broker ~/topics --owners ~/owners --state ~/cut --batch-size 2 --once") == 0
+    flushes = show("write-batches", "~/cut").select("instance_id", "flush_no", "reason", "records")
+    assert sorted(flushes.collect()) == [("a", 1, "size", 2), ("a", 2, "stop", 1)]
+
+
 def test_lag_is_watched_in_two_folders(tmp_path, run, show):
     deliver(tmp_path / "ends", "end_offsets", [("t", 0, T0, 12)])
     deliver(tmp_path / "commits", "committed_offsets", [("g", "t", 0, T0, 5)])

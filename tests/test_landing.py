@@ -11,18 +11,41 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Observation
 
 from shoplake.events import ORDER_PLACED
+from shoplake.jobs.exports import export_sql
 from shoplake.jobs.flow import run_flow
+from shoplake.operators.lag import partition_ends
 from shoplake.operators.profiling import inventory
+from shoplake.plans import landing_sql, monitoring
+from shoplake.plans.landing import stream_flow_counters
+from shoplake.plans.reports import HOURLY_ACTIVITY_REPORT
+from shoplake.session import using_settings
 from shoplake.sources.broker import FileBroker, from_kafka_records, to_kafka_records
-from shoplake.sources.catalog import CatalogLake
-from shoplake.sources.lake import JsonLake
+from shoplake.sources.catalog import CatalogLake, trial_lake
+from shoplake.sources.lake import JsonLake, ParquetLake
 from shoplake.sources.storage import StoragePath
-from shoplake.sources.tables import read_table, stream_files
+from shoplake.sources.tables import BATCH_BYTES_SETTING, read_table, stream_files
 from shoplake.streaming.drill import run_recovery_drill
 from shoplake.streaming.job import start_query
 from shoplake.streaming.landing import Landing, backfill
-from shoplake.streaming.publishing import FAILED, PUBLISHED, recent_counts, start_publishing
-from tests.helpers import ABSENT, ORDER, SHIPMENT, T0, VIEW, assert_same_rows, at, deliver, frame, message, payload
+from shoplake.streaming.progress import LandingProgress, OffsetLog
+from shoplake.streaming.publishing import PublishedCounts, Publishing
+from tests.helpers import (
+    ABSENT,
+    ORDER,
+    SHIPMENT,
+    T0,
+    VIEW,
+    assert_same_rows,
+    at,
+    deliver,
+    frame,
+    message,
+    order,
+    payload,
+    physical_plan,
+    run_sql,
+    write_tables,
+)
 
 NOON = "year=2026/month=06/day=10/hour=12"
 
@@ -57,18 +80,21 @@ def catalog(spark, tmp_path):
     return CatalogLake(spark, str(tmp_path / "shop's lake"), f"shop_{uuid.uuid4().hex}")
 
 
-def test_publishing_counts_events_and_resumes(spark, tmp_path):
+def test_publishing_counts_every_batch_since_its_first_start(spark, tmp_path):
     inbox, broker = tmp_path / "inbox", FileBroker(str(tmp_path / "topics"))
 
     def publish(*events):
-        deliver(inbox, "raw_events", events)
-        query = start_publishing(stream_files(spark, str(inbox), "raw_events"), broker, str(tmp_path / "state"))
-        query.awaitTermination()
-        return +recent_counts(query, PUBLISHED), +recent_counts(query, FAILED)
-
-    counts = publish((1, "order_placed", T0, payload(ORDER)), (2, "page_view", T0, "{"), (3, None, T0, None))
-    assert counts == ({"orders.placed": 1}, {"page_view": 1, "unknown": 1})
-    assert publish((4, "page_view", T0, payload(VIEW))) == ({"page.views": 1}, {})
+        for event in events:
+            deliver(inbox, "raw_events", [event])
+        with using_settings(spark, {BATCH_BYTES_SETTING: 1, "spark.sql.streaming.numRecentProgressUpdates": 1}):
+            Publishing(spark, broker, str(tmp_path / "state")).drain(stream_files(spark, str(inbox), "raw_events"))
+        return PublishedCounts(spark, str(tmp_path / "state")).read()
+
+    counts = [("orders.placed", "order_placed", 1, 0), ("orders.dlq", "page_view", 0, 1), ("orders.dlq", None, 0, 1)]
+    events = [(1, "order_placed", T0, payload(ORDER)), (2, "page_view", T0, "{"), (3, None, T0, None)]
+    assert_same_rows(publish(*events), counts)
+    assert_same_rows(publish((4, "page_view", T0, payload(VIEW))), [*counts, ("page.views", "page_view", 1, 0)])
+    assert len(list(tmp_path.glob("state/checkpoint/commits/[0-9]"))) == 4
     assert_same_rows(
         broker.published(spark).select("msg_offset", "topic"),
         [(1, "orders.placed"), (2, "orders.dlq"), (3, "orders.dlq"), (4, "page.views")],
@@ -81,7 +107,7 @@ def test_a_publisher_that_fails_while_moving_its_files_repeats_nothing(spark, tm
 
     def publish():
         raw = stream_files(spark, str(tmp_path / "inbox"), "raw_events")
-        start_publishing(raw, broker, str(tmp_path / "state")).awaitTermination()
+        return Publishing(spark, broker, str(tmp_path / "state")).drain(raw)
 
     def move_and_fail(self, target):
         move(self, target)
@@ -91,7 +117,7 @@ def test_a_publisher_that_fails_while_moving_its_files_repeats_nothing(spark, tm
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="storage is away"):
         patch.setattr(StoragePath, "move_to", move_and_fail)
         publish()
-    publish()
+    assert publish().counts.read().collect() == [("page.views", "page_view", 3, 0)]
     assert_same_rows(broker.published(spark).select("msg_offset"), [(0,), (1,), (2,)])
 
 
@@ -128,7 +154,9 @@ def test_files_hold_at_most_a_batch_and_idle_runs_write_none(land, tmp_path):
 
 
 @pytest.mark.parametrize("moves_before_failure", [0, 1, 3])
-def test_a_failure_at_any_step_neither_loses_nor_repeats_lines(land, monkeypatch, tmp_path, moves_before_failure):
+def test_a_failure_at_any_step_neither_loses_nor_repeats_lines(
+    spark, land, monkeypatch, tmp_path, moves_before_failure
+):
     land(message("page.views", 0, T0, "0"))
     move, allowance = StoragePath.move_to, iter(range(moves_before_failure))
 
@@ -142,6 +170,55 @@ def test_a_failure_at_any_step_neither_loses_nor_repeats_lines(land, monkeypatch
         land(*(message("page.views", hour, at(hours=hour), str(hour)) for hour in range(1, 6)))
     assert set(landed_lines(tmp_path / "lake").values()) == {1}
     assert sorted(line for _, line in land().elements()) == list("012345")
+    assert LandingProgress(spark, str(tmp_path / "state")).read().collect() == [("page.views", 6, 2)]
+
+
+def test_a_busy_hour_is_written_and_moved_by_many_tasks(spark, tmp_path, monkeypatch):
+    moved_by_driver, move, lake = [], StoragePath.move_to, tmp_path / "a busy lake"
+
+    def recorded(self, target):
+        moved_by_driver.append(target.name)
+        move(self, target)
+
+    monkeypatch.setattr(StoragePath, "move_to", recorded)
+    deliver(tmp_path / "topics", "topic_messages", (message("page.views", n, T0, str(n)) for n in range(600)))
+    with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        job = Landing(spark, str(lake), str(tmp_path / "state"), batch_size=2)
+        job.drain(FileBroker(str(tmp_path / "topics")).subscribe(spark))
+    assert landed_lines(lake) == Counter((f"page.views/{NOON}", str(n)) for n in range(600))
+    assert len({file.name.split("-")[1] for file in landed_files(lake)}) > 3
+    assert not [name for name in moved_by_driver if name.startswith("part-")]
+
+
+def test_lines_keep_leading_byte_order_marks_wherever_files_are_cut(spark, land, tmp_path):
+    texts = ["\ufeff" * marks + text for marks in (0, 1, 1, 2, 2) for text in (payload(VIEW), "")]
+    landed = land(*(message("page.views", n, T0, text) for n, text in enumerate(texts)), batch_size=3)
+    assert landed == Counter((f"page.views/{NOON}", text) for text in texts)
+    catalog = CatalogLake(spark, str(tmp_path / "lake"), f"shop_{uuid.uuid4().hex}")
+    catalog.register()
+    assert_same_rows(catalog.all_lines().select("payload"), zip(texts))
+    assert catalog.table("page_views").count() == JsonLake(spark, catalog.root).table("page_views").count() == 1
+
+
+def test_the_lag_queries_read_the_offsets_that_landing_records(spark, land, tmp_path):
+    held = [message("page.views", 4, T0, None), message("page.views", 2, T0), message("page.views", 2004, T0)]
+    held.append(message("orders.dlq", 0, T0))
+    offsets = OffsetLog(spark, str(tmp_path), "writer", lambda: partition_ends(frame(spark, "topic_messages", held)))
+    for taken in held[:2]:
+        land(taken, offsets=offsets)
+    assert_same_rows(
+        offsets.lag(),
+        [("writer", "page.views", 0, 2005, 5, 2000, "yellow"), ("writer", "orders.dlq", 0, 1, None, None, None)],
+    )
+    over_time = monitoring.consumer_lag(spark, str(tmp_path)).drop("eval_ts").distinct()
+    assert over_time.collect() == [("writer", "page.views", 0, 2000, "yellow")]
+    assert read_table(spark, str(tmp_path), "committed_offsets").count() == 4
+
+
+def test_the_running_totals_of_the_flow_account_for_every_event(spark, data):
+    totals = stream_flow_counters(spark, data)
+    assert_same_rows(totals.drop("topic_batches"), run_sql(data, landing_sql.FLOW_COUNTERS_WITHOUT_BATCHES)[1])
+    assert {row.topic_batches for row in totals.collect()} == {2}
 
 
 def test_the_write_log_has_a_row_per_topic_and_batch(spark, land, tmp_path):
@@ -234,6 +311,29 @@ def test_tables_show_new_hours_only_after_a_refresh(spark, catalog):
     assert by_sql.collect() == [("06", None, 12.5)]
 
 
+def test_tables_show_only_lines_that_are_one_whole_object(spark, catalog):
+    whole = payload(ORDER, price="12.5", customer_id=7)
+    lines = [whole, f"[{whole},{whole}]", f"{whole} junk", whole * 2, whole[:-1], f"{whole}\r{whole}"]
+    backfill(frame(spark, "topic_messages", [message("orders.placed", 0, T0, line) for line in lines]), catalog.root)
+    catalog.register()
+    assert catalog.table_status().where("table_name = 'orders_placed'").first().tagged_rows == 1
+    assert catalog.table("orders_placed").collect() == JsonLake(spark, catalog.root).table("orders_placed").collect()
+    with using_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        plan = physical_plan(spark.table(f"{catalog.database}.orders_placed").where("hour = '12'"))
+    assert "PartitionFilters: [isnotnull(hour), (hour = 12)]" in plan and plan.count("from_json(") == 1
+
+
+def test_one_sql_text_runs_on_every_kind_of_lake(spark, tmp_path):
+    with trial_lake(spark) as catalog:
+        backfill(frame(spark, "topic_messages", [message("orders.placed", 0, T0, payload(ORDER))]), catalog.root)
+        catalog.register()
+        tables = ParquetLake(spark, write_tables(tmp_path / "tables", orders_placed=[order()]))
+        for lake in (CatalogLake.registered(spark, catalog.database), JsonLake(spark, catalog.root), tables):
+            report = export_sql(lake, "activity", HOURLY_ACTIVITY_REPORT, str(tmp_path), T0.date())
+            assert report.read().collect() == [(T0, 1, 0, 0, 0, 25.0)]
+    assert not StoragePath(spark, catalog.root).exists()
+
+
 def test_a_relative_lake_path_is_taken_from_the_working_folder(spark, tmp_path):
     root = os.path.relpath(tmp_path)
     backfill(frame(spark, "topic_messages", [message("page.views", 0, T0, payload(VIEW))]), root)
@@ -266,3 +366,23 @@ def test_the_flow_reports_despite_failed_suites_and_lands_nothing_twice(spark, c
     assert catalog.all_lines().count() == 4 and catalog.table("dlq").count() == 1
     summaries = [json.loads(file.read_text()) for file in (tmp_path / "flow/quality").glob("*/*.json")]
     assert {item["suite"]: item["success"] for item in summaries} == {"orders_placed": False, "orders_shipped": True}
+
+
+def test_the_flow_checks_only_days_with_new_lines_and_none_is_missed(spark, catalog, tmp_path, monkeypatch):
+    checked = []
+
+    def check(lake, run_times, results):
+        checked.append([run_time.day for run_time in run_times])
+        if len(checked) == 2:
+            raise OSError("storage is away")
+
+    def run(*days):
+        deliver(tmp_path / "inbox", "raw_events", [(day, "page_view", at(days=day), payload(VIEW)) for day in days])
+        run_flow(stream_files(spark, str(tmp_path / "inbox"), "raw_events"), catalog, str(tmp_path / "flow"), T0.date())
+
+    monkeypatch.setattr("shoplake.jobs.flow.check_lake", check)
+    run(0, 1)
+    with pytest.raises(OSError):
+        run(1)
+    run(2)
+    assert checked == [[10, 11], [11], [11, 12]]

@@ -1,15 +1,21 @@
 """The live jobs give the batch result however the stream is cut, and across failures and restarts."""
 
 import random
+from collections import Counter, defaultdict
+from datetime import timedelta
+from functools import partial
 from operator import itemgetter
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shoplake.plans import streams_sql
+from shoplake.operators import ranges
+from shoplake.plans import streams, streams_sql
+from shoplake.session import using_settings
 from shoplake.sources.staging import AppendOnlyTable
 from shoplake.sources.store import BatchTable
-from shoplake.sources.tables import stream_files
+from shoplake.sources.tables import BATCH_BYTES_SETTING, stream_files
+from shoplake.streaming.flushing import WriteBatches
 from shoplake.streaming.health import CurrentLag, DeadLetterSpikes, EventCounters, WindowedHealth, offset_readings
 from shoplake.streaming.orders import HourlyRevenue, OrderShipmentMatch
 from shoplake.streaming.redeliveries import UniqueMessages
@@ -21,6 +27,7 @@ from tests.helpers import (
     assert_same_rows,
     at,
     deliver,
+    frame,
     message,
     payload,
     run_sql,
@@ -32,6 +39,7 @@ ARRIVAL_ORDER = {
     "topic_messages": itemgetter("consumed_at"),
     "page_views": itemgetter("land_year", "land_month", "land_day", "land_hour"),
 }
+DELIVERY_ORDER = itemgetter("consumed_at", "topic", "partition_id", "msg_offset")
 
 
 @pytest.fixture
@@ -82,10 +90,12 @@ def test_a_job_that_fails_after_each_write_still_gives_the_batch_result(
         patch.setattr(AppendOnlyTable, "add", append_and_fail)
         with pytest.raises(StreamingQueryException, match="lost after writing"):
             feed(job_type, rows[third:-third], table)
-        try:
-            feed(job_type, [], table)
-        except StreamingQueryException as failure:
-            assert "lost after writing" in str(failure)
+        while True:
+            try:
+                feed(job_type, [], table)
+                break
+            except StreamingQueryException as failure:
+                assert "lost after writing" in str(failure)
     job = feed(job_type, rows[-third:], table)
     assert_same_rows(job.read(), run_sql(data, getattr(streams_sql, sql))[1])
 
@@ -150,6 +160,7 @@ def test_an_hour_closes_ten_minutes_after_its_end(feed):
         return message("orders.placed", offset, arrival, payload(ORDER | {"timestamp": T0}, **changes))
 
     skipped = [placed(3, T0, price="12.5"), placed(4, T0, category=3), placed(5, T0, timestamp="noon")]
+    skipped.append(message("orders.placed", 6, T0, payload(ORDER, timestamp=T0).replace("12.5", "1e999")))
     job = feed(
         HourlyRevenue, [placed(1, at(minutes=70, microseconds=-1), quantity=1.5), placed(2, at(minutes=70)), *skipped]
     )
@@ -202,3 +213,115 @@ def test_an_order_with_very_many_shipments_gets_its_first_in_time(feed, low_crow
     orders = [message("orders.placed", 0, T0, payload(ORDER, order_id=name, timestamp=T0)) for name in ("o1", "o2")]
     states = feed(OrderShipmentMatch, shipments + orders).read()
     assert_same_rows(states, [("o1", T0, at(hours=1), "shipped"), ("o2", T0, None, "waiting")])
+
+
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("stream_drop_redeliveries", "topic_messages"),
+        ("stream_order_shipment_match", "topic_messages"),
+        ("stream_customer_visits", "page_views"),
+    ],
+)
+def test_a_backlog_of_unordered_files_is_worked_off_in_bounded_batches(spark, tmp_path, data, name, table):
+    rows = stored_rows(data, table)
+    random.Random(5).shuffle(rows)
+    for share in range(3):
+        deliver(tmp_path / f"{table}.parquet", table, rows[share::3])
+    with using_settings(spark, {BATCH_BYTES_SETTING: 1}):
+        result = getattr(streams, name)(spark, str(tmp_path))
+    assert len(result.inputFiles()) >= 3
+    assert_same_rows(result, run_sql(data, getattr(streams_sql, name.upper()))[1])
+
+
+def rows_scanned(spark):
+    """The rows that all tasks of the session have read from files and caches so far, by stage."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, None).take(150)
+    return {stage.stageId(): stage.inputRecords() for stage in map(stages.apply, range(stages.size()))}
+
+
+def numbered_message(number):
+    return message("page.views", 64 * number, at(minutes=number))
+
+
+def numbered_shipment_or_order(number):
+    """Every order has a shipment before it and one after it, so its stored shipments must be read."""
+    topic, kind = ("orders.placed", ORDER) if number % 3 == 1 else ("orders.shipped", SHIPMENT)
+    return message(topic, number, T0, payload(kind, order_id=str(number // 3), timestamp=at(minutes=number)))
+
+
+def numbered_view(number):
+    return view(at(minutes=number), customer_id="guest" if number % 2 else f"c{number % 500}")
+
+
+@pytest.mark.parametrize(
+    "job_type, table, numbered_row",
+    [
+        (UniqueMessages, "topic_messages", numbered_message),
+        (OrderShipmentMatch, "topic_messages", numbered_shipment_or_order),
+        (CustomerVisits, "page_views", numbered_view),
+    ],
+)
+def test_a_small_batch_reads_no_more_of_a_longer_history(spark, feed, job_type, table, numbered_row):
+    costs = []
+    for first, end in ((0, 6000), (6030, 66_030)):
+        feed(job_type, list(map(numbered_row, range(first, end))), table)
+        last_stage = max(rows_scanned(spark))
+        feed(job_type, list(map(numbered_row, [1, *range(end, end + 30)])), table)
+        costs.append(sum(rows for stage, rows in rows_scanned(spark).items() if stage > last_stage))
+    assert 0 < costs[1] < 2 * costs[0]
+
+
+def test_a_range_filter_misses_nothing_however_many_spans_there_are(spark, monkeypatch):
+    spans = frame(spark, "low bigint, high bigint", [(n * n, n * n + 1) for n in range(-30, 30)] + [(-50, -48)])
+    numbers, exact = spark.range(-100, 1000), {-50, -49, -48, *(n * n + d for n in range(31) for d in (0, 1))}
+    assert {row.id for row in numbers.where(ranges.overlapping(spans, "id", 1)).collect()} == exact
+    monkeypatch.setattr(ranges, "_MAX_RANGES", 4)
+    assert {row.id for row in numbers.where(ranges.overlapping(spans, "id", 1)).collect()} > exact
+
+
+def replayed_flushes(data, size, interval):
+    """What consumers would flush, found by playing all deliveries through one by one."""
+    assignments = sorted(stored_rows(data, "partition_owners"), key=itemgetter("assigned_at"))
+    place, owned = itemgetter("topic", "partition_id"), defaultdict(list)
+    for row in sorted(stored_rows(data, "topic_messages"), key=DELIVERY_ORDER):
+        earlier = (one for one in assignments if place(one) == place(row) and one["assigned_at"] <= row["consumed_at"])
+        if row["payload"] is not None:
+            owned[[None, *(one["instance_id"] for one in earlier)][-1] or "unknown"].append(row)
+    for owner, rows in owned.items():
+        number, clock, records, sizes = 0, rows[0]["consumed_at"], Counter(), Counter()
+        for row in rows:
+            records[row["topic"]] += 1
+            sizes[row["topic"]] += len(row["payload"].encode())
+            due = {"size": size in records.values(), "time": row["consumed_at"] - clock >= interval}
+            if reason := next((name for name in due if due[name]), row is rows[-1] and "stop"):
+                number, clock = number + 1, row["consumed_at"]
+                yield from ((owner, number, topic, clock, reason, records[topic], sizes[topic]) for topic in records)
+                records, sizes = Counter(), Counter()
+
+
+def test_write_batches_are_those_of_a_replay(spark, data):
+    assert_same_rows(streams.stream_flush_batches(spark, data), replayed_flushes(data, 500, timedelta(seconds=30)))
+
+
+def test_buffered_records_survive_a_crash_and_no_flush_is_stored_twice(feed, tiny_data, monkeypatch):
+    limits = {"batch_size": 3, "interval": timedelta(minutes=40)}
+    job_type = partial(WriteBatches, owners=f"{tiny_data}/partition_owners.parquet", **limits)
+    rows = sorted(stored_rows(tiny_data, "topic_messages"), key=DELIVERY_ORDER)
+
+    def fail(*_):
+        raise OSError("storage is away")
+
+    feed(job_type, rows[:100])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="storage is away"):
+        patch.setattr(BatchTable, "replace", fail)
+        feed(job_type, rows[100:200])
+    job = feed(job_type, rows[200:]).flush_rest().flush_rest()
+    expected = list(replayed_flushes(tiny_data, *limits.values()))
+    assert {"size", "time"} <= {flush[4] for flush in expected}
+    assert_same_rows(job.read(), expected)
+    payloads = [row["payload"] for row in rows if row["payload"] is not None]
+    assert_same_rows(job.table.read().select("payload"), zip(payloads))
