@@ -7,10 +7,12 @@
 3. A hub's documents are dealt into tiles of bounded size. A task compares the full sets of a tile and unites the
    similar ones, and gives back at most one link per document. The links are joined into components.
 4. Only where a hub has several tiles and still several components do blocks of its documents meet pairwise,
-   and never two blocks of its largest component. So every candidate pair ends up connected or compared.
+   and never two blocks of its largest component. If that would take many blocks, as for a crowd of pages from
+   one template, the documents are first regrouped by their rarest shingles, which parts lookalikes but provably no
+   similar pair. So every candidate pair ends up connected, compared or ruled out.
 
-No bucket is capped, and no pairs are listed. A group of near copies costs in proportion to its size, even if it is
-a third of the corpus. Only a crowd that shares bands without being similar enough costs more in step 4.
+No bucket is capped, and no pairs are listed. A group of near copies or of lookalikes costs in proportion to its
+size, even if it is a third of the corpus.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm import minhash
@@ -37,6 +39,7 @@ from shoplake.session import checkpointed
 _DOCUMENT_LOAD = 1000
 # Blocks that meet pairwise are larger, since each document is sent once for every block.
 _TILES_PER_BLOCK = 2
+_FEW_BLOCKS = 4
 _SETS_PER_CALL = 2048
 
 
@@ -49,11 +52,16 @@ class Similarity:
     """
 
     shingle_words: int = 5
-    threshold: Fraction = Fraction(4, 5)
+    threshold: float = 0.8
     bands: int = 40
     rows: int = 6
     tile_load: int = 250_000
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        """The threshold as it is written, so that comparisons need only integers."""
+        return Fraction(self.threshold).limit_denominator(10**6)
+
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id linked to it) and ``kept``.
@@ -124,34 +132,79 @@ def _components(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -
     )
     roots = connected_components(_links(seats, texts, similarity))
 
-    crowds = members.where("tiles > 1").drop("tiles")
-    if crowds.isEmpty() or (seats := checkpointed(_seats_across(crowds, roots, similarity))).isEmpty():
+    if (crowds := members.where("tiles > 1")).isEmpty():
+        return roots
+    component = F.coalesce("root", "doc_id")
+    crowds = join_stored(crowds, roots.toDF("doc_id", "root"), ["doc_id"])
+    crowds = _with_layout(crowds.withColumns({"component": component, "party": component}), similarity)
+    if not (throngs := crowds.where(F.col("outer_blocks") > _FEW_BLOCKS)).isEmpty():
+        regrouped = _with_layout(_by_rare_shingles(throngs, texts, similarity), similarity)
+        crowds = crowds.where(F.col("outer_blocks") <= _FEW_BLOCKS).unionByName(regrouped)
+    if crowds.isEmpty():
         return roots
-    return connected_components(_links(seats, texts, similarity).union(roots))
+    return connected_components(_links(_meetings(crowds), texts, similarity).union(roots))
+
 
+def _with_layout(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of the hubs that have several parties. Members of one ``party`` need not be compared.
 
-def _seats_across(members: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles in which any two members of a hub meet, unless both are in its largest component."""
-    members = join_stored(members, roots.toDF("doc_id", "root"), ["doc_id"])
-    members = members.withColumn("component", F.coalesce("root", "doc_id"))
+    A hub's largest party is ``inside``, and fills so many ``inner_blocks``; all others fill the ``outer_blocks``.
+    """
     block_load = _TILES_PER_BLOCK * similarity.tile_load
-    # The members outside the largest component fill the first blocks.
     layouts = (
-        members.groupBy("hub", "component")
+        members.groupBy("hub", "party")
         .agg(F.sum("load").alias("load"))
         .groupBy("hub")
         .agg(
-            F.max(F.struct("load", "component")).component.alias("largest"),
+            F.max(F.struct("load", "party")).party.alias("largest"),
             F.ceil((F.sum("load") - F.max("load")) / block_load).alias("outer_blocks"),
             F.ceil(F.max("load") / block_load).alias("inner_blocks"),
         )
     )
-    block = "IF(inside, outer_blocks + pmod(xxhash64(doc_id), inner_blocks), pmod(xxhash64(doc_id), outer_blocks))"
-    return (
+    return checkpointed(
         join_stored(members, layouts, ["hub"])
         .where("outer_blocks > 0")
-        .withColumn("inside", F.expr("component = largest"))
-        .withColumn("block", F.expr(block))
+        .selectExpr("hub", "doc_id", "load", "component", "party <=> largest AS inside", "outer_blocks", "inner_blocks")
+    )
+
+
+def _by_rare_shingles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The documents of ``members`` under new hubs, by the prefix filter of Xiao et al. (2008).
+
+    With shingles ordered from rare to frequent, two similar sets share one that is among the first 1 - t of the
+    larger set and the first (1 - t) / (1 + t) of the smaller. So a shingle makes a bucket only if some document
+    has it that early, and the documents that have it later are one party.
+    """
+
+    def early(overlap: Fraction) -> Column:
+        return F.expr(f"(size - rank + 1) * {overlap.denominator} >= size * {overlap.numerator}")
+
+    def shingle_lists(batch: pa.Array) -> pa.Array:
+        sets = minhash.shingle_sets(batch, similarity.shingle_words)
+        return pa.array([hashes.view(np.int64) for hashes in sets], pa.list_(pa.int64()))
+
+    shingle = F.explode(column_function(shingle_lists, "array<bigint>")("text")).alias("shingle")
+    documents = members.select("doc_id", "load", "component").distinct()
+    shingles = checkpointed(documents.join(texts, "doc_id").select(*documents.columns, shingle))
+    own, threshold = Window.partitionBy("doc_id"), similarity.exact_threshold
+    prefixes = checkpointed(
+        join_stored(shingles, shingles.groupBy("shingle").count().where("count > 1"), ["shingle"])
+        .withColumns({"rank": F.row_number().over(own.orderBy("count", "shingle")), "size": F.count("*").over(own)})
+        .where(F.isnotnull("count") & early(threshold))
+        .withColumn("party", F.when(early(2 * threshold / (1 + threshold)), F.col("component")))
+    )
+    # Flipping the bits keeps these hubs apart from those that the bands gave.
+    hub = F.bitwise_not(F.min(F.when(F.isnotnull("party"), F.col("doc_id")))).alias("hub")
+    buckets = prefixes.groupBy("shingle").agg(hub, F.expr("min(component) < max(component) AS divided"))
+    in_buckets = join_stored(prefixes, buckets.where("divided AND hub IS NOT NULL"), ["shingle"]).where("divided")
+    return checkpointed(in_buckets.groupBy("hub", *documents.columns).agg(F.max("party").alias("party")))
+
+
+def _meetings(members: DataFrame) -> DataFrame:
+    """Tiles in which any two members of a hub meet, unless both are inside. The outer blocks are numbered first."""
+    block = "IF(inside, outer_blocks + pmod(xxhash64(doc_id), inner_blocks), pmod(xxhash64(doc_id), outer_blocks))"
+    return (
+        members.withColumn("block", F.expr(block))
         .withColumn("partner", F.expr("explode(sequence(0L, outer_blocks + IF(inside, 0, inner_blocks) - 1))"))
         .withColumn("tile", F.expr("shiftleft(least(block, partner), 32) + greatest(block, partner)"))
         .select("hub", "doc_id", "component", "tile")
@@ -164,7 +217,7 @@ def _links(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
     def unite(tile: pa.Table) -> pa.Table:
         before = tile["component"].to_numpy()
         sets = minhash.shingle_sets(tile["text"].combine_chunks(), similarity.shingle_words)
-        after = minhash.united(sets, before, Fraction(similarity.threshold).limit_denominator(10**6))
+        after = minhash.united(sets, before, similarity.exact_threshold)
         return pa.table({"node": before[before != after], "other": after[before != after]})
 
     return seats.join(texts, "doc_id").groupBy("hub", "tile").applyInArrow(unite, "node bigint, other bigint")

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shoplake.llm import minhash
+from shoplake.llm import minhash, near_dedup
 from shoplake.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, odd_rows, prose, with_clashing_columns
@@ -62,7 +62,9 @@ def test_the_threshold_is_exact_and_links_are_transitive(spark):
     assert [row.component_id for row in found.orderBy("doc_id").collect()] == [0, 0, 0, 3, 4, 5]
 
 
-def test_crowded_buckets_lose_no_link(spark, large_table_plans):
+@pytest.mark.parametrize("few_blocks", [0, 1000], ids=["regrouped", "block by block"])
+def test_crowded_buckets_lose_no_link(spark, large_table_plans, monkeypatch, few_blocks):
+    monkeypatch.setattr(near_dedup, "_FEW_BLOCKS", few_blocks)
     base, passage = prose(1, 150), prose(2, 150)
     near_copies = [edited(base, seed, seed % 6) for seed in range(70)]
     # These share most bands with each other, but each is like its twin only.
@@ -74,6 +76,18 @@ def test_crowded_buckets_lose_no_link(spark, large_table_plans):
     assert_same_rows(found, by_all_pairs(rows, 5))
 
 
+def test_regrouping_keeps_pairs_at_the_threshold_together_and_parts_lookalikes(spark):
+    def text(common, own, name):
+        return " ".join([*(f"w{number}" for number in common), *(f"{name}{number}" for number in range(own))])
+
+    at_threshold = [text(range(80), 0, "a"), text(range(80), 20, "b"), *(text(range(100, 180), 10, n) for n in "cd")]
+    lookalikes = [text(range(200, 280), 11, f"page{number}-") for number in range(100)]
+    texts = documents(spark, enumerate(at_threshold + lookalikes))
+    members = texts.selectExpr("doc_id", "1 AS load", "doc_id AS component")
+    regrouped = near_dedup._by_rare_shingles(members, texts, Similarity(shingle_words=1))
+    assert_same_rows(regrouped.select("hub", "doc_id"), [(~0, 0), (~0, 1), (~2, 2), (~2, 3)])
+
+
 def test_odd_rows_are_grouped_and_the_first_of_each_group_stays(spark, no_docs):
     rows = [*odd_rows(), (8, "SAID \t twice"), (9, edited(ODD_TEXTS[-1], 1, 200)), (10, ""), (11, "nobody wrote this")]
     docs, expected = with_clashing_columns(documents(spark, rows)), by_all_pairs(rows, 5)
