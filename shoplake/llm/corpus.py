@@ -65,8 +65,10 @@ def with_predecessor(rows: DataFrame) -> DataFrame:
     ranges = shuffle_partitions(rows)
     shares = F.from_json(F.lit(json.dumps([(number + 1) / ranges for number in range(ranges)])), "array<double>")
     place = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
-    quantiles, highest = rows.agg(F.percentile_approx(place, shares, max(10_000, 4 * ranges)), F.max(place)).first()
-    ends = sorted({*quantiles, highest}) if quantiles else [0]
+    (cuts,) = rows.agg(F.percentile_approx(place, shares, max(10_000, 4 * ranges))).first()
+    # Percentiles pass through doubles, so they need not be ids themselves.
+    last_ids = rows.groupBy(_count_below(place, cuts or [0])).agg(F.max(place))
+    ends = sorted(last for _, last in last_ids.collect()) or [0]
 
     placed = rows.select(F.struct("*").alias("own"), place.alias("place"), _count_below(place, ends).alias("home"))
     home = F.struct(F.col("home").alias("range"), F.lit(False).alias("guest"))

@@ -6,7 +6,7 @@
 2. A file without a notice of its own inherits from the licence file in its nearest ancestor folder. Ancestors are
    found per distinct folder, by a join on path prefixes.
 
-Only notices and paths are shuffled, never whole corpus texts.
+Only notices and paths are shuffled. Notices are grouped by file, so one that a third of all files carry is no hot key.
 """
 
 from __future__ import annotations

@@ -37,9 +37,9 @@ def training_sample(
 
     sizes = Counter(dict(_texts_of(docs, label_of).groupBy("doc_id").agg(F.max(F.octet_length("text"))).collect()))
     affordable, room = [], max_bytes
-    for doc_id in label_of:
-        # No single text may take more than a small part of the sample.
-        if sizes[doc_id] <= min(room, max_bytes // 16):
+    # Very long texts come last, so that they cannot crowd out the others.
+    for doc_id in sorted(label_of, key=lambda doc_id: sizes[doc_id] > max_bytes // 16):
+        if sizes[doc_id] <= room:
             affordable.append(doc_id)
             room -= sizes[doc_id]
     text_of = dict(_texts_of(docs, affordable).groupBy("doc_id").agg(F.max("text")).collect())

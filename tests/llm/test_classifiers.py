@@ -39,8 +39,9 @@ def test_the_sample_is_bounded_whole_balanced_and_independent_of_partitioning(sp
     sample = training_sample(docs, labels, 100, 100_000, balanced=True)
     assert sample == training_sample(docs.repartition(7), labels.repartition(2), 100, 100_000, balanced=True)
     assert 90 <= len(sample) <= 100 and 30 < sum(label for _, label in sample) < 70
-    assert {text for text, _ in sample} <= set(texts.values()) - {texts[3]}
+    assert {text for text, _ in sample} <= set(texts.values())
     assert 1900 < sum(len(text) for text, _ in training_sample(docs, labels, 100, 2000, balanced=False)) <= 2000
+    assert training_sample(docs, labels.where("doc_id = 3"), 100, 100_000, balanced=False) == [(texts[3], True)]
 
 
 def test_unseen_junk_is_rejected_and_unseen_prose_is_kept(spark, quality_model):

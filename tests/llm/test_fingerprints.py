@@ -64,6 +64,6 @@ def test_each_row_is_paired_with_the_next_lower_id_in_a_ring(spark, odd_docs, no
 
     odd_ids = [None, *sorted(doc_id for doc_id, _ in odd_rows() if doc_id is not None)]
     assert_same_rows(pairs(odd_docs), zip(odd_ids, [odd_ids[-1], *odd_ids]))
-    for ids in ([5], [5, 9], [number**3 for number in range(-50, 200)]):
+    for ids in ([5], [5, 9], [number**3 for number in range(-50, 200)], [2**62 + 1001 * n for n in range(50)]):
         assert_same_rows(pairs(documents(spark, zip(ids))), zip(ids, [ids[-1], *ids]))
     assert pairs(no_docs).collect() == []
