@@ -7,11 +7,11 @@ cheaply and ``numpy.frombuffer(value, ID_TYPE)`` reads without copying.
 from __future__ import annotations
 
 import os
+import re
 import struct
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ ID_BYTES = ID_TYPE.itemsize
 # The cache takes about 150 bytes per chunk.
 _CACHED_CHUNKS = 600_000
 _LONGEST_CACHED_CHUNK = 40
-_CHUNKS_PER_CALL = 2048
+_LATIN_LETTERS = list(filter(str.isalpha, map(chr, range(0x250))))
 
 _BYTES = np.arange(256)
 _IS_GAP = np.isin(_BYTES, list(b" \n"))
@@ -116,22 +116,36 @@ class DocumentEncoder:
 @lru_cache(maxsize=1)
 def _worker_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
     """The encoder of this process, which keeps its cache from task to task."""
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    spellings, tokenize = _letter_spellings(tokenizer), tokenizer.model.tokenize
+    is_plain_word = re.compile(f" [a{''.join(map(chr, spellings)).strip()}]+").fullmatch
 
-    def encode_each(texts: Iterable[str]) -> list[bytes]:
-        return [
-            id_bytes(encoding.ids)
-            for some in batched(texts, _CHUNKS_PER_CALL)
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        ]
+    def encode_text(text: str) -> bytes:
+        return id_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def encode_chunk(chunk: str) -> bytes:
+        # Normalizing and splitting take most of the library's time, and a plain word needs neither.
+        if is_plain_word(chunk):
+            return id_bytes([token.id for token in tokenize(chunk.translate(spellings))])
+        return encode_text(chunk)
 
     def encode_whole(texts: pa.Array) -> pa.Array:
-        return pa.array(encode_each(texts.to_pylist()), pa.binary())
+        return pa.array(map(encode_text, texts.to_pylist()), pa.binary())
 
-    by_chunk = ChunkCache(encode_each)
+    by_chunk = ChunkCache(lambda chunks: map(encode_chunk, chunks))
     probes = pa.array([_PROBE, *(f"a {token.content} b" for token in tokenizer.get_added_tokens_decoder().values())])
     return by_chunk if by_chunk(probes).equals(encode_whole(probes)) else encode_whole
+
+
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the tokenizer spells a word's leading space for its model, and each Latin letter that keeps a word whole."""
+
+    def words(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] if tokenizer.pre_tokenizer else []
+
+    inside = {letter: words(f"a{letter}a") for letter in _LATIN_LETTERS}
+    letters = {ord(letter): found[0][1:-1] for letter, found in inside.items() if len(found) == 1}
+    return letters | {ord(" "): "".join(words(" a"))[:-1]}

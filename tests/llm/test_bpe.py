@@ -50,6 +50,14 @@ def test_cutting_texts_into_chunks_changes_no_id(name, texts):
     assert found.to_pylist() == [id_bytes([*library(name).encode(text).ids, 2]) for text in texts]
 
 
+@pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
+def test_words_of_any_latin_letters_are_cached_and_encoded_alike(name):
+    encoder = tokenizing._worker_encoder(Path(tokenizer_path(name)).read_text(encoding="utf-8"))
+    texts = [f"x {sign} {sign}ab ab{sign} A{sign}{sign}b" for sign in map(chr, range(0x20, 0x380))]
+    assert isinstance(encoder, ChunkCache)
+    assert encoder(pa.array(texts)).to_pylist() == [id_bytes(library(name).encode(text).ids) for text in texts]
+
+
 def test_a_tokenizer_that_treats_the_start_of_a_text_specially_gets_whole_texts():
     definition = library(BYTE_TOKENIZER).to_str().replace('"add_prefix_space":false', '"add_prefix_space":true')
     expected = id_bytes([*Tokenizer.from_str(definition).encode("one, two.").ids, 0])
