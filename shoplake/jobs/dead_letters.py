@@ -12,6 +12,7 @@ from shoplake.operators.validation import is_valid, repaired_kind, validate
 from shoplake.sources.broker import Broker, FileBroker
 from shoplake.sources.storage import StoragePath
 from shoplake.sources.store import BatchId
+from shoplake.sources.tables import file_stream_reader
 from shoplake.streaming.job import start_query
 
 _SCHEMA = (
@@ -52,7 +53,7 @@ class DeadLetterTable:
         def send(messages: DataFrame, number: int) -> None:
             broker.send(messages, BatchId.of_stream(self._spark, number), state)
 
-        repaired = _repaired(self._spark.readStream.schema(_SCHEMA).parquet(self._letters))
+        repaired = _repaired(file_stream_reader(self._spark).schema(_SCHEMA).parquet(self._letters))
         messages = route(repaired.where(is_valid())).withColumn("received_at", batch_time())
         start_query(messages.writeStream.foreachBatch(send), state, None).awaitTermination()
 

@@ -70,9 +70,9 @@ def join_stored(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFram
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute one side of a join and measure it. It is broadcast if it proves small, and shuffled otherwise."""
+    """Compute the lighter side of a join and measure it. It is broadcast if it proves small, and else shuffled."""
     rows, small = _stored_and_measured(rows)
-    return F.broadcast(rows) if small else rows.hint("merge")
+    return F.broadcast(rows) if small else rows.hint("shuffle_hash")
 
 
 def _stored_and_measured(rows: DataFrame) -> tuple[DataFrame, bool]:

@@ -47,6 +47,10 @@ class StoragePath:
         """Whether there is a file or folder here."""
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether there is a file here, as opposed to a folder or nothing."""
+        return self._fs.isFile(self._path)
+
     def size(self) -> int:
         """The bytes of this file, or of all files under this folder."""
         return self._fs.getContentSummary(self._path).getLength()

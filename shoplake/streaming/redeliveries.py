@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators.logs import first_deliveries
+from shoplake.operators.logs import MESSAGE, first_deliveries
 from shoplake.operators.ranges import overlapping
 from shoplake.session import cached
 from shoplake.sources.staging import AppendOnlyTable
@@ -13,7 +13,6 @@ from shoplake.sources.store import BatchId, BatchTable
 from shoplake.sources.tables import SCHEMAS
 from shoplake.streaming.job import LiveTable
 
-_MESSAGE = ["topic", "partition_id", "msg_offset"]
 _WORD_KEY = ["topic", "partition_id", "word"]
 _WORD = "shiftright(msg_offset, 6)"
 _BIT = "shiftleft(1L, int(msg_offset & 63))"
@@ -45,8 +44,8 @@ class UniqueMessages(LiveTable):
         if self._overtaken.is_new():
             return passed
         overtaken = self._overtaken.read()
-        contested = passed.join(overtaken, _MESSAGE, "left_semi").unionByName(overtaken)
-        return passed.join(overtaken, _MESSAGE, "left_anti").unionByName(first_deliveries(contested))
+        contested = passed.join(overtaken, list(MESSAGE), "left_semi").unionByName(overtaken)
+        return passed.join(overtaken, list(MESSAGE), "left_anti").unionByName(first_deliveries(contested))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream

@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
+            # Many short jobs gain nothing from the JVM's optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             # No result may depend on the session's zone, so the tests use one with daylight saving time.
             "spark.sql.session.timeZone": "America/New_York",
         },

@@ -174,10 +174,10 @@ def test_a_failure_at_any_step_neither_loses_nor_repeats_lines(
 
 
 def test_a_busy_hour_is_written_and_moved_by_many_tasks(spark, tmp_path, monkeypatch):
-    moved_by_driver, move, lake = [], StoragePath.move_to, tmp_path / "a busy lake"
+    moved_outside_tasks, move, lake = [], StoragePath.move_to, tmp_path / "a busy lake"
 
     def recorded(self, target):
-        moved_by_driver.append(target.name)
+        moved_outside_tasks.append(target.name)
         move(self, target)
 
     monkeypatch.setattr(StoragePath, "move_to", recorded)
@@ -187,7 +187,7 @@ def test_a_busy_hour_is_written_and_moved_by_many_tasks(spark, tmp_path, monkeyp
         job.drain(FileBroker(str(tmp_path / "topics")).subscribe(spark))
     assert landed_lines(lake) == Counter((f"page.views/{NOON}", str(n)) for n in range(600))
     assert len({file.name.split("-")[1] for file in landed_files(lake)}) > 3
-    assert not [name for name in moved_by_driver if name.startswith("part-")]
+    assert not [name for name in moved_outside_tasks if name.startswith("part-")]
 
 
 def test_lines_keep_leading_byte_order_marks_wherever_files_are_cut(spark, land, tmp_path):
