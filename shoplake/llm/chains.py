@@ -37,8 +37,8 @@ class Posterior(NamedTuple):
 
 def forward_backward(scores: np.ndarray, transitions: np.ndarray, offsets: np.ndarray) -> Posterior:
     """``scores[label, position]`` and ``transitions[earlier, later]`` are logarithms; ``offsets`` marks the chains."""
-    own = np.exp(np.maximum(scores - scores.max(axis=0), _SCORE_FLOOR), dtype=np.float32)
-    factors = np.exp(transitions, dtype=np.float32)
+    own = np.exp(np.maximum(scores - scores.max(axis=0), _SCORE_FLOOR))
+    factors = np.exp(transitions)
     edges = np.zeros(own.shape[1] + 1, bool)
     edges[offsets] = True
     backward = _arriving(own[:, ::-1], factors.T, edges[:0:-1])
@@ -53,7 +53,7 @@ def _arriving(own: np.ndarray, factors: np.ndarray, starts: np.ndarray) -> np.nd
     padding = (0, lanes * steps - positions)
     own = np.pad(own, ((0, 0), padding), constant_values=1).reshape(labels, lanes, steps).transpose(2, 0, 1).copy()
     starts = np.pad(starts, padding, constant_values=True).reshape(lanes, steps).T.copy()
-    arriving, entering = np.empty_like(own), np.ones((labels, lanes), np.float32)
+    arriving, entering = np.empty_like(own), np.ones((labels, lanes))
     for _ in range(lanes):
         message = entering
         for step in range(steps):
@@ -61,6 +61,6 @@ def _arriving(own: np.ndarray, factors: np.ndarray, starts: np.ndarray) -> np.nd
             belief = arriving[step] * own[step]
             message = factors.T @ (belief / belief.sum(axis=0))
         assumed, entering = entering, np.roll(message, 1, axis=1)
-        if np.allclose(assumed, entering, rtol=1e-5, atol=0):
+        if np.allclose(assumed, entering, rtol=1e-13, atol=0):
             break
     return arriving.transpose(1, 2, 0).reshape(labels, -1)[:, :positions]

@@ -67,7 +67,7 @@ class LanguageModel:
     def marginals(self, words: Words) -> np.ndarray:
         """The probability of each language for each word of the texts."""
         owners, columns = self.features(words.vocabulary)
-        scores = sums_by(owners, (row[columns] for row in self.weights), len(words.vocabulary)).astype(np.float32)
+        scores = sums_by(owners, (row[columns] for row in self.weights), len(words.vocabulary))
         return forward_backward(scores.take(words.codes, axis=1), self.transitions, words.offsets).marginals()
 
 
@@ -120,7 +120,8 @@ def _verdict(model: LanguageModel) -> Column:
     def judge(texts: pa.Array) -> pa.Array:
         words = _letters_only(split_words(texts))
         counted = model.marginals(words) * _has_letters(words.vocabulary)[words.codes]
-        expected = sums_by(owners_of(words.offsets), counted, len(texts))
+        # The last digits depend on where in its batch a text lies, so they are dropped.
+        expected = sums_by(owners_of(words.offsets), counted, len(texts)).round(6)
         total = expected.sum(axis=0)
         names = pa.array([UNDETERMINED, *model.languages]).take(np.where(total > 0, expected.argmax(axis=0) + 1, 0))
         shares = expected.max(axis=0) / np.where(total > 0, total, 1)
@@ -146,7 +147,7 @@ def _fit(sample: Sequence[tuple[str, str]]) -> LanguageModel:
     words = _letters_only(split_words(pa.array([text for text, _ in sample], pa.string())))
     labels = np.array([languages.index(language) for _, language in sample], np.int64)[owners_of(words.offsets)]
     weights = np.zeros((len(languages), (1 << BUCKET_BITS) + len(languages)), np.float32)
-    transitions = np.zeros((len(languages), len(languages)), np.float32)
+    transitions = np.zeros((len(languages), len(languages)))
     model = LanguageModel(languages, weights, transitions, *_lexicon(words, labels, len(languages)))
 
     weight_squares, transition_squares = np.ones_like(weights), np.ones_like(transitions)

@@ -82,8 +82,8 @@ def test_forward_backward_equals_the_sum_over_all_label_paths():
             marginals[path, range(first, end)] += chance
             np.add.at(counts, (path[:-1], path[1:]), chance)
     posterior = forward_backward(scores, transitions, offsets)
-    assert np.allclose(posterior.marginals(), marginals, atol=1e-4)
-    assert np.allclose(posterior.transition_counts(transitions, ~np.isin(range(1, 19), offsets)), counts, atol=1e-3)
+    assert np.allclose(posterior.marginals(), marginals, rtol=1e-9)
+    assert np.allclose(posterior.transition_counts(transitions, ~np.isin(range(1, 19), offsets)), counts, rtol=1e-9)
 
 
 def test_unseen_texts_get_the_language_of_most_of_their_words(spark, language_model):
@@ -95,6 +95,12 @@ def test_unseen_texts_get_the_language_of_most_of_their_words(spark, language_mo
     assert (np.diag(language_model.transitions) > language_model.transitions.mean()).all()
 
 
+def test_equal_texts_get_equal_scores_wherever_they_lie(spark, language_model):
+    texts = [f"{prose(seed % 7, 5 + seed % 7)} {prose(seed % 7, 3, 'bb')}" for seed in range(200)]
+    found = language.with_language(documents(spark, enumerate(texts)), language_model)
+    assert found.select("text", "score").distinct().count() == 7
+
+
 def test_switches_of_language_are_found_to_the_word(spark, language_model):
     text = f"{prose(601, 7)} {prose(602, 3, 'bb')} 1984 {prose(603, 2, 'bb')} {prose(604, 9)}"
     rows = language.with_language_spans(documents(spark, [(1, text), (2, None)]), language_model).orderBy("doc_id")
