@@ -18,9 +18,9 @@ _ROW_GROUP_BYTES = 128 << 20
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ``documents`` table. A single small file is dealt out, so that all cores share the work on it."""
-    path = table_path(data_dir, "documents")
-    docs = spark.read.parquet(path)
-    if len(docs.inputFiles()) == 1 and StoragePath(spark, path).size() < _ROW_GROUP_BYTES:
+    table = StoragePath(spark, table_path(data_dir, "documents"))
+    docs = spark.read.parquet(table.uri)
+    if table.is_file() and table.size() < _ROW_GROUP_BYTES:
         return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
     return docs
 

@@ -135,9 +135,9 @@ def mark_copies(docs: DataFrame) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """Exactly one unchanged row for each distinct text: one of those that ``mark_copies`` marks as kept."""
     kept = mark_copies(docs.select("doc_id", "text", F.struct("*").alias("row"))).where("kept")
-    # Only the keepers of real groups are shuffled, to drop repeats of their rows.
-    keepers = kept.where("group_size > 1").select("row", _content().alias("content")).dropDuplicates(["content"])
-    return kept.where("group_size = 1").select("row").union(keepers.select("row")).select("row.*")
+    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        kept = kept.select("row", _content().alias("content")).dropDuplicates(["content"])
+    return kept.select("row.*")
 
 
 def _content() -> Column:

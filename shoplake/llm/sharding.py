@@ -2,7 +2,7 @@
 
 A node is cut along the metadata column in which its rows spread widest, at the median by bytes, until every leaf
 is one shard. All nodes of a level are cut by the same few aggregations. A median is found by zooming in on a
-histogram, so rows are never sorted, and the driver sees one row per node.
+histogram, so rows are never sorted, and only one row per node is collected.
 
 Rows that tie in the chosen column are ordered by their group and then by their id, so even a source or a group
 that holds a third of the corpus is cut where the bytes demand it.
