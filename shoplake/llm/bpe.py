@@ -11,13 +11,13 @@ Both directions are column functions: they shuffle nothing, and treat every row
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
@@ -29,6 +29,9 @@ from shoplake.llm.tokenizing import ID_BYTES, ID_TYPE, ChunkCache, id_bytes
 # A vocabulary file writes these bytes as themselves, and the others as the characters from U+0100 on.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _HIDDEN_BYTES = dict(enumerate(sorted(set(range(256)) - set(_VISIBLE_BYTES)), start=0x100))
+_BYTE_SPELLINGS = {byte: character for character, byte in _HIDDEN_BYTES.items()}
+# Most chunks are one word of Latin letters, and need no further splitting.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("lstrip", "rstrip", "single_word")
 _REMEMBERED_PAIRS = 1 << 17
@@ -68,7 +71,8 @@ class PrefixEncoder:
     def __init__(self, tokenizer: dict):
         ids = tokenizer["model"]["vocab"]
         self._special_ids = {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
-        self._special = regex.compile(r"(\L<texts>)", texts=self._special_ids) if self._special_ids else None
+        longest_first = sorted(self._special_ids, key=len, reverse=True)
+        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         # Where words end depends on the Unicode version, so they are found with the tokenizer's own tables.
         self._split_words = ByteLevel(add_prefix_space=False).pre_tokenize_str
         self._rank_of_pair: dict[tuple[int, int], int] = {}
@@ -91,14 +95,15 @@ class PrefixEncoder:
     def encode_each(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The ids of each text."""
         for text in texts:
-            ids = []
-            for part in self._special.split(text) if self._special else [text]:
-                if part in self._special_ids:
-                    ids.append(self._special_ids[part])
-                    continue
-                for word, _ in self._split_words(part):
-                    ids += self._encode_word(word)
-            yield id_bytes(ids)
+            if _PLAIN_WORD.fullmatch(text):
+                yield id_bytes(self._encode_word(text.encode().decode("latin-1").translate(_BYTE_SPELLINGS)))
+            else:
+                yield id_bytes([token for part in self._special.split(text) for token in self._encode_part(part)])
+
+    def _encode_part(self, part: str) -> list[int]:
+        if part in self._special_ids:
+            return [self._special_ids[part]]
+        return [token for word, _ in self._split_words(part) for token in self._encode_word(word)]
 
     def _encode_word(self, word: str) -> list[int]:
         compatible = self._compatible
@@ -150,9 +155,9 @@ def _read_definition(path: str) -> str:
     model, splitter = tokenizer["model"], tokenizer["pre_tokenizer"] or {}
     plain_model = model["type"] == "BPE" and not any(map(model.get, _UNSUPPORTED_OPTIONS))
     plain_words = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
-    # A special token must lie within one chunk.
+    # A special token must lie within one chunk, and be no plain word.
     plain_specials = all(
-        regex.fullmatch(r"[\w<>|/\[\]-]+", token["content"]) and not any(map(token.get, _UNSUPPORTED_TOKEN_OPTIONS))
+        re.fullmatch(r"[<\[][\w>|/\]-]+", token["content"]) and not any(map(token.get, _UNSUPPORTED_TOKEN_OPTIONS))
         for token in tokenizer["added_tokens"]
     )
     if tokenizer["normalizer"] or not (plain_model and plain_words and plain_specials):
