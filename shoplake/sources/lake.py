@@ -16,12 +16,12 @@ from shoplake.sources.tables import file_stream_reader, no_rows, read_table, str
 
 FOLDER_COLUMNS = ", ".join(f"{level} string" for level in FOLDER_LEVELS)
 
+_MARK = "\N{BYTE ORDER MARK}"
+_MARK_COUNT = "int('0' || regexp_extract(_metadata.file_name, '^marks([0-9]+)-'))"
 # Spark's text reader drops a U+FEFF that begins a file. So lines that begin with such marks are landed in files
 # of their own, whose names tell how many, and this SQL for the text source's ``value`` restores them.
 WHOLE_LINE = (
-    r"IF(startswith(_metadata.file_name, 'marks'),"
-    r" repeat('﻿', int('0' || regexp_extract(_metadata.file_name, '^marks([0-9]+)-'))) || ltrim('﻿', value),"
-    r" value)"
+    f"IF(startswith(_metadata.file_name, 'marks'), repeat('{_MARK}', {_MARK_COUNT}) || ltrim('{_MARK}', value), value)"
 )
 
 _LINE_SCHEMA = f"value string, {FOLDER_COLUMNS}"
@@ -40,8 +40,8 @@ def hour_folder(topic: Column, time: Column) -> Column:
 
 def file_name_prefix(line: Column) -> Column:
     """How the name of a file with this line must begin for ``WHOLE_LINE``. It is nearly always empty."""
-    marks = F.length(line) - F.length(F.ltrim(line, F.lit("﻿")))
-    return F.when(line.startswith("﻿"), F.format_string("marks%d-", marks)).otherwise("")
+    marks = F.length(line) - F.length(F.ltrim(line, F.lit(_MARK)))
+    return F.when(line.startswith(_MARK), F.format_string("marks%d-", marks)).otherwise("")
 
 
 def event_struct(schema: EventSchema) -> str:
