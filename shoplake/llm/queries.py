@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import bpe, exact_dedup, fingerprints, language, near_dedup, packing, quality, sharding, token_files
+from shoplake.llm import bpe, exact_dedup, language, near_dedup, packing, quality, sharding, token_files
 from shoplake.llm.corpus import in_fold, read_documents, read_labels, whole_text
 from shoplake.llm.tokenizing import ID_BYTES, DocumentEncoder, tokenizer_path
 from shoplake.session import work_folder

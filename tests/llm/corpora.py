@@ -34,7 +34,7 @@ ODD_TEXTS = (
     " \t\n",
     "12 + 34",
     "One",
-    "Ünḯcode 日本語 🙂    x　\n\n  y\x00z\x1c w",
+    "Ünïcode\N{COMBINING ACUTE ACCENT} 日本語 🙂 \N{NBSP} \N{EM SPACE}x\N{IDEOGRAPHIC SPACE}\n\n  y\x00z\x1c w",
     "it's <|endoftext|> they'll<|endoftext|>\n",
     "x" * 20_000,
     prose(0, 40_000),

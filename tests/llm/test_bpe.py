@@ -15,7 +15,8 @@ from shoplake.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from shoplake.llm.tokenizing import ChunkCache, DocumentEncoder, id_bytes, tokenizer_path
 from tests.llm.corpora import library_ids, odd_rows, prose
 
-PARTS = [*"aeEΣ1 \n\t.,!'$<| \u0085 　́\x1fé", "'s", "'ll", "the", "aaa", "  ", "<|endoftext|>"]
+UNSEEN = "\N{NBSP}\N{NEXT LINE}\N{EM SPACE}\N{IDEOGRAPHIC SPACE}\N{COMBINING ACUTE ACCENT}\x1f"
+PARTS = [*"aeEΣé1 \n\t.,!'$<|", *UNSEEN, "'s", "'ll", "the", "aaa", "  ", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(PARTS) | st.characters(codec="utf-8"), max_size=30).map("".join), min_size=1)
 
 

@@ -33,7 +33,8 @@ def test_only_overfull_buckets_split_and_the_directory_doubles_for_them():
 
 @pytest.mark.parametrize("key_bits", [64, 3])
 def test_texts_are_told_apart_by_their_bytes_even_when_keys_collide(spark, tmp_path, large_table_plans, key_bits):
-    rows = list(enumerate([*(prose(seed % 40, 9) for seed in range(100)), *["hot"] * 50, "Hot", "hot ", "é", "é"]))
+    lookalikes = ["Hot", "hot ", "é", "e\N{COMBINING ACUTE ACCENT}"]
+    rows = list(enumerate([*(prose(seed % 40, 9) for seed in range(100)), *["hot"] * 50, *lookalikes]))
     index, docs = TextIndex(spark, str(tmp_path), bucket_bytes=1500, key_bits=key_bits), documents(spark, rows)
     index.insert(docs)
     assert_same_rows(index.mark(docs).select(*VERDICT), by_grouping(rows))
