@@ -20,11 +20,13 @@ from shoplake.session import ship_library
 SLICE_BYTES = 2 << 20
 
 
-def column_function(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column], Column]:
+def column_function(
+    compute: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
+) -> Callable[[Column], Column]:
     """A Spark function that gives ``compute`` bounded slices of one string or binary column."""
 
     def over_slices(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(values[rows]) for rows in _slices(values)])
+        return pa.concat_arrays([compute(values[rows]) for rows in _slices(values, slice_bytes)])
 
     ship_library(SparkSession.active())
     return F.arrow_udf(over_slices, result_type)
@@ -33,13 +35,13 @@ def column_function(compute: Callable[[pa.Array], pa.Array], result_type: str) -
 def bounded(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches that hold about ``SLICE_BYTES`` of ``column`` or else a single row."""
     for batch in batches:
-        for rows in _slices(batch[column]):
+        for rows in _slices(batch[column], SLICE_BYTES):
             yield batch[rows]
 
 
-def _slices(values: pa.Array) -> list[slice]:
+def _slices(values: pa.Array, slice_bytes: int) -> list[slice]:
     through = np.cumsum(pc.binary_length(values).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(through // SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(through // slice_bytes)) + 1
     return [slice(first, end) for first, end in pairwise([0, *cuts.tolist(), len(values)])]
 
 

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.batches import column_function, offsets_of, owners_of, sums_by
+from shoplake.llm.batches import SLICE_BYTES, column_function, offsets_of, owners_of, sums_by
 from shoplake.llm.chains import forward_backward
 from shoplake.llm.corpus import valid_text
 from shoplake.llm.training import training_sample
@@ -53,6 +53,11 @@ class LanguageModel:
     lexicon: pa.Array
     lexicon_languages: np.ndarray
 
+    @property
+    def slice_bytes(self) -> int:
+        """How much text to label at once. The working arrays grow with the number of languages."""
+        return SLICE_BYTES // len(self.languages)
+
     def features(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The features of distinct words, as the word's position and a column of ``weights``."""
         owners, subwords = subword_hashes(vocabulary, NGRAM_SIZES, AFFIX_SIZES)
@@ -113,7 +118,7 @@ def with_language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return pa.ListArray.from_arrays(np.searchsorted(edges, words.offsets), runs)
 
     result_type = "array<struct<lang: string, first_word: bigint, n_words: bigint>>"
-    return docs.withColumn("spans", column_function(spans, result_type)(valid_text()))
+    return docs.withColumn("spans", column_function(spans, result_type, model.slice_bytes)(valid_text()))
 
 
 def _verdict(model: LanguageModel) -> Column:
@@ -127,7 +132,7 @@ def _verdict(model: LanguageModel) -> Column:
         shares = expected.max(axis=0) / np.where(total > 0, total, 1)
         return pa.StructArray.from_arrays([names, shares], ["lang", "share"])
 
-    return column_function(judge, "struct<lang: string, share: double>")(valid_text())
+    return column_function(judge, "struct<lang: string, share: double>", model.slice_bytes)(valid_text())
 
 
 def _letters_only(words: Words) -> Words:
