@@ -1,8 +1,9 @@
 """Which licence covers each file of a source tree, in Spark SQL functions alone.
 
-1. A *notice* is the whole text of a licence file, or any block or sentence of a text that has a legal cue word. It
-   is compared with the templates by the cosine of sparse TF-IDF vectors, as a join on their terms. A term is rare if
-   few templates have it, and one that none has is rarest, so unrelated wording lowers the cosine.
+1. A *section* is a paragraph together with the listed clauses that follow it. A *notice* is the whole text of a licence
+   file, or any section, paragraph or sentence of a text that has a legal cue word. It is compared with the templates
+   by the cosine of sparse TF-IDF vectors, as a join on their terms. A term is rare if few templates have it, and one
+   that none has is rarest, so unrelated wording lowers the cosine.
 2. A file without a notice of its own inherits from the licence file in its nearest ancestor folder. Ancestors are
    found per distinct folder, by a join on path prefixes.
 
@@ -25,13 +26,19 @@ from shoplake.operators.skew import join_stored
 from shoplake.session import checkpointed
 
 UNRECOGNIZED = "NOASSERTION"
+# "All rights reserved" also opens many free licences, so it counts only where a file states nothing else.
+RESERVED = "LicenseRef-Proprietary"
 MIN_SIMILARITY = 0.75
 # Templates are broadcast, so their size is limited.
 MAX_TEMPLATE_BYTES = 8 << 20
 
 # Parts of words, in lower case, of which a legal notice has at least one.
-CUES = ("licen", "copyright", "rights reserved", "permission", "redistribut", "public domain")
-_LICENSE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying)(-[^/]*)?(\.(txt|md|rst|lesser))?$"
+CUES = ("licen", "copyright", "rights reserved", "permission", "redistribut", "public domain", "cc0")
+_LICENSE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying)(-[^/]*)?(\.(txt|md|rst|lesser|apache|bsd|mit))?$"
+_PARAGRAPH_BREAK = r"(?<!\s)(?=\h*+\r?\n\h*+\r?\n)\s++"
+# A clause begins with a bullet, or is numbered like "2." or "(b)".
+_SECTION_BREAK = _PARAGRAPH_BREAK + r"(?![-*•]\s|\(?\w{1,2}[.)]\s)"
+_SENTENCE_BREAK = r"\n|(?<=[.!?])\s"
 
 
 def standard_templates() -> dict[str, list[str]]:
@@ -45,8 +52,9 @@ def scan_licenses(
     """For each row with ``doc_id``, ``path`` and ``text``, the licence that applies.
 
     Returns ``doc_id``, ``path``, ``license``, ``similarity``, ``inherited``, and ``license_path``: the file that
-    states it. The last four are null if nothing applies. Of several notices in a file, the one with the most
-    matching wording wins; of several licence files in a folder, the most similar; ties go to the first name.
+    states it. The last four are null if nothing applies. A file's first section that states a licence decides, since
+    those of bundled works follow its own. Of several notices in that section, the one with the most matching wording
+    wins; of several licence files in a folder, the most similar; ties go to the first name.
     A licence file that matches no template, also an empty one, is ``NOASSERTION`` and hides those above it.
     A row with a null path inherits nothing. Repeated rows get equal results, and other columns are ignored.
     """
@@ -77,13 +85,21 @@ def scan_licenses(
 
 
 def _notices(files: DataFrame) -> DataFrame:
+    """The ``text`` of each notice, with its ``file`` and the number of its ``section``. A whole file is section 0."""
+
     def has_cue(text: Column) -> Column:
         return F.exists(F.array(F.lower(text)), lambda lowered: reduce(or_, map(lowered.contains, CUES)))
 
-    text = F.col("text")
-    passages = F.filter(F.concat(F.split(text, r"\n\s*\n"), F.split(text, r"\n|(?<=[.!?])\s")), has_cue)
-    notices = F.array_distinct(F.when(F.col("governs"), F.array_append(passages, text)).otherwise(passages))
-    return files.where(F.col("governs") | has_cue(text)).select("file", F.explode(notices).alias("text"))
+    text, governs = F.col("text"), F.col("governs")
+    sections = F.posexplode(F.array_prepend(F.split(text, _SECTION_BREAK), F.when(governs, text)))
+    passages = F.concat(F.array(text), F.split(text, _PARAGRAPH_BREAK), F.split(text, _SENTENCE_BREAK))
+    notices = F.when(F.col("section") > 0, F.array_distinct(F.filter(passages, has_cue))).otherwise(F.array(text))
+    return (
+        files.where(governs | has_cue(text))
+        .select("file", sections.alias("section", "text"))
+        .where(text.isNotNull())
+        .select("file", "section", F.explode(notices).alias("text"))
+    )
 
 
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
@@ -119,20 +135,22 @@ def _best_matches(notices: DataFrame, templates: Mapping[str, Sequence[str]], mi
     """``license`` and ``similarity`` for each ``file`` that has a notice like some template."""
     index, rarest = _template_index(notices.sparkSession, templates)
     # After this one shuffle, every grouping stays within a file.
-    notices = notices.repartition("file").distinct().withColumn("notice", F.xxhash64("text"))
+    notices = notices.repartition("file").groupBy("file", "text").agg(F.min("section").alias("section"))
+    notice = ("file", "section", "notice")
     cosines = (
-        _term_frequencies(notices, "file", "notice")
+        _term_frequencies(notices.withColumn("notice", F.xxhash64("text")), *notice)
         .join(F.broadcast(index), "term", "left")
         .withColumn("own", F.col("tf") * F.coalesce("idf", rarest))
-        .withColumn("own", F.col("own") / F.sqrt(F.sum(F.col("own") ** 2).over(Window.partitionBy("file", "notice"))))
-        .select("file", "notice", "own", F.inline("postings"))
-        .groupBy("file", "notice", "template", "license", "norm")
+        .withColumn("own", F.col("own") / F.sqrt(F.sum(F.col("own") ** 2).over(Window.partitionBy(*notice))))
+        .select(*notice, "own", F.inline("postings"))
+        .groupBy(*notice, "template", "license", "norm")
         .agg(F.round(F.sum(F.col("own") * F.col("weight") / F.col("norm")), 6).alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
     )
-    match = F.struct((-F.col("similarity") * F.round("norm", 6)).alias("rank"), "license", "similarity")
+    reserved, wording = F.col("license") == RESERVED, F.col("similarity") * F.round("norm", 6)
+    match = F.struct(reserved.alias("reserved"), "section", (-wording).alias("rank"), "license", "similarity")
     return (
-        cosines.groupBy("file", "notice")
+        cosines.groupBy(*notice)
         .agg(F.min_by(match, F.struct(-F.col("similarity"), match)).alias("match"))
         .groupBy("file")
         .agg(F.min("match").alias("match"))

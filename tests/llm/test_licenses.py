@@ -41,6 +41,20 @@ def test_every_template_and_common_variations_are_recognized(spark):
     assert "Python" not in physical_plan(result)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_licence_file_states_its_own_licence_before_those_of_bundled_works(spark, line_end):
+    templates = standard_templates()
+    opening, *clauses = re.split(r"(?<=[:.]) (?=Redistributions|Neither)", templates["BSD-3-Clause"][-1])
+    listed = [opening, *(f"  {number}. {clause}" for number, clause in enumerate(clauses, 1))]
+    cases = {
+        "BSD-3-Clause": ["All rights reserved.", *listed, prose(4, 900), templates["MIT"][-1]],
+        "Apache-2.0": [templates["Apache-2.0"][2], prose(5, 900), *listed],
+        "LicenseRef-Proprietary": ["All rights reserved.", prose(6)],
+    }
+    result = scan(spark, [(f"{name}/LICENSE", (2 * line_end).join(parts)) for name, parts in cases.items()])
+    assert [row.license for row in result.orderBy("doc_id").collect()] == list(cases)
+
+
 def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     templates, notice = {"A": ["license alpha alpha beta"], "B": ["license beta gamma"]}, "license alpha beta beta new"
 
