@@ -5,6 +5,9 @@ a Parquet folder of bounded size; a bucket that would overflow is split, if need
 Each bucket is rewritten by one owner task, which chains texts with equal hashes and tells them apart by their
 bytes, so no result rests on a hash. A later batch rewrites only the buckets that it reaches.
 
+The directory stops doubling at a fixed depth, and from there on buckets grow instead. An owner walks its key range
+in order and holds only a stretch of it, so neither the directory nor a task's memory grows with the corpus.
+
 Tasks merge the copies that they read before anything is shuffled, so a text that fills a third of the corpus
 reaches its owner as a few rows. New buckets count only once the directory file names them, so a failed insert
 leaves the index as it was. Folders that it no longer names are left in place.
@@ -36,6 +39,7 @@ from shoplake.sources.storage import StoragePath
 _ENTRIES = pa.schema(dict.fromkeys(["key", "link", "keep_id", "group_size"], pa.int64()) | {"content": pa.binary()})
 _ENTRY_BYTES = 128
 _ENTRIES_PER_BATCH = 1024
+_HELD_BYTES = 16 << 20
 _DIRECTORY_FILE = "_directory.json"
 # Loads are measured on prefixes this much longer than an even spread needs.
 _SPARE_BITS = 2
@@ -43,15 +47,17 @@ _SPARE_BITS = 2
 
 @dataclass(frozen=True)
 class TextIndex:
-    """An index in ``folder``, with buckets of about ``bucket_bytes`` at most. It has one writer at a time.
+    """An index in ``folder``, whose buckets split above ``bucket_bytes``. It has one writer at a time.
 
-    ``key_bits`` is the length of the hash and must stay the same for one folder. It never affects results.
+    There are at most 2 ** ``max_depth`` buckets: by default they hold 1.5 GB each at 100 TB. ``key_bits`` is the
+    length of the hash and must stay the same for one folder. None of the three affects results.
     """
 
     spark: SparkSession
     folder: str
     bucket_bytes: int = 32 << 20
     key_bits: int = 64
+    max_depth: int = 16
 
     def directory(self) -> Directory:
         """The buckets as of the last finished insert."""
@@ -75,7 +81,7 @@ class TextIndex:
         if not added:
             return
         total = added + sum(bucket.size for bucket in directory.buckets)
-        finest = max(directory.depth, (total // self.bucket_bytes).bit_length() + _SPARE_BITS)
+        finest = max(directory.depth, min(self.max_depth, (total // self.bucket_bytes).bit_length() + _SPARE_BITS))
         load = _load(sizes, finest)
         stored = self._read(bucket for bucket in directory.buckets if load[bucket.slots(finest)].any())
         reached = directory.make_room(load + _load(_sizes(stored), finest), self.bucket_bytes)
@@ -84,8 +90,9 @@ class TextIndex:
         schema = from_arrow_schema(_ENTRIES)
         owners = long_array(np.searchsorted(reached, directory.slots).tolist())
         owner = F.get(owners, _prefix(directory.depth)).cast("int")
-        merged = offers.mapInArrow(partial(_merge_copies, max_bytes=self.bucket_bytes), schema)
-        owned = merged.unionByName(stored).repartitionById(len(reached), owner).mapInArrow(_merge_copies, schema)
+        merge = partial(_merge_copies, max_bytes=min(self.bucket_bytes, _HELD_BYTES))
+        ranges = offers.mapInArrow(merge, schema).unionByName(stored).repartitionById(len(reached), owner)
+        owned = ranges.sortWithinPartitions("key").mapInArrow(merge, schema)
         generation = root.new_child("buckets")
         owned.withColumn("owner", owner).write.partitionBy("owner").parquet(generation.uri)
 
@@ -158,8 +165,11 @@ def _load(sizes: DataFrame, bits: int) -> np.ndarray:
     return np.bincount(sums["prefix"].to_numpy(), sums["size"].to_numpy(), 1 << bits)
 
 
-def _merge_copies(batches: Iterator[pa.RecordBatch], max_bytes: float = np.inf) -> Iterator[pa.RecordBatch]:
-    """Merge entries with equal bytes in a chained hash table, which is emptied when it exceeds ``max_bytes``."""
+def _merge_copies(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Merge entries with equal bytes in a chained hash table, which is emptied when it exceeds ``max_bytes``.
+
+    The newest chain stays behind then, so entries that come in the order of their keys are merged completely.
+    """
     chains: dict[int, list[dict]] = {}
     held = 0
     for batch in bounded(batches, "content"):
@@ -172,8 +182,9 @@ def _merge_copies(batches: Iterator[pa.RecordBatch], max_bytes: float = np.inf)
                 chain.append(offer | {"link": len(chain)})
                 held += len(offer["content"]) + _ENTRY_BYTES
         if held > max_bytes:
+            newest = chains.popitem()
             yield from _as_batches(chains)
-            chains, held = {}, 0
+            chains, held = dict([newest]), 0
     yield from _as_batches(chains)
 
 

@@ -9,6 +9,7 @@ import pytest
 from shoplake.llm import exact_dedup
 from shoplake.llm.exact_dedup import TextIndex, drop_copies, mark_copies
 from shoplake.llm.hash_directory import Directory
+from shoplake.session import using_settings
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, prose
 
@@ -53,6 +54,17 @@ def test_a_later_batch_rewrites_only_the_buckets_that_it_reaches(spark, tmp_path
     assert_same_rows(index.mark(documents(spark, rows)).select(*VERDICT), by_grouping(rows))
 
 
+@pytest.mark.parametrize("key_bits", [64, 3])
+def test_buckets_grow_once_the_directory_is_at_its_deepest(spark, tmp_path, key_bits):
+    rows = [(number, prose(number % 70, 9)) for number in range(200)]
+    index = TextIndex(spark, str(tmp_path), bucket_bytes=300, key_bits=key_bits, max_depth=1)
+    with using_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
+        index.insert(documents(spark, rows[:120]))
+        index.insert(documents(spark, rows[120:]))
+    assert len(index.directory().slots) == 2 and index.entries().count() == 70
+    assert_same_rows(index.mark(documents(spark, rows)).select(*VERDICT), by_grouping(rows))
+
+
 def test_a_task_sends_on_a_frequent_text_once():
     offers = [{"key": 1, "keep_id": number, "group_size": 1, "content": b"hot"} for number in range(500)]
     (merged,) = exact_dedup._merge_copies([pa.RecordBatch.from_pylist(offers)] * 3, max_bytes=1000)
