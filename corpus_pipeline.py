@@ -14,6 +14,10 @@ from shoplake.llm.corpus import read_documents, read_labels
 from shoplake.llm.queries import BYTE_TOKENIZER
 from shoplake.llm.tokenizing import DocumentEncoder, tokenizer_path
 from shoplake.session import work_folder
+from shoplake.sources.storage import StoragePath
+
+# These one-line files name the tables that a run reads, and the attempt that holds a stage's whole result.
+_SOURCE_FILE, _FINISHED_FILE = "_source", "_finished"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,10 +54,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder and read again from there."""
-    folder, docs = work_folder(spark, "corpus"), read_documents(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written under ``folder`` and read again from there.
+
+    By default that is a new path in the shared folder. Given the folder of an interrupted run over the same,
+    unchanged tables, this goes on after the last stage that was finished. What a failed attempt wrote is left unused.
+    """
+    results = StoragePath(spark, folder or work_folder(spark, "corpus"))
+    _claim(results, StoragePath(spark, sf_dir).absolute())
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        attempts = results / name
+        if not (attempts / _FINISHED_FILE).exists():
+            attempt = attempts.new_child("attempt")
+            stage(spark, docs, sf_dir).write.parquet(attempt.uri)
+            attempts.put_line(_FINISHED_FILE, attempt.name)
+        docs = spark.read.parquet((attempts / (attempts / _FINISHED_FILE).first_line()).uri)
     return docs
+
+
+def _claim(results: StoragePath, source: str) -> None:
+    """Tie a folder of results to one folder of tables, so that no run builds on another corpus's stages."""
+    if not (results / _SOURCE_FILE).exists():
+        results.put_line(_SOURCE_FILE, source)
+    elif (earlier := (results / _SOURCE_FILE).first_line()) != source:
+        raise ValueError(f"{results.uri} belongs to a run over {earlier}.")
