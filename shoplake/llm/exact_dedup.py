@@ -19,13 +19,13 @@ import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from shoplake.llm.batches import bounded
 from shoplake.llm.corpus import long_array, whole_text
@@ -36,10 +36,10 @@ from shoplake.session import checkpointed_with, ship_library, work_folder
 from shoplake.sources.storage import StoragePath
 
 # ``link`` is an entry's position in the chain of its key.
-_ENTRIES = pa.schema(dict.fromkeys(["key", "link", "keep_id", "group_size"], pa.int64()) | {"content": pa.binary()})
+_ENTRY_TYPES = dict.fromkeys(["key", "link", "keep_id", "group_size"], LongType()) | {"content": BinaryType()}
 _ENTRY_BYTES = 128
-_ENTRIES_PER_BATCH = 1024
-_HELD_BYTES = 16 << 20
+_HELD_BYTES = 8 << 20
+_SMALL_BUCKET_BYTES = 1 << 20
 _DIRECTORY_FILE = "_directory.json"
 # Loads are measured on prefixes this much longer than an even spread needs.
 _SPARE_BITS = 2
@@ -50,7 +50,10 @@ class TextIndex:
     """An index in ``folder``, whose buckets split above ``bucket_bytes``. It has one writer at a time.
 
     There are at most 2 ** ``max_depth`` buckets: by default they hold 1.5 GB each at 100 TB. ``key_bits`` is the
-    length of the hash and must stay the same for one folder. None of the three affects results.
+    length of the hash and must stay the same for one folder. None of the three affects results. A small index splits
+    its buckets earlier, so that every core owns one.
+
+    ``carried`` lists further columns of the inserted rows. An entry holds their values from the row that stays.
     """
 
     spark: SparkSession
@@ -58,6 +61,7 @@ class TextIndex:
     bucket_bytes: int = 32 << 20
     key_bits: int = 64
     max_depth: int = 16
+    carried: tuple[StructField, ...] = ()
 
     def directory(self) -> Directory:
         """The buckets as of the last finished insert."""
@@ -73,21 +77,24 @@ class TextIndex:
         directory, root = self.directory(), StoragePath(self.spark, self.folder)
         offers = docs.select(
             self._key().alias("key"),
+            F.lit(0).cast("long").alias("link"),
             F.col("doc_id").cast("long").alias("keep_id"),
             F.lit(1).cast("long").alias("group_size"),
             _content().alias("content"),
+            *(field.name for field in self.carried),
         )
         sizes, (added,) = checkpointed_with(_sizes(offers).distinct(), F.sum("size"))
         if not added:
             return
         total = added + sum(bucket.size for bucket in directory.buckets)
-        finest = max(directory.depth, min(self.max_depth, (total // self.bucket_bytes).bit_length() + _SPARE_BITS))
+        capacity = min(self.bucket_bytes, max(_SMALL_BUCKET_BYTES, total // self.spark.sparkContext.defaultParallelism))
+        finest = max(directory.depth, min(self.max_depth, (total // capacity).bit_length() + _SPARE_BITS))
         load = _load(sizes, finest)
         stored = self._read(bucket for bucket in directory.buckets if load[bucket.slots(finest)].any())
-        reached = directory.make_room(load + _load(_sizes(stored), finest), self.bucket_bytes)
+        reached = directory.make_room(load + _load(_sizes(stored), finest), capacity)
 
         ship_library(self.spark)
-        schema = from_arrow_schema(_ENTRIES)
+        schema = self._schema()
         owners = long_array(np.searchsorted(reached, directory.slots).tolist())
         owner = F.get(owners, _prefix(directory.depth)).cast("int")
         merge = partial(_merge_copies, max_bytes=min(self.bucket_bytes, _HELD_BYTES))
@@ -105,8 +112,8 @@ class TextIndex:
 
         A row finds its entry by its key. Only where several texts share a key are bytes compared again.
         """
-        key, link, keep_id, size, content = (unused_name(docs, f"_{name}") for name in _ENTRIES.names)
-        entries = self.entries().toDF(key, link, keep_id, size, content)
+        key, link, keep_id, size, content = (unused_name(docs, f"_{name}") for name in _ENTRY_TYPES)
+        entries = self.entries().select(*_ENTRY_TYPES).toDF(key, link, keep_id, size, content)
         chained = broadcast_if_small(entries.where(F.col(link) > 0).select(key, content, link))
         located = (
             docs.withColumns({key: self._key(), content: _content()})
@@ -122,9 +129,12 @@ class TextIndex:
     def _key(self) -> Column:
         return F.shiftleft(F.xxhash64(_content()), 64 - self.key_bits)
 
+    def _schema(self) -> StructType:
+        return StructType([*(StructField(*field) for field in _ENTRY_TYPES.items()), *self.carried]).toNullable()
+
     def _read(self, buckets: Iterable[Bucket]) -> DataFrame:
         folders = [f"{self.folder}/{bucket.folder}" for bucket in buckets if bucket.folder]
-        return self.spark.read.schema(from_arrow_schema(_ENTRIES)).parquet(*folders)
+        return self.spark.read.schema(self._schema()).parquet(*folders)
 
 
 def mark_copies(docs: DataFrame) -> DataFrame:
@@ -140,11 +150,19 @@ def mark_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """Exactly one unchanged row for each distinct text: one of those that ``mark_copies`` marks as kept."""
-    kept = mark_copies(docs.select("doc_id", "text", F.struct("*").alias("row"))).where("kept")
-    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
-        kept = kept.select("row", _content().alias("content")).dropDuplicates(["content"])
-    return kept.select("row.*")
+    """Exactly one unchanged row for each distinct text: one of those that ``mark_copies`` marks as kept.
+
+    The entries carry their rows along, so the result is read from the index: texts are shuffled once and never joined.
+    """
+    numbered = [f"column_{number}" for number in range(len(docs.columns))]
+    text = numbered[[name.lower() for name in docs.columns].index("text")]
+    # An entry has the text already, so its carried row only tells whether that was null.
+    rows = docs.select("doc_id", "text", "*").toDF("doc_id", "text", *numbered).withColumn(text, F.left(text, F.lit(0)))
+    carried = tuple(rows.select(numbered).schema)
+    index = TextIndex(docs.sparkSession, work_folder(docs.sparkSession, "text-index"), carried=carried)
+    index.insert(rows)
+    kept = index.entries().withColumn(text, F.concat(text, F.col("content").cast("string")))
+    return kept.select(numbered).toDF(*docs.columns)
 
 
 def _content() -> Column:
@@ -166,28 +184,37 @@ def _load(sizes: DataFrame, bits: int) -> np.ndarray:
 
 
 def _merge_copies(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Merge entries with equal bytes in a chained hash table, which is emptied when it exceeds ``max_bytes``.
+    """Merge the held entries after every ``max_bytes``, and pass them on unless that leaves at most half as much.
 
-    The newest chain stays behind then, so entries that come in the order of their keys are merged completely.
+    The newest chain always stays behind, so entries that come in the order of their keys are merged completely.
     """
-    chains: dict[int, list[dict]] = {}
-    held = 0
+    held, unmerged = [], 0
     for batch in bounded(batches, "content"):
-        for offer in batch.to_pylist():
-            chain = chains.setdefault(offer["key"], [])
-            if entry := next((entry for entry in chain if entry["content"] == offer["content"]), None):
-                entry["group_size"] += offer["group_size"]
-                entry["keep_id"] = max({entry["keep_id"], offer["keep_id"]} - {None}, default=None)
-            else:
-                chain.append(offer | {"link": len(chain)})
-                held += len(offer["content"]) + _ENTRY_BYTES
-        if held > max_bytes:
-            newest = chains.popitem()
-            yield from _as_batches(chains)
-            chains, held = dict([newest]), 0
-    yield from _as_batches(chains)
-
-
-def _as_batches(chains: dict[int, list[dict]]) -> Iterator[pa.RecordBatch]:
-    for entries in batched((entry for chain in chains.values() for entry in chain), _ENTRIES_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(list(entries), _ENTRIES)
+        held.append(batch)
+        unmerged += batch.nbytes + _ENTRY_BYTES * len(batch)
+        if unmerged > max_bytes:
+            entries = _merged(pa.concat_batches(held))
+            if entries.nbytes + _ENTRY_BYTES * len(entries) > max_bytes // 2:
+                newest = pc.equal(entries["key"], batch["key"][-1])
+                yield from bounded([entries.filter(pc.invert(newest))], "content")
+                entries = entries.filter(newest)
+            held, unmerged = [entries], 0
+    if held:
+        yield from bounded([_merged(pa.concat_batches(held))], "content")
+
+
+def _merged(entries: pa.RecordBatch) -> pa.RecordBatch:
+    """For each text, the entry with the largest id and the size of all. Texts with equal keys form a chain."""
+    keys, contents, sizes = (entries[name].to_pylist() for name in ("key", "content", "group_size"))
+    chains: dict[int, list[int]] = {}
+    for row in pc.array_sort_indices(entries["keep_id"], order="descending").to_pylist():
+        chain = chains.setdefault(keys[row], [])
+        keeper = next((earlier for earlier in chain if contents[earlier] == contents[row]), None)
+        if keeper is None:
+            chain.append(row)
+        else:
+            sizes[keeper] += sizes[row]
+    links, keepers = zip(*(place for chain in chains.values() for place in enumerate(chain)))
+    columns = dict(zip(entries.schema.names, entries.take(list(keepers)).columns))
+    columns.update(link=links, group_size=[sizes[row] for row in keepers])
+    return pa.record_batch(columns, schema=entries.schema)

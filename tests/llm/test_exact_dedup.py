@@ -5,6 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shoplake.llm import exact_dedup
 from shoplake.llm.exact_dedup import TextIndex, drop_copies, mark_copies
@@ -66,7 +67,7 @@ def test_buckets_grow_once_the_directory_is_at_its_deepest(spark, tmp_path, key_
 
 
 def test_a_task_sends_on_a_frequent_text_once():
-    offers = [{"key": 1, "keep_id": number, "group_size": 1, "content": b"hot"} for number in range(500)]
+    offers = [{"key": 1, "link": 0, "keep_id": number, "group_size": 1, "content": b"hot"} for number in range(500)]
     (merged,) = exact_dedup._merge_copies([pa.RecordBatch.from_pylist(offers)] * 3, max_bytes=1000)
     assert merged.to_pylist() == [{"key": 1, "link": 0, "keep_id": 499, "group_size": 1500, "content": b"hot"}]
 
@@ -77,3 +78,37 @@ def test_odd_rows_are_marked_and_one_row_of_each_text_stays(odd_docs, no_docs):
     assert kept.columns == odd_docs.columns
     assert_same_rows(kept, odd_docs.where("text IS NOT NULL").distinct().collect())
     assert mark_copies(no_docs).collect() == drop_copies(no_docs).collect() == []
+
+
+def test_the_rows_that_stay_come_unchanged_from_the_index_without_a_join(spark, large_table_plans):
+    texts = "CASE id % 4 WHEN 0 THEN '' WHEN 1 THEN NULL WHEN 2 THEN 'same' ELSE CAST(X'61FF' AS STRING) END"
+    # The byte FF makes a deliberately corrupted text, made up for this test.
+    docs = spark.range(12).selectExpr(
+        "named_struct('tags', array(id, NULL), 'counts', map(id, 'x')) AS `a.b`",
+        f"{texts} AS Text",
+        "CAST(id AS INT) AS doc_id",
+        "timestamp_micros(1793512800000001 + id) AS key",
+        "CAST(id / 7 AS DECIMAL(30, 20)) AS content",
+        "CAST(X'FF' AS STRING) AS column_0",
+        "NULL AS link",
+    )
+    kept = drop_copies(docs)
+
+    def exactly(rows):
+        return rows.select(F.to_json(F.struct("*")), F.hex("text"), F.hex("column_0"))
+
+    assert kept.dtypes == docs.dtypes
+    assert_same_rows(exactly(kept), exactly(docs.where("doc_id > 8")).collect())
+    assert kept.inputFiles() and all("/owner=" in file for file in kept.inputFiles())
+    assert "Join" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_carried_values_follow_the_largest_id_from_batch_to_batch(spark, tmp_path):
+    old = [(5, "a", "old"), (6, "b", "old"), (None, "c", "old")]
+    new = [(9, "a", "new"), (1, "b", "new"), (0, "c", None)]
+    first, second = (spark.createDataFrame(rows, "doc_id long, text string, crawl string") for rows in (old, new))
+    index = TextIndex(spark, str(tmp_path), key_bits=1, carried=(first.schema["crawl"],))
+    index.insert(first)
+    index.insert(second)
+    assert_same_rows(index.entries().select("keep_id", "crawl"), [(9, "new"), (6, "old"), (0, None)])
+    assert_same_rows(index.mark(second).select(*VERDICT), [(9, 9, 2, True), (1, 6, 2, False), (0, 0, 2, True)])
