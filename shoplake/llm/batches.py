@@ -39,10 +39,13 @@ def bounded(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Recor
             yield batch[rows]
 
 
-def _slices(values: pa.Array, slice_bytes: int) -> list[slice]:
+def _slices(values: pa.Array, slice_bytes: int) -> Iterator[slice]:
     through = np.cumsum(pc.binary_length(values).fill_null(0).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(through // slice_bytes)) + 1
-    return [slice(first, end) for first, end in pairwise([0, *cuts.tolist(), len(values)])]
+    for first, end in pairwise([0, *cuts.tolist(), len(values)]):
+        yield slice(first, end)
+        # Arrow's allocator would else keep over 100 MB of freed memory in every worker, even in an idle one.
+        pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
