@@ -1,9 +1,10 @@
 """Which licence covers each file of a source tree, in Spark SQL functions alone.
 
-1. A *section* is a paragraph together with the listed clauses that follow it. A *notice* is the whole text of a licence
-   file, or any section, paragraph or sentence of a text that has a legal cue word. It is compared with the templates
-   by the cosine of sparse TF-IDF vectors, as a join on their terms. A term is rare if few templates have it, and one
-   that none has is rarest, so unrelated wording lowers the cosine.
+1. Comment markers are taken off the lines, so that a header reads like plain text. A *section* is a paragraph together
+   with the listed clauses that follow it. A *notice* is the whole text of a licence file, or any section, paragraph,
+   sentence or line of a sentence that has a legal cue word. It is compared with the templates by the cosine of sparse
+   TF-IDF vectors, as a join on their terms. A term is rare if few templates have it, and one that none has is rarest,
+   so unrelated wording lowers the cosine.
 2. A file without a notice of its own inherits from the licence file in its nearest ancestor folder. Ancestors are
    found per distinct folder, by a join on path prefixes.
 
@@ -35,10 +36,20 @@ MAX_TEMPLATE_BYTES = 8 << 20
 # Parts of words, in lower case, of which a legal notice has at least one.
 CUES = ("licen", "copyright", "rights reserved", "permission", "redistribut", "public domain", "cc0")
 _LICENSE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying)(-[^/]*)?(\.(txt|md|rst|lesser|apache|bsd|mit))?$"
+# What opens, continues or closes a comment at the start of a line, and any ruled line that follows it.
+_COMMENT_MARKER = (
+    r"(?m)^\h*+(?:/[/*]++!?|\(\*++|\{-|<!--|\*++[/)]?|--++>?|[#;%!]++|\"{3}|'{3}|(?:\.\.|dnl|REM)(?!\S))"
+    r"(?:[-=*#/~_\h]++$)?"
+)
+# After a blank line, a star before text is a bullet and not the margin of a comment.
+_STAR_BULLET = r"(\n\h*+\r?\n\h*+)\*(?=\h++\S)"
+# Code may follow the end of a block comment without a blank line.
+_COMMENT_END = r"\*/|-->"
 _PARAGRAPH_BREAK = r"(?<!\s)(?=\h*+\r?\n\h*+\r?\n)\s++"
-# A clause begins with a bullet, or is numbered like "2." or "(b)".
-_SECTION_BREAK = _PARAGRAPH_BREAK + r"(?![-*•]\s|\(?\w{1,2}[.)]\s)"
-_SENTENCE_BREAK = r"\n|(?<=[.!?])\s"
+# A clause begins with a bullet, or is numbered like "2." or "(b)". Those of the BSD licences may have neither.
+_SECTION_BREAK = _PARAGRAPH_BREAK + r"(?![-*•]\s|\(?\w{1,2}[.)]\s|Redistributions\s|Neither the name)"
+_SENTENCE_BREAK = r"(?<=[.!?])\s"
+_LINE_BREAK = r"\n|" + _SENTENCE_BREAK
 
 
 def standard_templates() -> dict[str, list[str]]:
@@ -91,8 +102,8 @@ def _notices(files: DataFrame) -> DataFrame:
         return F.exists(F.array(F.lower(text)), lambda lowered: reduce(or_, map(lowered.contains, CUES)))
 
     text, governs = F.col("text"), F.col("governs")
-    sections = F.posexplode(F.array_prepend(F.split(text, _SECTION_BREAK), F.when(governs, text)))
-    passages = F.concat(F.array(text), F.split(text, _PARAGRAPH_BREAK), F.split(text, _SENTENCE_BREAK))
+    sections = F.posexplode(F.array_prepend(F.split(_uncommented(text), _SECTION_BREAK), F.when(governs, text)))
+    passages = F.concat(F.array(text), *(F.split(text, at) for at in (_PARAGRAPH_BREAK, _SENTENCE_BREAK, _LINE_BREAK)))
     notices = F.when(F.col("section") > 0, F.array_distinct(F.filter(passages, has_cue))).otherwise(F.array(text))
     return (
         files.where(governs | has_cue(text))
@@ -102,6 +113,12 @@ def _notices(files: DataFrame) -> DataFrame:
     )
 
 
+def _uncommented(text: Column) -> Column:
+    """``text`` without comment markers. A line that has nothing else becomes blank, and so ends a paragraph."""
+    listed = F.regexp_replace(text, _STAR_BULLET, "$1-")
+    return F.regexp_replace(F.regexp_replace(listed, _COMMENT_MARKER, ""), _COMMENT_END, "\n\n")
+
+
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
     """The damped frequency ``tf`` of each word and number. Versions 2 and 2.0 are equal, as are both spellings."""
     spelled = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))

@@ -2,7 +2,9 @@
 
 import math
 import re
+import textwrap
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -55,6 +57,49 @@ def test_a_licence_file_states_its_own_licence_before_those_of_bundled_works(spa
     assert [row.license for row in result.orderBy("doc_id").collect()] == list(cases)
 
 
+def full_headers():
+    """The paragraphs of whole licence headers, each with its licence. The copyright holder is made up."""
+    templates, holder = standard_templates(), "Copyright (c) 2031 Example Works. All rights reserved."
+    gpl_rest = [
+        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the"
+        " implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License"
+        " for more details.",
+        "You should have received a copy of the GNU General Public License along with this program. If not, see"
+        " <https://www.gnu.org/licenses/>.",
+    ]
+    mit_rest = [
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions"
+        " of the Software.",
+        'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED'
+        " TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL"
+        " THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF"
+        " CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER"
+        " DEALINGS IN THE SOFTWARE.",
+    ]
+    for name in ("GPL-2.0", "GPL-3.0"):
+        yield name, [holder, templates[name][3], *gpl_rest]
+    yield "MIT", [holder, templates["MIT"][-1], *mit_rest]
+    for name in ("BSD-2-Clause", "BSD-3-Clause"):
+        text = templates[name][-1].replace("the copyright holder", "Example Works")
+        opening, *clauses, disclaimer = re.split(r"(?<=[:.]) (?=Redistributions|Neither|THIS)", text)
+        for bullet in ("{}. ", "* ", ""):
+            listed = (bullet.format(number) + clause for number, clause in enumerate(clauses, 1))
+            yield name, [holder, opening, *listed, disclaimer]
+
+
+def test_whole_headers_are_recognized_in_comments(spark):
+    styles = [("", margin, "") for margin in ("# ", "// ", "-- ", ";; ", "% ", "")]
+    styles += [("/*", " * ", " */"), ("/*", "   ", "*/"), ("<!--", "  ", "-->"), ('"""', "", '"""')]
+    cases = []
+    for (name, paragraphs), style, gap, line_end in product(full_headers(), styles, ["\n\n", "\n"], ["\n", "\r\n"]):
+        opening, margin, closing = style
+        lines = gap.join(map(textwrap.fill, paragraphs)).split("\n")
+        comment = [opening, *((margin + line).rstrip() for line in lines), closing]
+        cases.append((line_end.join([*comment, "print('hello')"]), name))
+    result = scan(spark, [("file", text) for text, _ in cases])
+    assert [row.license for row in result.orderBy("doc_id").collect()] == [name for _, name in cases]
+
+
 def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     templates, notice = {"A": ["license alpha alpha beta"], "B": ["license beta gamma"]}, "license alpha beta beta new"
 
