@@ -2,28 +2,23 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
 from datetime import timedelta
 from functools import partial
-from itertools import batched, groupby
-from operator import itemgetter
 from typing import Self
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from shoplake.functions.times import MINUTE, floor_div, from_micros, to_micros
 from shoplake.operators.frames import union_by_name
 from shoplake.operators.lag import PARTITION
 from shoplake.operators.ordered import running
 from shoplake.operators.skew import broadcast_if_small, join_stored
-from shoplake.session import checkpointed, ship_library
+from shoplake.session import checkpointed
 from shoplake.sources.staging import AppendOnlyTable
 from shoplake.sources.store import BatchId, BatchTable
 from shoplake.sources.tables import SCHEMAS, no_rows
+from shoplake.streaming.flush_points import find_flushes
 from shoplake.streaming.job import FLUSH_SECONDS, LiveTable
 from shoplake.streaming.landing import BATCH_SIZE
 
@@ -31,11 +26,6 @@ UNKNOWN_OWNER = "unknown"
 
 _ORDER = ["consumed_at", *PARTITION, "msg_offset"]
 _DELIVERY = "consumed_at timestamp_ntz, topic string, partition_id bigint, msg_offset bigint, payload string"
-_FLUSHES = pa.schema(
-    dict.fromkeys(["instance_id", "reason"], pa.string())
-    | dict.fromkeys(["flush_no", "clock", "first_position", "last_position"], pa.int64())
-)
-_FLUSHES_PER_BATCH = 10_000
 
 
 class WriteBatches(LiveTable):
@@ -44,8 +34,7 @@ class WriteBatches(LiveTable):
     A consumer flushes all its buffers once one topic holds ``batch_size`` records, or else when a delivery comes
     ``interval`` or more after its last flush. ``owners`` is the path of a ``partition_owners`` table.
 
-    Where one flush ends decides where the next does, so one task goes through a consumer's share of a micro-batch.
-    It sees only topics and times, and holds only counts; payloads are numbered and labelled in parallel.
+    A busy consumer's deliveries are numbered, cut and labelled by many tasks.
     """
 
     def __init__(
@@ -58,7 +47,7 @@ class WriteBatches(LiveTable):
     ):
         super().__init__(spark, folder)
         self._owners = owners
-        self._find_flushes = partial(_flush_batches, size=batch_size, interval=interval // timedelta(microseconds=1))
+        self._find_flushes = partial(find_flushes, size=batch_size, interval=interval // timedelta(microseconds=1))
         flush = "instance_id string, flush_no bigint, flushed_at timestamp_ntz, reason string"
         self.table = AppendOnlyTable(spark, f"{folder}/batches", f"{flush}, {_DELIVERY}")
         # The buffered deliveries, and for each consumer one row without a payload: its flushes so far and its clock.
@@ -82,14 +71,8 @@ class WriteBatches(LiveTable):
         numbered = running(pending, ["instance_id"], _ORDER, floor_div(micros, MINUTE), "one", F.sum)
         deliveries = checkpointed(numbered.withColumnRenamed("running", "position").drop("one"))
 
-        ship_library(self.spark)
-        flushes = checkpointed(
-            join_stored(deliveries, consumers, ["instance_id"])
-            .select("instance_id", "flush_no", "clock", "position", "topic", micros.alias("micros"))
-            .repartition("instance_id")
-            .sortWithinPartitions("instance_id", "position")
-            .mapInArrow(self._find_flushes, from_arrow_schema(_FLUSHES))
-        )
+        timeline = deliveries.select("instance_id", "position", "topic", micros.alias("micros"))
+        flushes = checkpointed(self._find_flushes(join_stored(timeline, consumers, ["instance_id"])))
         seats = flushes.withColumn("position", F.expr("explode(sequence(first_position, last_position))"))
         labelled = deliveries.join(seats, ["instance_id", "position"], "left")
         self._store(labelled.where("reason IS NOT NULL").withColumn("flushed_at", from_micros(F.col("clock"))), batch)
@@ -134,22 +117,3 @@ class WriteBatches(LiveTable):
 def _last_flushes(*flushes: DataFrame) -> DataFrame:
     by_consumer = union_by_name(flushes).groupBy("instance_id")
     return by_consumer.agg(F.max("flush_no").alias("flush_no"), F.max_by("clock", "flush_no").alias("clock"))
-
-
-def _flush_batches(batches: Iterator[pa.RecordBatch], size: int, interval: int) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    for flushes in batched(_flushes(rows, size, interval), _FLUSHES_PER_BATCH):
-        yield pa.record_batch(list(zip(*flushes)), schema=_FLUSHES)
-
-
-def _flushes(rows: Iterator[tuple], size: int, interval: int) -> Iterator[tuple]:
-    """Replay each consumer's deliveries, which carry the number and time of its last flush if it had one."""
-    for (consumer, number, clock), deliveries in groupby(rows, itemgetter(0, 1, 2)):
-        number, first, held = number or 0, 1, Counter()
-        for *_, position, topic, time in deliveries:
-            clock = time if clock is None else clock
-            held[topic] += 1
-            if held[topic] >= size or time - clock >= interval:
-                number, clock = number + 1, time
-                yield consumer, "size" if held[topic] >= size else "time", number, clock, first, position
-                first, held = position + 1, Counter()

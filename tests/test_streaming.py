@@ -11,10 +11,11 @@ from pyspark.errors import StreamingQueryException
 
 from shoplake.operators import ranges
 from shoplake.plans import streams, streams_sql
-from shoplake.session import using_settings
+from shoplake.session import checkpointed, using_settings
 from shoplake.sources.staging import AppendOnlyTable
 from shoplake.sources.store import BatchTable
 from shoplake.sources.tables import BATCH_BYTES_SETTING, stream_files
+from shoplake.streaming import flush_points
 from shoplake.streaming.flushing import WriteBatches
 from shoplake.streaming.health import CurrentLag, DeadLetterSpikes, EventCounters, WindowedHealth, offset_readings
 from shoplake.streaming.orders import HourlyRevenue, OrderShipmentMatch
@@ -33,6 +34,7 @@ from tests.helpers import (
     run_sql,
     stored_rows,
     view,
+    write_tables,
 )
 
 ARRIVAL_ORDER = {
@@ -325,3 +327,23 @@ def test_buffered_records_survive_a_crash_and_no_flush_is_stored_twice(feed, tin
     assert_same_rows(job.read(), expected)
     payloads = [row["payload"] for row in rows if row["payload"] is not None]
     assert_same_rows(job.table.read().select("payload"), zip(payloads))
+
+
+@pytest.mark.parametrize("size, reasons", [(4, {"size", "time"}), (10**9, {"time"})])
+def test_one_consumer_is_cut_in_many_blocks(feed, tmp_path, monkeypatch, low_crowding_threshold, size, reasons):
+    rng, seconds, rows, chained = random.Random(3), 0, [], []
+    for offset in range(3000):
+        seconds += rng.choice([0, 0, 1, 9, 10, 30])
+        rows.append(message(rng.choice(["page.views", "orders.placed"]), offset, at(seconds=seconds)))
+
+    def recorded(entries):
+        chained.append(checkpointed(entries))
+        return chained[-1]
+
+    monkeypatch.setattr(flush_points, "checkpointed", recorded)
+    job = feed(partial(WriteBatches, batch_size=size), rows).flush_rest()
+    expected = list(replayed_flushes(write_tables(tmp_path / "data", topic_messages=rows), size, timedelta(seconds=30)))
+    assert reasons <= {flush[4] for flush in expected}
+    assert_same_rows(job.read(), expected)
+    # The one step that works per consumer handles a row for each block, not for each delivery.
+    assert 3 <= chained[0].count() <= 30
