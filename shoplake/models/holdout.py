@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_left
+from collections.abc import Iterable
 from datetime import date, timedelta
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +17,8 @@ from shoplake.operators.frames import union_by_name
 HOLDOUT_DAYS = 7
 
 _STRAY_DAY_SHARE = 0.1
+# So few rows beside one much larger day are strays around a history of that day alone.
+_NEGLIGIBLE_ROWS = 100
 
 
 def holdout_start(table: DataFrame) -> date:
@@ -29,14 +35,26 @@ def with_age(table: DataFrame, cutoff: date) -> DataFrame:
 def trading_days(aged: DataFrame) -> list[int]:
     """The ages of the days in history that had real traffic, latest first.
 
-    A day with under a tenth of the rows of a typical row's day holds only strays, and tells nothing about rates.
+    A day with under a tenth of the rows of an ordinary day holds only strays, and tells nothing about rates.
     """
     counts = dict(aged.where("age > 0").groupBy("age").count().collect())
-    typical = sum(count**2 for count in counts.values()) / max(sum(counts.values()), 1)
-    return sorted(age for age, count in counts.items() if count >= _STRAY_DAY_SHARE * typical)
+    ordinary = _ordinary_day(counts.values())
+    return sorted(age for age, count in counts.items() if count >= _STRAY_DAY_SHARE * ordinary)
 
 
 def customer_activity(orders: DataFrame, views: DataFrame) -> DataFrame:
     """The orders and views of known customers in one table, told apart by ``is_order``."""
     both = union_by_name([orders.withColumn("is_order", F.lit(True)), views.withColumn("is_order", F.lit(False))])
     return both.where("customer_id IS NOT NULL")
+
+
+def _ordinary_day(counts: Iterable[int]) -> int:
+    """The rows of the median day, leaving out the largest, which may be a sale or a backfill.
+
+    Days are weighted by the root of their rows, so that neither many stray days nor a few more busy ones prevail.
+    """
+    *others, largest = sorted(counts) or [0]
+    if sum(others) <= min(_STRAY_DAY_SHARE * largest, _NEGLIGIBLE_ROWS):
+        return largest
+    weights = list(accumulate(map(math.sqrt, others)))
+    return others[bisect_left(weights, weights[-1] / 2)]

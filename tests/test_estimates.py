@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shoplake.events import CATEGORIES
 from shoplake.models import anomalies
 from shoplake.models.forecast import order_volume_forecast
-from shoplake.models.holdout import holdout_start, with_age
+from shoplake.models.holdout import holdout_start, trading_days, with_age
 from shoplake.models.propensity import purchase_propensity
 from shoplake.models.recommendations import recommend
 from shoplake.models.ship_delay import ship_delay_prediction
@@ -206,6 +206,30 @@ def test_one_stray_old_order_does_not_move_the_forecast(spark, large_data):
     assert ((hours.forecast - hours.actual_orders) ** 2).sum() <= 0.7 * ((flat - hours.actual_orders) ** 2).sum()
 
 
+@pytest.mark.parametrize(
+    "trading, strays",
+    [
+        ([1800] + [40] * 90, [1, 2]),
+        ([800] + [40] * 20, [1]),
+        ([40] * 5 + [100_000], [1]),
+        ([2000] * 3 + [40] * 18, [1]),
+        ([400] * 21, [2] * 200),
+        ([400], [1, 2]),
+        ([], []),
+    ],
+)
+def test_busy_days_do_not_turn_ordinary_days_into_strays(spark, trading, strays):
+    days = frame(spark, "age int, size int", enumerate(trading + strays, 1))
+    assert trading_days(days.selectExpr("age", "explode(sequence(1, size))")) == list(range(1, len(trading) + 1))
+
+
+def test_an_old_day_with_a_third_of_the_orders_does_not_set_the_level(spark):
+    ages = [*range(1, 71)] * 20 + [50] * 700
+    orders = frame(spark, "orders_placed", [order(at(days=-age)) for age in ages])
+    (week,) = order_volume_forecast(orders, at().date()).agg(F.sum("forecast")).first()
+    assert week == pytest.approx(7 * 20, rel=0.05)
+
+
 def test_bulk_orders_of_different_sizes_get_different_delays(spark):
     cases = [(f"o{n}", 30 if n % 2 else 90, at(days=0 if n < 2 else -20)) for n in range(100)]
     orders = frame(spark, "orders_placed", [order(time, order_id=name, quantity=size) for name, size, time in cases])
