@@ -4,17 +4,23 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.corpus import ids_and_texts, long_array
 
-MAX_LABELS = 256
 # Enough rows pass the first, parallel cut that the exact number can be taken from them.
 _SPARE_ROWS = 1.25
 
 
+class _Example(NamedTuple):
+    size: int
+    doc_id: int
+    label: object
+
+
 def training_sample(
     docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int, balanced: bool
 ) -> list[tuple[str, object]]:
@@ -22,28 +28,65 @@ def training_sample(
 
     ``labels`` has ``doc_id`` and ``label``; rows with a null in either are ignored. Documents are drawn by a hash of
     their id, so the sample does not depend on how the tables are partitioned. If ``balanced``, each label gets an
-    equal share of the rows, as far as it has that many. Only the ``MAX_LABELS`` most frequent labels are drawn.
+    equal share of the rows, as far as it has that many. Every label that has any text gets at least one; bounds that
+    leave no room for that raise a ``ValueError``.
     """
     labels = labels.select(F.col("doc_id").cast("long"), "label").dropna()
-    counts = dict(labels.groupBy("label").count().orderBy(F.desc("count"), "label").take(MAX_LABELS))
+    counts = dict(labels.groupBy("label").count().orderBy(F.desc("count"), "label").take(max_rows + 1))
+    if len(counts) > max_rows:
+        raise ValueError(f"There are more labels than max_rows={max_rows}, so some could not be learned.")
     if not counts:
         return []
     # Scaled like this, about n rows draw less than n.
     scales = [count * len(counts) if balanced else sum(counts.values()) for count in counts.values()]
     scale = F.try_element_at(F.map_from_arrays(F.lit(list(counts)), long_array(scales)), F.col("label"))
-    drawn = labels.withColumn("draw", F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / 2.0**63 * scale)
+    drawn = labels.withColumn("draw", _draw() * scale)
     chosen = drawn.where(F.col("draw") < _SPARE_ROWS * max_rows).orderBy("draw", "doc_id", "label").take(max_rows)
     label_of = {row.doc_id: row.label for row in chosen}
 
     sizes = Counter(dict(_texts_of(docs, label_of).groupBy("doc_id").agg(F.max(F.octet_length("text"))).collect()))
-    affordable, room = [], max_bytes
     # Very long texts come last, so that they cannot crowd out the others.
-    for doc_id in sorted(label_of, key=lambda doc_id: sizes[doc_id] > max_bytes // 16):
-        if sizes[doc_id] <= room:
-            affordable.append(doc_id)
-            room -= sizes[doc_id]
-    text_of = dict(_texts_of(docs, affordable).groupBy("doc_id").agg(F.max("text")).collect())
-    return [(text_of[doc_id], label_of[doc_id]) for doc_id in affordable if doc_id in text_of]
+    in_turn = sorted(label_of, key=lambda doc_id: sizes[doc_id] > max_bytes // 16)
+    candidates = [_Example(sizes[doc_id], doc_id, label_of[doc_id]) for doc_id in in_turn]
+    sample = _affordable(candidates, max_rows, max_bytes)
+    if counts.keys() - {example.label for example in sample if example.size}:
+        sample = _affordable(_one_per_label(docs, labels, max_bytes, len(counts)) + candidates, max_rows, max_bytes)
+    texts = _texts_of(docs, (example.doc_id for example in sample))
+    text_of = dict(texts.groupBy("doc_id").agg(F.max("text")).collect())
+    return [(text_of[doc_id], label) for _, doc_id, label in sample if doc_id in text_of]
+
+
+def _draw() -> Column:
+    """A number from 0 to 1 that depends only on ``doc_id``."""
+    return F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / 2.0**63
+
+
+def _affordable(candidates: Iterable[_Example], max_rows: int, max_bytes: int) -> list[_Example]:
+    """Each distinct candidate, in turn, for which there is still room."""
+    taken, room = [], max_bytes
+    for example in dict.fromkeys(candidates):
+        if example.size <= room and len(taken) < max_rows:
+            taken.append(example)
+            room -= example.size
+    return taken
+
+
+def _one_per_label(docs: DataFrame, labels: DataFrame, max_bytes: int, label_count: int) -> list[_Example]:
+    """For each label, a text drawn from those within its share of the bytes or, if room is short, its shortest."""
+    sizes = ids_and_texts(docs).groupBy("doc_id").agg(F.max(F.octet_length("text")).alias("size")).where("size > 0")
+    example = F.struct(*_Example._fields)
+    preference = F.struct(F.greatest("size", F.lit(max_bytes // label_count)), _draw(), "doc_id")
+    options = (
+        labels.join(sizes, "doc_id")
+        .groupBy("label")
+        .agg(F.min_by(example, preference).alias("drawn"), F.min(example).alias("shortest"))
+        .collect()
+    )
+    for choice in ("drawn", "shortest"):
+        examples = sorted(_Example(*row[choice]) for row in options)
+        if (needed := sum(example.size for example in examples)) <= max_bytes:
+            return examples
+    raise ValueError(f"One text of each label takes {needed} bytes, which is more than max_bytes={max_bytes}.")
 
 
 def _texts_of(docs: DataFrame, doc_ids: Iterable[int]) -> DataFrame:

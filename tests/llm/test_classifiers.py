@@ -44,6 +44,27 @@ def test_the_sample_is_bounded_whole_balanced_and_independent_of_partitioning(sp
     assert training_sample(docs, labels.where("doc_id = 3"), 100, 100_000, balanced=False) == [(texts[3], True)]
 
 
+def many_labels(spark):
+    """Texts of 100 bytes under 300 labels, of which the last 40 have one text each."""
+    label_of = {number: f"l{number if number < 300 else number % 260}" for number in range(1500)}
+    docs = documents(spark, ((number, label.ljust(100, "x")) for number, label in label_of.items()))
+    return docs, frame(spark, "doc_id bigint, label string", label_of.items())
+
+
+@pytest.mark.parametrize("max_rows, max_bytes", [(4000, 1 << 20), (300, 1 << 20), (4000, 30_000)])
+def test_every_label_is_drawn_however_many_there_are(spark, max_rows, max_bytes):
+    sample = training_sample(*many_labels(spark), max_rows, max_bytes, balanced=True)
+    assert len({label for _, label in sample}) == 300
+    assert all(text.rstrip("x") == label for text, label in sample)
+    assert len(sample) <= max_rows and sum(len(text) for text, _ in sample) <= max_bytes
+
+
+@pytest.mark.parametrize("max_rows, max_bytes, bound", [(299, 1 << 20, "max_rows"), (4000, 29_999, "max_bytes")])
+def test_bounds_without_room_for_every_label_are_refused(spark, max_rows, max_bytes, bound):
+    with pytest.raises(ValueError, match=bound):
+        training_sample(*many_labels(spark), max_rows, max_bytes, balanced=True)
+
+
 def test_unseen_junk_is_rejected_and_unseen_prose_is_kept(spark, quality_model):
     docs = documents(spark, ((seed, prose(seed) if seed % 2 else junk(seed)) for seed in range(200, 300)))
     assert all(row.predicted == row.doc_id % 2 for row in quality.with_quality(docs, quality_model).collect())
