@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import csv
 import io
+import shutil
 import uuid
+from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from shoplake.operators.ordered import running
+from shoplake.session import ship_library
 from shoplake.sources.storage import StoragePath
 
 # RFC 4180 quoting, with white space kept. Null is an empty field and empty text is "".
@@ -29,7 +33,9 @@ _OUTPUT_MARKER = "_shoplake_output"
 def write_csv_file(report: DataFrame, folder: str, file_name: str) -> str:
     """Write ``report``, in its order, as one CSV file that replaces any of that name. Returns its path.
 
-    The report is computed, sorted and formatted in parallel; then the bytes of its parts are strung together.
+    The report is computed, sorted and formatted in parallel. On a shared mount, tasks then write its parts at their
+    offsets in the file, and storage that can join files, such as HDFS, does so by itself. Only on other storage do the
+    bytes pass in one stream through the process that runs the session.
     In a report of one column, the record of a null is an empty line.
     """
     header = io.StringIO()
@@ -38,11 +44,39 @@ def write_csv_file(report: DataFrame, folder: str, file_name: str) -> str:
     target = StoragePath(report.sparkSession, folder)
     with target.scratch() as draft:
         records.write.option("maxRecordsPerFile", 0).text(draft.uri, compression="none", lineSep="\n")
-        parts = sorted(draft.children(), key=lambda part: int(part.name.split("-")[1]))
-        target.put_bytes(file_name, header.getvalue().encode(), then=parts)
+        _join_parts(report.sparkSession, header.getvalue().encode(), draft).move_to(target / file_name)
     return (target / file_name).uri
 
 
+def _join_parts(spark: SparkSession, header: bytes, draft: StoragePath) -> StoragePath:
+    """A new file in the folder ``draft``, with ``header`` and then the bytes of the folder's parts in their order."""
+    in_order = sorted(draft.children(), key=lambda part: int(part.name.split("-")[1]))
+    sizes = {part: size for part in in_order if (size := part.size())}
+    *offsets, total = accumulate(sizes.values(), initial=len(header))
+    parts, whole = list(sizes), draft / "whole"
+    if parts and (path := whole.mounted_path()):
+        draft.put_bytes(whole.name, header)
+        ship_library(spark)
+        pieces = [(part.mounted_path(), offset) for part, offset in zip(parts, offsets)]
+        spark.sparkContext.parallelize(pieces, len(pieces)).foreach(partial(_write_piece, path))
+    elif parts and whole.can_concat():
+        draft.put_bytes(whole.name, header)
+        whole.concat(parts)
+    else:
+        draft.put_bytes(whole.name, header, then=parts)
+    if whole.size() != total:
+        raise OSError(f"{whole.uri} has {whole.size()} bytes instead of {total}.")
+    return whole
+
+
+def _write_piece(path: str, piece: tuple[str, int]) -> None:
+    """Copy a part to its offset in the file at ``path``. A repeated task writes the same bytes to the same place."""
+    part, offset = piece
+    with open(part, "rb") as source, open(path, "r+b") as whole:
+        whole.seek(offset)
+        shutil.copyfileobj(source, whole)
+
+
 def read_csv_file(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows of a file from ``write_csv_file``, exactly as they were written."""
     # Under the default null marker, the reader would turn quoted empty text into null as well.

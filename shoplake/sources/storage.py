@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import copy
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import is_instance_of
@@ -43,6 +43,11 @@ class StoragePath:
         """The full address with special characters escaped, as libraries other than Hadoop expect it."""
         return self._fs.makeQualified(self._path).toUri().toASCIIString()
 
+    def mounted_path(self) -> str | None:
+        """The path for the operating system, or None if only Hadoop can reach this file system."""
+        address = self._fs.makeQualified(self._path).toUri()
+        return address.getPath() if address.getScheme() == "file" else None
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._fs.exists(self._path)
@@ -94,6 +99,17 @@ class StoragePath:
                         source.transferTo(stream)
             draft.move_to(self / name)
 
+    def can_concat(self) -> bool:
+        """Whether the storage can join files by itself."""
+        return self._fs.hasPathCapability(self._path, "fs.capability.paths.concat")
+
+    def concat(self, files: Sequence[StoragePath]) -> None:
+        """Have the storage move the bytes of non-empty ``files`` from the same folder to the end of this file."""
+        sources = self._gateway.new_array(self._to_path, len(files))
+        for at, file in enumerate(files):
+            sources[at] = file._path
+        self._fs.concat(self._path, sources)
+
     def move_to(self, target: StoragePath) -> None:
         """Rename this file, replacing a file at ``target``. The target's folder must exist."""
         if not self._fs.rename(self._path, target._path):

@@ -10,8 +10,8 @@ from shoplake.jobs.exports import REPORTS, export, export_report, export_sql, ru
 from shoplake.operators import reports
 from shoplake.operators.customers import customer_value
 from shoplake.session import using_settings
+from shoplake.sources import outputs
 from shoplake.sources.lake import ParquetLake
-from shoplake.sources.storage import StoragePath
 from tests.helpers import assert_same_rows, at, frame, order, physical_plan, shipment, view, write_tables
 
 DAY = date(2026, 6, 28)
@@ -65,13 +65,13 @@ def test_awkward_text_survives_a_csv_file(spark, tmp_path, monkeypatch, bytes_fo
 
 
 def test_a_large_report_is_formatted_in_parallel_and_keeps_its_order(spark, tmp_path, monkeypatch):
-    parts, put_bytes = [], StoragePath.put_bytes
+    parts, join_parts = [], outputs._join_parts
 
-    def recorded(self, name, content, then):
-        parts.extend(then)
-        put_bytes(self, name, content, then)
+    def recorded(session, header, draft):
+        parts.extend(draft.children())
+        return join_parts(session, header, draft)
 
-    monkeypatch.setattr(StoragePath, "put_bytes", recorded)
+    monkeypatch.setattr(outputs, "_join_parts", recorded)
     report = spark.range(0, 20_000, numPartitions=16).repartitionByRange(12, "id").sortWithinPartitions("id")
     export(report, "numbers", str(tmp_path), DAY)
     assert (tmp_path / "numbers/20260628.csv").read_text().split() == ["id", *map(str, range(20_000))]

@@ -1,12 +1,14 @@
 """Stored tables, paths and the shared folder."""
 
 import json
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from shoplake.session import shared_folder, using_settings, work_folder
+from shoplake.sources.outputs import write_csv_file
 from shoplake.sources.storage import StoragePath
 from shoplake.sources.store import BatchId, BatchTable, KeyedTable
 from tests.helpers import assert_same_rows, frame
@@ -88,6 +90,32 @@ def test_only_new_paths_can_be_discarded(spark, tmp_path):
     assert (folder / "note").first_line() == "zweite Übung"
 
 
+@pytest.mark.parametrize("storage, streamed_parts", [("mounted", 0), ("joining", 0), ("other", 10)])
+def test_csv_parts_pass_through_one_stream_only_as_a_last_resort(spark, tmp_path, monkeypatch, storage, streamed_parts):
+    streamed, put_bytes = [], StoragePath.put_bytes
+
+    def recorded(folder, name, content, then=()):
+        streamed.extend(then)
+        put_bytes(folder, name, content, then)
+
+    def concat(whole, parts):
+        """Stands in for storage that joins files by itself."""
+        Path(whole.uri).write_bytes(b"".join(Path(file.uri).read_bytes() for file in (whole, *parts)))
+
+    monkeypatch.setattr(StoragePath, "put_bytes", recorded)
+    if storage != "mounted":
+        monkeypatch.setattr(StoragePath, "mounted_path", lambda _: None)
+        monkeypatch.setattr(StoragePath, "can_concat", lambda _: storage == "joining")
+        monkeypatch.setattr(StoragePath, "concat", concat)
+    report = spark.range(1200, numPartitions=12).where("id >= 200").selectExpr("id", "repeat('ü', id % 7 + 1) AS text")
+    folder = tmp_path / "all reports"
+    write_csv_file(report, str(folder), "report.csv")
+    lines = ["id,text", *(f"{number},{'ü' * (number % 7 + 1)}" for number in range(200, 1200)), ""]
+    assert (folder / "report.csv").read_bytes() == "\n".join(lines).encode()
+    assert [file.name for file in folder.iterdir()] == ["report.csv"]
+    assert len(streamed) == streamed_parts
+
+
 def test_work_folders_lie_in_the_configured_folder(spark, tmp_path):
     session = SimpleNamespace(conf={"spark.checkpoint.dir": f"{tmp_path}/"}, sparkContext=spark.sparkContext)
     assert work_folder(session, "job").startswith(f"{tmp_path}/job-")
