@@ -95,6 +95,32 @@ def test_a_key_with_a_third_of_the_rows_stays_spread_over_the_tasks(spark, monke
     assert_same_rows(tasks_per_key(), [(True, 6, 300_000), *[(True, 6, 600)] * 1000])
 
 
+@pytest.mark.parametrize("partitions", [2, 200])
+@pytest.mark.parametrize("key", ["id div 4", "IF(id % 3 = 0, NULL, id div 4)"], ids=["even", "beside a crowded key"])
+def test_more_ordinary_rows_make_more_tasks_not_larger_ones(spark, key, partitions):
+    settings = {
+        "spark.sql.shuffle.partitions": partitions,
+        skew.TASK_ROWS_SETTING: 5000,
+        skew.CROWDED_ROWS_SETTING: 500,
+    }
+    for rows_per_core in (15_000, 45_000):
+        count = rows_per_core * spark.sparkContext.defaultParallelism
+        rows = spark.range(count).selectExpr(f"{key} AS key")
+        with using_settings(spark, settings):
+            placed = skew.per_key(rows, ["key"], lambda part, _: part.withColumn("task", F.spark_partition_id()))
+            tasks = placed.groupBy("task").agg(F.count("*").alias("rows"), F.count("key").alias("ordinary")).collect()
+        assert sum(task.rows for task in tasks) == count
+        assert 2500 < max(task.ordinary for task in tasks) < 6000
+
+
+@pytest.mark.parametrize("crowded_from", [4, 100])
+@pytest.mark.parametrize("name", ["last_view_attribution", "views_before_order", "session_summary"])
+def test_many_small_tasks_give_the_same_rows(spark, crowded, name, crowded_from):
+    _, expected = run_sql(crowded, getattr(analytics_sql, name.upper()))
+    with using_settings(spark, {skew.TASK_ROWS_SETTING: 20, skew.CROWDED_ROWS_SETTING: crowded_from}):
+        assert_same_rows(getattr(analytics, name)(spark, crowded), expected)
+
+
 @pytest.fixture
 def without_help_from_spark(spark):
     """Leaves it to the operators alone to spread a hot key."""
