@@ -2,8 +2,8 @@
 
 Pairing the products of a session costs the square of its length, so sessions are split in two classes:
 
-* Ordinary sessions are cut into baskets of bounded size. Pairs of baskets are spread over all tasks, which
-  count their product pairs before anything is shuffled.
+* Ordinary sessions are cut into baskets of bounded size. A session that fits into one is paired where it lies, and
+  the others' pairs of baskets are spread over all tasks. Tasks count their product pairs before these are shuffled.
 * Wide sessions, such as crawlers', are never expanded into product pairs. They are numbered, and each product gets
   a ``signature`` with one bit per wide session. Two products share as many of them as their signatures share bits,
   which takes one machine instruction per 64 sessions.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.values import has_text
 from shoplake.operators.frames import top_per_group
 from shoplake.operators.ordered import running
-from shoplake.operators.skew import join_stored
+from shoplake.operators.skew import join_stored, per_key
 from shoplake.session import checkpointed, checkpointed_with, shuffle_partitions
 
 MIN_SHARED_SESSIONS = 2
@@ -40,25 +40,25 @@ def co_viewed_products(views: DataFrame, top: int = 10, wide_above: int | None =
     ``wide_above`` overrides the length at which sessions count as wide. It affects cost, never the result.
     """
     named = views.where(has_text(F.col("session_id")) & has_text(F.col("product_id")))
-    viewed = checkpointed(named.select("session_id", "product_id").distinct())
-    lengths, (size, longest) = checkpointed_with(
-        viewed.groupBy("session_id").agg(F.count("*").alias("length")), F.sum("length"), F.max("length")
-    )
-    measured = join_stored(viewed, lengths.where("length > 1"), ["session_id"])
+    # Pairing multiplies the rows of these tasks, so they must not be merged however small they are.
+    packed = per_key(named.select("session_id", "product_id"), ["session_id"], _baskets, shuffle_partitions(views))
+    baskets, (size, longest) = checkpointed_with(packed, F.sum(F.size("items")), F.max("length"))
+    viewed = baskets.select("session_id", "length", F.explode("items").alias("product_id"))
     limit = max(math.isqrt(size or 0), _BASKET_SIZE) if wide_above is None else wide_above
 
     is_wide = F.col("length") > limit
-    if (longest or 0) > limit and (wide_above is not None or _signatures_pay(measured.where(is_wide))):
-        sightings = _ordinary_pairs(measured.where(~is_wide))
-        shared = _count_with_wide_sessions(sightings, viewed, lengths.where(is_wide), top)
+    if (longest or 0) > limit and (wide_above is not None or _signatures_pay(viewed.where(is_wide))):
+        sightings = _ordinary_pairs(baskets.where(~is_wide))
+        wide = baskets.where(is_wide).select("session_id").distinct()
+        shared = _count_with_wide_sessions(sightings, viewed, wide, top)
     else:
-        shared = _count_pairs(_ordinary_pairs(measured.where("length > 1")))
+        shared = _count_pairs(_ordinary_pairs(baskets))
     frequent = shared.where(F.col("shared_sessions") >= MIN_SHARED_SESSIONS).selectExpr(
         "stack(2, a, b, b, a) AS (product_id, other_product_id)", "shared_sessions"
     )
     best = top_per_group(frequent, ["product_id"], [F.desc("shared_sessions"), "other_product_id"], top, "pair_rank")
 
-    reach = viewed.groupBy("product_id").count()
+    reach = checkpointed(viewed.groupBy("product_id").count())
     best = checkpointed(best.join(reach.toDF("product_id", "sessions"), "product_id"))
     return join_stored(best, reach.toDF("other_product_id", "other_sessions"), ["other_product_id"]).selectExpr(
         *("product_id", "pair_rank", "other_product_id", "shared_sessions"),
@@ -66,14 +66,38 @@ def co_viewed_products(views: DataFrame, top: int = 10, wide_above: int | None =
     )
 
 
-def _ordinary_pairs(viewed: DataFrame) -> DataFrame:
-    """One sighting for each two products ``a`` and ``b`` of a session."""
-    basket = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("length") / _BASKET_SIZE))
-    baskets = viewed.groupBy("session_id", basket.alias("basket")).agg(F.collect_list("product_id").alias("items"))
+def _baskets(views: DataFrame, crowded: bool) -> DataFrame:
+    """Each session's distinct products as the ``items`` of numbered baskets. ``length`` counts them over all."""
+    basket_count = F.ceil(F.col("length") / _BASKET_SIZE)
+    if crowded:
+        viewed = checkpointed(views.distinct())
+        lengths = viewed.groupBy("session_id").agg(F.count("*").alias("length"))
+        return (
+            join_stored(viewed, lengths, ["session_id"])
+            .groupBy("session_id", "length", F.pmod(F.xxhash64("product_id"), basket_count).alias("basket"))
+            .agg(F.collect_list("product_id").alias("items"))
+        )
     return (
-        baskets.join(baskets.toDF("session_id", "other_basket", "other_items"), "session_id")
+        views.groupBy("session_id")
+        .agg(F.collect_set("product_id").alias("items"))
+        .withColumn("length", F.size("items"))
+        .withColumn("basket", F.explode(F.sequence(F.lit(0), basket_count - 1)))
+        .withColumn("items", F.slice("items", F.col("basket") * _BASKET_SIZE + 1, _BASKET_SIZE))
+    )
+
+
+def _ordinary_pairs(baskets: DataFrame) -> DataFrame:
+    """One sighting for each two products ``a`` and ``b`` of a session."""
+    is_cut = F.col("length") > _BASKET_SIZE
+    whole, cut = (baskets.where(which).select("session_id", "basket", "items") for which in (~is_cut, is_cut))
+    spread = (
+        cut.join(cut.toDF("session_id", "other_basket", "other_items"), "session_id")
         .where("basket <= other_basket")
         .repartition(shuffle_partitions(baskets), "session_id", "basket", "other_basket")
+    )
+    return (
+        whole.selectExpr("*", "basket AS other_basket", "items AS other_items")
+        .unionByName(spread)
         .withColumn("a", F.explode("items"))
         .withColumn("b", F.explode("other_items"))
         .where("basket < other_basket OR a < b")

@@ -35,11 +35,14 @@ def crowded_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
 
 
-def per_key(rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+def per_key(
+    rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, bool], DataFrame], min_tasks: int = 0
+) -> DataFrame:
     """Give every row to ``work(rows, crowded)``, each key's rows in the same call, and unite the results.
 
     Ordinary rows come partitioned by ``keys``, so groupings and windows within a key shuffle nothing more.
     The number of partitions follows the number of rows, so a task's memory does not grow with the table.
+    It is at least ``min_tasks``, which is for work that makes many rows out of few.
     Crowded rows come as they are, and ``work`` must not gather a whole key of them in one task. If the
     crowded keys are too many to list, all keys are treated as crowded.
 
@@ -47,11 +50,11 @@ def per_key(rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, boo
     """
     listed, ordinary_count = _sample_keys(rows, keys)
     if not listed:
-        return work(_partitioned(rows, keys, ordinary_count), False)
+        return work(_partitioned(rows, keys, ordinary_count, min_tasks), False)
     if len(listed) > _MAX_LISTED_KEYS:
         return work(rows, True)
     crowded = _has_digest(keys, listed)
-    ordinary = _partitioned(rows.where(~crowded), keys, ordinary_count)
+    ordinary = _partitioned(rows.where(~crowded), keys, ordinary_count, min_tasks)
     return work(ordinary, False).unionByName(work(rows.where(crowded), True))
 
 
@@ -102,14 +105,15 @@ def _has_digest(keys: Sequence[str], digests: Sequence[int]) -> Column:
     return F.expr(f"{_digest(keys)} IN ({', '.join(f'{digest}L' for digest in digests)})")
 
 
-def _partitioned(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+def _partitioned(rows: DataFrame, keys: Sequence[str], count: int, min_tasks: int) -> DataFrame:
     """About ``count`` rows, dealt out by ``keys`` to tasks of bounded size."""
     spark = rows.sparkSession
     task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
     at_once = min(shuffle_partitions(rows), spark.sparkContext.defaultParallelism)
     waves = math.ceil(count / (task_rows * at_once))
+    tasks = max(waves * at_once if waves > 1 else 0, min_tasks)
     # Spark merges partitions by their compressed size unless their number is given, which suits small inputs only.
-    return rows.repartition(waves * at_once, *keys) if waves > 1 else rows.repartition(*keys)
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
 
 
 def _sample_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[list[int], int]:

@@ -5,9 +5,11 @@ from __future__ import annotations
 import json
 import math
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -162,3 +164,29 @@ def _same_value(left: object, right: object) -> bool:
 def physical_plan(rows: DataFrame) -> str:
     """The plan of a DataFrame, without attribute numbers."""
     return re.sub(r"#\d+L?", "", rows._jdf.queryExecution().executedPlan().toString())
+
+
+class Stage(NamedTuple):
+    """The records that a stage read from files and caches, and those that it wrote to a shuffle."""
+
+    scanned: int
+    shuffled: int
+
+
+@contextmanager
+def recorded_stages(spark: SparkSession) -> Iterator[list[Stage]]:
+    """A list that, after the block, holds the stages that ran in it."""
+
+    def latest() -> dict[int, Stage]:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None).take(200)
+        return {
+            stage.stageId(): Stage(stage.inputRecords(), stage.shuffleWriteRecords())
+            for stage in map(stages.apply, range(stages.size()))
+        }
+
+    recorded, last = [], max(latest(), default=-1)
+    yield recorded
+    recorded.extend(stage for number, stage in latest().items() if number > last)

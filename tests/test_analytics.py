@@ -20,7 +20,18 @@ from shoplake.plans import analytics, analytics_sql
 from shoplake.plans.common_sql import timed
 from shoplake.session import using_settings
 from shoplake.sources.tables import read_table
-from tests.helpers import assert_same_rows, at, frame, order, physical_plan, run_sql, shipment, view, write_tables
+from tests.helpers import (
+    assert_same_rows,
+    at,
+    frame,
+    order,
+    physical_plan,
+    recorded_stages,
+    run_sql,
+    shipment,
+    view,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -217,6 +228,39 @@ def test_co_views_are_exact_for_crawlers_that_overlap_at_random(spark, tmp_path,
     assert_same_rows(found, run_sql(folder, analytics_sql.CO_VIEWED_PRODUCTS)[1])
 
 
+def test_co_viewing_shuffles_the_views_of_ordinary_sessions_once(spark):
+    views = spark.range(20_000).selectExpr("string(id div 4) AS session_id", "string(id % 12) AS product_id")
+    with recorded_stages(spark) as stages:
+        assert len(co_viewed_products(views).collect()) == 36
+    assert 20_000 <= sum(stage.shuffled for stage in stages) < 22_000
+
+
+@pytest.mark.parametrize("crowded_from", [1, 200, 30_000])
+def test_co_views_are_exact_for_odd_ids_repeats_and_full_baskets(spark, tmp_path, crowded_from):
+    lengths = {None: 9, "": 9, " ": 3, "none": 0, "one": 1, "full": 128, "over": 129, "two": 256, "TWO": 257}
+    views = [
+        view(session_id=session, product_id=product)
+        for session, length in lengths.items()
+        for product in [None, "", *(f"p{n}" for n in range(length))]
+    ]
+    folder = write_tables(tmp_path, page_views=views + views[::3])
+    table = read_table(spark, folder, "page_views")
+    with using_settings(spark, {skew.CROWDED_ROWS_SETTING: crowded_from}):
+        assert_same_rows(co_viewed_products(table), run_sql(folder, analytics_sql.CO_VIEWED_PRODUCTS)[1])
+        assert co_viewed_products(table.limit(0)).isEmpty()
+
+
+def test_the_baskets_of_a_crowded_session_are_spread_over_the_tasks(spark, without_help_from_spark):
+    views = spark.range(30_000).selectExpr("IF(id % 2 = 0, 'crawler', string(id)) session_id", "string(id) product_id")
+    baskets = skew.per_key(views, ["session_id"], co_viewing._baskets)
+    assert largest_task_share(baskets.select(F.explode("items"))) < 0.25
+
+
+def test_a_small_input_keeps_the_tasks_that_the_work_asks_for(spark):
+    placed = skew.per_key(spark.range(1000), ["id"], lambda part, _: part, min_tasks=11)
+    assert placed.rdd.getNumPartitions() == 11
+
+
 def test_a_long_chain_is_one_component(spark):
     shuffled = random.Random(3).sample(range(1000, 1100), 100)
     edges = [*pairwise(range(100)), *pairwise(shuffled), (500, 500)]
