co_viewed_products: pair long sessions after the shuffle

Symptom: 0.04 GB of page views caused 182 MB of shuffle, written and read.
Evidence: One stage wrote 124 MB as 7.5 million product pairs. Long sessions make most of them, and they seldom repeat within a task, so counting before the shuffle saves little.
Fix: Hash products into groups and let one task count the pairs between two groups, so a long session ships its products instead of its pairs. The number of tasks follows the number of pairs. Bestsellers, small inputs and tables of short sessions are counted as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 761 -> 726 s, shuffle 4.26 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.33 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 319 -> 143 MB; at 6 GB of input CPU 3142 -> 2869 s, shuffle 26.11 -> 12.26 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.98 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 403 -> 405 MB; with hot keys, at 1 GB of input CPU 970 -> 859 s, shuffle 4.29 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.47 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 520 -> 377 MB.

@@ -4,6 +4,8 @@ Pairing the products of a session costs the square of its length, so sessions ar
 
 * Ordinary sessions are cut into baskets of bounded size. A session that fits into one is paired where it lies, and
   the others' pairs of baskets are spread over all tasks. Tasks count their product pairs before these are shuffled.
+  Where long sessions make many pairs that seldom repeat, the products are hashed into groups instead, and one task
+  counts the ``tile`` of pairs between two groups. A long session sends each tile its products, and is paired there.
 * Wide sessions, such as crawlers', are never expanded into product pairs. They are numbered, and each product gets
   a ``signature`` with one bit per wide session. Two products share as many of them as their signatures share bits,
   which takes one machine instruction per 64 sessions.
@@ -19,9 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.values import has_text
-from shoplake.operators.frames import top_per_group
+from shoplake.operators.frames import top_per_group, union_by_name
 from shoplake.operators.ordered import running
-from shoplake.operators.skew import join_stored, per_key
+from shoplake.operators.skew import crowded_rows, join_stored, per_key, task_rows, tasks_at_once
 from shoplake.session import checkpointed, checkpointed_with, shuffle_partitions
 
 MIN_SHARED_SESSIONS = 2
@@ -32,6 +34,11 @@ _TIE_BUCKETS = 64
 _UNROLLED_WORDS = 32
 # Counting one pair of products costs about as much as comparing this many words of signatures.
 _WORDS_PER_PAIR = 50
+_MAX_BESTSELLERS = 1000
+# A session travels to the tiles in lists if it has more than this many products per group, and else in pairs.
+_SHORTEST_LIST = 2
+# Pairs are not counted on their way to the tiles, so these must promise a shuffle that is so many times smaller.
+_TILE_MARGIN = 1.5
 
 
 def co_viewed_products(views: DataFrame, top: int = 10, wide_above: int | None = None) -> DataFrame:
@@ -45,20 +52,19 @@ def co_viewed_products(views: DataFrame, top: int = 10, wide_above: int | None =
     baskets, (size, longest) = checkpointed_with(packed, F.sum(F.size("items")), F.max("length"))
     viewed = baskets.select("session_id", "length", F.explode("items").alias("product_id"))
     limit = max(math.isqrt(size or 0), _BASKET_SIZE) if wide_above is None else wide_above
+    reach = checkpointed(viewed.groupBy("product_id").count())
 
     is_wide = F.col("length") > limit
     if (longest or 0) > limit and (wide_above is not None or _signatures_pay(viewed.where(is_wide))):
-        sightings = _ordinary_pairs(baskets.where(~is_wide))
         wide = baskets.where(is_wide).select("session_id").distinct()
-        shared = _count_with_wide_sessions(sightings, viewed, wide, top)
+        shared = _count_with_wide_sessions(baskets.where(~is_wide), reach, viewed, wide, top)
     else:
-        shared = _count_pairs(_ordinary_pairs(baskets))
+        shared = _count_ordinary(baskets, reach)
     frequent = shared.where(F.col("shared_sessions") >= MIN_SHARED_SESSIONS).selectExpr(
         "stack(2, a, b, b, a) AS (product_id, other_product_id)", "shared_sessions"
     )
     best = top_per_group(frequent, ["product_id"], [F.desc("shared_sessions"), "other_product_id"], top, "pair_rank")
 
-    reach = checkpointed(viewed.groupBy("product_id").count())
     best = checkpointed(best.join(reach.toDF("product_id", "sessions"), "product_id"))
     return join_stored(best, reach.toDF("other_product_id", "other_sessions"), ["other_product_id"]).selectExpr(
         *("product_id", "pair_rank", "other_product_id", "shared_sessions"),
@@ -105,9 +111,82 @@ def _ordinary_pairs(baskets: DataFrame) -> DataFrame:
     )
 
 
-def _count_pairs(sightings: DataFrame) -> DataFrame:
-    by_pair = sightings.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return by_pair.agg(F.sum("sessions").alias("shared_sessions"))
+def _count_pairs(sightings: DataFrame, *within: str) -> DataFrame:
+    by_pair = sightings.groupBy(*within, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return by_pair.agg(F.sum("sessions").alias("shared_sessions")).drop(*within)
+
+
+def _count_ordinary(baskets: DataFrame, reach: DataFrame, *further: DataFrame) -> DataFrame:
+    """Count the pairs in ``baskets`` together with any ``further`` sightings, in tiles if that shuffles less."""
+    sightings = union_by_name([_ordinary_pairs(baskets), *further])
+    groups = _tile_groups(baskets, reach, sum(rows.count() for rows in further))
+    if groups is None:
+        return _count_pairs(sightings)
+
+    # The pairs of a bestseller would swamp its tiles. They repeat, so they are counted before they are shuffled.
+    crowded = reach.where(F.col("count") >= crowded_rows(reach)).orderBy(F.desc("count"))
+    bestsellers = [row.product_id for row in crowded.take(_MAX_BESTSELLERS)]
+    has_bestseller = F.col("a").isin(bestsellers) | F.col("b").isin(bestsellers)
+
+    is_long = _is_long(groups)
+    singles = union_by_name([_ordinary_pairs(baskets.where(~is_long)), *further]).where(~has_bestseller)
+    viewed = (
+        baskets.where(is_long)
+        .select("session_id", F.explode("items").alias("product_id"))
+        .where(~F.col("product_id").isin(bestsellers))
+        .repartition(baskets.rdd.getNumPartitions(), "session_id")
+    )
+    return _count_in_tiles(singles, viewed, groups).unionByName(_count_pairs(sightings.where(has_bestseller)))
+
+
+def _is_long(groups: int) -> Column:
+    return F.col("length") > _SHORTEST_LIST * groups
+
+
+def _tile_groups(baskets: DataFrame, reach: DataFrame, further_pairs: int) -> int | None:
+    """The number of product groups at which a tile fills one task, or None if tiles do not pay."""
+
+    def rows_with(partners: Column) -> float:
+        return further_pairs + (baskets.agg(F.sum(F.size("items") * (partners / 2))).first()[0] or 0)
+
+    others = F.col("length") - 1
+    pairs, possible = rows_with(others), math.comb(reach.count(), 2)
+    tiles = min(pairs, possible) / task_rows(baskets)
+    # A tile's task holds its counts twice, as partial and as final ones, so it takes twice the tasks to save memory.
+    if tiles < 2 * tasks_at_once(baskets):
+        return None
+    groups = math.ceil(math.sqrt(2 * tiles))
+    # A product of a long session goes to one tile per group, and takes about half the bytes of a pair each time.
+    tiled = rows_with(F.when(_is_long(groups), groups).otherwise(others))
+    return groups if _TILE_MARGIN * tiled < min(pairs, possible * baskets.rdd.getNumPartitions()) else None
+
+
+def _count_in_tiles(sightings: DataFrame, viewed: DataFrame, groups: int) -> DataFrame:
+    """Count ``sightings`` together with the pairs of the sessions in ``viewed``, which are formed after the shuffle."""
+
+    def group_of(product: Column) -> Column:
+        return F.pmod(F.xxhash64(product), F.lit(groups))
+
+    lists = viewed.groupBy("session_id", group_of(F.col("product_id")).alias("group")).agg(
+        F.sort_array(F.collect_list("product_id")).alias("items")
+    )
+    meetings = (
+        lists.join(lists.toDF("session_id", "other_group", "other_items"), "session_id")
+        .where("group <= other_group")
+        .selectExpr("items", "other_items", "1 AS sessions")
+        .unionByName(sightings.selectExpr("array(a) AS items", "array(b) AS other_items", "sessions"))
+    )
+    sides = [group_of(F.col(side)[0]) for side in ("items", "other_items")]
+    low, high = F.least(*sides), F.greatest(*sides)
+    pairs = (
+        meetings.withColumn("tile", (high * (high + 1) / 2 + low).cast("int"))
+        .repartitionById(groups * (groups + 1) // 2, "tile")
+        .withColumn("meets_itself", F.col("items") == F.col("other_items"))
+        .withColumn("a", F.explode("items"))
+        .withColumn("b", F.explode("other_items"))
+        .where("NOT meets_itself OR a < b")
+    )
+    return _count_pairs(pairs, "tile")
 
 
 def _signatures_pay(wide: DataFrame) -> bool:
@@ -121,7 +200,9 @@ def _signatures_pay(wide: DataFrame) -> bool:
     return signatures**2 * math.ceil(sessions / 64) <= _WORDS_PER_PAIR * pairs
 
 
-def _count_with_wide_sessions(sightings: DataFrame, viewed: DataFrame, sessions: DataFrame, top: int) -> DataFrame:
+def _count_with_wide_sessions(
+    ordinary: DataFrame, reach: DataFrame, viewed: DataFrame, sessions: DataFrame, top: int
+) -> DataFrame:
     """Add the wide ``sessions`` to the ordinary counts, and the pairs that could rank through them alone."""
     words = math.ceil(sessions.count() / 64)
     numbers = sessions.select("session_id", (F.row_number().over(Window.orderBy("session_id")) - 1).alias("number"))
@@ -135,7 +216,7 @@ def _count_with_wide_sessions(sightings: DataFrame, viewed: DataFrame, sessions:
         .selectExpr("product_id", "size", f"transform(sequence(0, {words - 1}), at -> nvl(bits[at], 0)) AS signature")
     )
     candidates = _wide_candidates(signatures.where(F.col("size") >= MIN_SHARED_SESSIONS), words, top)
-    pairs = checkpointed(_count_pairs(sightings.unionByName(candidates.withColumn("sessions", F.lit(0)))))
+    pairs = checkpointed(_count_ordinary(ordinary, reach, candidates.withColumn("sessions", F.lit(0))))
     for side in ("a", "b"):
         pairs = join_stored(pairs, signatures.selectExpr(f"product_id AS {side}", f"signature AS of_{side}"), [side])
     in_common = F.coalesce(_shared_bits("of_a", "of_b", words), F.lit(0))

@@ -35,6 +35,16 @@ def crowded_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
 
 
+def task_rows(rows: DataFrame) -> int:
+    """About how many rows one task gets at most in this session."""
+    return int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
+def tasks_at_once(rows: DataFrame) -> int:
+    """How many tasks of a shuffle run side by side in this session."""
+    return min(shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def per_key(
     rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, bool], DataFrame], min_tasks: int = 0
 ) -> DataFrame:
@@ -107,10 +117,8 @@ def _has_digest(keys: Sequence[str], digests: Sequence[int]) -> Column:
 
 def _partitioned(rows: DataFrame, keys: Sequence[str], count: int, min_tasks: int) -> DataFrame:
     """About ``count`` rows, dealt out by ``keys`` to tasks of bounded size."""
-    spark = rows.sparkSession
-    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
-    at_once = min(shuffle_partitions(rows), spark.sparkContext.defaultParallelism)
-    waves = math.ceil(count / (task_rows * at_once))
+    at_once = tasks_at_once(rows)
+    waves = math.ceil(count / (task_rows(rows) * at_once))
     tasks = max(waves * at_once if waves > 1 else 0, min_tasks)
     # Spark merges partitions by their compressed size unless their number is given, which suits small inputs only.
     return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)

@@ -250,6 +250,45 @@ def test_co_views_are_exact_for_odd_ids_repeats_and_full_baskets(spark, tmp_path
         assert co_viewed_products(table.limit(0)).isEmpty()
 
 
+def long_sessions():
+    """Sixty sessions whose 428,400 pairs of products seldom repeat."""
+    rng = random.Random(6)
+    return [view(session_id=f"s{n}", product_id=f"p{item}") for n in range(60) for item in rng.sample(range(3000), 120)]
+
+
+def test_long_sessions_are_paired_after_the_shuffle(spark, tmp_path):
+    folder = write_tables(tmp_path, page_views=long_sessions())
+    with using_settings(spark, {skew.TASK_ROWS_SETTING: 20_000}), recorded_stages(spark) as stages:
+        found = co_viewed_products(read_table(spark, folder, "page_views")).collect()
+    assert sum(stage.shuffled for stage in stages) < 100_000
+    assert_same_rows(found, run_sql(folder, analytics_sql.CO_VIEWED_PRODUCTS)[1])
+
+
+@pytest.mark.parametrize("wide_above, crowded_from", [(1000, 30_000), (1000, 200), (150, 200)])
+def test_tiles_are_exact_for_odd_ids_repeats_and_bestsellers(spark, tmp_path, monkeypatch, wide_above, crowded_from):
+    # The odd ids are made up for the test.
+    odd_ids = [None, "", " ", "P1", "p1 ", "é", "\U0001f6d2"]
+    lengths = {None: 9, "": 9, "full": 128, "over": 129, "wide": 257, "WIDE": 160} | {f"t{n}": n for n in range(20)}
+    views = long_sessions() + [
+        view(session_id=session, product_id=product)
+        for session, length in lengths.items()
+        for product in [*odd_ids, *(f"p{n}" for n in range(length))]
+    ]
+    views += [view(session_id=f"s{n}", product_id=name) for n in range(250) for name in ("hit", "top", f"p{n % 40}")]
+    folder = write_tables(tmp_path, page_views=views + views[::3])
+    count_in_tiles, tiled = co_viewing._count_in_tiles, []
+
+    def recorded(*arguments):
+        tiled.append(count_in_tiles(*arguments))
+        return tiled[-1]
+
+    monkeypatch.setattr(co_viewing, "_count_in_tiles", recorded)
+    with using_settings(spark, {skew.TASK_ROWS_SETTING: 20_000, skew.CROWDED_ROWS_SETTING: crowded_from}):
+        found = co_viewed_products(read_table(spark, folder, "page_views"), wide_above=wide_above)
+    assert_same_rows(found, run_sql(folder, analytics_sql.CO_VIEWED_PRODUCTS)[1])
+    assert tiled[0].where("'hit' IN (a, b)").isEmpty() == (crowded_from <= 250)
+
+
 def test_the_baskets_of_a_crowded_session_are_spread_over_the_tasks(spark, without_help_from_spark):
     views = spark.range(30_000).selectExpr("IF(id % 2 = 0, 'crawler', string(id)) session_id", "string(id) product_id")
     baskets = skew.per_key(views, ["session_id"], co_viewing._baskets)
