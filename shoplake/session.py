stream_customer_visits: take fewer passes over each batch

Symptom: One batch of 0.04 GB took 28 stages and scanned 579 MB of cached rows, although its files were read only once.
Evidence: Views were grouped per time slot in a 52 MB shuffle that removed 12% of the rows, then grouped again per visit. Of eleven passes over the caches, two discarded what they read and two built a range filter for a table that was still empty.
Fix: Drop the redundant passes. Views are condensed once, after the shuffle by customer; the first reader fills each cache; stored visits are looked up only once a batch has been stored.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 740 -> 489 s, shuffle 1.61 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 7.05 -> 3.95 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 235 -> 168 MB; at 6 GB of input CPU 2863 -> 2280 s, shuffle 11.52 -> 7.62 GB, spill 0.00 -> 0.00 GB, read 45.46 -> 27.83 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 708 -> 575 s, shuffle 1.55 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 6.75 -> 3.75 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 235 -> 168 MB.

@@ -108,6 +108,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def lazily_cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` for a block, from their first use on. Where no join needs their size before, this saves a pass."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Change SQL settings for the length of a block."""

@@ -11,7 +11,7 @@ from shoplake.functions.times import floor_div, to_micros
 from shoplake.operators.frames import timed, union_by_name
 from shoplake.operators.ranges import overlapping
 from shoplake.operators.skew import join_stored, per_key
-from shoplake.session import cached
+from shoplake.session import cached, lazily_cached
 from shoplake.sources.store import BatchId, BatchTable, KeyedTable
 from shoplake.streaming.job import LiveTable
 
@@ -21,7 +21,7 @@ _VISIT = ["customer_id", "slot", "started_at"]
 class CustomerVisits(LiveTable):
     """Keeps the visits current from a stream of page views. Late views extend or join earlier visits.
 
-    Views are condensed per customer, product and time slot. A slot is as long as the ``gap`` that ends a
+    Views are condensed once, per customer, visit and product. A time slot is as long as the ``gap`` that ends a
     visit, so it never holds two visits, and a crowded customer's visits are found among their slots alone.
     A shared account that never pauses is therefore never gathered in one task, as it would be under
     ``session_window``, which would also have to drop late views.
@@ -56,10 +56,10 @@ class CustomerVisits(LiveTable):
     def apply(self, rows: DataFrame, batch: BatchId) -> None:
         if not self.table.pending([batch]):
             return
-        with cached(_condense(rows)) as news, cached(self._visits_near(news)) as outdated:
+        with lazily_cached(rows) as news, cached(self._visits_near(news)) as outdated:
             # A stored visit takes part as one span with its views, and one row without views for each product.
             activity = union_by_name([news, outdated.drop("last_slot", "products"), self._products_of(outdated)])
-            with cached(per_key(activity, ["customer_id"], self._per_visit_and_product)) as found:
+            with lazily_cached(per_key(activity, ["customer_id"], self._per_visit_and_product)) as found:
                 # In this order, a retry after a failure between the two writes finds the same visits again.
                 self._products.add(found.where("NOT stored").select(*_VISIT, "product_id").dropna(), batch)
                 visits = found.groupBy(*_VISIT).agg(
@@ -74,11 +74,15 @@ class CustomerVisits(LiveTable):
 
     def _visits_near(self, news: DataFrame) -> DataFrame:
         """The stored visits that ``news`` could extend or join. Visits only grow, so no later version is missed."""
+        if self.table.is_new():
+            return self.table.read()
         near = overlapping(news.selectExpr("slot - 1", "slot + 1"), "slot", 1, through="last_slot")
         customers = news.select("customer_id").distinct()
         return self.table.read(lambda visits: visits.where(near).join(customers, "customer_id", "left_semi"))
 
     def _products_of(self, visits: DataFrame) -> DataFrame:
+        if self._products.is_new():
+            return self._products.read()
         near = overlapping(visits.select("slot", "slot"), "slot", 1)
         return self._products.read(lambda products: products.where(near).join(visits, _VISIT, "left_semi"))
 
@@ -90,16 +94,8 @@ class CustomerVisits(LiveTable):
             labelled = join_stored(activity, self._with_visit(spans).select(*slot, "visit"), slot)
         else:
             labelled = self._with_visit(activity)
-        return (
-            labelled.groupBy("customer_id", "visit", "product_id")
-            .agg(
-                F.max("ended_at").alias("ended_at"),
-                F.sum("views").alias("views"),
-                F.expr("bool_or(views IS NULL AND started_at = visit) AS stored"),
-            )
-            .withColumn("slot", self._slot("visit"))
-            .withColumnRenamed("visit", "started_at")
-        )
+        stored = labelled.withColumn("stored", F.expr("views IS NULL AND started_at = visit"))
+        return _condense(stored.withColumns({"slot": self._slot("visit"), "started_at": F.col("visit")}))
 
     def _with_visit(self, spans: DataFrame) -> DataFrame:
         """Add ``visit``: when the visit began to which a span of activity belongs."""
@@ -114,4 +110,5 @@ def _span() -> list[Column]:
 
 
 def _condense(activity: DataFrame) -> DataFrame:
-    return activity.groupBy("customer_id", "slot", "product_id").agg(*_span(), F.sum("views").alias("views"))
+    totals = F.sum("views").alias("views"), F.bool_or("stored").alias("stored")
+    return activity.groupBy("customer_id", "slot", "product_id").agg(*_span(), *totals)

@@ -9,7 +9,7 @@ from operator import itemgetter
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shoplake.operators import ranges
+from shoplake.operators import ranges, skew
 from shoplake.plans import streams, streams_sql
 from shoplake.session import checkpointed, using_settings
 from shoplake.sources.staging import AppendOnlyTable
@@ -31,6 +31,7 @@ from tests.helpers import (
     frame,
     message,
     payload,
+    recorded_stages,
     run_sql,
     stored_rows,
     view,
@@ -208,6 +209,36 @@ def test_visits_of_crowded_customers_match_sql(feed, tiny_data, low_crowding_thr
     assert_same_rows(visits, run_sql(tiny_data, streams_sql.STREAM_CUSTOMER_VISITS)[1])
 
 
+def test_a_batch_of_views_takes_few_passes(spark, feed):
+    views = [view(at(seconds=n), customer_id=f"c{n % 50}", product_id=f"p{n}") for n in range(3000)]
+    with recorded_stages(spark) as stages:
+        feed(CustomerVisits, views, "page_views")
+    # The file is read once. The views, the products and the visits are each sampled and then dealt out.
+    assert sum(stage.scanned > 0 for stage in stages) <= 7
+    # One shuffle brings a customer's views together, and one sorts the products for storage.
+    assert sum(stage.shuffled >= len(views) for stage in stages) == 2
+
+
+@pytest.mark.parametrize("crowded_from", [4, 30_000])
+def test_visits_are_exact_for_odd_repeated_and_unusable_views(spark, feed, tmp_path, crowded_from):
+    # The odd ids and the broken time are made up for the test.
+    unusable = [view(customer_id=None), view(event_ts=None), view(event_ts="junk")]
+    without_products = [view(at(minutes=minute), customer_id="", product_id=None) for minute in (0, 0, 60)]
+    later = [
+        view(at(minutes=minute), customer_id=customer, product_id=product)
+        for minute in (-1, 29, 30, 200)
+        for customer in ("", "c", "C")
+        for product in (None, "", "p", "p")
+    ]
+    seen = []
+    with using_settings(spark, {skew.CROWDED_ROWS_SETTING: crowded_from}):
+        for batch in (unusable, without_products, later, later + unusable):
+            seen += batch
+            folder = write_tables(tmp_path / "data", page_views=seen)
+            visits = feed(CustomerVisits, batch, "page_views").read()
+            assert_same_rows(visits, run_sql(folder, streams_sql.STREAM_CUSTOMER_VISITS)[1])
+
+
 def test_an_order_with_very_many_shipments_gets_its_first_in_time(feed, low_crowding_threshold):
     shipments = [
         message("orders.shipped", n, T0, payload(SHIPMENT, timestamp=at(hours=2 * n + 1))) for n in range(-9, 9)
