compact_page_views: shuffle the rows once instead of twice

Symptom: Compacting 0.04 GB of page views caused 291 MB of shuffle, written and read.
Evidence: Every row was shuffled once to find its copies (142 MB) and again to reach its date's file (149 MB), although copies always share a date.
Fix: Deal the rows out by date once, and drop copies in the sort that the write needs anyway. A sampling scan sizes the tasks, so a large date is split and a row with very many copies is merged before the shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 409 -> 570 s, shuffle 3.14 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.75 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 503 -> 268 MB; at 6 GB of input CPU 2385 -> 1953 s, shuffle 20.33 -> 7.54 GB, spill 4.96 -> 0.00 GB, read 2.29 -> 4.50 GB, longest task 44 -> 20 s, peak JVM execution memory of a task 973 -> 369 MB; with hot keys, at 1 GB of input CPU 511 -> 459 s, shuffle 3.00 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.73 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 537 -> 268 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.times import (
@@ -20,14 +20,16 @@ from shoplake.functions.times import (
 from shoplake.functions.values import line_revenue
 from shoplake.operators.frames import union_by_name
 from shoplake.operators.sketches import daily_customer_sketches
+from shoplake.operators.skew import plan_slices
 from shoplake.session import using_settings
 from shoplake.sources.lake import Lake
 from shoplake.sources.outputs import replace_partitions
 from shoplake.sources.store import BatchId, BatchTable, KeyedTable
 from shoplake.sources.tables import SCHEMAS
 
-# Roughly what one event takes up in a compressed Parquet file.
+# Roughly what one event takes up in a compressed Parquet file, and in a shuffle.
 _BYTES_PER_ROW = 32
+_SHUFFLED_BYTES_PER_ROW = 3 * _BYTES_PER_ROW
 
 
 def arrival_days(table: DataFrame) -> list[date]:
@@ -41,14 +43,32 @@ def compact(table: DataFrame, path: str, target_file_bytes: int = 128 << 20) ->
 
     Of rows that are equal in all event columns, the first to arrive is kept; ``deliveries`` says how many
     there were. Rows without an event time go to the null partition. A rerun replaces the whole output.
+
+    Copies have the same date, so one shuffle serves both to find them and to fill the files. ``table`` is read once
+    before that, to learn which dates need more than one task.
     """
     events = table.drop(*ARRIVAL_COLUMNS, "deliveries", "event_date").columns
     first_folder = (value.alias(name) for name, value in zip(ARRIVAL_COLUMNS, folder_values(F.col("landed"))))
+    rows = table.select(
+        *events,
+        event_time().cast("date").alias("event_date"),
+        arrival_hour().alias("landed"),
+        F.lit(1).alias("deliveries"),
+    )
+    slices = plan_slices(rows, "event_date", events, target_file_bytes // _SHUFFLED_BYTES_PER_ROW)
+    if slices.crowded is not None:
+        floods = rows.where(slices.crowded).groupBy(*events, "event_date")
+        merged = floods.agg(F.min("landed").alias("landed"), F.count("*").alias("deliveries"))
+        rows = rows.where(~slices.crowded).unionByName(merged)
+    # With the date first, the writer needs no sort of its own.
+    copies = Window.partitionBy("event_date", "_task", *events).orderBy(F.asc_nulls_last("landed"))
+    deliveries = F.sum("deliveries").over(copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     kept = (
-        table.groupBy(*events)
-        .agg(F.min(arrival_hour()).alias("landed"), F.count("*").alias("deliveries"))
-        .select(*events, *first_folder, "deliveries", event_time().cast("date").alias("event_date"))
-        .hint("rebalance", "event_date")
+        rows.withColumn("_task", slices.task)
+        .repartitionById(slices.tasks, "_task")
+        .withColumns({"deliveries": deliveries, "_copy": F.row_number().over(copies)})
+        .where("_copy = 1")
+        .select(*events, *first_folder, "deliveries", "event_date")
     )
     rows_per_file = max(1, target_file_bytes // _BYTES_PER_ROW)
     with using_settings(table.sparkSession, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": target_file_bytes}):

@@ -8,7 +8,9 @@ must stay spread over many tasks. Both plans are exact, so the choice affects co
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,6 +96,46 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if small else rows.hint("shuffle_hash")
 
 
+class Slices(NamedTuple):
+    """Each row's ``task`` among so many ``tasks``, and which rows are ``crowded``, if any are."""
+
+    task: Column
+    tasks: int
+    crowded: Column | None
+
+
+def plan_slices(rows: DataFrame, key: str, identity: Sequence[str], slice_rows: int) -> Slices:
+    """Give each ``key`` to one task, or to one for about every ``slice_rows`` of its rows. This reads ``rows`` once.
+
+    A key's rows with the same ``identity`` get the same task. Where they are very many, they are ``crowded``:
+    no room is planned for those, so they must be merged before they are dealt out.
+    """
+    threshold = crowded_rows(rows)
+    fraction = min(1.0, _SIGHTINGS / threshold)
+    sample = rows.sample(fraction, seed=1).selectExpr(f"{_digest([key])} AS key", f"{_digest(identity)} AS identity")
+    heavy = sample.rollup("key", "identity").count().where(F.isnull("key") | (F.col("count") >= threshold * fraction))
+    sizes, merged, crowded = {}, Counter(), []
+    for of_key, of_identity, count in heavy.orderBy(F.desc("count"), "key", "identity").take(_MAX_LISTED_KEYS):
+        if of_identity is None:
+            sizes[of_key] = count / fraction
+        else:
+            merged[of_key] += count / fraction
+            crowded.append(of_identity)
+
+    # Small keys share the first tasks, and the others have tasks of their own.
+    total = sizes.pop(None, 0)
+    tasks = max(tasks_at_once(rows), math.ceil((total - sum(sizes.values())) / task_rows(rows)))
+    task, places = F.expr(f"pmod({_digest([key])}, {tasks})"), []
+    for of_key, size in sizes.items():
+        slices = max(1, math.ceil((size - merged[of_key]) / max(slice_rows, threshold)))
+        places.append(f"{of_key}L, named_struct('first', {tasks}, 'slices', {slices})")
+        tasks += slices
+    if places:
+        place = F.expr(f"map({', '.join(places)})[{_digest([key])}]")
+        task = F.coalesce(place["first"] + F.pmod(F.expr(_digest(identity)), place["slices"]), task)
+    return Slices(task.cast("int"), tasks, _has_digest(identity, crowded) if crowded else None)
+
+
 def _stored_and_measured(rows: DataFrame) -> tuple[DataFrame, bool]:
     """``rows`` from a checkpoint, and whether they may be broadcast."""
     row_bytes = F.lit(8 + 8 * len(rows.columns)).cast("long")

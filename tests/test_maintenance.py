@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from shoplake.jobs.maintenance import CurrentOrders, CustomerSketches, DailyVolume, arrival_days, compact, merge_day
 from shoplake.operators.sketches import rolling_customers
-from shoplake.plans import maintenance_sql
+from shoplake.operators.skew import CROWDED_ROWS_SETTING
+from shoplake.plans import maintenance, maintenance_sql
+from shoplake.session import using_settings
 from shoplake.sources.lake import ParquetLake
 from shoplake.sources.tables import read_table
-from tests.helpers import T0, assert_same_rows, at, frame, order, run_sql, view, write_tables
+from tests.helpers import T0, assert_same_rows, at, frame, order, recorded_stages, run_sql, view, write_tables
 
 TODAY, TOMORROW = date(2026, 6, 10), date(2026, 6, 11)
 
@@ -74,6 +76,43 @@ def test_compaction_sizes_its_files_and_replaces_only_its_own_output(spark, tmp_
     assert (tmp_path / "_notes.txt").exists()
 
 
+def test_compaction_shuffles_the_rows_once(spark, tmp_path):
+    views = frame(spark, "page_views", [view(at(minutes=n)) for n in range(3000)])
+    with recorded_stages(spark) as stages:
+        compact(views, str(tmp_path))
+    assert 3000 <= sum(stage.shuffled for stage in stages) < 3300
+    assert [len(list(day.glob("*.parquet"))) for day in tmp_path.glob("event_date=*")] == [1, 1, 1]
+
+
+def test_compaction_spreads_a_hot_date_and_merges_a_flood_of_copies_early(spark, tmp_path):
+    hot = [view(event_ts=None, session_id=f"s{n}") for n in range(4000)]
+    flood = [view(T0, at(hours=1 + n % 5)) for n in range(10_000)]
+    with using_settings(spark, {CROWDED_ROWS_SETTING: 1000}), recorded_stages(spark) as stages:
+        compacted = compact(frame(spark, "page_views", hot + flood + hot), str(tmp_path), target_file_bytes=200_000)
+    assert sum(stage.shuffled for stage in stages) < len(flood)
+    assert max(count for _, count in compacted.groupBy("_metadata.file_path").count().collect()) < len(hot) / 2
+    assert_same_rows(
+        compacted.groupBy("event_date", "land_hour", "deliveries").count(),
+        [(None, "12", 2, len(hot)), (TODAY, "13", len(flood), 1)],
+    )
+
+
+@pytest.mark.parametrize("crowded_from", [2, 30_000])
+def test_compaction_is_exact_for_odd_rows_and_an_empty_table(spark, tmp_path, crowded_from):
+    # The odd ids and broken times are made up for the test.
+    views = [
+        view(T0, at(hours=3), event_ts=time, session_id=session, customer_id=customer)
+        for time in (None, "", "junk", "2026-06-31T00:00:00", "2026-06-10T23:30:00-01:00", "2026-06-11T00:30:00")
+        for session, customer in ((None, "a"), ("a", None), ("A", None), ("", ""), (None, None))
+    ]
+    copies = [row | {"land_hour": hour} for row in views[::2] for hour in ("09", None)]
+    for rows in (views + copies, []):
+        folder = write_tables(tmp_path / str(len(rows)), page_views=rows)
+        with using_settings(spark, {CROWDED_ROWS_SETTING: crowded_from}):
+            found = maintenance.compact_page_views(spark, folder)
+        assert_same_rows(found, run_sql(folder, maintenance_sql.COMPACT_PAGE_VIEWS)[1])
+
+
 def test_compaction_refuses_a_folder_with_other_data(spark, tmp_path):
     foreign = tmp_path / "event_date=2026-06-10" / "rows.parquet"
     foreign.parent.mkdir()
